@@ -1,0 +1,69 @@
+"""The load queries, the sales build and the four marts against reference SQL."""
+
+from __future__ import annotations
+
+import pytest
+
+from saleshouse.operators import marts as m
+from saleshouse.operators import sales as s
+from saleshouse.plans import reports
+from saleshouse.sources import loaders as L
+from tests.conftest import duck_for
+from tests.helpers import assert_same_rows, rows_of, sql_rows
+
+CASES = [
+    ("load_customers", reports.load_customers, L.LOAD_CUSTOMERS_SQL, False),
+    ("load_orders", reports.load_orders, L.LOAD_ORDERS_SQL, False),
+    ("load_sellers", reports.load_sellers, L.LOAD_SELLERS_SQL, False),
+    ("load_products", reports.load_products, L.LOAD_PRODUCTS_SQL, False),
+    ("load_order_items", reports.load_order_items, L.LOAD_ORDER_ITEMS_SQL, False),
+    ("load_payments", reports.load_payments, L.LOAD_PAYMENTS_SQL, False),
+    ("load_order_reviews", reports.load_order_reviews, L.LOAD_ORDER_REVIEWS_SQL, False),
+    ("product_prices", reports.product_prices, L.with_typed_tables(s.PRODUCT_PRICES_SQL), False),
+    ("build_sales", reports.build_sales, L.with_typed_tables("SELECT * FROM sales", s.SALES_CTE_SQL), False),
+    (
+        "build_sales_no_payment_fanout",
+        reports.build_sales_no_payment_fanout,
+        L.with_typed_tables("SELECT * FROM sales", s.SALES_NO_PAYMENT_FANOUT_CTE_SQL),
+        False,
+    ),
+    ("top_sellers", reports.top_sellers, L.with_typed_tables(m.TOP_SELLERS_SQL, s.SALES_CTE_SQL), True),
+    (
+        "top_sellers_no_payment_fanout",
+        reports.top_sellers_no_payment_fanout,
+        L.with_typed_tables(m.TOP_SELLERS_SQL, s.SALES_NO_PAYMENT_FANOUT_CTE_SQL),
+        True,
+    ),
+    ("top_products", reports.top_products, L.with_typed_tables(m.TOP_PRODUCTS_SQL, s.SALES_CTE_SQL), True),
+    (
+        "top_products_exact_revenue",
+        reports.top_products_exact_revenue,
+        L.with_typed_tables(m.TOP_PRODUCTS_EXACT_REVENUE_SQL, s.SALES_CTE_SQL),
+        True,
+    ),
+    ("top_customers", reports.top_customers, L.with_typed_tables(m.TOP_CUSTOMERS_SQL, s.SALES_CTE_SQL), True),
+    (
+        "top_customers_exact_revenue",
+        reports.top_customers_exact_revenue,
+        L.with_typed_tables(m.TOP_CUSTOMERS_EXACT_REVENUE_SQL, s.SALES_CTE_SQL),
+        True,
+    ),
+    ("product_ratings", reports.product_ratings, L.with_typed_tables(m.PRODUCT_RATINGS_SQL, s.SALES_CTE_SQL), False),
+    ("worst_reviews", reports.worst_reviews, L.with_typed_tables(m.WORST_REVIEWS_SQL, s.SALES_CTE_SQL), False),
+    (
+        "worst_reviews_with_bad",
+        reports.worst_reviews_with_bad,
+        L.with_typed_tables(m.WORST_REVIEWS_WITH_BAD_SQL, s.SALES_CTE_SQL),
+        False,
+    ),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name,job,sql,ordered", CASES, ids=[c[0] for c in CASES])
+def test_query_matches_reference_sql(spark, folder, name, job, sql, ordered, small_dir, odd_dir):
+    where = small_dir if folder == "sf0.001" else odd_dir
+    con = duck_for(where)
+    expected = sql_rows(con, sql)
+    got = rows_of(job(spark, where))
+    assert_same_rows(got, expected, ordered=ordered)
