@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleshouse.operators import analytics, integrity, marts
+from saleshouse.operators import analytics, baskets, integrity, marts, scoring, segments, sketches
 from saleshouse.operators import orders as orders_ops
 from saleshouse.operators.sales import build_sales as _build_sales
 from saleshouse.operators.sales import product_prices as _product_prices
@@ -274,3 +274,31 @@ def installment_profile(spark: SparkSession, export_dir: str) -> DataFrame:
 def sales_listing(spark: SparkSession, export_dir: str) -> DataFrame:
     """The sales table, newest purchase first."""
     return sales_from_exports(spark, export_dir).orderBy(F.col("purchase_time").desc())
+
+
+# Sketches, baskets and models ----------------------------------------------
+
+def approx_distinct_buyers_per_seller(spark: SparkSession, export_dir: str) -> DataFrame:
+    tables = load_all(spark, export_dir)
+    return sketches.approx_distinct_buyers_per_seller(_build_sales(tables), tables["customers"])
+
+
+def approx_price_quantiles(spark: SparkSession, export_dir: str) -> DataFrame:
+    return sketches.approx_price_quantiles(sales_from_exports(spark, export_dir))
+
+
+def approx_heavy_hitter_products(spark: SparkSession, export_dir: str) -> DataFrame:
+    return sketches.heavy_hitter_products(sales_from_exports(spark, export_dir))
+
+
+def co_purchased_products(spark: SparkSession, export_dir: str) -> DataFrame:
+    return baskets.co_purchased_products(load(spark, export_dir, "order_items"))
+
+
+def customer_segments(spark: SparkSession, export_dir: str) -> DataFrame:
+    tables = load_all(spark, export_dir)
+    return segments.customer_segments(_build_sales(tables), tables["customers"])
+
+
+def review_score_model(spark: SparkSession, export_dir: str) -> DataFrame:
+    return scoring.review_score_model(load_all(spark, export_dir))

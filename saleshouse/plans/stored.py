@@ -87,6 +87,13 @@ def build_sales_stored(spark: SparkSession, export_dir: str) -> DataFrame:
     return wh.table("sales")
 
 
+def sales_stratified_sample(spark: SparkSession, export_dir: str) -> DataFrame:
+    """A one-percent sample per category of the stored sales table."""
+    from saleshouse.operators.sketches import stratified_sample
+
+    return stratified_sample(build_sales_stored(spark, export_dir))
+
+
 def refresh_sales(spark: SparkSession, export_dir: str) -> DataFrame:
     wh = _loaded(spark, export_dir, build.BASE_TABLES)
     return build.refresh_sales(wh, _now())
