@@ -20,10 +20,26 @@ def has_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def lookup_sides(dfs: list[DataFrame], max_rows: int = DEFAULT_BROADCAST_ROWS) -> list[DataFrame]:
+    """:func:`lookup_side` for several tables, checked together in one Spark job."""
+    if not dfs:
+        return []
+    if max_rows < 0:
+        return list(dfs)
+    tagged = None
+    for i, df in enumerate(dfs):
+        part = df.limit(max_rows + 1).select(F.lit(i).alias("_side"))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    sizes = {r["_side"]: r["n"] for r in tagged.groupBy("_side").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return [F.broadcast(df) if sizes.get(i, 0) <= max_rows else df for i, df in enumerate(dfs)]
+
+
 def lookup_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark a lookup table for broadcast if its size is proven small.
 
     Above the bound the plain DataFrame is returned, and Spark plans a
     shuffle join whose skewed partitions adaptive execution splits.
     """
+    if max_rows < 0:
+        return df
     return F.broadcast(df) if has_at_most(df, max_rows) else df

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saleshouse.functions.text import is_status
-from saleshouse.operators.joins import DEFAULT_BROADCAST_ROWS, lookup_side
+from saleshouse.operators.joins import DEFAULT_BROADCAST_ROWS, lookup_sides
 from saleshouse.schemas import SALES_COLUMNS
 
 
@@ -52,11 +52,15 @@ def build_sales(
     customers = tables["customers"].select(
         "customer_id", F.col("city").alias("customer_city"), F.col("state").alias("customer_state")
     )
-    sellers = lookup_side(
-        tables["sellers"].select("seller_id", F.col("city").alias("seller_city"), F.col("state").alias("seller_state")),
+    sellers, products = lookup_sides(
+        [
+            tables["sellers"].select(
+                "seller_id", F.col("city").alias("seller_city"), F.col("state").alias("seller_state")
+            ),
+            tables["products"].select("product_id", "category"),
+        ],
         broadcast_rows,
     )
-    products = lookup_side(tables["products"].select("product_id", "category"), broadcast_rows)
     items = (
         tables["order_items"]
         .select("order_id", "item_id", "product_id", "seller_id", "price")

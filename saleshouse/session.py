@@ -24,9 +24,16 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def create_session(app_name: str = "saleshouse", master: str | None = None, shuffle_partitions: int | None = None) -> SparkSession:
+def create_session(
+    app_name: str = "saleshouse",
+    master: str | None = None,
+    shuffle_partitions: int | None = None,
+    extra: dict[str, str] | None = None,
+) -> SparkSession:
     """Build (or reuse) a session with the job settings applied."""
-    builder = SparkSession.builder.appName(app_name)
+    builder = SparkSession.builder.appName(app_name).config("spark.ui.showConsoleProgress", "false")
+    for key, value in (extra or {}).items():
+        builder = builder.config(key, value)
     if master:
         builder = builder.master(master)
     for key, value in JOB_SETTINGS.items():

@@ -15,14 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleshouse.functions.parse import (
-    DECIMAL_PATTERN,
-    INT_PATTERN,
-    MONEY_TYPE,
-    TIMESTAMP_PATTERN,
-    iso_to_wall_clock,
-)
-from saleshouse.functions.text import null_if_equal, unquote
+from saleshouse.functions.parse import DECIMAL_PATTERN, INT_PATTERN, MONEY_TYPE, TIMESTAMP_PATTERN
 from saleshouse.sources.exports import read_export
 
 TOO_LONG = "too long"
@@ -137,88 +130,86 @@ SPECS: dict[str, ExportSpec] = {
 LOAD_ORDER = ("customers", "orders", "sellers", "products", "order_items", "payments", "order_reviews")
 
 
-def _cleaned_text(raw: Column, f: Field) -> Column:
-    text = raw
+def _cleaned_sql(f: Field) -> str:
+    """The field's text after its quote, time-form and sentinel rules, as SQL."""
+    text = f"`{f.name}`"
     if f.unquote:
-        text = unquote(text)
+        text = f"replace({text}, '\"', '')"
     if f.iso_time:
-        text = iso_to_wall_clock(text)
+        text = f"translate({text}, 'TZ', ' ')"
     if f.null_text is not None:
-        text = null_if_equal(text, f.null_text)
+        text = f"nullif({text}, '{f.null_text}')"
     return text
 
 
-def _typed_and_failure(raw: Column, f: Field) -> tuple[Column, Column]:
-    """The typed value of a field and its failure reason (NULL when it is valid)."""
-    text = _cleaned_text(raw, f)
+def field_sql(f: Field) -> tuple[str, str]:
+    """SQL for a field's typed value and for its failure reason (NULL when valid).
+
+    Each rule is one SQL expression, so a whole table's rules cost a handful
+    of calls to build and compile into the scan's generated code.
+    """
+    text = _cleaned_sql(f)
     if f.kind == "text":
-        return text, F.when(F.length(text) > F.lit(f.max_length), F.lit(TOO_LONG))
+        return text, f"CASE WHEN length({text}) > {f.max_length} THEN '{TOO_LONG}' END"
     if f.kind == "int":
-        value = text.try_cast("int")
-        bad = text.isNotNull() & (~text.rlike(INT_PATTERN) | value.isNull())
-        return value, F.when(bad, F.lit(BAD_NUMBER))
+        value = f"try_cast({text} AS INT)"
+        return value, (
+            f"CASE WHEN {text} IS NOT NULL AND (NOT {text} RLIKE r'{INT_PATTERN}' OR {value} IS NULL) "
+            f"THEN '{BAD_NUMBER}' END"
+        )
     if f.kind == "decimal":
-        value = text.try_cast(MONEY_TYPE)
-        shaped = text.rlike(DECIMAL_PATTERN)
-        reason = F.when(text.isNotNull() & ~shaped, F.lit(BAD_NUMBER)).when(
-            text.isNotNull() & value.isNull(), F.lit(DECIMAL_OVERFLOW)
+        value = f"try_cast({text} AS {MONEY_TYPE})"
+        return value, (
+            f"CASE WHEN {text} IS NOT NULL AND NOT {text} RLIKE r'{DECIMAL_PATTERN}' THEN '{BAD_NUMBER}' "
+            f"WHEN {text} IS NOT NULL AND {value} IS NULL THEN '{DECIMAL_OVERFLOW}' END"
         )
-        return value, reason
     if f.kind == "timestamp":
-        value = text.try_cast("timestamp_ntz")
-        bad = text.isNotNull() & (~text.rlike(TIMESTAMP_PATTERN) | value.isNull())
-        return value, F.when(bad, F.lit(BAD_TIMESTAMP))
+        value = f"try_cast({text} AS TIMESTAMP_NTZ)"
+        return value, (
+            f"CASE WHEN {text} IS NOT NULL AND (NOT {text} RLIKE r'{TIMESTAMP_PATTERN}' OR {value} IS NULL) "
+            f"THEN '{BAD_TIMESTAMP}' END"
+        )
     raise ValueError(f"unknown field kind {f.kind!r}")
 
 
+def validity_sql(spec: ExportSpec) -> str:
+    """SQL that is true for a row a strict typed load accepts: no field fails."""
+    return " AND ".join(f"({field_sql(f)[1]}) IS NULL" for f in spec.fields)
+
+
+def validity(spec: ExportSpec) -> Column:
+    """:func:`validity_sql` as a column: a plain conjunction that compiles into the scan."""
+    return F.expr(validity_sql(spec))
+
+
 def annotate(raw: DataFrame, spec: ExportSpec, keep_raw: bool = False) -> DataFrame:
     """Typed columns of one export plus ``_failures``: an array of (column_name, raw_value, reason).
 
     The array is empty for a row a strict typed load would accept.  With
     ``keep_raw`` the raw fields also ride along as a ``_raw`` map.
     """
-    typed = []
-    failures = []
-    for f in spec.fields:
-        value, reason = _typed_and_failure(F.col(f.name), f)
-        typed.append(value.alias(f.name))
-        failures.append(
-            F.when(
-                reason.isNotNull(),
-                F.struct(F.lit(f.name).alias("column_name"), F.col(f.name).alias("raw_value"), reason.alias("reason")),
-            )
-        )
+    typed = [F.expr(field_sql(f)[0]).alias(f.name) for f in spec.fields]
+    structs = ", ".join(
+        f"named_struct('column_name', '{f.name}', 'raw_value', `{f.name}`, 'reason', {field_sql(f)[1]})"
+        for f in spec.fields
+    )
+    failures = F.expr(f"filter(array({structs}), x -> x.reason IS NOT NULL)").alias("_failures")
     extra = []
     if keep_raw:
-        pairs = []
-        for f in spec.fields:
-            pairs += [F.lit(f.name), F.col(f.name)]
-        extra.append(F.create_map(*pairs).alias("_raw"))
-    return raw.select(*typed, F.filter(F.array(*failures), lambda x: x.isNotNull()).alias("_failures"), *extra)
-
-
-def validity(spec: ExportSpec) -> Column:
-    """True for a row a strict typed load accepts: no field has a failure reason.
-
-    A plain conjunction, so it compiles into the scan's generated code.
-    """
-    ok = F.lit(True)
-    for f in spec.fields:
-        ok = ok & _typed_and_failure(F.col(f.name), f)[1].isNull()
-    return ok
+        pairs = ", ".join(f"'{f.name}', `{f.name}`" for f in spec.fields)
+        extra.append(F.expr(f"map({pairs})").alias("_raw"))
+    return raw.select(*typed, failures, *extra)
 
 
 def valid_rows(raw: DataFrame, spec: ExportSpec) -> DataFrame:
     """The typed rows a strict load accepts, in the table's column order."""
-    typed = [_typed_and_failure(F.col(f.name), f)[0].alias(f.name) for f in spec.fields]
+    typed = [F.expr(field_sql(f)[0]).alias(f.name) for f in spec.fields]
     return raw.filter(validity(spec)).select(*typed)
 
 
 def rejected_rows(raw: DataFrame, spec: ExportSpec) -> DataFrame:
     """Quarantine rows: table name, failure reasons and the raw fields."""
-    reasons = F.array_join(
-        F.transform(F.col("_failures"), lambda x: F.concat(x["column_name"], F.lit(": "), x["reason"])), "; "
-    )
+    reasons = F.expr("array_join(transform(_failures, x -> concat(x.column_name, ': ', x.reason)), '; ')")
     return (
         annotate(raw.filter(~validity(spec)), spec, keep_raw=True)
         .select(F.lit(spec.table).alias("table_name"), reasons.alias("reasons"), F.col("_raw").alias("raw"))
