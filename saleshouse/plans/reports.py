@@ -16,13 +16,19 @@ from saleshouse.operators.sales import build_sales as _build_sales
 from saleshouse.operators.sales import product_prices as _product_prices
 from saleshouse.sources.exports import read_requests, read_updates
 from saleshouse.sources.loaders import load, load_all
+from saleshouse.sources.warehouse import materialize
 
 
 def sales_from_exports(spark: SparkSession, export_dir: str, payment_fanout: bool = True) -> DataFrame:
-    """The sales table built straight from the exports."""
+    """The sales table built straight from the exports (lazy; one pass readers use it)."""
     return _build_sales(load_all(spark, export_dir), payment_fanout=payment_fanout)
 
 
+def stored_sales(spark: SparkSession, export_dir: str, payment_fanout: bool = True) -> DataFrame:
+    """The sales table written once and read back, for reports that read it more than once."""
+    return materialize(sales_from_exports(spark, export_dir, payment_fanout), "sales")
+
+
 def build_sales(spark: SparkSession, export_dir: str) -> DataFrame:
     return sales_from_exports(spark, export_dir)
 
@@ -36,27 +42,27 @@ def product_prices(spark: SparkSession, export_dir: str) -> DataFrame:
 
 
 def top_sellers(spark: SparkSession, export_dir: str) -> DataFrame:
-    return marts.top_sellers(sales_from_exports(spark, export_dir))
+    return marts.top_sellers(stored_sales(spark, export_dir))
 
 
 def top_sellers_no_payment_fanout(spark: SparkSession, export_dir: str) -> DataFrame:
-    return marts.top_sellers(sales_from_exports(spark, export_dir, payment_fanout=False))
+    return marts.top_sellers(stored_sales(spark, export_dir, payment_fanout=False))
 
 
 def top_products(spark: SparkSession, export_dir: str) -> DataFrame:
-    return marts.top_products(sales_from_exports(spark, export_dir))
+    return marts.top_products(stored_sales(spark, export_dir))
 
 
 def top_products_exact_revenue(spark: SparkSession, export_dir: str) -> DataFrame:
-    return marts.top_products(sales_from_exports(spark, export_dir), exact_revenue=True)
+    return marts.top_products(stored_sales(spark, export_dir), exact_revenue=True)
 
 
 def top_customers(spark: SparkSession, export_dir: str) -> DataFrame:
-    return marts.top_customers(sales_from_exports(spark, export_dir))
+    return marts.top_customers(stored_sales(spark, export_dir))
 
 
 def top_customers_exact_revenue(spark: SparkSession, export_dir: str) -> DataFrame:
-    return marts.top_customers(sales_from_exports(spark, export_dir), exact_revenue=True)
+    return marts.top_customers(stored_sales(spark, export_dir), exact_revenue=True)
 
 
 def product_ratings(spark: SparkSession, export_dir: str) -> DataFrame:
@@ -288,7 +294,7 @@ def approx_price_quantiles(spark: SparkSession, export_dir: str) -> DataFrame:
 
 
 def approx_heavy_hitter_products(spark: SparkSession, export_dir: str) -> DataFrame:
-    return sketches.heavy_hitter_products(sales_from_exports(spark, export_dir))
+    return sketches.heavy_hitter_products(stored_sales(spark, export_dir))
 
 
 def co_purchased_products(spark: SparkSession, export_dir: str) -> DataFrame:
@@ -297,7 +303,7 @@ def co_purchased_products(spark: SparkSession, export_dir: str) -> DataFrame:
 
 def customer_segments(spark: SparkSession, export_dir: str) -> DataFrame:
     tables = load_all(spark, export_dir)
-    return segments.customer_segments(_build_sales(tables), tables["customers"])
+    return segments.customer_segments(materialize(_build_sales(tables), "sales"), tables["customers"])
 
 
 def review_score_model(spark: SparkSession, export_dir: str) -> DataFrame:

@@ -7,13 +7,16 @@ from pyspark.sql import SparkSession
 # Settings every job expects: adaptive execution (runtime coalescing, skew
 # splitting and broadcast conversion), a pinned session zone so wall-clock
 # values never shift, and whole-record CSV parsing so a wrong field count is
-# never hidden by column pruning.
+# never hidden by column pruning; streaming state lives in RocksDB on local
+# disk with checkpointed changes, so large de-duplication state does not sit
+# on the JVM heap.
 JOB_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.csv.parser.columnPruning.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

@@ -47,6 +47,20 @@ QUARANTINE = "rejected_rows"
 MART_NAMES = ("top_sellers", "top_products", "top_customers", "worst_reviews")
 
 
+def materialize(df: DataFrame, label: str = "table") -> DataFrame:
+    """Write ``df`` once to a fresh folder under the shared work root and read it back.
+
+    Used when a result is read by several branches of one plan (a top-n cut
+    and the rows of the winners): every branch then scans Parquet with column
+    pruning instead of recomputing the joins and shuffles behind ``df``, and
+    the lineage is cut, so a lost executor never recomputes it.
+    """
+    spark = df.sparkSession
+    path = f"{work_root(spark)}/_materialized/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
