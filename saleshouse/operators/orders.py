@@ -42,27 +42,47 @@ def _present(col: str) -> F.Column:
     return F.col(col).isNotNull() & (F.col(col) != F.lit(""))
 
 
-def resolve_requests(requests: DataFrame, customers: DataFrame, products: DataFrame, order_items: DataFrame,
-                     prices: DataFrame) -> DataFrame:
-    """Each distinct request with its person's address, product existence, seller and price.
-
-    Columns added: ``known_person``, ``zip_code``, ``city``, ``state``,
-    ``known_product``, ``seller_id``, ``price``.
+def resolve_customers(requests: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each distinct request with whether its person exists and their address.
+
+    The address (zip, city, state) comes together from the person's row with
+    the smallest customer_id.  Customers are first narrowed to the persons the
+    batch names (a broadcast semi-join when that list is small), so the
+    per-person aggregation covers only them.  Adds ``known_person``,
+    ``zip_code``, ``city``, ``state``.
     """
     reqs = unique_requests(requests)
     persons = lookup_side(reqs.filter(_present("unique_id")).select("unique_id").distinct(), BATCH_BROADCAST_ROWS)
-    wanted = lookup_side(reqs.filter(_present("product_id")).select("product_id").distinct(), BATCH_BROADCAST_ROWS)
-
-    # The person's address comes from their row with the smallest customer_id.
     addresses = (
         customers.join(persons, "unique_id", "left_semi")
         .groupBy("unique_id")
         .agg(F.min(F.struct("customer_id", "zip_code", "city", "state")).alias("a"))
-        .select("unique_id", F.lit(True).alias("known_person"), "a.zip_code", "a.city", "a.state")
+        .select("unique_id", F.lit(True).alias("_person"), "a.zip_code", "a.city", "a.state")
+    )
+    return reqs.join(addresses, "unique_id", "left").select(
+        *reqs.columns,
+        (_present("unique_id") & F.coalesce(F.col("_person"), F.lit(False))).alias("known_person"),
+        "zip_code",
+        "city",
+        "state",
     )
-    known_products = (
+
+
+def resolve_products(requests: DataFrame, products: DataFrame, order_items: DataFrame, prices: DataFrame) -> DataFrame:
+    """Requests with whether their product exists, one seller of it and its highest known price.
+
+    The seller is the smallest non-NULL seller among the product's item rows;
+    the price is the highest in the price lookup; either is NULL when the
+    product has none.  The item rows and prices are narrowed to the batch's
+    products before aggregating.  Adds ``known_product``, ``seller_id``,
+    ``price``.
+    """
+    wanted = lookup_side(
+        requests.filter(_present("product_id")).select("product_id").distinct(), BATCH_BROADCAST_ROWS
+    )
+    known = (
         products.select("product_id").join(wanted, "product_id", "left_semi").distinct()
-        .withColumn("known_product", F.lit(True))
+        .withColumn("_product", F.lit(True))
     )
     sellers = (
         order_items.filter(F.col("seller_id").isNotNull())
@@ -72,26 +92,37 @@ def resolve_requests(requests: DataFrame, customers: DataFrame, products: DataFr
     )
     top_price = prices.join(wanted, "product_id", "left_semi").groupBy("product_id").agg(F.max("price").alias("price"))
     return (
-        reqs.join(addresses, "unique_id", "left")
-        .join(known_products, "product_id", "left")
+        requests.join(known, "product_id", "left")
         .join(sellers, "product_id", "left")
         .join(top_price, "product_id", "left")
         .select(
-            "request_id",
-            "unique_id",
-            "product_id",
-            "requested_at",
-            (_present("unique_id") & F.coalesce(F.col("known_person"), F.lit(False))).alias("known_person"),
-            "zip_code",
-            "city",
-            "state",
-            (_present("product_id") & F.coalesce(F.col("known_product"), F.lit(False))).alias("known_product"),
+            *requests.columns,
+            (_present("product_id") & F.coalesce(F.col("_product"), F.lit(False))).alias("known_product"),
             "seller_id",
             "price",
         )
     )
 
 
+def resolve_requests(requests: DataFrame, customers: DataFrame, products: DataFrame, order_items: DataFrame,
+                     prices: DataFrame) -> DataFrame:
+    """Each distinct request resolved against persons and products (see the two steps above)."""
+    with_person = resolve_customers(requests, customers)
+    return resolve_products(with_person, products, order_items, prices).select(
+        "request_id",
+        "unique_id",
+        "product_id",
+        "requested_at",
+        "known_person",
+        "zip_code",
+        "city",
+        "state",
+        "known_product",
+        "seller_id",
+        "price",
+    )
+
+
 def outcome_column() -> F.Column:
     return (
         F.when(~F.col("known_person"), F.lit(NO_CUSTOMER))

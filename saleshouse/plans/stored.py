@@ -110,7 +110,7 @@ def apply_status_updates_keep_first(spark: SparkSession, export_dir: str) -> Dat
 
 
 def place_orders(spark: SparkSession, export_dir: str) -> DataFrame:
-    wh = _loaded(spark, export_dir, build.BASE_TABLES)
+    wh = _loaded(spark, export_dir, ("customers", "orders", "products", "order_items"))
     lifecycle.place_orders(wh, read_requests(spark, export_dir))
     return lifecycle.stored_outcomes(wh)
 
