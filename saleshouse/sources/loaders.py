@@ -202,9 +202,18 @@ def annotate(raw: DataFrame, spec: ExportSpec, keep_raw: bool = False) -> DataFr
 
 
 def valid_rows(raw: DataFrame, spec: ExportSpec) -> DataFrame:
-    """The typed rows a strict load accepts, in the table's column order."""
+    """The typed rows a strict load accepts, in the table's column order.
+
+    Values and failure checks are computed in one projection, so each
+    field's cleaning and cast run once per row (common subexpressions are
+    shared), and the filter then reads a single boolean.
+    """
     typed = [F.expr(field_sql(f)[0]).alias(f.name) for f in spec.fields]
-    return raw.filter(validity(spec)).select(*typed)
+    return (
+        raw.select(*typed, validity(spec).alias("_valid"))
+        .filter(F.col("_valid"))
+        .drop("_valid")
+    )
 
 
 def rejected_rows(raw: DataFrame, spec: ExportSpec) -> DataFrame:
