@@ -43,3 +43,41 @@ def lookup_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFr
     if max_rows < 0:
         return df
     return F.broadcast(df) if has_at_most(df, max_rows) else df
+
+
+# An order (or any join key) with more rows than this on the big side is
+# treated as hot and spread over several tasks.
+DEFAULT_HOT_KEY_ROWS = 100_000
+DEFAULT_SALTS = 32
+
+
+def salted_join(
+    big: DataFrame,
+    small: DataFrame,
+    key: str,
+    hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
+    salts: int = DEFAULT_SALTS,
+    max_hot_keys: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Inner equi-join on ``key`` that splits hot keys of ``big`` over ``salts`` tasks.
+
+    Keys with more than ``hot_key_rows`` rows in ``big`` are found with one
+    partial aggregation.  Their rows get a salt from their position in the
+    map task (so even identical rows spread out), and the matching rows of
+    ``small`` are copied once per salt; all other keys join unsalted.  The
+    list of hot keys is broadcast only when its size is checked; it is at
+    most ``rows(big) / hot_key_rows`` long.  With no hot key the join is
+    the plain join plus one small aggregation.
+    """
+    counts = big.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    hot = counts.filter(F.col("_rows") > F.lit(hot_key_rows)).select(key, F.lit(True).alias("_hot"))
+    if not has_at_most(hot, max_hot_keys):
+        return big.join(small, key)
+    hot = F.broadcast(hot)
+    salted_big = big.join(hot, key, "left").withColumn(
+        "_salt",
+        F.when(F.col("_hot"), F.pmod(F.monotonically_increasing_id(), F.lit(salts))).otherwise(F.lit(0)),
+    )
+    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    salted_small = small.join(hot, key, "left").withColumn("_salt", F.explode(copies))
+    return salted_big.drop("_hot").join(salted_small.drop("_hot"), [key, "_salt"]).drop("_salt")

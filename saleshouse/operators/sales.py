@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saleshouse.functions.text import is_status
-from saleshouse.operators.joins import DEFAULT_BROADCAST_ROWS, lookup_sides
+from saleshouse.operators.joins import DEFAULT_BROADCAST_ROWS, DEFAULT_HOT_KEY_ROWS, lookup_sides, salted_join
 from saleshouse.schemas import SALES_COLUMNS
 
 
@@ -33,6 +33,7 @@ def build_sales(
     tables: dict[str, DataFrame],
     payment_fanout: bool = True,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    hot_order_rows: int = DEFAULT_HOT_KEY_ROWS,
 ) -> DataFrame:
     """One row per item x payment x review of each delivered order.
 
@@ -44,9 +45,11 @@ def build_sales(
     payment only has to exist.
 
     Plan: items pick up seller and product columns through checked broadcast
-    lookups, then items, payments (pre-counted per order) and reviews meet
-    the delivered orders on ``order_id`` in one co-partitioned step, and the
-    payment repetition is generated last so no shuffle carries it.
+    lookups; delivered orders pick up their customer, payment count (counted
+    before the shuffle) and reviews in co-partitioned joins on ``order_id``;
+    the two sides then meet in a join that salts orders with more than
+    ``hot_order_rows`` items; the payment repetition is generated last so no
+    shuffle carries it.
     """
     orders = delivered_orders(tables["orders"]).select("order_id", "customer_id", "purchase_time", "delivery_time")
     customers = tables["customers"].select(
@@ -72,20 +75,19 @@ def build_sales(
     )
     reviews = tables["order_reviews"].select("order_id", "score")
 
-    joined = (
-        orders.join(customers, "customer_id")
-        .join(payments, "order_id")
-        .join(reviews, "order_id")
-        .join(items, "order_id")
-    )
+    # Order-level rows (one per review) meet the items last, in a join that
+    # spreads any order with very many items over several tasks.
+    per_order = orders.join(customers, "customer_id").join(payments, "order_id").join(reviews, "order_id")
+    joined = salted_join(items, per_order, "order_id", hot_key_rows=hot_order_rows)
     if payment_fanout:
         joined = joined.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), F.col("_payments").cast("int"))))
     return joined.select(*SALES_COLUMNS)
 
 
-def build_sales_no_payment_fanout(tables: dict[str, DataFrame], broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def build_sales_no_payment_fanout(tables: dict[str, DataFrame], broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                                  hot_order_rows: int = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
     """Sales rows where a payment only has to exist and no longer multiplies rows."""
-    return build_sales(tables, payment_fanout=False, broadcast_rows=broadcast_rows)
+    return build_sales(tables, payment_fanout=False, broadcast_rows=broadcast_rows, hot_order_rows=hot_order_rows)
 
 
 # Reference SQL (DuckDB dialect) over the typed tables of

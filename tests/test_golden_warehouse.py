@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -97,3 +98,18 @@ def test_marts_ignore_input_partitioning(sales_rows):
     a = sorted(tuple(r) for r in marts.product_ratings(sales_rows).collect())
     b = sorted(tuple(r) for r in marts.product_ratings(sales_rows.repartition(7, "order_id")).collect())
     assert a == b and Decimal(1) == Decimal("1.00")
+
+
+def test_salting_hot_orders_keeps_every_row(base, sales_rows):
+    # With a threshold of one item every multi-item order is salted.
+    salted = sales.build_sales(base, hot_order_rows=1)
+    assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, sales_rows.collect()))
+
+
+def test_salting_on_odd_rows_matches_the_plain_join(spark, odd_dir):
+    from saleshouse.sources.loaders import load_all
+
+    loaded = load_all(spark, odd_dir)
+    plain = Counter(map(tuple, sales.build_sales(loaded).collect()))
+    salted = Counter(map(tuple, sales.build_sales(loaded, hot_order_rows=1).collect()))
+    assert plain == salted
