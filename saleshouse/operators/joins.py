@@ -51,33 +51,44 @@ DEFAULT_HOT_KEY_ROWS = 100_000
 DEFAULT_SALTS = 32
 
 
+def hot_keys(df: DataFrame, key: str, hot_key_rows: int, max_hot_keys: int) -> list | None:
+    """Keys with more than ``hot_key_rows`` rows in ``df``; None when there are too many to list.
+
+    One partial aggregation over the key column.  The list is at most
+    ``rows(df) / hot_key_rows`` long and is capped at ``max_hot_keys``.
+    """
+    counts = df.select(key).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    found = counts.filter(F.col("_rows") > F.lit(hot_key_rows)).select(key).limit(max_hot_keys + 1).collect()
+    if len(found) > max_hot_keys:
+        return None
+    return [r[0] for r in found]
+
+
 def salted_join(
     big: DataFrame,
     small: DataFrame,
     key: str,
     hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
     salts: int = DEFAULT_SALTS,
-    max_hot_keys: int = DEFAULT_BROADCAST_ROWS,
+    max_hot_keys: int = 10_000,
 ) -> DataFrame:
     """Inner equi-join on ``key`` that splits hot keys of ``big`` over ``salts`` tasks.
 
-    Keys with more than ``hot_key_rows`` rows in ``big`` are found with one
-    partial aggregation.  Their rows get a salt from their position in the
-    map task (so even identical rows spread out), and the matching rows of
-    ``small`` are copied once per salt; all other keys join unsalted.  The
-    list of hot keys is broadcast only when its size is checked; it is at
-    most ``rows(big) / hot_key_rows`` long.  With no hot key the join is
-    the plain join plus one small aggregation.
+    Keys with more than ``hot_key_rows`` rows in ``big`` are listed first
+    (one partial aggregation).  Rows of ``big`` with a hot key get a salt from
+    their position in the map task, so even identical rows spread out, and
+    the matching rows of ``small`` are copied once per salt; every other key
+    joins unsalted.  With no hot key this is the plain join.  Past
+    ``max_hot_keys`` listed keys, Spark's adaptive skew handling is left to
+    split the join instead.
     """
-    counts = big.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    hot = counts.filter(F.col("_rows") > F.lit(hot_key_rows)).select(key, F.lit(True).alias("_hot"))
-    if not has_at_most(hot, max_hot_keys):
+    hot = hot_keys(big, key, hot_key_rows, max_hot_keys)
+    if not hot:
         return big.join(small, key)
-    hot = F.broadcast(hot)
-    salted_big = big.join(hot, key, "left").withColumn(
-        "_salt",
-        F.when(F.col("_hot"), F.pmod(F.monotonically_increasing_id(), F.lit(salts))).otherwise(F.lit(0)),
+    is_hot = F.col(key).isin(hot)
+    salted_big = big.withColumn(
+        "_salt", F.when(is_hot, F.pmod(F.monotonically_increasing_id(), F.lit(salts))).otherwise(F.lit(0))
     )
-    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-    salted_small = small.join(hot, key, "left").withColumn("_salt", F.explode(copies))
-    return salted_big.drop("_hot").join(salted_small.drop("_hot"), [key, "_salt"]).drop("_salt")
+    copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    salted_small = small.withColumn("_salt", F.explode(copies))
+    return salted_big.join(salted_small, [key, "_salt"]).drop("_salt")
