@@ -261,6 +261,62 @@ def installment_profile(payments: DataFrame) -> DataFrame:
     )
 
 
+
+def seller_delivery_performance(orders: DataFrame, order_items: DataFrame) -> DataFrame:
+    """Per seller: delivered orders, mean days to delivery and how many arrived after the shipping limit.
+
+    The unit is a (delivered order, seller) pair with a delivery time; its
+    shipping limit is the latest limit among that seller's items in the
+    order, and it is late when delivered after it (pairs without a limit are
+    never late).  Items are reduced to one row per pair before the join.
+    """
+    from saleshouse.operators.sales import delivered_orders
+
+    # A repeated order id counts once, with its earliest (purchase, delivery) pair.
+    stamped = (
+        delivered_orders(orders)
+        .filter(F.col("delivery_time").isNotNull())
+        .groupBy("order_id")
+        .agg(F.min(F.struct("purchase_time", "delivery_time")).alias("t"))
+        .select("order_id", "t.purchase_time", "t.delivery_time")
+    )
+    pairs = (
+        order_items.filter(F.col("seller_id").isNotNull())
+        .groupBy("order_id", "seller_id")
+        .agg(F.max("shipping_limit_date").alias("shipping_limit"))
+    )
+    days = F.expr("timestampdiff(SECOND, purchase_time, delivery_time)") / F.lit(86400.0)
+    late = F.col("delivery_time") > F.col("shipping_limit")
+    return (
+        pairs.join(stamped, "order_id")
+        .groupBy("seller_id")
+        .agg(
+            _rows().alias("delivered_orders"),
+            F.avg(days).alias("avg_days"),
+            F.count(F.when(late, True)).alias("late_orders"),
+        )
+        .withColumn("late_share", F.col("late_orders") / F.col("delivered_orders"))
+    )
+
+
+def basket_size_distribution(order_items: DataFrame) -> DataFrame:
+    """Orders by their number of item rows: how many, mean distinct products and revenue.
+
+    Items are reduced to one row per order (partial aggregation), then
+    counted per basket size.
+    """
+    baskets = order_items.filter(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+        _rows().alias("items"),
+        F.count_distinct("product_id").alias("products"),
+        F.coalesce(F.sum("price"), F.lit(0)).alias("revenue"),
+    )
+    return baskets.groupBy("items").agg(
+        _rows().alias("orders"),
+        F.avg("products").alias("avg_products"),
+        F.sum("revenue").cast("decimal(21,2)").alias("revenue"),
+    )
+
+
 # Reference SQL (DuckDB dialect) over the typed tables and a ``sales`` common
 # table expression.
 SELLER_REVENUE_SQL = """
@@ -389,3 +445,21 @@ INSTALLMENT_PROFILE_SQL = """
 SELECT installments, count(*) AS payments, avg(CAST(payment_value AS DOUBLE)) AS avg_value,
        CAST(sum(payment_value) AS DECIMAL(21,2)) AS total_value
 FROM payments WHERE payment_type = 'credit_card' GROUP BY installments"""
+
+SELLER_DELIVERY_PERFORMANCE_SQL = """
+SELECT p.seller_id, count(*) AS delivered_orders,
+       avg(date_diff('second', o.purchase_time, o.delivery_time) / 86400.0) AS avg_days,
+       count(*) FILTER (WHERE o.delivery_time > p.shipping_limit) AS late_orders,
+       count(*) FILTER (WHERE o.delivery_time > p.shipping_limit) / count(*) AS late_share
+FROM (SELECT order_id, seller_id, max(shipping_limit_date) AS shipping_limit FROM order_items
+      WHERE seller_id IS NOT NULL GROUP BY order_id, seller_id) p
+JOIN (SELECT DISTINCT ON (order_id) order_id, purchase_time, delivery_time FROM orders
+      WHERE lower(strip_accents(order_status)) = 'delivered' AND delivery_time IS NOT NULL
+      ORDER BY order_id, purchase_time, delivery_time) o USING (order_id)
+GROUP BY p.seller_id"""
+
+BASKET_SIZE_DISTRIBUTION_SQL = """
+SELECT items, count(*) AS orders, avg(products) AS avg_products, CAST(sum(revenue) AS DECIMAL(21,2)) AS revenue
+FROM (SELECT order_id, count(*) AS items, count(DISTINCT product_id) AS products, coalesce(sum(price), 0) AS revenue
+      FROM order_items WHERE order_id IS NOT NULL GROUP BY order_id) b
+GROUP BY items"""

@@ -29,11 +29,14 @@ def review_examples(tables: dict[str, DataFrame]) -> DataFrame:
             "order_id",
             (F.expr("timestampdiff(SECOND, purchase_time, delivery_time)") / F.lit(86400.0)).alias("delivery_days"),
         )
-        .dropDuplicates(["order_id"])
+        .groupBy("order_id")
+        .agg(F.min("delivery_days").alias("delivery_days"))
     )
     items = (
         tables["order_items"]
-        .join(tables["products"].select("product_id", "category").dropDuplicates(["product_id"]), "product_id", "left")
+        .join(
+            tables["products"].groupBy("product_id").agg(F.min("category").alias("category")), "product_id", "left"
+        )
         .groupBy("order_id")
         .agg(
             F.count(F.lit(1)).alias("items"),

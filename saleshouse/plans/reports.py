@@ -269,6 +269,14 @@ def cumulative_seller_revenue(spark: SparkSession, export_dir: str) -> DataFrame
     return analytics.cumulative_seller_revenue(sales_from_exports(spark, export_dir))
 
 
+def seller_delivery_performance(spark: SparkSession, export_dir: str) -> DataFrame:
+    return analytics.seller_delivery_performance(load(spark, export_dir, "orders"), load(spark, export_dir, "order_items"))
+
+
+def basket_size_distribution(spark: SparkSession, export_dir: str) -> DataFrame:
+    return analytics.basket_size_distribution(load(spark, export_dir, "order_items"))
+
+
 def product_catalog_quality(spark: SparkSession, export_dir: str) -> DataFrame:
     return analytics.product_catalog_quality(load(spark, export_dir, "products"))
 

@@ -87,6 +87,8 @@ CASES = {
     "cumulative_seller_revenue": (R.cumulative_seller_revenue, t(A.CUMULATIVE_SELLER_REVENUE_SQL, SALES)),
     "product_catalog_quality": (R.product_catalog_quality, t(A.PRODUCT_CATALOG_QUALITY_SQL)),
     "installment_profile": (R.installment_profile, t(A.INSTALLMENT_PROFILE_SQL)),
+    "seller_delivery_performance": (R.seller_delivery_performance, t(A.SELLER_DELIVERY_PERFORMANCE_SQL)),
+    "basket_size_distribution": (R.basket_size_distribution, t(A.BASKET_SIZE_DISTRIBUTION_SQL)),
     "co_purchased_products": (R.co_purchased_products, t(K.CO_PURCHASED_PRODUCTS_SQL)),
     "approx_heavy_hitter_products": (R.approx_heavy_hitter_products, t(SK.HEAVY_HITTER_PRODUCTS_SQL, SALES)),
     "stream_orders": (C.stream_orders, t(O.ORDER_OUTCOMES_SQL, REQ)),
