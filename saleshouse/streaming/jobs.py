@@ -27,7 +27,7 @@ from saleshouse.streaming.sources import CHANGE_SCHEMA, change_stream
 
 UPDATE_STATE = "order_update_state"
 DELIVERY_EVENTS = "delivery_events"
-OUTCOME_COUNTS = "request_outcome_counts"
+OUTCOME_EVENTS = "request_outcome_events"
 UNIQUE_REQUESTS = "unique_requests"
 
 
@@ -180,50 +180,69 @@ def stream_unique_requests(wh: Warehouse, requests: DataFrame, available_now: bo
     )
 
 
-def stream_request_outcome_counts(wh: Warehouse, requests: DataFrame, available_now: bool = False,
-                                  every: str | None = None) -> StreamingQuery:
-    """Hourly counts of request outcomes by event time, kept up to date.
+def _request_outcomes(wh: Warehouse, requests: DataFrame) -> DataFrame:
+    """(request_id, requested_at, outcome) for a batch, resolved against the stored tables.
 
-    Requests are de-duplicated in the state store, resolved against the
-    stored customers and products (a stream-static join over their distinct
-    keys), and counted per one-hour event-time window.  No watermark: late
-    requests still count in their own hour, and the state holds one row per
-    (hour, outcome).  Each micro-batch writes the full, small result table.
+    Only existence matters here, so the lookups are semi-joins of the
+    stored persons and products narrowed to the batch's keys.
     """
-    persons = (
-        wh.table("customers").filter(F.col("unique_id").isNotNull() & (F.col("unique_id") != ""))
-        .select("unique_id").distinct().withColumn("known_person", F.lit(True))
+    reqs = ops.unique_requests(requests)
+    persons = lookup_side(
+        reqs.filter(F.col("unique_id").isNotNull() & (F.col("unique_id") != "")).select("unique_id").distinct(),
+        ops.BATCH_BROADCAST_ROWS,
     )
-    products = (
-        wh.table("products").filter(F.col("product_id").isNotNull() & (F.col("product_id") != ""))
-        .select("product_id").distinct().withColumn("known_product", F.lit(True))
+    wanted = lookup_side(
+        reqs.filter(F.col("product_id").isNotNull() & (F.col("product_id") != "")).select("product_id").distinct(),
+        ops.BATCH_BROADCAST_ROWS,
     )
-    resolved = (
-        requests.dropDuplicates(["request_id"])
-        .join(persons, "unique_id", "left")
-        .join(products, "product_id", "left")
+    known_persons = (
+        wh.table("customers").select("unique_id").join(persons, "unique_id", "left_semi").distinct()
+        .withColumn("known_person", F.lit(True))
+    )
+    known_products = (
+        wh.table("products").select("product_id").join(wanted, "product_id", "left_semi").distinct()
+        .withColumn("known_product", F.lit(True))
+    )
+    return (
+        reqs.join(known_persons, "unique_id", "left")
+        .join(known_products, "product_id", "left")
         .select(
             "request_id",
             "requested_at",
             F.coalesce(F.col("known_person"), F.lit(False)).alias("known_person"),
             F.coalesce(F.col("known_product"), F.lit(False)).alias("known_product"),
         )
-        .select("requested_at", ops.outcome_column().alias("outcome"))
+        .select("request_id", "requested_at", ops.outcome_column().alias("outcome"))
     )
-    counts = resolved.groupBy(F.window("requested_at", "1 hour"), "outcome").agg(F.count(F.lit(1)).alias("requests"))
 
-    def publish(batch: DataFrame, epoch: int) -> None:
-        batch.select(F.col("window.start").alias("window_start"), "outcome", "requests").write.mode(
-            "overwrite"
-        ).parquet(f"{wh.root}/{OUTCOME_COUNTS}")
 
-    writer = (
-        counts.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint_path(wh, "request_outcome_counts"))
-        .foreachBatch(publish)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every or "1 minute")
-    return writer.start()
+def stream_request_outcome_counts(wh: Warehouse, requests: DataFrame, available_now: bool = False,
+                                  every: str | None = None) -> StreamingQuery:
+    """Keep every request's outcome once; hourly counts by event time are aggregated on read.
+
+    Each micro-batch resolves its new requests against the stored customers
+    and products, narrowed to the batch's keys, drops ids already stored
+    (redeliveries in earlier batches) and appends (request_id, requested_at,
+    outcome).  :func:`request_outcome_counts` then counts requests per
+    one-hour event-time window and outcome.  Nothing is dropped for
+    lateness: a late request lands in its own hour whenever it arrives.
+    """
+    path = f"{wh.root}/{OUTCOME_EVENTS}"
+
+    def keep(batch: DataFrame, epoch: int) -> None:
+        if batch.limit(1).count() == 0:
+            return
+        fresh = _request_outcomes(wh, batch)
+        try:
+            stored = wh.spark.read.parquet(path)
+            keys = lookup_side(fresh.select("request_id"), ops.BATCH_BROADCAST_ROWS)
+            seen = stored.select("request_id").join(keys, "request_id", "left_semi")
+            fresh = fresh.join(seen, "request_id", "left_anti")
+        except AnalysisException:
+            pass
+        fresh.write.mode("append").parquet(path)
+
+    return _start(requests, wh, "request_outcome_counts", keep, available_now, every)
 
 
 def stream_daily_deliveries(wh: Warehouse, updates: DataFrame, available_now: bool = False,
@@ -271,7 +290,12 @@ def unique_requests(wh: Warehouse) -> DataFrame:
 
 
 def request_outcome_counts(wh: Warehouse) -> DataFrame:
-    return wh.spark.read.parquet(f"{wh.root}/{OUTCOME_COUNTS}")
+    """Requests per (one-hour event-time window, outcome) over the stored request outcomes."""
+    return (
+        wh.spark.read.parquet(f"{wh.root}/{OUTCOME_EVENTS}")
+        .groupBy(F.window("requested_at", "1 hour").start.alias("window_start"), "outcome")
+        .agg(F.count(F.lit(1)).alias("requests"))
+    )
 
 
 # Reference SQL (DuckDB dialect) for the stream views, over the typed tables
