@@ -110,7 +110,7 @@ def test_sales_refresher_ends_equal_to_a_full_build(spark, odd_dir, request_file
 
 def test_unique_requests_and_counts_survive_restarts(spark, odd_dir, request_files):
     folder, paths = request_files
-    wh = fresh(spark, odd_dir, ("customers", "products"))
+    wh = fresh(spark, odd_dir, ("customers", "products", "order_items"))
     hide(paths[1:])
     try:
         drain(jobs.stream_unique_requests(wh, request_stream(spark, folder, max_files_per_trigger=1), available_now=True))
@@ -121,8 +121,20 @@ def test_unique_requests_and_counts_survive_restarts(spark, odd_dir, request_fil
     drain(jobs.stream_request_outcome_counts(wh, request_stream(spark, folder, max_files_per_trigger=1), available_now=True))
     requests = read_requests(spark, odd_dir)
     assert_same_rows(rows_of(jobs.unique_requests(wh)), rows_of(requests.distinct()))
-    total = sum(r["requests"] for r in jobs.request_outcome_counts(wh).collect())
-    assert total == requests.select("request_id").distinct().count()
+    from pyspark.sql import functions as F
+
+    from saleshouse.operators.sales import product_prices
+
+    items = wh.table("order_items")
+    resolved = ops.resolve_requests(
+        requests, wh.table("customers"), wh.table("products"), items, product_prices(wh.table("products"), items)
+    )
+    expected = (
+        resolved.select("requested_at", ops.outcome_column().alias("outcome"))
+        .groupBy(F.window("requested_at", "1 hour").start.alias("window_start"), "outcome")
+        .agg(F.count(F.lit(1)).alias("requests"))
+    )
+    assert_same_rows(rows_of(jobs.request_outcome_counts(wh)), rows_of(expected))
 
 
 def test_daily_deliveries_count_each_update_once(spark, odd_dir, update_files):
