@@ -23,15 +23,3 @@ MONEY_TYPE = "decimal(11,2)"
 def iso_to_wall_clock(col: Column) -> Column:
     """ISO form to wall-clock form: every ``T`` becomes a space and every ``Z`` is dropped."""
     return F.translate(col, "TZ", " ")
-
-
-def try_int(col: Column) -> Column:
-    return F.when(col.rlike(INT_PATTERN), col.try_cast("int"))
-
-
-def try_money(col: Column) -> Column:
-    return F.when(col.rlike(DECIMAL_PATTERN), col.try_cast(MONEY_TYPE))
-
-
-def try_wall_clock(col: Column) -> Column:
-    return F.when(col.rlike(TIMESTAMP_PATTERN), col.try_cast("timestamp_ntz"))

@@ -14,7 +14,8 @@ from saleshouse.operators import analytics, baskets, integrity, marts, scoring,
 from saleshouse.operators import orders as orders_ops
 from saleshouse.operators.sales import build_sales as _build_sales
 from saleshouse.operators.sales import product_prices as _product_prices
-from saleshouse.sources.exports import read_requests, read_updates
+from saleshouse.schemas import EXPORT_COLUMNS
+from saleshouse.sources.exports import read_export, read_requests, read_updates
 from saleshouse.sources.loaders import load, load_all
 from saleshouse.sources.warehouse import materialize
 
@@ -108,9 +109,6 @@ def load_order_reviews(spark: SparkSession, export_dir: str) -> DataFrame:
 # Audits ------------------------------------------------------------------
 
 def _raw_exports(spark: SparkSession, export_dir: str) -> dict[str, DataFrame]:
-    from saleshouse.schemas import EXPORT_COLUMNS
-    from saleshouse.sources.exports import read_export
-
     return {e: read_export(spark, export_dir, e) for e in EXPORT_COLUMNS}
 
 
