@@ -51,17 +51,18 @@ DEFAULT_HOT_KEY_ROWS = 100_000
 DEFAULT_SALTS = 32
 
 
-def hot_keys(df: DataFrame, key: str, hot_key_rows: int, max_hot_keys: int) -> list | None:
-    """Keys with more than ``hot_key_rows`` rows in ``df``; None when there are too many to list.
+def hot_keys(df: DataFrame, key: str, hot_key_rows: int, max_hot_keys: int) -> dict | None:
+    """Keys with more than ``hot_key_rows`` rows in ``df`` and their row counts.
 
-    One partial aggregation over the key column.  The list is at most
-    ``rows(df) / hot_key_rows`` long and is capped at ``max_hot_keys``.
+    One partial aggregation over the key column.  There are at most
+    ``rows(df) / hot_key_rows`` such keys; past ``max_hot_keys`` None is
+    returned instead of a list.
     """
     counts = df.select(key).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    found = counts.filter(F.col("_rows") > F.lit(hot_key_rows)).select(key).limit(max_hot_keys + 1).collect()
+    found = counts.filter(F.col("_rows") > F.lit(hot_key_rows)).limit(max_hot_keys + 1).collect()
     if len(found) > max_hot_keys:
         return None
-    return [r[0] for r in found]
+    return {r[0]: r[1] for r in found}
 
 
 def salted_join(
@@ -69,26 +70,27 @@ def salted_join(
     small: DataFrame,
     key: str,
     hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
-    salts: int = DEFAULT_SALTS,
+    max_salts: int = 4096,
     max_hot_keys: int = 10_000,
 ) -> DataFrame:
-    """Inner equi-join on ``key`` that splits hot keys of ``big`` over ``salts`` tasks.
+    """Inner equi-join on ``key`` that splits hot keys of ``big`` over several tasks.
 
     Keys with more than ``hot_key_rows`` rows in ``big`` are listed first
-    (one partial aggregation).  Rows of ``big`` with a hot key get a salt from
-    their position in the map task, so even identical rows spread out, and
-    the matching rows of ``small`` are copied once per salt; every other key
-    joins unsalted.  With no hot key this is the plain join.  Past
-    ``max_hot_keys`` listed keys, Spark's adaptive skew handling is left to
-    split the join instead.
+    (one partial aggregation).  A hot key with ``n`` rows is split into
+    ``ceil(n / hot_key_rows)`` salts (at most ``max_salts``): its rows of
+    ``big`` take a salt from their position in the map task, so even
+    identical rows spread out, and its rows of ``small`` are copied once per
+    salt.  Every other key joins unsalted, and with no hot key this is the
+    plain join.  Past ``max_hot_keys`` listed keys, Spark's adaptive skew
+    handling is left to split the join instead.
     """
     hot = hot_keys(big, key, hot_key_rows, max_hot_keys)
     if not hot:
         return big.join(small, key)
-    is_hot = F.col(key).isin(hot)
-    salted_big = big.withColumn(
-        "_salt", F.when(is_hot, F.pmod(F.monotonically_increasing_id(), F.lit(salts))).otherwise(F.lit(0))
+    salts_of = F.create_map(
+        *[item for k, n in hot.items() for item in (F.lit(k), F.lit(min(max_salts, -(-n // hot_key_rows))))]
     )
-    copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-    salted_small = small.withColumn("_salt", F.explode(copies))
+    salts = F.coalesce(salts_of[F.col(key)], F.lit(1))
+    salted_big = big.withColumn("_salt", F.pmod(F.monotonically_increasing_id(), salts))
+    salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted_big.join(salted_small, [key, "_salt"]).drop("_salt")
