@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from saleshouse.operators.joins import salted_join
 
-def co_purchased_products(order_items: DataFrame, min_orders: int = 2) -> DataFrame:
+
+def co_purchased_products(order_items: DataFrame, min_orders: int = 2, hot_order_products: int = 2_000) -> DataFrame:
     """Pairs of different products that share at least ``min_orders`` orders.
 
     Steps: reduce items to distinct (order, product) pairs; drop products
@@ -15,8 +17,8 @@ def co_purchased_products(order_items: DataFrame, min_orders: int = 2) -> DataFr
     with itself on the order, keeping ``product_a < product_b``; count orders
     per pair with partial aggregation.  The self-join emits only pairs of
     surviving products, which are exactly the candidates the count needs; an
-    order with very many products is split across tasks by adaptive skew
-    handling of the join.
+    order with more than ``hot_order_products`` products has its pairs
+    generated by several tasks through a salted join.
     """
     basket = order_items.filter(F.col("product_id").isNotNull()).select("order_id", "product_id").distinct()
     frequent = (
@@ -28,7 +30,7 @@ def co_purchased_products(order_items: DataFrame, min_orders: int = 2) -> DataFr
     a = kept.select("order_id", F.col("product_id").alias("product_a"))
     b = kept.select("order_id", F.col("product_id").alias("product_b"))
     return (
-        a.join(b, "order_id")
+        salted_join(a, b, "order_id", hot_key_rows=hot_order_products)
         .filter(F.col("product_a") < F.col("product_b"))
         .groupBy("product_a", "product_b")
         .agg(F.count(F.lit(1)).alias("orders"))

@@ -95,6 +95,9 @@ def test_co_purchased_pairs_match_brute_force(spark, loaded):
     expected = {p: c for p, c in pairs.items() if c >= 2}
     got = {(r["product_a"], r["product_b"]): r["orders"] for r in baskets.co_purchased_products(loaded["order_items"]).collect()}
     assert got == expected
+    # Treating every multi-product order as hot spreads its pairs over salts; same result.
+    salted = baskets.co_purchased_products(loaded["order_items"], hot_order_products=1)
+    assert {(r["product_a"], r["product_b"]): r["orders"] for r in salted.collect()} == expected
 
 
 def test_segments_cover_every_buyer_once(sales_rows, loaded):
