@@ -72,6 +72,7 @@ def salted_join(
     hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
     max_salts: int = 4096,
     max_hot_keys: int = 10_000,
+    key_source: DataFrame | None = None,
 ) -> DataFrame:
     """Inner equi-join on ``key`` that splits hot keys of ``big`` over several tasks.
 
@@ -82,9 +83,10 @@ def salted_join(
     identical rows spread out, and its rows of ``small`` are copied once per
     salt.  Every other key joins unsalted, and with no hot key this is the
     plain join.  Past ``max_hot_keys`` listed keys, Spark's adaptive skew
-    handling is left to split the join instead.
+    handling is left to split the join instead.  ``key_source`` is a cheaper
+    table holding ``big``'s keys (a single stored column, say) to count them in.
     """
-    hot = hot_keys(big, key, hot_key_rows, max_hot_keys)
+    hot = hot_keys(key_source if key_source is not None else big, key, hot_key_rows, max_hot_keys)
     if not hot:
         return big.join(small, key)
     salts_of = F.create_map(

@@ -34,6 +34,7 @@ def build_sales(
     payment_fanout: bool = True,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     hot_order_rows: int = DEFAULT_HOT_KEY_ROWS,
+    item_order_ids: DataFrame | None = None,
 ) -> DataFrame:
     """One row per item x payment x review of each delivered order.
 
@@ -49,7 +50,9 @@ def build_sales(
     before the shuffle) and reviews in co-partitioned joins on ``order_id``;
     the two sides then meet in a join that salts orders with more than
     ``hot_order_rows`` items; the payment repetition is generated last so no
-    shuffle carries it.
+    shuffle carries it.  Hot orders are counted in ``item_order_ids`` (the
+    order ids of the item rows, e.g. one column of the raw export) when it is
+    given, else in the items table's ``order_id`` column.
     """
     orders = delivered_orders(tables["orders"]).select("order_id", "customer_id", "purchase_time", "delivery_time")
     customers = tables["customers"].select(
@@ -78,16 +81,24 @@ def build_sales(
     # Order-level rows (one per review) meet the items last, in a join that
     # spreads any order with very many items over several tasks.
     per_order = orders.join(customers, "customer_id").join(payments, "order_id").join(reviews, "order_id")
-    joined = salted_join(items, per_order, "order_id", hot_key_rows=hot_order_rows)
+    joined = salted_join(
+        items,
+        per_order,
+        "order_id",
+        hot_key_rows=hot_order_rows,
+        key_source=item_order_ids if item_order_ids is not None else tables["order_items"].select("order_id"),
+    )
     if payment_fanout:
         joined = joined.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), F.col("_payments").cast("int"))))
     return joined.select(*SALES_COLUMNS)
 
 
 def build_sales_no_payment_fanout(tables: dict[str, DataFrame], broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-                                  hot_order_rows: int = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
+                                  hot_order_rows: int = DEFAULT_HOT_KEY_ROWS,
+                                  item_order_ids: DataFrame | None = None) -> DataFrame:
     """Sales rows where a payment only has to exist and no longer multiplies rows."""
-    return build_sales(tables, payment_fanout=False, broadcast_rows=broadcast_rows, hot_order_rows=hot_order_rows)
+    return build_sales(tables, payment_fanout=False, broadcast_rows=broadcast_rows, hot_order_rows=hot_order_rows,
+                       item_order_ids=item_order_ids)
 
 
 # Reference SQL (DuckDB dialect) over the typed tables of

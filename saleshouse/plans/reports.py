@@ -21,8 +21,18 @@ from saleshouse.sources.warehouse import materialize
 
 
 def sales_from_exports(spark: SparkSession, export_dir: str, payment_fanout: bool = True) -> DataFrame:
-    """The sales table built straight from the exports (lazy; one pass readers use it)."""
-    return _build_sales(load_all(spark, export_dir), payment_fanout=payment_fanout)
+    """The sales table built straight from the exports (lazy; one pass readers use it).
+
+    Hot orders are counted in the raw item export's ``order_id`` column, a
+    one-column scan, rather than in the validated item rows.
+    """
+    return _build_sales(
+        load_all(spark, export_dir), payment_fanout=payment_fanout, item_order_ids=_item_order_ids(spark, export_dir)
+    )
+
+
+def _item_order_ids(spark: SparkSession, export_dir: str) -> DataFrame:
+    return read_export(spark, export_dir, "shop_order_items").select("order_id")
 
 
 def stored_sales(spark: SparkSession, export_dir: str, payment_fanout: bool = True) -> DataFrame:
@@ -146,7 +156,7 @@ def delivery_time_anomalies(spark: SparkSession, export_dir: str) -> DataFrame:
 
 def sales_fanout_audit(spark: SparkSession, export_dir: str) -> DataFrame:
     tables = load_all(spark, export_dir)
-    return integrity.sales_fanout_audit(tables, _build_sales(tables))
+    return integrity.sales_fanout_audit(tables, _build_sales(tables, item_order_ids=_item_order_ids(spark, export_dir)))
 
 
 def status_spelling_audit(spark: SparkSession, export_dir: str) -> DataFrame:
@@ -208,7 +218,9 @@ def customer_revenue(spark: SparkSession, export_dir: str) -> DataFrame:
 
 def person_revenue(spark: SparkSession, export_dir: str) -> DataFrame:
     tables = load_all(spark, export_dir)
-    return analytics.person_revenue(_build_sales(tables), tables["customers"])
+    return analytics.person_revenue(
+        _build_sales(tables, item_order_ids=_item_order_ids(spark, export_dir)), tables["customers"]
+    )
 
 
 def category_revenue(spark: SparkSession, export_dir: str) -> DataFrame:
@@ -292,7 +304,9 @@ def sales_listing(spark: SparkSession, export_dir: str) -> DataFrame:
 
 def approx_distinct_buyers_per_seller(spark: SparkSession, export_dir: str) -> DataFrame:
     tables = load_all(spark, export_dir)
-    return sketches.approx_distinct_buyers_per_seller(_build_sales(tables), tables["customers"])
+    return sketches.approx_distinct_buyers_per_seller(
+        _build_sales(tables, item_order_ids=_item_order_ids(spark, export_dir)), tables["customers"]
+    )
 
 
 def approx_price_quantiles(spark: SparkSession, export_dir: str) -> DataFrame:
@@ -309,7 +323,8 @@ def co_purchased_products(spark: SparkSession, export_dir: str) -> DataFrame:
 
 def customer_segments(spark: SparkSession, export_dir: str) -> DataFrame:
     tables = load_all(spark, export_dir)
-    return segments.customer_segments(materialize(_build_sales(tables), "sales"), tables["customers"])
+    sales = materialize(_build_sales(tables, item_order_ids=_item_order_ids(spark, export_dir)), "sales")
+    return segments.customer_segments(sales, tables["customers"])
 
 
 def review_score_model(spark: SparkSession, export_dir: str) -> DataFrame:
