@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from saleshouse.operators import orders as ops
 from saleshouse.operators.joins import lookup_side
@@ -73,15 +74,36 @@ def stored_outcomes(wh: Warehouse) -> DataFrame:
     return wh.spark.read.schema("request_id bigint, outcome string").parquet(f"{wh.root}/{OUTCOMES}")
 
 
+def apply_summary_to_stored_orders(wh: Warehouse, summary: DataFrame, restamp: bool = True) -> None:
+    """Apply per-order update summaries to the stored orders, rewriting only touched months.
+
+    The months holding the summarised orders are found with a semi-join
+    (a short list: one entry per purchase month), those partitions are read,
+    updated and swapped back through a staged copy; every other month stays
+    as it is.
+    """
+    orders = wh.stored("orders")
+    month = wh.partition_column("orders")
+    ids = lookup_side(summary.select("order_id").distinct(), ops.BATCH_BROADCAST_ROWS)
+    months = [r[0] for r in orders.join(ids, "order_id", "left_semi").select(month).distinct().collect()]
+    if not months:
+        return
+    known = [m for m in months if m is not None]
+    touched = F.col(month).isin(known) if known else F.lit(False)
+    if len(known) < len(months):
+        touched = touched | F.col(month).isNull()
+    part = orders.filter(touched).drop(month)
+    wh.replace_partitions("orders", ops.apply_update_summary(part, summary, restamp=restamp))
+
+
 def store_status_updates(wh: Warehouse, updates: DataFrame, restamp: bool = True) -> DataFrame:
     """Apply a batch of status changes to the stored orders; returns the stored orders.
 
-    The new orders table is staged and swapped in, because it is computed
-    from the old one.
+    Only the purchase months of the changed orders are rewritten, staged
+    first because they are computed from their old copy.
     """
     wh.finish_swap("orders")
-    updated = ops.apply_status_updates(wh.table("orders"), updates, restamp=restamp)
-    wh.replace("orders", updated, staged=True)
+    apply_summary_to_stored_orders(wh, ops.order_update_summary(updates), restamp=restamp)
     return wh.table("orders")
 
 

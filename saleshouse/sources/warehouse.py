@@ -22,6 +22,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from saleshouse.schemas import TABLE_SCHEMAS
@@ -46,6 +47,11 @@ QUARANTINE = "rejected_rows"
 
 MART_NAMES = ("top_sellers", "top_products", "top_customers", "worst_reviews")
 
+# Tables stored in partitions, with the SQL that derives the partition column
+# from the row.  Orders are split by purchase month, so a batch of status
+# changes rewrites only the months of the orders it touches.
+PARTITIONED = {"orders": ("purchase_month", "CAST(date_format(purchase_time, 'yyyyMM') AS INT)")}
+
 
 def materialize(df: DataFrame, label: str = "table") -> DataFrame:
     """Write ``df`` once to a fresh folder under the shared work root and read it back.
@@ -90,6 +96,30 @@ class Warehouse:
     def schema(self, name: str) -> T.StructType:
         return TABLE_SCHEMAS[name]
 
+    def partition_column(self, name: str) -> str | None:
+        return PARTITIONED[name][0] if name in PARTITIONED else None
+
+    def _stored_schema(self, name: str) -> T.StructType:
+        schema = self.schema(name)
+        if name in PARTITIONED:
+            schema = T.StructType(schema.fields + [T.StructField(PARTITIONED[name][0], T.IntegerType())])
+        return schema
+
+    def _with_partition(self, name: str, df: DataFrame) -> DataFrame:
+        cols = [F.col(c) for c in self.schema(name).fieldNames()]
+        if name in PARTITIONED:
+            column, sql = PARTITIONED[name]
+            cols.append(F.expr(sql).alias(column))
+        return df.select(*cols)
+
+    def _write(self, name: str, df: DataFrame, path: str, mode: str, only_present_partitions: bool = False) -> None:
+        writer = self._with_partition(name, df).write.mode(mode)
+        if name in PARTITIONED:
+            writer = writer.partitionBy(PARTITIONED[name][0])
+            if only_present_partitions:
+                writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(path)
+
     def qualified(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"
 
@@ -98,7 +128,7 @@ class Warehouse:
     def exists(self, name: str) -> bool:
         """Whether ``name`` has been stored (resolving the folder lists it; no job runs)."""
         try:
-            self.spark.read.schema(self.schema(name)).parquet(self.path(name))
+            self.spark.read.schema(self._stored_schema(name)).parquet(self.path(name))
             return True
         except AnalysisException:
             return False
@@ -109,16 +139,17 @@ class Warehouse:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}'")
         for name in empty_if_absent:
             if not self.exists(name):
-                self._empty(name).write.mode("overwrite").parquet(self.path(name))
+                self._write(name, self._empty(name), self.path(name), "overwrite")
         for name in STORED_TABLES:
             if self.exists(name):
                 self._register(name)
         return self
 
     def _register(self, name: str) -> None:
+        parts = f" PARTITIONED BY ({PARTITIONED[name][0]})" if name in PARTITIONED else ""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({_ddl(self.schema(name))}) "
-            f"USING parquet LOCATION '{self.path(name)}'"
+            f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({_ddl(self._stored_schema(name))}) "
+            f"USING parquet{parts} LOCATION '{self.path(name)}'"
         )
 
     def _empty(self, name: str) -> DataFrame:
@@ -128,7 +159,11 @@ class Warehouse:
 
     def table(self, name: str) -> DataFrame:
         """The stored table as it is now (never a cached listing)."""
-        return self.spark.read.schema(self.schema(name)).parquet(self.path(name))
+        return self.stored(name).select(*self.schema(name).fieldNames())
+
+    def stored(self, name: str) -> DataFrame:
+        """The stored table with its partition column, for partition-pruned reads."""
+        return self.spark.read.schema(self._stored_schema(name)).parquet(self.path(name))
 
     def tables(self, names: tuple[str, ...]) -> dict[str, DataFrame]:
         return {n: self.table(n) for n in names}
@@ -139,6 +174,8 @@ class Warehouse:
             self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
         else:
             self._register(name)
+        if name in PARTITIONED:
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} RECOVER PARTITIONS")
 
     # Writes ---------------------------------------------------------------
 
@@ -148,12 +185,21 @@ class Warehouse:
         ``staged`` must be set whenever ``df`` reads ``name`` itself or the
         old copy has to survive a failed computation.
         """
-        df = df.select(*self.schema(name).fieldNames())
         if not staged:
-            df.write.mode("overwrite").parquet(self.path(name))
+            self._write(name, df, self.path(name), "overwrite")
             self._refresh(name)
             return
-        df.write.mode("overwrite").parquet(self.staging_path(name))
+        self._write(name, df, self.staging_path(name), "overwrite")
+        self.finish_swap(name)
+
+    def replace_partitions(self, name: str, df: DataFrame) -> None:
+        """Replace only the partitions of ``name`` that ``df``'s rows fall in.
+
+        ``df`` must hold the complete new content of those partitions.  It is
+        staged first, like :meth:`replace`, and then swapped in with a
+        dynamic partition overwrite, so untouched partitions are not rewritten.
+        """
+        self._write(name, df, self.staging_path(name) + "-partitions", "overwrite")
         self.finish_swap(name)
 
     def finish_swap(self, name: str) -> bool:
@@ -161,24 +207,28 @@ class Warehouse:
 
         Returns whether a copy was installed.  Called after every staged
         write, and safe to call at the start of a job to finish a swap that a
-        crash interrupted.
+        crash interrupted.  A whole-table copy replaces the table; a copy of
+        some partitions replaces just those.
         """
-        try:
-            staged = self.spark.read.schema(self.schema(name)).parquet(self.staging_path(name))
-            waiting = staged.limit(1).count() > 0
-        except AnalysisException:
-            return False
-        if not waiting:
-            return False
-        staged.write.mode("overwrite").parquet(self.path(name))
-        self._refresh(name)
-        # Overwriting with no rows releases the staging copy's space.
-        self._empty(name).write.mode("overwrite").parquet(self.staging_path(name))
-        return True
+        installed = False
+        for staging, partial in ((self.staging_path(name), False), (self.staging_path(name) + "-partitions", True)):
+            try:
+                staged = self.spark.read.schema(self._stored_schema(name)).parquet(staging)
+                waiting = staged.limit(1).count() > 0
+            except AnalysisException:
+                continue
+            if not waiting:
+                continue
+            self._write(name, staged, self.path(name), "overwrite", only_present_partitions=partial)
+            self._refresh(name)
+            # Overwriting with no rows releases the staging copy's space.
+            self._write(name, self._empty(name), staging, "overwrite")
+            installed = True
+        return installed
 
     def append(self, name: str, df: DataFrame) -> None:
         """Add ``df``'s rows to ``name``."""
-        df.select(*self.schema(name).fieldNames()).write.mode("append").parquet(self.path(name))
+        self._write(name, df, self.path(name), "append")
         self._refresh(name)
 
     def replace_quarantine(self, table: str, rejected: DataFrame) -> None:

@@ -101,7 +101,7 @@ def stream_status_updates(wh: Warehouse, updates: DataFrame, available_now: bool
     The per-order update summary (latest update, first and last delivery) is
     kept in a stored table.  Each micro-batch merges its updates into the
     summaries of the orders it touches, then applies those merged summaries
-    to the stored orders.  Merging is order-free and idempotent, so late
+    to the stored orders, rewriting only the purchase months they fall in.  Merging is order-free and idempotent, so late
     updates are ordered by their time and a replayed batch changes nothing.
     """
 
@@ -124,7 +124,7 @@ def stream_status_updates(wh: Warehouse, updates: DataFrame, available_now: bool
         new_state.write.mode("overwrite").parquet(f"{wh.root}/{UPDATE_STATE}")
         merged_now = wh.spark.read.parquet(f"{wh.root}/{UPDATE_STATE}").join(touched, "order_id", "left_semi")
         wh.finish_swap("orders")
-        wh.replace("orders", ops.apply_update_summary(wh.table("orders"), merged_now), staged=True)
+        lifecycle.apply_summary_to_stored_orders(wh, merged_now)
         _note_change(wh, "status_updates", epoch, 1)
 
     return _start(updates, wh, "status_updates", apply, available_now, every)

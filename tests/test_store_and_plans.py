@@ -109,3 +109,35 @@ def test_top_sellers_has_no_window_over_a_seller(spark, small_dir):
     text = plan_text(marts.top_sellers(reports.sales_from_exports(spark, small_dir)))
     assert "Window" not in text
     assert "TakeOrderedAndProject" in text
+
+
+def test_status_changes_rewrite_only_the_touched_months(spark, small_dir):
+    import os
+
+    from saleshouse.schemas import UPDATE_SCHEMA
+
+    wh = Warehouse.fresh(spark, prefix="months")
+    wh.ensure()
+    build.load_table(wh, small_dir, "orders")
+    root = wh.path("orders")
+    if root.startswith("file:"):
+        root = root[len("file:"):]
+
+    def files():
+        return {d: sorted(f for f in os.listdir(os.path.join(root, d)) if f.endswith(".parquet"))
+                for d in os.listdir(root) if d.startswith("purchase_month=")}
+
+    before = files()
+    target = wh.stored("orders").orderBy("order_id").first()
+    # A made-up status change for one existing order.
+    update = spark.createDataFrame(
+        [(1, target["order_id"], "canceled", dt.datetime(2018, 12, 1, 8, 0, 0))], UPDATE_SCHEMA
+    )
+    lifecycle.store_status_updates(wh, update)
+    after = files()
+    touched = f"purchase_month={target['purchase_month']}"
+    assert after.keys() == before.keys()
+    assert after[touched] != before[touched]
+    assert all(after[d] == before[d] for d in before if d != touched)
+    changed = wh.table("orders").filter(F.col("order_id") == target["order_id"]).collect()
+    assert {r["order_status"] for r in changed} == {"canceled"}
