@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections import Counter
-from decimal import Decimal
 
 import pytest
 
@@ -97,7 +96,7 @@ def test_worst_reviews_labels_and_threshold(sales_rows):
 def test_marts_ignore_input_partitioning(sales_rows):
     a = sorted(tuple(r) for r in marts.product_ratings(sales_rows).collect())
     b = sorted(tuple(r) for r in marts.product_ratings(sales_rows.repartition(7, "order_id")).collect())
-    assert a == b and Decimal(1) == Decimal("1.00")
+    assert a == b
 
 
 def test_salting_hot_orders_keeps_every_row(base, sales_rows):
