@@ -49,9 +49,10 @@ def create_session(
 def work_root(spark: SparkSession) -> str:
     """The shared folder for stored tables, staging copies and stream checkpoints.
 
-    It is the cluster's ``spark.checkpoint.dir``, so every executor sees it.
+    It is the cluster's ``spark.checkpoint.dir``, or else the folder given to
+    ``SparkContext.setCheckpointDir``, so every executor sees it.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     return root.rstrip("/")
