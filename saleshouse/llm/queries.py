@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from saleshouse.llm import token_blocks as blocks
 from saleshouse.llm.mixing import mix_sources
+from saleshouse.llm.storage import Scratch
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -14,3 +19,16 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix of all sources, weighted 5, 2, 1 in turn, takes from each document."""
     return mix_sources(documents(spark, folder)).select("doc_id", "size", "source_size", "target", "taken", "copies")
+
+
+def token_files(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Write all documents as packed token ids, each ended by id 0, and list what the files hold.
+
+    The tokenizer is ``byte_bpe_50k.json`` in ``tokenizer_folder`` (by default ``$TOKENIZER_DIR``).
+    """
+    tokenizer = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = f"{Scratch(spark, 'tokens').root}/ids"
+    blocks.write_token_blocks(documents(spark, folder), tokenizer, path, end_id=0)
+    stored = blocks.read_token_blocks(spark.read.schema(blocks.PACKED_SCHEMA).parquet(path))
+    ids = F.struct("n_tokens", *[name for name, _ in blocks.STREAMS])
+    return stored.select("doc_id", "start", "n_tokens", blocks.ids_crc32(ids).alias("ids_crc32"))
