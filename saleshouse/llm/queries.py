@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from saleshouse.llm import token_blocks as blocks
 from saleshouse.llm.mixing import mix_sources
+from saleshouse.llm.simhash import near_duplicates
 from saleshouse.llm.storage import Scratch
 
 
@@ -32,3 +33,9 @@ def token_files(spark: SparkSession, folder: str, tokenizer_folder: str | None =
     stored = blocks.read_token_blocks(spark.read.schema(blocks.PACKED_SCHEMA).parquet(path))
     ids = F.struct("n_tokens", *[name for name, _ in blocks.STREAMS])
     return stored.select("doc_id", "start", "n_tokens", blocks.ids_crc32(ids).alias("ids_crc32"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of every document and the group of near duplicates it belongs to."""
+    groups = near_duplicates(documents(spark, folder), shingle=4, bits=4)
+    return groups.select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
