@@ -30,7 +30,7 @@ def token_files(spark: SparkSession, folder: str, tokenizer_folder: str | None =
     tokenizer = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     path = f"{Scratch(spark, 'tokens').root}/ids"
     blocks.write_token_blocks(documents(spark, folder), tokenizer, path, end_id=0)
-    stored = blocks.read_token_blocks(spark.read.schema(blocks.PACKED_SCHEMA).parquet(path))
+    stored = blocks.with_starts(spark.read.schema(blocks.PACKED_SCHEMA).parquet(path))
     ids = F.struct("n_tokens", *[name for name, _ in blocks.STREAMS])
     return stored.select("doc_id", "start", "n_tokens", blocks.ids_crc32(ids).alias("ids_crc32"))
 

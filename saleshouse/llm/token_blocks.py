@@ -27,6 +27,7 @@ from __future__ import annotations
 import json
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,8 +38,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 from tokenizers import Tokenizer
 
+from saleshouse.llm.words import slices
+
 BLOCK = 128
 COVERED = 0.9
+#: Characters or ids that a task works on at once, if one document has no more.
+AT_ONCE = 1 << 20
 #: Lanes of a block; each holds every fourth id and starts on a word of its own.
 LANES = 4
 
@@ -104,66 +109,85 @@ def pack(ids: np.ndarray, lengths: np.ndarray) -> list[dict[str, bytes]]:
     return found
 
 
-def unpack(row: dict[str, bytes], n_tokens: int) -> np.ndarray:
-    """The ids of one stored document."""
-    s = {name: np.frombuffer(row[name], kind) for name, kind in STREAMS}
-    out = np.zeros((len(s["block_min"]), BLOCK), np.uint32)
+def unpack(rows: pd.DataFrame) -> list[np.ndarray]:
+    """The ids of stored documents, given their n_tokens and streams."""
+    s = {name: np.frombuffer(b"".join(rows[name]), kind) for name, kind in STREAMS}
+    sizes = {name: np.array([len(x) for x in rows[name]], np.int64) for name in ("block_width", "packed", "exception_place")}
+    blocks = sizes["block_width"]
+    first = np.cumsum(blocks) - blocks
+    words = sizes["packed"] // 4
+    start = s["block_start"] + np.repeat(np.cumsum(words) - words, blocks)
+    out = np.zeros((int(blocks.sum()), BLOCK), np.uint32)
     for w in np.unique(s["block_width"][s["block_width"] > 0]).tolist():
-        rows = np.flatnonzero(s["block_width"] == w)
-        at = s["block_start"][rows].astype(np.int64)[:, None] + np.arange(w * LANES)
-        words = s["packed"][at].reshape(len(rows), w, LANES)
-        lanes = np.zeros((len(rows), BLOCK // LANES, LANES), np.uint32)
+        at = np.flatnonzero(s["block_width"] == w)
+        packed = s["packed"][start[at][:, None] + np.arange(w * LANES)].reshape(len(at), w, LANES)
+        lanes = np.zeros((len(at), BLOCK // LANES, LANES), np.uint32)
         for i, word, bit in _shifts(w):
-            lanes[:, i] = words[:, word] >> np.uint32(bit)
+            lanes[:, i] = packed[:, word] >> np.uint32(bit)
             if bit + w > 32:
-                lanes[:, i] |= words[:, word + 1] << np.uint32(32 - bit)
-        out[rows] = (lanes & np.uint32((1 << w) - 1)).reshape(len(rows), BLOCK)
-    out[s["exception_block"], s["exception_place"]] = s["exception_value"]
-    return (out + s["block_min"][:, None]).reshape(-1)[:n_tokens]
+                lanes[:, i] |= packed[:, word + 1] << np.uint32(32 - bit)
+        out[at] = (lanes & np.uint32((1 << w) - 1)).reshape(len(at), BLOCK)
+    odd = s["exception_block"] + np.repeat(first, sizes["exception_place"])
+    out[odd, s["exception_place"]] = s["exception_value"]
+    ids = (out + s["block_min"][:, None]).reshape(-1)
+    return [ids[a : a + n] for a, n in zip((first * BLOCK).tolist(), rows["n_tokens"].tolist())]
+
+
+def _byte_letters() -> dict[int, str]:
+    """The letter that byte-level tokenizers write for each byte: itself if printable, else one from U+0100 on."""
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in shown]
+    return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
-class Encoder:
+class Encoder(dict):
     """Encodes texts with a tokenizer, remembering the ids of words it has met.
 
-    A byte-level tokenizer starts a new token at every change between white
-    space and other characters (one space may lead a word), so such pieces can
-    be encoded one by one.  Other tokenizers get each text whole.
+    A byte-level tokenizer starts a new token between white space and other
+    characters (one space may lead a word) and between letters and other
+    characters, so such pieces can be encoded one by one; a piece of letters
+    only goes straight to the merges.  Other tokenizers get each text whole.
+    The first :data:`REMEMBERED` pieces stay; frequent words come early.
     """
 
-    PIECE = re.compile(r" ?\S+|\s+(?!\S)|\s+")
+    PIECE = re.compile(r" ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u017e]+(?=[\s.,;:!?]|$)| ?\S+|\s+(?!\S)|\s+")
+    LETTERS = re.compile(r" ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u017e]+")
     #: Characters that Python takes for white space and the tokenizers do not.
     DISPUTED = re.compile("[\x1c-\x1f]")
-    REMEMBERED = 400_000
+    REMEMBERED = 600_000
     LONGEST = 64
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.merges, self.letters = self.tokenizer.model, _byte_letters()
         spec = json.loads(definition)
         pre = spec.get("pre_tokenizer") or {}
-        self.by_piece = pre.get("type") == "ByteLevel" and not pre.get("add_prefix_space") and pre.get("use_regex", True) and not spec.get("normalizer")
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian uint32."""
-        if not self.by_piece or any(map(self.DISPUTED.search, texts)):
-            return self._encode(texts)
-        pieces = [self.PIECE.findall(text) for text in texts]
-        new = set().union(*pieces) - self.known.keys()
-        if len(self.known) + len(new) > self.REMEMBERED:
-            self.known.clear()
-            new = set().union(*pieces)
-        listed = list(new)
-        self.known.update(zip(listed, self._encode(listed)))
-        out = [b"".join(map(self.known.__getitem__, p)) for p in pieces]
-        for piece in listed:
-            if len(piece) > self.LONGEST:
-                del self.known[piece]
-        return out
+        self.by_piece = (
+            pre.get("type") == "ByteLevel"
+            and not pre.get("add_prefix_space")
+            and pre.get("use_regex", True)
+            and not spec.get("normalizer")
+        )
+
+    def __missing__(self, piece: str) -> bytes:
+        if self.LETTERS.fullmatch(piece):
+            tokens = self.merges.tokenize(piece.encode().decode("latin-1").translate(self.letters))
+            ids = array("I", [t.id for t in tokens]).tobytes()
+        else:
+            ids = self.whole(piece)
+        if len(self) < self.REMEMBERED and len(piece) <= self.LONGEST:
+            self[piece] = ids
+        return ids
+
+    def whole(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def encode(self, text: str) -> bytes:
+        """Ids of a text as uint32."""
+        if not self.by_piece or self.DISPUTED.search(text):
+            return self.whole(text)
+        return b"".join(map(self.__getitem__, self.PIECE.findall(text)))
 
 
 _encoders: dict[str, Encoder] = {}
@@ -192,11 +216,11 @@ def write_token_blocks(docs: DataFrame, tokenizer_file: str, path: str, end_id:
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         coder, part, before = encoder(definition.value), TaskContext.get().partitionId(), 0
-        for batch in batches:
-            found = [ids + end for ids in coder.encode(batch["text"].tolist())]
+        for batch in (part for whole in batches for part in slices(whole, whole["text"].map(len), AT_ONCE)):
+            found = [coder.encode(text) + end for text in batch["text"]]
             lengths = np.array([len(ids) // 4 for ids in found], np.int64)
             rows = pd.DataFrame(pack(np.frombuffer(b"".join(found), "<u4"), lengths), columns=[n for n, _ in STREAMS])
-            rows.insert(0, "doc_id", batch["doc_id"])
+            rows.insert(0, "doc_id", batch["doc_id"].to_numpy())
             rows.insert(1, "part", part)
             rows.insert(2, "part_start", before + np.cumsum(lengths) - lengths)
             rows.insert(3, "n_tokens", lengths)
@@ -208,15 +232,20 @@ def write_token_blocks(docs: DataFrame, tokenizer_file: str, path: str, end_id:
     ordered.mapInPandas(packed, PACKED_SCHEMA).write.parquet(path)
 
 
-def read_token_blocks(docs: DataFrame) -> DataFrame:
-    """Add ``start``, the number of ids stored before each document, to the stored rows."""
+def with_starts(stored: DataFrame) -> DataFrame:
+    """Add ``start``, the number of ids stored before each document.
+
+    The table of offsets has one row for each range of doc_ids that was written.
+    """
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = docs.groupBy("part").agg(F.sum("n_tokens").alias("total"))
+    parts = stored.groupBy("part").agg(F.sum("n_tokens").alias("total"))
     starts = parts.select("part", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("part_offset"))
-    return docs.join(starts, "part").withColumn("start", F.col("part_offset") + F.col("part_start")).drop("part_offset")
+    placed = stored.join(F.broadcast(starts), "part")
+    return placed.withColumn("start", F.col("part_offset") + F.col("part_start")).drop("part_offset")
 
 
 @F.pandas_udf(LongType())
-def ids_crc32(row: pd.DataFrame) -> pd.Series:
-    """CRC-32 of a stored document's ids as little-endian uint32; takes n_tokens and the streams."""
-    return pd.Series([zlib.crc32(unpack(r, r["n_tokens"]).astype("<u4").tobytes()) for r in row.to_dict("records")])
+def ids_crc32(rows: pd.DataFrame) -> pd.Series:
+    """CRC-32 of each stored document's ids as little-endian uint32; takes n_tokens and the streams."""
+    parts = slices(rows, rows["n_tokens"], AT_ONCE)
+    return pd.Series([zlib.crc32(ids.astype("<u4")) for part in parts for ids in unpack(part)], dtype="int64")

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pandas as pd
 import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,3 +41,10 @@ def shingle_hashes(text: bytes | None, length: int) -> np.ndarray:
     starts = np.concatenate(([0], ends[:-length])).tolist()
     digest = xxhash.xxh64_intdigest
     return np.array([digest(joined[a : b - 1], SEED) for a, b in zip(starts, ends[length - 1 :].tolist())], np.uint64)
+
+
+def slices(rows: pd.DataFrame, sizes: pd.Series, most: int) -> Iterator[pd.DataFrame]:
+    """Cut a batch into runs of rows whose sizes add up to about ``most``; a larger row stands with its run."""
+    run = (np.cumsum(sizes.to_numpy(dtype=np.int64)) // most).tolist()
+    cuts = [0, *(i for i in range(1, len(run)) if run[i] != run[i - 1]), len(run)]
+    return (rows.iloc[a:b] for a, b in zip(cuts, cuts[1:]) if b > a)
