@@ -7,8 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from saleshouse.llm import language
 from saleshouse.llm import token_blocks as blocks
 from saleshouse.llm.mixing import mix_sources
+from saleshouse.llm.privacy import EMAIL, IP, CARD, PHONE, TERM, find_personal_data, listed
 from saleshouse.llm.simhash import near_duplicates
 from saleshouse.llm.storage import Scratch
 
@@ -39,3 +41,24 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint of every document and the group of near duplicates it belongs to."""
     groups = near_duplicates(documents(spark, folder), shingle=4, bits=4)
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learnt from two thirds of the labelled ones."""
+    docs = documents(spark, folder).withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 3 == 1)
+    model = language.train(docs.where(~F.col("held_out")))
+    found = docs.select("doc_id", "held_out", language.identify(docs, model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.ambiguous")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document and the terms that reveal it."""
+    found = find_personal_data(documents(spark, folder))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    base = F.filter("spans", lambda s: s["kind"] != TERM)
+    return found.select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in (EMAIL, IP, CARD, PHONE)],
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
