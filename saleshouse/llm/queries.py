@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from saleshouse.llm import language
 from saleshouse.llm import token_blocks as blocks
 from saleshouse.llm.mixing import mix_sources
+from saleshouse.llm.neighbours import top_products, whole_numbers
 from saleshouse.llm.privacy import EMAIL, IP, CARD, PHONE, TERM, find_personal_data, listed
+from saleshouse.llm.sharding import shard_documents
 from saleshouse.llm.simhash import near_duplicates
 from saleshouse.llm.storage import Scratch
 
@@ -62,3 +64,17 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed(base), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in 16 shards of nearly equal bytes."""
+    placed = shard_documents(documents(spark, folder), shards=16)
+    law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five largest inner products of every fiftieth embedding with all others."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    vectors = vectors.select(F.col("vec_id").alias("id"), whole_numbers("embedding", 256).alias("vector"))
+    return top_products(vectors.where(F.col("id") % 50 == 0), vectors, k=5)
