@@ -11,12 +11,19 @@ from saleshouse.llm import language
 from saleshouse.llm import token_blocks as blocks
 from saleshouse.llm.mixing import mix_sources
 from saleshouse.llm.neighbours import top_products, whole_numbers
+from saleshouse.llm.pieces import PieceCodec
 from saleshouse.llm.privacy import EMAIL, IP, CARD, PHONE, TERM, find_personal_data, listed
+from saleshouse.llm.scoring import score_documents
 from saleshouse.llm.sharding import shard_documents
 from saleshouse.llm.simhash import near_duplicates
 from saleshouse.llm.storage import Scratch
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """A file of public tokenizers, by default in ``$TOKENIZER_DIR``."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
@@ -26,12 +33,9 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mix_sources(documents(spark, folder)).select("doc_id", "size", "source_size", "target", "taken", "copies")
 
 
-def token_files(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
-    """Write all documents as packed token ids, each ended by id 0, and list what the files hold.
-
-    The tokenizer is ``byte_bpe_50k.json`` in ``tokenizer_folder`` (by default ``$TOKENIZER_DIR``).
-    """
-    tokenizer = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as packed token ids, each ended by id 0, and list what the files hold."""
+    tokenizer = tokenizer_file("byte_bpe_50k.json")
     path = f"{Scratch(spark, 'tokens').root}/ids"
     blocks.write_token_blocks(documents(spark, folder), tokenizer, path, end_id=0)
     stored = blocks.with_starts(spark.read.schema(blocks.PACKED_SCHEMA).parquet(path))
@@ -78,3 +82,20 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
     vectors = vectors.select(F.col("vec_id").alias("id"), whole_numbers("embedding", 256).alias("vector"))
     return top_products(vectors.where(F.col("id") % 50 == 0), vectors, k=5)
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document under a model of nine tenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    scores = score_documents(documents(spark, folder), learn=~held_out)
+    columns = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
+    return scores.select("doc_id", held_out.alias("held_out"), *columns)
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Piece ids of every document, and whether decoding them gives the text back."""
+    docs = documents(spark, folder)
+    codec = PieceCodec(docs, tokenizer_file("piece_bpe_32k.model"))
+    found = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), codec.encode("text").alias("pieces"))
+    restored = (codec.decode("pieces") == F.col("text")).alias("restored")
+    return found.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", restored)
