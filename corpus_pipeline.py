@@ -1,5 +1,67 @@
-"""Corpus preparation from raw documents to encoded pieces, one stored table per stage."""
+"""Corpus preparation: from raw documents to a mixed, encoded corpus.
+
+Each stage is a function of the session, its predecessor's documents and the
+folder of tables.  ``run`` stores every stage's result in the shared work folder
+and reads it back, so a lost executor costs one stage's work at most.
+"""
 
 from __future__ import annotations
 
-STAGES = []
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from saleshouse.llm import language
+from saleshouse.llm.mixing import mix_documents
+from saleshouse.llm.pieces import PieceCodec
+from saleshouse.llm.privacy import find_personal_data
+from saleshouse.llm.queries import documents, tokenizer_file
+from saleshouse.llm.simhash import without_near_duplicates
+from saleshouse.llm.storage import Scratch
+
+
+def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents whose language can be told, with that language; texts without letters and toss-ups go."""
+    model = language.train(docs)
+    found = docs.withColumn("found_language", language.identify(docs, model))
+    kept = found.where((F.col("found_language.lang") != language.UNKNOWN) & ~F.col("found_language.ambiguous"))
+    return kept.withColumn("lang", F.col("found_language.lang")).select(*docs.columns)
+
+
+def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """One document of each group of near duplicates."""
+    return without_near_duplicates(docs, shingle=4, bits=4)
+
+
+def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """All documents, with personal data and the terms that reveal it replaced by their kind."""
+    clean = find_personal_data(docs).withColumn("text", F.col("clean_text"))
+    return clean.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+
+
+def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Sources mixed by weight; documents repeat or go as their source's target asks."""
+    return mix_documents(docs)
+
+
+def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Piece ids of every document."""
+    codec = PieceCodec(docs, tokenizer_file("piece_bpe_32k.model"))
+    found = docs.select("doc_id", "lang", "source", codec.encode("text").alias("pieces"))
+    return found.withColumn("n_pieces", F.size("pieces"))
+
+
+STAGES = [
+    ("language", known_language),
+    ("near_duplicates", one_of_near_duplicates),
+    ("personal_data", without_personal_data),
+    ("mix", mixed_sources),
+    ("pieces", encoded),
+]
+
+
+def run(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply all stages to the documents of a folder; returns the encoded corpus."""
+    scratch, docs = Scratch(spark, "corpus"), documents(spark, folder)
+    for name, stage in STAGES:
+        docs = scratch.save(stage(spark, docs, folder), name)
+    return docs

@@ -46,8 +46,8 @@ def mix_sources(docs: DataFrame, cycle: tuple[float, ...] = (5, 2, 1), most: flo
     target is filled in random order and cut at the exact word.  Reruns agree.
 
     Returns doc_id, source, size (words), source_size, target (words the source
-    should give), taken (words taken, repeats counted) and copies (how often the
-    document enters a mix of whole documents; the one at the cut is kept whole).
+    should give), taken (words taken, repeats counted), whole (how often the
+    source is taken whole) and place (the document's random place).
     NULL texts have size 0; NULL is a source of its own; rows with equal doc_id
     are separate documents; an empty table gives an empty result.
 
@@ -77,6 +77,24 @@ def mix_sources(docs: DataFrame, cycle: tuple[float, ...] = (5, 2, 1), most: flo
             "source_size",
             "target",
             (F.col("whole") * F.col("size") + F.least("size", "rest")).cast("long").alias("taken"),
-            (F.col("whole") + (F.col("rest") > 0).cast("long")).alias("copies"),
+            "whole",
+            "place",
         )
     )
+
+
+def mix_documents(docs: DataFrame, cycle: tuple[float, ...] = (5, 2, 1), most: float = 3) -> DataFrame:
+    """The mix of :func:`mix_sources` as whole documents: each row as often as the mix takes it.
+
+    Documents that the mix leaves out are gone.  The one at a source's cut stays
+    whole.  What a source gives is told by one place in its random order, so the
+    texts need no shuffle.  Documents without words give nothing to a mix of
+    words and are left out.
+    """
+    mixed = mix_sources(docs, cycle, most)
+    partly = F.when(F.col("taken") > F.col("whole") * F.col("size"), F.col("place"))
+    cuts = mixed.groupBy(F.col("source").alias("cut_source")).agg(F.max("whole").alias("whole"), F.max(partly).alias("cut"))
+    again = F.coalesce((spread_key("doc_id", "text") <= F.col("cut")).cast("int"), F.lit(0))
+    copies = F.when(word_count("text") > 0, F.col("whole").cast("int") + again).otherwise(0)
+    repeated = docs.join(F.broadcast(cuts), F.col("source").eqNullSafe(F.col("cut_source")))
+    return repeated.withColumn("copy", F.explode(F.array_repeat(F.lit(1), copies))).select(*docs.columns)

@@ -30,7 +30,7 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix of all sources, weighted 5, 2, 1 in turn, takes from each document."""
-    return mix_sources(documents(spark, folder)).select("doc_id", "size", "source_size", "target", "taken", "copies")
+    return mix_sources(documents(spark, folder)).select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
 def token_files(spark: SparkSession, folder: str) -> DataFrame:

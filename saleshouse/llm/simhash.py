@@ -127,6 +127,20 @@ def near_links(prints: DataFrame, bits: int) -> DataFrame:
     return cells.mapInPandas(links, "a long, b long").distinct()
 
 
+def _grouped(docs: DataFrame, shingle: int, bits: int) -> DataFrame:
+    """Columns doc_id, text_hash, fp, root (smallest fingerprint of the group) and component_id for every row."""
+    scratch = Scratch(docs.sparkSession, "simhash")
+    printed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), fingerprints("text", shingle).alias("fp"))
+    printed = scratch.save(printed, "fingerprints")
+    prints = scratch.save(printed.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "distinct")
+    roots = connected_components(near_links(prints, bits), scratch)
+    rooted = prints.join(roots, prints["fp"] == roots["node"], "left").select(
+        "fp", "first_id", F.coalesce("root", "fp").alias("root")
+    )
+    firsts = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    return printed.join(rooted.select("fp", "root").join(firsts, "root"), "fp")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 4, bits: int = 4) -> DataFrame:
     """Group documents whose fingerprints link at ``bits`` or fewer differing bits.
 
@@ -136,12 +150,17 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, bits: int = 4) -> DataFra
     other.  A NULL doc_id names no group unless its whole group has none.  Copies
     share a fingerprint and are compared once.
     """
-    scratch = Scratch(docs.sparkSession, "simhash")
-    printed = scratch.save(docs.select("doc_id", fingerprints("text", shingle).alias("fp")), "fingerprints")
-    prints = scratch.save(printed.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "distinct")
-    roots = connected_components(near_links(prints, bits), scratch)
-    rooted = prints.join(roots, prints["fp"] == roots["node"], "left").select(
-        "fp", "first_id", F.coalesce("root", "fp").alias("root")
-    )
-    firsts = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return printed.join(rooted.select("fp", "root").join(firsts, "root"), "fp").select("doc_id", "fp", "component_id")
+    return _grouped(docs, shingle, bits).select("doc_id", "fp", "component_id")
+
+
+def without_near_duplicates(docs: DataFrame, shingle: int = 4, bits: int = 4) -> DataFrame:
+    """One document of each group of :func:`near_duplicates`, with all its columns: the one with the smallest doc_id.
+
+    A document without a doc_id stays only if its whole group has none.  Of rows
+    that agree in doc_id and text one stays.
+    """
+    member = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    kept = _grouped(docs, shingle, bits).groupBy("root").agg(F.min(member).alias("kept"))
+    kept = kept.select(F.col("kept.doc_id").alias("kept_id"), F.col("kept.text_hash").alias("kept_hash"))
+    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.xxhash64("text") == F.col("kept_hash"))
+    return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])
