@@ -111,8 +111,7 @@ def revealing_terms(docs: DataFrame, scratch: Scratch, support: int, disclosure:
     pairs = pairs.groupBy("entity", "n_entity", "term").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= support)
     pairs = scratch.save(pairs, "pairs")
     used = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD_RUN), F.lit(0)))).alias("term")
-    common = docs.select(used).join(pairs.select("term").distinct(), "term", "left_semi")
-    common = common.groupBy("term").agg(F.count("*").alias("n_term"))
+    common = docs.select(used).groupBy("term").agg(F.count("*").alias("n_term"))
     total = F.lit(docs.count())
     told = F.log(F.col("n_both") * total / (F.col("n_entity") * F.col("n_term")))
     own = F.log(total / F.col("n_entity"))
