@@ -1,40 +1 @@
-"""Column expressions shared by the loaders, audits and marts.
-
-Everything here returns a ``pyspark.sql.Column`` built from built-in
-functions, so the expressions stay inside whole-stage code generation.
-"""
-
-from saleshouse.functions.text import (
-    is_status,
-    canonical_status,
-    unquote,
-    null_if_equal,
-    CANONICAL_STATUSES,
-)
-from saleshouse.functions.parse import (
-    INT_PATTERN,
-    DECIMAL_PATTERN,
-    TIMESTAMP_PATTERN,
-    iso_to_wall_clock,
-)
-from saleshouse.functions.labels import score_label, SCORE_LABELS
-from saleshouse.functions.ids import minted_id, freight_from_request
-from saleshouse.functions.time import truncate_to_second, month_start
-
-__all__ = [
-    "is_status",
-    "canonical_status",
-    "unquote",
-    "null_if_equal",
-    "CANONICAL_STATUSES",
-    "INT_PATTERN",
-    "DECIMAL_PATTERN",
-    "TIMESTAMP_PATTERN",
-    "iso_to_wall_clock",
-    "score_label",
-    "SCORE_LABELS",
-    "minted_id",
-    "freight_from_request",
-    "truncate_to_second",
-    "month_start",
-]
+"""Column expressions shared by the loaders, audits and marts, all built from built-in functions."""

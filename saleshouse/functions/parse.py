@@ -7,9 +7,6 @@ the true end of text, so a trailing newline never slips through.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # A whole number: optional sign and digits.
 INT_PATTERN = r"^[+-]?[0-9]+\z"
 # A plain decimal number: optional sign, digits, optional point and fraction.
@@ -18,8 +15,3 @@ DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 MONEY_TYPE = "decimal(11,2)"
-
-
-def iso_to_wall_clock(col: Column) -> Column:
-    """ISO form to wall-clock form: every ``T`` becomes a space and every ``Z`` is dropped."""
-    return F.translate(col, "TZ", " ")

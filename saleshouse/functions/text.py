@@ -1,4 +1,4 @@
-"""Text helpers: quote stripping, sentinels and status comparison."""
+"""Comparison of status texts."""
 
 from __future__ import annotations
 
@@ -21,16 +21,6 @@ CANONICAL_STATUSES = (
 STATUS_COLLATION = "UNICODE_CI_AI"
 
 
-def unquote(col: Column) -> Column:
-    """Remove every double quote from a text column."""
-    return F.replace(col, F.lit('"'), F.lit(""))
-
-
-def null_if_equal(col: Column, sentinel: str) -> Column:
-    """Turn an exact sentinel text (such as ``NA`` or ``''``) into NULL."""
-    return F.nullif(col, F.lit(sentinel))
-
-
 def is_status(col: Column, status: str) -> Column:
     """True when ``col`` equals ``status`` ignoring case and accents.
 

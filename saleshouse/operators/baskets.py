@@ -30,7 +30,7 @@ def co_purchased_products(order_items: DataFrame, min_orders: int = 2, hot_order
     a = kept.select("order_id", F.col("product_id").alias("product_a"))
     b = kept.select("order_id", F.col("product_id").alias("product_b"))
     return (
-        salted_join(a, b, "order_id", hot_key_rows=hot_order_products)
+        salted_join(a, b, "order_id", hot_rows=hot_order_products)
         .filter(F.col("product_a") < F.col("product_b"))
         .groupBy("product_a", "product_b")
         .agg(F.count(F.lit(1)).alias("orders"))

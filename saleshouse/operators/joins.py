@@ -1,98 +1,65 @@
-"""Join helpers with an explicit, checked broadcast decision."""
+"""A join that shares out keys with very many rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Reference lists (sellers, products) are broadcast only while they hold at
-# most this many rows; the lookup sides carry two or three short columns, so
-# this bounds the broadcast to a few tens of megabytes.
-DEFAULT_BROADCAST_ROWS = 200_000
+# A key is hot if it has more than this share of a side's rows, so at most
+# 1 / HOT_SHARE keys of a side can be hot, and more rows than one task takes easily.
+HOT_SHARE = 1e-4
+HOT_ROWS = 100_000
 
 
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
+def hot_keys(keys: DataFrame, hot_rows: int) -> dict:
+    """Hot keys of a one-column table and into how many parts their rows should be split.
 
-    Counting stops after ``max_rows + 1`` rows, so the check stays cheap on a
-    large input.
+    One partial aggregation over the column.  NULL joins nothing and isn't listed.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def lookup_sides(dfs: list[DataFrame], max_rows: int = DEFAULT_BROADCAST_ROWS) -> list[DataFrame]:
-    """:func:`lookup_side` for several tables, checked together in one Spark job."""
-    if not dfs:
-        return []
-    if max_rows < 0:
-        return list(dfs)
-    tagged = None
-    for i, df in enumerate(dfs):
-        part = df.limit(max_rows + 1).select(F.lit(i).alias("_side"))
-        tagged = part if tagged is None else tagged.unionByName(part)
-    sizes = {r["_side"]: r["n"] for r in tagged.groupBy("_side").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return [F.broadcast(df) if sizes.get(i, 0) <= max_rows else df for i, df in enumerate(dfs)]
-
-
-def lookup_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark a lookup table for broadcast if its size is proven small.
-
-    Above the bound the plain DataFrame is returned, and Spark plans a
-    shuffle join whose skewed partitions adaptive execution splits.
-    """
-    if max_rows < 0:
-        return df
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
-
-
-# An order (or any join key) with more rows than this on the big side is
-# treated as hot and spread over several tasks.
-DEFAULT_HOT_KEY_ROWS = 100_000
-DEFAULT_SALTS = 32
-
-
-def hot_keys(df: DataFrame, key: str, hot_key_rows: int, max_hot_keys: int) -> dict | None:
-    """Keys with more than ``hot_key_rows`` rows in ``df`` and their row counts.
-
-    One partial aggregation over the key column.  There are at most
-    ``rows(df) / hot_key_rows`` such keys; past ``max_hot_keys`` None is
-    returned instead of a list.
-    """
-    counts = df.select(key).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    found = counts.filter(F.col("_rows") > F.lit(hot_key_rows)).limit(max_hot_keys + 1).collect()
-    if len(found) > max_hot_keys:
-        return None
-    return {r[0]: r[1] for r in found}
+    (key,) = keys.columns
+    hot_rows = max(hot_rows, int(keys.count() * HOT_SHARE))
+    counts = keys.dropna().groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > hot_rows)
+    return {r[0]: -(-r["n"] // hot_rows) for r in counts.collect()}
 
 
 def salted_join(
-    big: DataFrame,
-    small: DataFrame,
+    left: DataFrame,
+    right: DataFrame,
     key: str,
-    hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
-    max_salts: int = 4096,
-    max_hot_keys: int = 10_000,
-    key_source: DataFrame | None = None,
+    left_keys: DataFrame | None = None,
+    right_keys: DataFrame | None = None,
+    hot_rows: int = HOT_ROWS,
 ) -> DataFrame:
-    """Inner equi-join on ``key`` that splits hot keys of ``big`` over several tasks.
-
-    Keys with more than ``hot_key_rows`` rows in ``big`` are listed first
-    (one partial aggregation).  A hot key with ``n`` rows is split into
-    ``ceil(n / hot_key_rows)`` salts (at most ``max_salts``): its rows of
-    ``big`` take a salt from their position in the map task, so even
-    identical rows spread out, and its rows of ``small`` are copied once per
-    salt.  Every other key joins unsalted, and with no hot key this is the
-    plain join.  Past ``max_hot_keys`` listed keys, Spark's adaptive skew
-    handling is left to split the join instead.  ``key_source`` is a cheaper
-    table holding ``big``'s keys (a single stored column, say) to count them in.
+    """Inner equi-join on ``key`` that splits hot keys of either side over several tasks.
+
+    A hot key's rows are dealt out in as many parts as their number asks for,
+    and the other side's rows of that key are copied for each part.  All other
+    keys join as usual, and with no hot key this is the plain join.
+    ``left_keys`` and ``right_keys`` are cheaper tables that hold the sides'
+    keys in one column each, to count them in.  A side with a column
+    ``row_number`` is dealt out by it; otherwise by the order of its rows.
     """
-    hot = hot_keys(key_source if key_source is not None else big, key, hot_key_rows, max_hot_keys)
+    parts = [
+        hot_keys(keys if keys is not None else side.select(key), hot_rows)
+        for side, keys in ((left, left_keys), (right, right_keys))
+    ]
+    hot = parts[0].keys() | parts[1].keys()
     if not hot:
-        return big.join(small, key)
-    salts_of = F.create_map(
-        *[item for k, n in hot.items() for item in (F.lit(k), F.lit(min(max_salts, -(-n // hot_key_rows))))]
-    )
-    salts = F.coalesce(salts_of[F.col(key)], F.lit(1))
-    salted_big = big.withColumn("_salt", F.pmod(F.monotonically_increasing_id(), salts))
-    salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted_big.join(salted_small, [key, "_salt"]).drop("_salt")
+        return left.join(right, key).drop("row_number")
+    listed = [(k, parts[0].get(k, 1), parts[1].get(k, 1)) for k in hot]
+    kind = left.schema[key].dataType.simpleString()
+    splits = F.broadcast(left.sparkSession.createDataFrame(listed, f"`{key}` {kind}, left_parts long, right_parts long"))
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        number = F.col("row_number") if "row_number" in side.columns else F.monotonically_increasing_id()
+        numbered = side.withColumn("row_number", number).join(splits, key, "left")
+        own_part = F.pmod("row_number", F.coalesce(f"{own}_parts", F.lit(1)))
+        other_parts = F.sequence(F.lit(0), F.coalesce(f"{other}_parts", F.lit(1)) - 1)
+        return (
+            numbered.withColumn(f"{own}_part", own_part)
+            .withColumn(f"{other}_part", F.explode(other_parts))
+            .drop("row_number", "left_parts", "right_parts")
+        )
+
+    both = dealt(left, "left", "right").join(dealt(right, "right", "left"), [key, "left_part", "right_part"])
+    return both.drop("left_part", "right_part")

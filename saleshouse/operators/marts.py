@@ -3,9 +3,9 @@ top customers and product ratings (with its worst-reviewed filter).
 
 Top-n marts first rank one aggregate row per key (partial aggregation keeps
 hot keys cheap), cut the top n with a bounded sort, and only then go back to
-the sales rows of the n winners through a broadcast semi-join, whose size is
-bounded by n.  No window spans a whole seller or customer, so a seller that
-holds a third of all rows never lands in one task.
+the sales rows of the n winners, whose keys are named in the filter.  No window
+spans a whole seller or customer, so a seller that holds a third of all rows
+never lands in one task.
 """
 
 from __future__ import annotations
@@ -21,6 +21,17 @@ def _top(keyed: DataFrame, key: str, measure: str, n: int) -> DataFrame:
     return keyed.orderBy(F.col(measure).desc_nulls_last(), F.col(key).asc()).limit(n)
 
 
+def _rows_of(sales: DataFrame, chosen: DataFrame, key: str) -> DataFrame:
+    """The sales rows of the chosen keys, with the chosen columns.
+
+    The few chosen rows are computed first and their keys named in the filter,
+    so that it reaches the tables that ``sales`` is built from.
+    """
+    rows = chosen.collect()
+    few = F.broadcast(sales.sparkSession.createDataFrame(rows, chosen.schema))
+    return sales.where(F.col(key).isin([r[key] for r in rows])).join(few, key)
+
+
 def top_sellers(sales: DataFrame, n: int = 10) -> DataFrame:
     """The n sellers with the highest revenue, each with every product it sold.
 
@@ -29,8 +40,7 @@ def top_sellers(sales: DataFrame, n: int = 10) -> DataFrame:
     can exceed n rows.
     """
     totals = sales.groupBy("seller_id").agg(F.sum("price").alias("revenue"))
-    chosen = _top(totals, "seller_id", "revenue", n)
-    rows = sales.select("seller_id", "product_id", "category").join(F.broadcast(chosen), "seller_id")
+    rows = _rows_of(sales.select("seller_id", "product_id", "category"), _top(totals, "seller_id", "revenue", n), "seller_id")
     return (
         rows.distinct()
         .select("seller_id", "product_id", "category", "revenue")
@@ -38,48 +48,28 @@ def top_sellers(sales: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
-def _representative_rows(sales: DataFrame, keys: DataFrame) -> DataFrame:
-    """Per chosen product: the row with the smallest non-NULL price, ties by
-    seller_id, seller_state, category; all-NULL prices fall back to the same order."""
-    pick = F.min(
-        F.struct(
-            F.col("price").isNull().alias("no_price"),
-            "price",
-            "seller_id",
-            "seller_state",
-            "category",
-        )
-    )
-    return (
-        sales.join(F.broadcast(keys), "product_id", "left_semi")
-        .groupBy("product_id")
-        .agg(pick.alias("r"), F.sum("price").alias("exact_revenue"))
-    )
-
-
 def top_products(sales: DataFrame, n: int = 10, exact_revenue: bool = False) -> DataFrame:
     """The n products with the most sales rows.
 
-    Price, seller, seller state and category come together from one
-    representative row.  Revenue is that price times the quantity, by design
-    not a sum; ``exact_revenue`` reports the true sum of prices instead.
+    Price, seller, seller state and category come together from one row: the
+    one with the smallest known price, ties by seller, state and category.
+    Revenue is that price times the quantity, by design not a sum;
+    ``exact_revenue`` reports the true sum of prices instead.  One aggregation
+    finds all of it.
     """
-    quantity = sales.groupBy("product_id").agg(F.count(F.lit(1)).alias("quantity"))
-    chosen = _top(quantity, "product_id", "quantity", n)
-    rep = _representative_rows(sales, chosen.select("product_id"))
+    pick = F.min(F.struct(F.col("price").isNull().alias("no_price"), "price", "seller_id", "seller_state", "category"))
+    products = sales.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("quantity"), pick.alias("r"), F.sum("price").alias("exact_revenue")
+    )
     revenue = F.col("exact_revenue") if exact_revenue else F.col("r.price") * F.col("quantity")
-    return (
-        chosen.join(rep, "product_id")
-        .select(
-            "product_id",
-            F.col("r.category").alias("category"),
-            "quantity",
-            F.col("r.price").alias("price"),
-            revenue.alias("revenue"),
-            F.col("r.seller_id").alias("seller_id"),
-            F.col("r.seller_state").alias("seller_state"),
-        )
-        .orderBy(F.col("quantity").desc(), "product_id")
+    return _top(products, "product_id", "quantity", n).select(
+        "product_id",
+        F.col("r.category").alias("category"),
+        "quantity",
+        F.col("r.price").alias("price"),
+        revenue.alias("revenue"),
+        F.col("r.seller_id").alias("seller_id"),
+        F.col("r.seller_state").alias("seller_state"),
     )
 
 
@@ -97,7 +87,7 @@ def top_customers(sales: DataFrame, n: int = 10, exact_revenue: bool = False) ->
     )
     measure = "revenue" if exact_revenue else "rank_measure"
     chosen = _top(per_customer, "customer_id", measure, n).select("customer_id", "revenue")
-    rows = sales.select("customer_id", "product_id", "category", "price").join(F.broadcast(chosen), "customer_id")
+    rows = _rows_of(sales.select("customer_id", "product_id", "category", "price"), chosen, "customer_id")
     return (
         rows.distinct()
         .select("customer_id", "product_id", "category", "price", "revenue")

@@ -17,16 +17,11 @@ from pyspark.sql import functions as F
 from saleshouse.functions.ids import freight_from_request, minted_id
 from saleshouse.functions.text import is_status
 from saleshouse.functions.time import truncate_to_second
-from saleshouse.operators.joins import lookup_side
 
 PLACED = "Order has been placed successfully"
 NO_CUSTOMER = "Customer does not exist."
 NO_PRODUCT = "Product does not exist."
 
-# Requests of one batch are broadcast to narrow the big tables only while
-# their distinct keys stay below this many rows.
-BATCH_BROADCAST_ROWS = 1_000_000
-
 
 def unique_requests(requests: DataFrame) -> DataFrame:
     """One row per request_id (redelivered copies are identical)."""
@@ -47,12 +42,11 @@ def resolve_customers(requests: DataFrame, customers: DataFrame) -> DataFrame:
 
     The address (zip, city, state) comes together from the person's row with
     the smallest customer_id.  Customers are first narrowed to the persons the
-    batch names (a broadcast semi-join when that list is small), so the
-    per-person aggregation covers only them.  Adds ``known_person``,
+    batch names, so the per-person aggregation covers only them.  Adds ``known_person``,
     ``zip_code``, ``city``, ``state``.
     """
     reqs = unique_requests(requests)
-    persons = lookup_side(reqs.filter(_present("unique_id")).select("unique_id").distinct(), BATCH_BROADCAST_ROWS)
+    persons = reqs.filter(_present("unique_id")).select("unique_id").distinct()
     addresses = (
         customers.join(persons, "unique_id", "left_semi")
         .groupBy("unique_id")
@@ -68,47 +62,25 @@ def resolve_customers(requests: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def resolve_products(requests: DataFrame, products: DataFrame, order_items: DataFrame, prices: DataFrame) -> DataFrame:
-    """Requests with whether their product exists, one seller of it and its highest known price.
+def product_offers(products: DataFrame, order_items: DataFrame) -> DataFrame:
+    """Per known product, the seller and the price at which new orders get it.
 
-    The seller is the smallest non-NULL seller among the product's item rows;
-    the price is the highest in the price lookup; either is NULL when the
-    product has none.  The item rows and prices are narrowed to the batch's
-    products before aggregating.  Adds ``known_product``, ``seller_id``,
-    ``price``.
+    The seller is the smallest non-NULL one among the product's item rows, the
+    price the highest of its first items; either is NULL if there is none.  An
+    order placed at an offer doesn't change it, so the table stays right until
+    products or items are loaded anew.
     """
-    wanted = lookup_side(
-        requests.filter(_present("product_id")).select("product_id").distinct(), BATCH_BROADCAST_ROWS
-    )
-    known = (
-        products.select("product_id").join(wanted, "product_id", "left_semi").distinct()
-        .withColumn("_product", F.lit(True))
-    )
-    sellers = (
-        order_items.filter(F.col("seller_id").isNotNull())
-        .join(wanted, "product_id", "left_semi")
-        .groupBy("product_id")
-        .agg(F.min("seller_id").alias("seller_id"))
-    )
-    top_price = prices.join(wanted, "product_id", "left_semi").groupBy("product_id").agg(F.max("price").alias("price"))
-    return (
-        requests.join(known, "product_id", "left")
-        .join(sellers, "product_id", "left")
-        .join(top_price, "product_id", "left")
-        .select(
-            *requests.columns,
-            (_present("product_id") & F.coalesce(F.col("_product"), F.lit(False))).alias("known_product"),
-            "seller_id",
-            "price",
-        )
+    sold = order_items.groupBy("product_id").agg(
+        F.min("seller_id").alias("seller_id"), F.max(F.when(F.col("item_id") == 1, F.col("price"))).alias("price")
     )
+    return products.select("product_id").dropna().distinct().join(sold, "product_id", "left")
 
 
-def resolve_requests(requests: DataFrame, customers: DataFrame, products: DataFrame, order_items: DataFrame,
-                     prices: DataFrame) -> DataFrame:
-    """Each distinct request resolved against persons and products (see the two steps above)."""
+def resolve_requests(requests: DataFrame, customers: DataFrame, offers: DataFrame) -> DataFrame:
+    """Each distinct request with its person's address and its product's offer (:func:`product_offers`)."""
     with_person = resolve_customers(requests, customers)
-    return resolve_products(with_person, products, order_items, prices).select(
+    known = offers.withColumn("offered", F.lit(True))
+    return with_person.join(known, "product_id", "left").select(
         "request_id",
         "unique_id",
         "product_id",
@@ -117,7 +89,7 @@ def resolve_requests(requests: DataFrame, customers: DataFrame, products: DataFr
         "zip_code",
         "city",
         "state",
-        "known_product",
+        (_present("product_id") & F.coalesce(F.col("offered"), F.lit(False))).alias("known_product"),
         "seller_id",
         "price",
     )
@@ -228,7 +200,7 @@ def apply_update_summary(orders: DataFrame, summary: DataFrame, restamp: bool =
         truncate_to_second(F.col("first_delivered")).alias("_first"),
         truncate_to_second(F.col("last_delivered")).alias("_last"),
     )
-    joined = orders.join(lookup_side(s, BATCH_BROADCAST_ROWS), "order_id", "left")
+    joined = orders.join(s, "order_id", "left")
     if restamp:
         delivery = F.coalesce(F.col("_last"), F.col("delivery_time"))
     else:

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saleshouse.functions.text import is_status
-from saleshouse.operators.joins import DEFAULT_BROADCAST_ROWS, DEFAULT_HOT_KEY_ROWS, lookup_sides, salted_join
+from saleshouse.operators.joins import HOT_ROWS, salted_join
 from saleshouse.schemas import SALES_COLUMNS
 
+COPIES_AT_ONCE = 10_000
+
 
 def product_prices(products: DataFrame, order_items: DataFrame) -> DataFrame:
     """Distinct (product_id, price, item_id) over first items of known products.
@@ -29,13 +31,7 @@ def delivered_orders(orders: DataFrame) -> DataFrame:
     return orders.filter(is_status(F.col("order_status"), "delivered"))
 
 
-def build_sales(
-    tables: dict[str, DataFrame],
-    payment_fanout: bool = True,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-    hot_order_rows: int = DEFAULT_HOT_KEY_ROWS,
-    item_order_ids: DataFrame | None = None,
-) -> DataFrame:
+def build_sales(tables: dict[str, DataFrame], payment_fanout: bool = True, hot_rows: int = HOT_ROWS) -> DataFrame:
     """One row per item x payment x review of each delivered order.
 
     ``tables`` holds the typed ``customers``, ``orders``, ``sellers``,
@@ -45,62 +41,49 @@ def build_sales(
     ``payment_fanout`` each row repeats once per payment row; without it a
     payment only has to exist.
 
-    Plan: items pick up seller and product columns through checked broadcast
-    lookups; delivered orders pick up their customer, payment count (counted
-    before the shuffle) and reviews in co-partitioned joins on ``order_id``;
-    the two sides then meet in a join that salts orders with more than
-    ``hot_order_rows`` items; the payment repetition is generated last so no
-    shuffle carries it.  Hot orders are counted in ``item_order_ids`` (the
-    order ids of the item rows, e.g. one column of the raw export) when it is
-    given, else in the items table's ``order_id`` column.
+    Plan: items pick up seller and product columns; delivered orders pick up
+    their customer and their number of payments, counted before the shuffle.
+    Orders then meet their reviews and their items in joins that share out
+    orders with more than ``hot_rows`` of either.  The repetition per payment is
+    generated last, so no shuffle carries it.
     """
     orders = delivered_orders(tables["orders"]).select("order_id", "customer_id", "purchase_time", "delivery_time")
     customers = tables["customers"].select(
         "customer_id", F.col("city").alias("customer_city"), F.col("state").alias("customer_state")
     )
-    sellers, products = lookup_sides(
-        [
-            tables["sellers"].select(
-                "seller_id", F.col("city").alias("seller_city"), F.col("state").alias("seller_state")
-            ),
-            tables["products"].select("product_id", "category"),
-        ],
-        broadcast_rows,
+    sellers = tables["sellers"].select(
+        "seller_id", F.col("city").alias("seller_city"), F.col("state").alias("seller_state")
     )
+    # Rows are numbered where they are read, so a repeated task numbers them alike.
+    numbered = F.monotonically_increasing_id().alias("row_number")
     items = (
         tables["order_items"]
-        .select("order_id", "item_id", "product_id", "seller_id", "price")
+        .select("order_id", "item_id", "product_id", "seller_id", "price", numbered)
         .join(sellers, "seller_id")
-        .join(products, "product_id")
+        .join(tables["products"].select("product_id", "category"), "product_id")
     )
     payments = tables["payments"].filter(F.col("order_id").isNotNull()).groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("_payments")
+        F.count(F.lit(1)).alias("payments")
     )
-    reviews = tables["order_reviews"].select("order_id", "score")
-
-    # Order-level rows (one per review) meet the items last, in a join that
-    # spreads any order with very many items over several tasks.
-    per_order = orders.join(customers, "customer_id").join(payments, "order_id").join(reviews, "order_id")
+    reviews = tables["order_reviews"].select("order_id", "score", numbered)
+    paid = orders.join(customers, "customer_id").join(payments, "order_id")
     joined = salted_join(
         items,
-        per_order,
+        reviews.join(paid, "order_id"),
         "order_id",
-        hot_key_rows=hot_order_rows,
-        key_source=item_order_ids if item_order_ids is not None else tables["order_items"].select("order_id"),
+        left_keys=tables["order_items"].select("order_id"),
+        right_keys=tables["order_reviews"].select("order_id"),
+        hot_rows=hot_rows,
     )
     if payment_fanout:
-        joined = joined.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), F.col("_payments").cast("int"))))
+        # In two steps, so that no row carries a list as long as its order's payments.
+        blocks = F.sequence(F.lit(0), F.floor((F.col("payments") - 1) / COPIES_AT_ONCE))
+        joined = joined.withColumn("block", F.explode(blocks))
+        left = F.least(F.lit(COPIES_AT_ONCE), F.col("payments") - F.col("block") * COPIES_AT_ONCE)
+        joined = joined.withColumn("copy", F.explode(F.array_repeat(F.lit(True), left.cast("int"))))
     return joined.select(*SALES_COLUMNS)
 
 
-def build_sales_no_payment_fanout(tables: dict[str, DataFrame], broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-                                  hot_order_rows: int = DEFAULT_HOT_KEY_ROWS,
-                                  item_order_ids: DataFrame | None = None) -> DataFrame:
-    """Sales rows where a payment only has to exist and no longer multiplies rows."""
-    return build_sales(tables, payment_fanout=False, broadcast_rows=broadcast_rows, hot_order_rows=hot_order_rows,
-                       item_order_ids=item_order_ids)
-
-
 # Reference SQL (DuckDB dialect) over the typed tables of
 # ``saleshouse.sources.loaders.TYPED_TABLES_SQL``.
 DELIVERED_SQL = "lower(strip_accents(o.order_status)) = 'delivered'"

@@ -4,100 +4,82 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saleshouse.operators.sales import delivered_orders
 
 POOR_SCORES = (1, 2)
+NUMERIC = ["delivery_days", "days_over_limit", "late", "items", "price_total", "freight_total"]
 
 
-def review_examples(tables: dict[str, DataFrame]) -> DataFrame:
-    """One example per scored review of a delivered, stamped order.
+def order_examples(tables: dict[str, DataFrame]) -> DataFrame:
+    """One example per delivered order with both its times: features and, if it was scored, the label.
 
-    Features: delivery_days (purchase to delivery), items, price and freight
-    totals, and the category of the order's most expensive item.  Label:
-    the score is poor (1 or 2).  Item features are aggregated per order
-    before they meet the reviews, so each join is one row per order.
+    Features: days from purchase to delivery, days from the latest shipping limit
+    to delivery and whether they are over a week, items, price and freight totals, and the
+    category of the dearest item.  Label: 1 if the order's lowest score is poor
+    (1 or 2), else 0, NULL without a score.  Items and reviews are aggregated
+    per order first, so each join has one row per order.
     """
-    orders = (
-        delivered_orders(tables["orders"])
-        .filter(F.col("delivery_time").isNotNull() & F.col("purchase_time").isNotNull())
-        .select(
-            "order_id",
-            (F.expr("timestampdiff(SECOND, purchase_time, delivery_time)") / F.lit(86400.0)).alias("delivery_days"),
-        )
-        .groupBy("order_id")
-        .agg(F.min("delivery_days").alias("delivery_days"))
+    times = ("purchase_time", "delivery_time")
+    orders = delivered_orders(tables["orders"]).dropna(subset=["order_id", *times])
+    orders = orders.groupBy("order_id").agg(F.min(F.struct(*times)).alias("t")).select("order_id", "t.*")
+    categories = tables["products"].groupBy("product_id").agg(F.min("category").alias("category"))
+    dearest = F.max(F.struct(F.coalesce("price", F.lit(0)).alias("price"), F.coalesce("category", F.lit("")).alias("category")))
+    items = tables["order_items"].join(categories, "product_id", "left").groupBy("order_id").agg(
+        F.count(F.lit(1)).cast("double").alias("items"),
+        F.coalesce(F.sum("price"), F.lit(0)).cast("double").alias("price_total"),
+        F.coalesce(F.sum("freight_value"), F.lit(0)).cast("double").alias("freight_total"),
+        F.max("shipping_limit_date").alias("limit"),
+        dearest.alias("dearest"),
     )
-    items = (
-        tables["order_items"]
-        .join(
-            tables["products"].groupBy("product_id").agg(F.min("category").alias("category")), "product_id", "left"
-        )
-        .groupBy("order_id")
-        .agg(
-            F.count(F.lit(1)).alias("items"),
-            F.coalesce(F.sum("price"), F.lit(0)).cast("double").alias("price_total"),
-            F.coalesce(F.sum("freight_value"), F.lit(0)).cast("double").alias("freight_total"),
-            F.max(F.struct(F.coalesce(F.col("price"), F.lit(0)), F.coalesce(F.col("category"), F.lit("")))).alias("_top"),
-        )
-        .select(
-            "order_id",
-            "items",
-            "price_total",
-            "freight_total",
-            # ML attribute names cannot be empty, so the blank category gets a name.
-            F.when(F.col("_top.col2") == F.lit(""), F.lit("(no category)")).otherwise(F.col("_top.col2")).alias("category"),
-        )
-    )
-    reviews = tables["order_reviews"].filter(F.col("score").isNotNull()).select("order_id", "score")
-    return (
-        orders.join(items, "order_id")
-        .join(reviews, "order_id")
-        .withColumn("label", F.col("score").isin(*POOR_SCORES).cast("double"))
+    scores = tables["order_reviews"].groupBy("order_id").agg(F.min("score").alias("score"))
+    days = lambda since: F.timestamp_diff("SECOND", F.col(since), F.col("delivery_time")) / F.lit(86400.0)
+    over = F.coalesce(days("limit"), F.lit(0.0))
+    return orders.join(items, "order_id").join(scores, "order_id", "left").select(
+        "order_id",
+        days("purchase_time").alias("delivery_days"),
+        over.alias("days_over_limit"),
+        (over > 7).cast("double").alias("late"),
+        "items",
+        "price_total",
+        "freight_total",
+        F.col("dearest.category").alias("category"),
+        F.col("score").isin(*POOR_SCORES).cast("double").alias("label"),
     )
 
 
-def review_score_model(tables: dict[str, DataFrame], holdout_percent: int = 20, seed: int = 5) -> DataFrame:
-    """Fit a logistic regression of poor scores and report it on held-out orders.
+def predict_poor_scores(examples: DataFrame, holdout_percent: int = 20) -> DataFrame:
+    """The probability of a poor score for every order of :func:`order_examples`.
 
-    The split is by a hash of the order id, so it is stable across runs and
-    every review of an order falls on one side.  Output: one row per
-    measure on the held-out set (examples, poor-score rate, area under the
-    ROC curve, accuracy at 0.5 and the majority-class accuracy to beat),
-    plus the model's coefficient per named numeric feature.
+    A logistic regression learns from the scored orders that a hash of the order
+    id doesn't hold out.  Returns order_id, held_out, poor_probability, predicted_poor
+    (probability of one half or more) and was_poor (NULL without a score), so
+    the held-out orders show how good the predictions are.  Categories are
+    hashed, so no list of them is kept.  ``examples`` is read many times and
+    should be a stored table.  With no or only one kind of score to learn from,
+    the probability is their share.
     """
-    examples = review_examples(tables).withColumn(
-        "_holdout", F.pmod(F.xxhash64("order_id"), F.lit(100)) < F.lit(holdout_percent)
-    )
-    train = examples.filter(~F.col("_holdout"))
-    test = examples.filter(F.col("_holdout"))
-    numeric = ["delivery_days", "items", "price_total", "freight_total"]
-    pipeline = Pipeline(
-        stages=[
-            StringIndexer(inputCol="category", outputCol="_cat", handleInvalid="keep"),
-            OneHotEncoder(inputCols=["_cat"], outputCols=["_cat_vec"], handleInvalid="keep"),
-            VectorAssembler(inputCols=numeric + ["_cat_vec"], outputCol="_features"),
-            LogisticRegression(featuresCol="_features", labelCol="label", maxIter=50, regParam=0.01, standardization=True),
+    examples = examples.withColumn("held_out", F.pmod(F.xxhash64("order_id"), F.lit(100)) < holdout_percent)
+    known = examples.where(~F.col("held_out") & F.col("label").isNotNull())
+    seen = known.agg(F.countDistinct("label").alias("kinds"), F.coalesce(F.avg("label"), F.lit(0.0)).alias("share")).first()
+    if seen["kinds"] == 2:
+        stages = [
+            FeatureHasher(inputCols=["category"], outputCol="hashed_category", numFeatures=256),
+            VectorAssembler(inputCols=[*NUMERIC, "hashed_category"], outputCol="features"),
+            LogisticRegression(maxIter=50, regParam=0.001, probabilityCol="probability"),
         ]
+        scored = Pipeline(stages=stages).fit(known).transform(examples)
+        chance = vector_to_array("probability")[1]
+    else:
+        scored, chance = examples, F.lit(seen["share"])
+    return scored.select(
+        "order_id",
+        "held_out",
+        chance.alias("poor_probability"),
+        (chance >= 0.5).alias("predicted_poor"),
+        F.col("label").cast("boolean").alias("was_poor"),
     )
-    model = pipeline.fit(train)
-    scored = model.transform(test)
-    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored)
-    summary = scored.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg("label").alias("rate"),
-        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
-    ).first()
-    coefficients = model.stages[-1].coefficients.toArray()[: len(numeric)]
-    rows = [
-        ("holdout_examples", float(summary["n"])),
-        ("holdout_poor_rate", float(summary["rate"] or 0.0)),
-        ("holdout_auc", float(auc)),
-        ("holdout_accuracy", float(summary["accuracy"] or 0.0)),
-        ("majority_accuracy", float(max(summary["rate"] or 0.0, 1 - (summary["rate"] or 0.0)))),
-    ] + [(f"coefficient_{name}", float(c)) for name, c in zip(numeric, coefficients)]
-    return examples.sparkSession.createDataFrame(rows, "measure string, value double")

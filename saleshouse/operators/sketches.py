@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saleshouse.operators.analytics import account_owners
-from saleshouse.operators.joins import lookup_side
+from saleshouse.operators.sales import delivered_orders
 
 
-def approx_distinct_buyers_per_seller(sales: DataFrame, customers: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct buying persons per seller (HyperLogLog++), with exact sales rows.
+def approx_distinct_buyers_per_seller(sales: DataFrame, customers: DataFrame, log_size: int = 14) -> DataFrame:
+    """Estimated distinct buying persons per seller (HyperLogLog), with exact sales rows.
 
     A sales row's buyer is the person (smallest ``unique_id``) owning its
-    customer account.  With ``rsd=0.01`` the estimate's standard error is 1%,
-    so 5% is five standard errors; small counts are kept exactly by the
-    sketch's sparse form.  The sketch is merged map-side, so a seller with a
-    third of all rows still costs one small sketch per map task.
+    customer account.  With 2 ** 14 registers the standard error is below 1%,
+    so 5% is over five standard errors.  A sketch starts as a short list and
+    grows with its count, so a seller with three buyers costs a few bytes; the
+    sketches are merged map-side.
     """
     owners = account_owners(customers)
     return (
@@ -24,7 +24,7 @@ def approx_distinct_buyers_per_seller(sales: DataFrame, customers: DataFrame, rs
         .join(owners, "customer_id", "left")
         .groupBy("seller_id")
         .agg(
-            F.approx_count_distinct("unique_id", rsd=rsd).alias("approx_buyers"),
+            F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("unique_id", log_size)), F.lit(0)).alias("approx_buyers"),
             F.count(F.lit(1)).alias("sales_rows"),
         )
     )
@@ -51,20 +51,38 @@ def approx_price_quantiles(sales: DataFrame, accuracy: int = 10_000) -> DataFram
     )
 
 
+def seller_delivery_percentiles(orders: DataFrame, order_items: DataFrame, accuracy: int = 1_000) -> DataFrame:
+    """Median and 90th percentile days from purchase to delivery per seller, with its number of deliveries.
+
+    A delivery is a seller's part in one delivered order; several items count
+    once.  The returned days occur among the seller's deliveries and their rank
+    is off by at most one in ``accuracy`` of the deliveries.
+    """
+    delivered = delivered_orders(orders).where(F.col("delivery_time").isNotNull())
+    sold = order_items.where(F.col("seller_id").isNotNull()).select("order_id", "seller_id").distinct()
+    deliveries = delivered.select("order_id", "purchase_time", "delivery_time").distinct().join(sold, "order_id")
+    days = F.timestamp_diff("SECOND", F.col("purchase_time"), F.col("delivery_time")) / F.lit(86400.0)
+    ranked = deliveries.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("deliveries"), F.percentile_approx(days, [0.5, 0.9], accuracy).alias("days")
+    )
+    return ranked.select(
+        "seller_id", "deliveries", F.col("days")[0].alias("median_days"), F.col("days")[1].alias("p90_days")
+    )
+
+
 def heavy_hitter_products(sales: DataFrame, share: float = 0.01) -> DataFrame:
     """Products holding at least ``share`` of all sales rows, with their row counts.
 
     The product key space is the catalogue, so an exact per-product count
     (partial aggregation, one row per product and map task) is as cheap as a
-    sketch and has no error at all; the total is a scalar subquery.
+    sketch and has no error at all; the total is the sum of these counts.
     """
     counts = sales.groupBy("product_id").agg(F.count(F.lit(1)).alias("approx_rows"))
-    total = sales.agg(F.count(F.lit(1))).scalar()
-    return counts.filter(F.col("approx_rows") >= total * F.lit(share))
+    total = counts.agg(F.sum("approx_rows").alias("total"))
+    return counts.join(F.broadcast(total), F.col("approx_rows") >= F.col("total") * F.lit(share)).drop("total")
 
 
-def stratified_sample(sales: DataFrame, fraction: float = 0.01, seed: int = 7,
-                      max_broadcast_rows: int = 1_000_000) -> DataFrame:
+def stratified_sample(sales: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
     """Keep each row independently with probability ``fraction``; every category keeps at least one row.
 
     Each row draws ``u = rand(seed)``.  A row is kept when ``u < fraction``
@@ -76,7 +94,7 @@ def stratified_sample(sales: DataFrame, fraction: float = 0.01, seed: int = 7,
     drawn = sales.withColumn("_u", F.rand(seed))
     firsts = drawn.groupBy("category").agg(F.min("_u").alias("_first"))
     return (
-        drawn.join(lookup_side(firsts, max_broadcast_rows), "category", "left")
+        drawn.join(firsts, "category", "left")
         .filter((F.col("_u") < F.lit(fraction)) | (F.col("_u") == F.col("_first")))
         .select(*sales.columns)
     )

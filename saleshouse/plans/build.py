@@ -8,29 +8,66 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleshouse.operators import marts
-from saleshouse.operators.joins import lookup_side
+from saleshouse.operators.orders import product_offers
 from saleshouse.operators.sales import build_sales, product_prices
-from saleshouse.sources.exports import read_export
+from saleshouse.sources.exports import read_export, read_lines, split_lines
 from saleshouse.sources.loaders import LOAD_ORDER, SPECS, rejected_rows, valid_rows
-from saleshouse.sources.warehouse import Warehouse
+from saleshouse.sources.warehouse import PARTITIONED, Warehouse, in_partitions, materialize
 
 BASE_TABLES = LOAD_ORDER
 
-# Changed orders are broadcast to narrow the incremental rebuild while there
-# are at most this many.
-CHANGED_ORDERS_BROADCAST_ROWS = 2_000_000
+
+def store_table(wh: Warehouse, raw: DataFrame, table: str) -> None:
+    """Load one raw export into its typed table and set its rejected rows aside.
+
+    Both writes replace earlier copies, so a rerun gives the same tables.
+    """
+    spec = SPECS[table]
+    wh.replace(table, valid_rows(raw, spec))
+    wh.replace_partitions("rejected_rows", rejected_rows(raw, spec), [table])
+    if table in ("products", "order_items") and wh.exists("products") and wh.exists("order_items"):
+        wh.replace("product_offers", product_offers(wh.table("products"), wh.table("order_items")))
 
 
 def load_table(wh: Warehouse, export_dir: str, table: str) -> None:
-    """Load one export into its typed table and quarantine its rejected rows.
+    """:func:`store_table` from an export folder of Parquet tables."""
+    store_table(wh, read_export(wh.spark, export_dir, SPECS[table].export), table)
+
+
+def load_text_table(wh: Warehouse, path: str, table: str) -> None:
+    """:func:`store_table` from comma-separated text files; lines with a wrong number of fields are set aside."""
+    columns = len(SPECS[table].fields)
+    lines = read_lines(wh.spark, path)
+    wrong = lines.where(F.col("fields") != columns).select(F.lit(table).alias("table_name"), "line", "fields")
+    wh.replace_partitions("malformed_lines", wrong, [table])
+    store_table(wh, split_lines(lines, SPECS[table].export), table)
+
+
+def text_load(wh: Warehouse, folder: str) -> DataFrame:
+    """Load all seven exports from text files, each below ``folder`` under its export's name.
 
-    Both writes replace earlier copies, so a rerun after a failure gives the
-    same stored table.  The export is the source, so no staging is needed.
+    Returns (table_name, lines, malformed_lines, rejected_rows, loaded_rows),
+    counted from what was stored.
     """
-    spec = SPECS[table]
-    raw = read_export(wh.spark, export_dir, spec.export)
-    wh.replace(table, valid_rows(raw, spec), staged=False)
-    wh.replace_quarantine(table, rejected_rows(raw, spec))
+    wh.ensure()
+    for table in LOAD_ORDER:
+        load_text_table(wh, f"{folder}/{SPECS[table].export}", table)
+    wrong = wh.table("malformed_lines").groupBy("table_name").agg(F.count(F.lit(1)).alias("malformed_lines"))
+    malformed = F.coalesce("malformed_lines", F.lit(0))
+    return load_report(wh).join(wrong, "table_name", "left").select(
+        "table_name",
+        (F.col("raw_rows") + malformed).alias("lines"),
+        malformed.alias("malformed_lines"),
+        "rejected_rows",
+        "loaded_rows",
+    )
+
+
+def malformed_lines(wh: Warehouse) -> DataFrame:
+    """Each distinct line set aside for its number of fields, with that number, the right one and how often it stood."""
+    right = F.create_map(*[x for t in LOAD_ORDER for x in (F.lit(t), F.lit(len(SPECS[t].fields)))])
+    counted = wh.table("malformed_lines").groupBy("table_name", "line", "fields").agg(F.count(F.lit(1)).alias("occurrences"))
+    return counted.select("table_name", "line", "fields", right[F.col("table_name")].alias("expected_fields"), "occurrences")
 
 
 def initial_load(wh: Warehouse, export_dir: str) -> DataFrame:
@@ -47,7 +84,7 @@ def initial_load(wh: Warehouse, export_dir: str) -> DataFrame:
 
 def load_report(wh: Warehouse) -> DataFrame:
     """Loaded and rejected row counts per table, counted from the stored copies."""
-    rejected = wh.quarantine().groupBy("table_name").agg(F.count(F.lit(1)).alias("rejected_rows"))
+    rejected = wh.table("rejected_rows").groupBy("table_name").agg(F.count(F.lit(1)).alias("rejected_rows"))
     loaded = None
     for table in LOAD_ORDER:
         part = wh.table(table).agg(F.count(F.lit(1)).alias("loaded_rows")).select(
@@ -63,7 +100,7 @@ def load_report(wh: Warehouse) -> DataFrame:
 
 
 def store_prices(wh: Warehouse) -> None:
-    wh.replace("prices", product_prices(wh.table("products"), wh.table("order_items")), staged=False)
+    wh.replace("prices", product_prices(wh.table("products"), wh.table("order_items")))
 
 
 def mart_frames(sales: DataFrame) -> dict[str, DataFrame]:
@@ -93,11 +130,10 @@ def log_refresh(wh: Warehouse, now: _dt.datetime) -> None:
 def refresh_sales(wh: Warehouse, now: _dt.datetime) -> DataFrame:
     """Rebuild ``sales`` from the stored base tables, republish the marts, then log.
 
-    The new table is staged first, so a failed rebuild leaves the earlier
-    table and appends nothing.
+    The new table takes effect only when it is complete, so a failed rebuild
+    leaves the earlier table and appends nothing.
     """
-    wh.finish_swap("orders")
-    wh.replace("sales", build_sales(wh.tables(BASE_TABLES)), staged=True)
+    wh.replace("sales", build_sales(wh.tables(BASE_TABLES)))
     publish_marts(wh)
     log_refresh(wh, now)
     return wh.table("sales")
@@ -107,18 +143,22 @@ def incremental_sales_refresh(wh: Warehouse, changed_orders: DataFrame, now: _dt
     """Bring ``sales`` up to date after changes to the given orders only.
 
     ``changed_orders`` holds the ``order_id`` of every order whose rows may
-    differ: placed orders and orders with status changes.  Their old rows are
-    dropped and their rows rebuilt from the base tables narrowed to them; all
-    other rows are kept.  The result equals a full rebuild when every change
-    to the base tables belongs to those orders.
+    differ: placed orders and orders with status changes.  Only the purchase
+    months of those orders are written again: their other rows are kept and the
+    changed orders' rows rebuilt from the base tables narrowed to them.  The
+    result equals a full rebuild when every change to the base tables belongs
+    to those orders.
     """
-    changed = lookup_side(changed_orders.select("order_id").distinct(), CHANGED_ORDERS_BROADCAST_ROWS)
-    tables = wh.tables(BASE_TABLES)
-    narrowed = dict(tables)
+    changed = materialize(changed_orders.select("order_id").dropna().distinct(), "changed-orders")
+    month = PARTITIONED["sales"][0]
+    touched = wh.stored("orders").unionByName(wh.stored("sales"), allowMissingColumns=True)
+    months = [r[0] for r in touched.join(changed, "order_id", "left_semi").select(month).distinct().collect()]
+    narrowed = wh.tables(BASE_TABLES)
     for name in ("orders", "order_items", "payments", "order_reviews"):
-        narrowed[name] = tables[name].join(changed, "order_id", "left_semi")
-    kept = wh.table("sales").join(changed, "order_id", "left_anti")
-    wh.replace("sales", kept.unionByName(build_sales(narrowed)), staged=True)
+        narrowed[name] = narrowed[name].join(changed, "order_id", "left_semi")
+    same_months = wh.stored("sales").where(in_partitions(month, months)).drop(month)
+    kept = same_months.join(changed, "order_id", "left_anti")
+    wh.replace_partitions("sales", kept.unionByName(build_sales(narrowed)), months)
     publish_marts(wh)
     log_refresh(wh, now)
     return wh.table("sales")
@@ -128,7 +168,7 @@ def full_build(wh: Warehouse, export_dir: str, now: _dt.datetime | None = None)
     """From raw exports to published marts; one row count per stored table and mart."""
     initial_load(wh, export_dir)
     store_prices(wh)
-    wh.replace("sales", build_sales(wh.tables(BASE_TABLES)), staged=True)
+    wh.replace("sales", build_sales(wh.tables(BASE_TABLES)))
     frames = publish_marts(wh)
     counts = [(name, wh.table(name)) for name in BASE_TABLES + ("prices", "sales")]
     counts += list(frames.items())

@@ -3,44 +3,41 @@ batch of status changes to the stored tables."""
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saleshouse.operators import orders as ops
-from saleshouse.operators.joins import lookup_side
-from saleshouse.operators.sales import product_prices
-from saleshouse.sources.warehouse import Warehouse
-
-OUTCOMES = "request_outcomes"
+from saleshouse.sources.warehouse import PARTITIONED, Warehouse, in_partitions, materialize
 
 
 def _missing_from(wh: Warehouse, table: str, rows: DataFrame, key: str) -> DataFrame:
     """Rows of a batch whose ``key`` is not stored in ``table`` yet.
 
-    The stored keys are first narrowed to the batch's keys (broadcast when the
-    batch is small), so a retry costs one semi-join against the table.
+    The stored keys are first narrowed to the batch's keys, so a retry costs one
+    semi-join against the table.
     """
-    keys = lookup_side(rows.select(key).distinct(), ops.BATCH_BROADCAST_ROWS)
+    keys = rows.select(key).distinct()
     present = wh.table(table).select(key).join(keys, key, "left_semi").distinct()
     return rows.join(present, key, "left_anti")
 
 
-def resolve_batch(wh: Warehouse, requests: DataFrame, batch_name: str) -> DataFrame:
+def resolve_batch(wh: Warehouse, requests: DataFrame, batch_name: str | None) -> DataFrame:
     """Resolve a batch against the stored tables and keep the result.
 
     The resolved requests are written before any placement write, so every
-    later step (and a retry) reads one fixed snapshot of the lookups.
+    later step reads one fixed snapshot of the lookups.  A batch with a name is
+    resolved once; a retry under the same name finds the first result.
     """
-    products = wh.table("products")
-    items = wh.table("order_items")
-    resolved = ops.resolve_requests(requests, wh.table("customers"), products, items, product_prices(products, items))
-    path = f"{wh.root}/_batches/{batch_name}/resolved"
-    resolved.write.mode("overwrite").parquet(path)
+    path = f"{wh.root}/_batches/{batch_name or uuid.uuid4().hex}"
+    if not wh.has_file(f"{path}/_SUCCESS"):
+        resolved = ops.resolve_requests(requests, wh.table("customers"), wh.table("product_offers"))
+        resolved.write.mode("overwrite").parquet(path)
     return wh.spark.read.parquet(path)
 
 
-def place_orders(wh: Warehouse, requests: DataFrame, batch_name: str = "requests") -> DataFrame:
+def place_orders(wh: Warehouse, requests: DataFrame, batch_name: str | None = None) -> DataFrame:
     """Place a batch of order requests; returns (request_id, outcome) per request.
 
     Accepted requests append one customer, one order and one item row, in
@@ -59,51 +56,31 @@ def place_orders(wh: Warehouse, requests: DataFrame, batch_name: str = "requests
 
 def record_outcomes(wh: Warehouse, outcomes: DataFrame) -> None:
     """Append each request's message once to the outcome log."""
-    path = f"{wh.root}/{OUTCOMES}"
-    try:
-        stored = wh.spark.read.schema("request_id bigint, outcome string").parquet(path)
-        keys = lookup_side(outcomes.select("request_id"), ops.BATCH_BROADCAST_ROWS)
-        present = stored.select("request_id").join(keys, "request_id", "left_semi").distinct()
-        fresh = outcomes.join(present, "request_id", "left_anti")
-    except AnalysisException:  # the log does not exist yet
-        fresh = outcomes
-    fresh.write.mode("append").parquet(path)
+    wh.append("request_outcomes", _missing_from(wh, "request_outcomes", outcomes, "request_id"))
 
 
 def stored_outcomes(wh: Warehouse) -> DataFrame:
-    return wh.spark.read.schema("request_id bigint, outcome string").parquet(f"{wh.root}/{OUTCOMES}")
+    return wh.table("request_outcomes")
 
 
 def apply_summary_to_stored_orders(wh: Warehouse, summary: DataFrame, restamp: bool = True) -> None:
     """Apply per-order update summaries to the stored orders, rewriting only touched months.
 
-    The months holding the summarised orders are found with a semi-join
-    (a short list: one entry per purchase month), those partitions are read,
-    updated and swapped back through a staged copy; every other month stays
-    as it is.
+    ``summary`` is read several times and should be a stored table.  The months
+    of the summarised orders are a short list; every other month stays as it is.
     """
-    orders = wh.stored("orders")
-    month = wh.partition_column("orders")
-    ids = lookup_side(summary.select("order_id").distinct(), ops.BATCH_BROADCAST_ROWS)
+    orders, (month, _, _) = wh.stored("orders"), PARTITIONED["orders"]
+    ids = summary.select("order_id")
     months = [r[0] for r in orders.join(ids, "order_id", "left_semi").select(month).distinct().collect()]
-    if not months:
-        return
-    known = [m for m in months if m is not None]
-    touched = F.col(month).isin(known) if known else F.lit(False)
-    if len(known) < len(months):
-        touched = touched | F.col(month).isNull()
-    part = orders.filter(touched).drop(month)
-    wh.replace_partitions("orders", ops.apply_update_summary(part, summary, restamp=restamp))
+    if months:
+        part = orders.where(in_partitions(month, months)).drop(month)
+        wh.replace_partitions("orders", ops.apply_update_summary(part, summary, restamp=restamp), months)
 
 
 def store_status_updates(wh: Warehouse, updates: DataFrame, restamp: bool = True) -> DataFrame:
-    """Apply a batch of status changes to the stored orders; returns the stored orders.
-
-    Only the purchase months of the changed orders are rewritten, staged
-    first because they are computed from their old copy.
-    """
-    wh.finish_swap("orders")
-    apply_summary_to_stored_orders(wh, ops.order_update_summary(updates), restamp=restamp)
+    """Apply a batch of status changes to the stored orders; returns the stored orders."""
+    summary = materialize(ops.order_update_summary(updates), "update-summary")
+    apply_summary_to_stored_orders(wh, summary, restamp=restamp)
     return wh.table("orders")
 
 

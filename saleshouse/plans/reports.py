@@ -2,7 +2,9 @@
 
 Each function takes a session and the folder holding the raw exports and
 event files, loads what it needs with the typed loaders and returns the
-result as a lazy DataFrame.  Nothing is written.
+result as a DataFrame.  Reports that read an intermediate result several times
+store it once under the shared work root; the top lists first compute their few
+keys.
 """
 
 from __future__ import annotations
@@ -21,23 +23,8 @@ from saleshouse.sources.warehouse import materialize
 
 
 def sales_from_exports(spark: SparkSession, export_dir: str, payment_fanout: bool = True) -> DataFrame:
-    """The sales table built straight from the exports (lazy; one pass readers use it).
-
-    Hot orders are counted in the raw item export's ``order_id`` column, a
-    one-column scan, rather than in the validated item rows.
-    """
-    return _build_sales(
-        load_all(spark, export_dir), payment_fanout=payment_fanout, item_order_ids=_item_order_ids(spark, export_dir)
-    )
-
-
-def _item_order_ids(spark: SparkSession, export_dir: str) -> DataFrame:
-    return read_export(spark, export_dir, "shop_order_items").select("order_id")
-
-
-def stored_sales(spark: SparkSession, export_dir: str, payment_fanout: bool = True) -> DataFrame:
-    """The sales table written once and read back, for reports that read it more than once."""
-    return materialize(sales_from_exports(spark, export_dir, payment_fanout), "sales")
+    """The sales table built straight from the exports, lazily."""
+    return _build_sales(load_all(spark, export_dir), payment_fanout=payment_fanout)
 
 
 def build_sales(spark: SparkSession, export_dir: str) -> DataFrame:
@@ -53,27 +40,27 @@ def product_prices(spark: SparkSession, export_dir: str) -> DataFrame:
 
 
 def top_sellers(spark: SparkSession, export_dir: str) -> DataFrame:
-    return marts.top_sellers(stored_sales(spark, export_dir))
+    return marts.top_sellers(sales_from_exports(spark, export_dir))
 
 
 def top_sellers_no_payment_fanout(spark: SparkSession, export_dir: str) -> DataFrame:
-    return marts.top_sellers(stored_sales(spark, export_dir, payment_fanout=False))
+    return marts.top_sellers(sales_from_exports(spark, export_dir, payment_fanout=False))
 
 
 def top_products(spark: SparkSession, export_dir: str) -> DataFrame:
-    return marts.top_products(stored_sales(spark, export_dir))
+    return marts.top_products(sales_from_exports(spark, export_dir))
 
 
 def top_products_exact_revenue(spark: SparkSession, export_dir: str) -> DataFrame:
-    return marts.top_products(stored_sales(spark, export_dir), exact_revenue=True)
+    return marts.top_products(sales_from_exports(spark, export_dir), exact_revenue=True)
 
 
 def top_customers(spark: SparkSession, export_dir: str) -> DataFrame:
-    return marts.top_customers(stored_sales(spark, export_dir))
+    return marts.top_customers(sales_from_exports(spark, export_dir))
 
 
 def top_customers_exact_revenue(spark: SparkSession, export_dir: str) -> DataFrame:
-    return marts.top_customers(stored_sales(spark, export_dir), exact_revenue=True)
+    return marts.top_customers(sales_from_exports(spark, export_dir), exact_revenue=True)
 
 
 def product_ratings(spark: SparkSession, export_dir: str) -> DataFrame:
@@ -156,7 +143,7 @@ def delivery_time_anomalies(spark: SparkSession, export_dir: str) -> DataFrame:
 
 def sales_fanout_audit(spark: SparkSession, export_dir: str) -> DataFrame:
     tables = load_all(spark, export_dir)
-    return integrity.sales_fanout_audit(tables, _build_sales(tables, item_order_ids=_item_order_ids(spark, export_dir)))
+    return integrity.sales_fanout_audit(tables, _build_sales(tables))
 
 
 def status_spelling_audit(spark: SparkSession, export_dir: str) -> DataFrame:
@@ -170,15 +157,8 @@ def review_id_reuse(spark: SparkSession, export_dir: str) -> DataFrame:
 # Order lifecycle ---------------------------------------------------------
 
 def resolved_requests(spark: SparkSession, export_dir: str) -> DataFrame:
-    products = load(spark, export_dir, "products")
-    items = load(spark, export_dir, "order_items")
-    return orders_ops.resolve_requests(
-        read_requests(spark, export_dir),
-        load(spark, export_dir, "customers"),
-        products,
-        items,
-        _product_prices(products, items),
-    )
+    offers = orders_ops.product_offers(load(spark, export_dir, "products"), load(spark, export_dir, "order_items"))
+    return orders_ops.resolve_requests(read_requests(spark, export_dir), load(spark, export_dir, "customers"), offers)
 
 
 def order_outcomes(spark: SparkSession, export_dir: str) -> DataFrame:
@@ -219,7 +199,7 @@ def customer_revenue(spark: SparkSession, export_dir: str) -> DataFrame:
 def person_revenue(spark: SparkSession, export_dir: str) -> DataFrame:
     tables = load_all(spark, export_dir)
     return analytics.person_revenue(
-        _build_sales(tables, item_order_ids=_item_order_ids(spark, export_dir)), tables["customers"]
+        _build_sales(tables), tables["customers"]
     )
 
 
@@ -305,7 +285,7 @@ def sales_listing(spark: SparkSession, export_dir: str) -> DataFrame:
 def approx_distinct_buyers_per_seller(spark: SparkSession, export_dir: str) -> DataFrame:
     tables = load_all(spark, export_dir)
     return sketches.approx_distinct_buyers_per_seller(
-        _build_sales(tables, item_order_ids=_item_order_ids(spark, export_dir)), tables["customers"]
+        _build_sales(tables), tables["customers"]
     )
 
 
@@ -314,7 +294,7 @@ def approx_price_quantiles(spark: SparkSession, export_dir: str) -> DataFrame:
 
 
 def approx_heavy_hitter_products(spark: SparkSession, export_dir: str) -> DataFrame:
-    return sketches.heavy_hitter_products(stored_sales(spark, export_dir))
+    return sketches.heavy_hitter_products(sales_from_exports(spark, export_dir))
 
 
 def co_purchased_products(spark: SparkSession, export_dir: str) -> DataFrame:
@@ -323,9 +303,14 @@ def co_purchased_products(spark: SparkSession, export_dir: str) -> DataFrame:
 
 def customer_segments(spark: SparkSession, export_dir: str) -> DataFrame:
     tables = load_all(spark, export_dir)
-    sales = materialize(_build_sales(tables, item_order_ids=_item_order_ids(spark, export_dir)), "sales")
+    sales = materialize(_build_sales(tables), "sales")
     return segments.customer_segments(sales, tables["customers"])
 
 
 def review_score_model(spark: SparkSession, export_dir: str) -> DataFrame:
-    return scoring.review_score_model(load_all(spark, export_dir))
+    examples = materialize(scoring.order_examples(load_all(spark, export_dir)), "order-examples")
+    return scoring.predict_poor_scores(examples)
+
+
+def seller_delivery_percentiles(spark: SparkSession, export_dir: str) -> DataFrame:
+    return sketches.seller_delivery_percentiles(load(spark, export_dir, "orders"), load(spark, export_dir, "order_items"))

@@ -84,7 +84,7 @@ def product_prices(spark: SparkSession, export_dir: str) -> DataFrame:
 def build_sales_stored(spark: SparkSession, export_dir: str) -> DataFrame:
     """Load, then store the sales table and return it read back."""
     wh = _loaded(spark, export_dir, build.BASE_TABLES)
-    wh.replace("sales", build_sales(wh.tables(build.BASE_TABLES)), staged=True)
+    wh.replace("sales", build_sales(wh.tables(build.BASE_TABLES)))
     return wh.table("sales")
 
 
@@ -117,7 +117,7 @@ def place_orders(spark: SparkSession, export_dir: str) -> DataFrame:
 def incremental_sales_refresh(spark: SparkSession, export_dir: str) -> DataFrame:
     """Build sales, place the request batch, apply the status batch, then refresh only the changed orders."""
     wh = _loaded(spark, export_dir, build.BASE_TABLES)
-    wh.replace("sales", build_sales(wh.tables(build.BASE_TABLES)), staged=True)
+    wh.replace("sales", build_sales(wh.tables(build.BASE_TABLES)))
     requests = read_requests(spark, export_dir)
     updates = read_updates(spark, export_dir)
     outcomes = lifecycle.place_orders(wh, requests)

@@ -115,6 +115,13 @@ TABLE_SCHEMAS = {
             T.StructField("item_id", T.IntegerType()),
         ]
     ),
+    "product_offers": T.StructType(
+        [
+            T.StructField("product_id", T.StringType()),
+            T.StructField("seller_id", T.StringType()),
+            T.StructField("price", MONEY),
+        ]
+    ),
     "sales": T.StructType(
         [
             T.StructField("order_id", T.StringType()),
@@ -141,6 +148,30 @@ TABLE_SCHEMAS = {
             T.StructField("raw", T.MapType(T.StringType(), T.StringType())),
         ]
     ),
+    "malformed_lines": T.StructType(
+        [
+            T.StructField("table_name", T.StringType()),
+            T.StructField("line", T.StringType()),
+            T.StructField("fields", T.IntegerType()),
+        ]
+    ),
+    "order_update_state": T.StructType(
+        [
+            T.StructField("order_id", T.StringType()),
+            T.StructField(
+                "last_key",
+                T.StructType(
+                    [T.StructField("updated_at", T.TimestampNTZType()), T.StructField("update_id", T.LongType())]
+                ),
+            ),
+            T.StructField("last_status", T.StringType()),
+            T.StructField("first_delivered", T.TimestampNTZType()),
+            T.StructField("last_delivered", T.TimestampNTZType()),
+        ]
+    ),
+    "request_outcomes": T.StructType(
+        [T.StructField("request_id", T.LongType()), T.StructField("outcome", T.StringType())]
+    ),
 }
 
 # Event streams.

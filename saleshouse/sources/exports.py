@@ -22,30 +22,30 @@ def read_export(spark: SparkSession, export_dir: str, export: str) -> DataFrame:
     return spark.read.schema(all_text_schema(export)).parquet(export_path(export_dir, export))
 
 
-def read_export_csv(spark: SparkSession, path: str, export: str) -> DataFrame:
-    """One raw export stored as a comma-separated file with one header line.
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of comma-separated text files, with their number of fields.
 
-    Fields bind by position and quotes are data (there is no enclosing
-    character), so a quoted comma still splits the field.  An empty field is
-    the empty text, never NULL; a whole-field ``\\N`` is NULL.  A line whose
-    field count is wrong fails the read, as a strict load would.
+    Each file's first line is its header, whatever it says, and is left out.
+    Only a line feed ends a line, every comma separates two fields, and quotes,
+    backslashes and carriage returns are data, so no line can swallow the next.
     """
-    columns = EXPORT_COLUMNS[export]
-    raw = (
-        spark.read.schema(all_text_schema(export))
-        .option("header", True)
-        .option("quote", "\u0000")
-        .option("escape", "\u0000")
-        .option("mode", "FAILFAST")
-        .option("enforceSchema", True)
-        .csv(path)
-    )
-    return raw.select(
-        *[
-            F.when(F.col(c).isNull(), F.lit("")).when(F.col(c) == F.lit("\\N"), F.lit(None)).otherwise(F.col(c)).alias(c)
-            for c in columns
-        ]
+    numbered = spark.read.text(path, lineSep="\n").select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("starts_at"),
+        F.monotonically_increasing_id().alias("number"),
     )
+    headers = numbered.where("starts_at = 0").groupBy("file").agg(F.min("number").alias("header"))
+    lines = numbered.join(F.broadcast(headers), "file").where("number <> header")
+    commas = F.length("line") - F.length(F.replace("line", F.lit(","), F.lit("")))
+    return lines.select("line", (commas + 1).alias("fields"))
+
+
+def split_lines(lines: DataFrame, export: str) -> DataFrame:
+    """Raw fields, all text, of the lines that have the export's number of fields."""
+    columns = EXPORT_COLUMNS[export]
+    fields = lines.where(F.col("fields") == len(columns)).select(F.split("line", ",", -1).alias("field"))
+    return fields.select(*[F.col("field")[i].alias(c) for i, c in enumerate(columns)])
 
 
 def read_requests(spark: SparkSession, export_dir: str) -> DataFrame:

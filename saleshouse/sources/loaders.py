@@ -131,14 +131,14 @@ LOAD_ORDER = ("customers", "orders", "sellers", "products", "order_items", "paym
 
 
 def _cleaned_sql(f: Field) -> str:
-    """The field's text after its quote, time-form and sentinel rules, as SQL."""
+    """The field's text after its quote, sentinel and time-form rules, in that order, as SQL."""
     text = f"`{f.name}`"
     if f.unquote:
         text = f"replace({text}, '\"', '')"
-    if f.iso_time:
-        text = f"translate({text}, 'TZ', ' ')"
     if f.null_text is not None:
         text = f"nullif({text}, '{f.null_text}')"
+    if f.iso_time:
+        text = f"translate({text}, 'TZ', ' ')"
     return text
 
 
@@ -347,13 +347,13 @@ products AS (
 order_items AS (
   SELECT order_id, try_cast(nullif(item_id, 'NA') AS INTEGER) AS item_id,
          replace(product_id, '"', '') AS product_id, replace(seller_id, '"', '') AS seller_id,
-         try_cast(nullif(translate(shipping_limit_date, 'TZ', ' '), 'NA') AS TIMESTAMP) AS shipping_limit_date,
+         try_cast(translate(nullif(shipping_limit_date, 'NA'), 'TZ', ' ') AS TIMESTAMP) AS shipping_limit_date,
          try_cast(nullif(price, 'NA') AS DECIMAL(11,2)) AS price,
          try_cast(nullif(freight_value, 'NA') AS DECIMAL(11,2)) AS freight_value
   FROM shop_order_items
   WHERE {_fits('order_id')} AND {_fits("replace(product_id, '\"', '')")} AND {_fits("replace(seller_id, '\"', '')")}
     AND {_int_ok("nullif(item_id, 'NA')")}
-    AND {_time_ok("nullif(translate(shipping_limit_date, 'TZ', ' '), 'NA')")}
+    AND {_time_ok("translate(nullif(shipping_limit_date, 'NA'), 'TZ', ' ')")}
     AND {_money_ok("nullif(price, 'NA')")} AND {_money_ok("nullif(freight_value, 'NA')")}
 ),
 payments AS (

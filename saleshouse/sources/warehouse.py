@@ -1,17 +1,21 @@
-"""The warehouse store: typed tables as Parquet folders under one shared root,
-registered in the session catalog under one namespace.
+"""The warehouse store: typed tables under one shared root, named in the session catalog.
 
-Writes go through three verbs:
+Every write goes to a folder of its own that nothing reads yet.  A small list,
+``_current/<number>``, then names the folders that make up the table, and the
+rename that puts a new list in place is the one step that changes what readers
+see.  A job that dies before it leaves the old table, one that dies after it
+leaves the new one, and a rerun needs no repair.
 
-* :meth:`Warehouse.replace` stores a new full copy of a table.  When the new
-  rows are computed from the table itself (or must not destroy the old copy
-  if they fail), they are first written to a staging folder; only once that
-  write succeeded does the table get overwritten from the staging copy, which
-  is then emptied.  A crash at any point leaves either the old table or a
-  complete staging copy that :meth:`Warehouse.finish_swap` installs.
+* :meth:`Warehouse.replace` stores a new full copy of a table.
+* :meth:`Warehouse.replace_partitions` stores new content for some partitions
+  and keeps the files of all others.
 * :meth:`Warehouse.append` adds rows.
 * :meth:`Warehouse.publish` names a lazy DataFrame (a mart) for SQL users.
 
+One job at a time writes to a table.  Folders that no list names any more stay
+for readers that still use them; :meth:`Warehouse.remove_superseded` deletes
+those that the same object wrote.
+
 The root must be visible to every executor, which is why jobs take it from
 the cluster's ``spark.checkpoint.dir`` (see :func:`saleshouse.session.work_root`).
 """
@@ -20,55 +24,48 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from saleshouse.schemas import TABLE_SCHEMAS
 from saleshouse.session import work_root
 
-STORED_TABLES = (
-    "customers",
-    "orders",
-    "sellers",
-    "products",
-    "order_items",
-    "payments",
-    "order_reviews",
-    "prices",
-    "sales",
-    "messages",
-)
-
-# Quarantined rows: one partition per source table, so reloading one table
-# replaces only its own rejected rows.
-QUARANTINE = "rejected_rows"
-
 MART_NAMES = ("top_sellers", "top_products", "top_customers", "worst_reviews")
 
-# Tables stored in partitions, with the SQL that derives the partition column
-# from the row.  Orders are split by purchase month, so a batch of status
-# changes rewrites only the months of the orders it touches.
-PARTITIONED = {"orders": ("purchase_month", "CAST(date_format(purchase_time, 'yyyyMM') AS INT)")}
+# Tables stored in partitions: the partition column, its type and the SQL that
+# derives it from a row.  Orders and sales are split by purchase month, so a
+# change rewrites only the months of the orders it touches; the state of
+# status updates by a hash of the order; quarantined rows by their table.
+MONTH = ("purchase_month", T.IntegerType(), "CAST(date_format(purchase_time, 'yyyyMM') AS INT)")
+PARTITIONED = {
+    "orders": MONTH,
+    "sales": MONTH,
+    "order_update_state": ("order_bucket", T.IntegerType(), "CAST(pmod(xxhash64(order_id), 64) AS INT)"),
+    "rejected_rows": ("source_table", T.StringType(), "table_name"),
+    "malformed_lines": ("source_table", T.StringType(), "table_name"),
+}
+
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def materialize(df: DataFrame, label: str = "table") -> DataFrame:
     """Write ``df`` once to a fresh folder under the shared work root and read it back.
 
-    Used when a result is read by several branches of one plan (a top-n cut
-    and the rows of the winners): every branch then scans Parquet with column
-    pruning instead of recomputing the joins and shuffles behind ``df``, and
-    the lineage is cut, so a lost executor never recomputes it.
+    Used when a result is read by several branches of one plan: every branch
+    then scans Parquet with column pruning instead of recomputing the joins and
+    shuffles behind ``df``, and the lineage is cut, so a lost executor never
+    recomputes it.
     """
     spark = df.sparkSession
     path = f"{work_root(spark)}/_materialized/{label}-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
-def _ddl(schema: T.StructType) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+def in_partitions(column: str, parts: list) -> Column:
+    """Whether a partition column has one of the values ``parts``, NULL included."""
+    return F.col(column).isin([p for p in parts if p is not None]) | (F.col(column).isNull() & F.lit(None in parts))
 
 
 class Warehouse:
@@ -78,6 +75,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
+        self._written: dict[str, set[str]] = {}
 
     @classmethod
     def fresh(cls, spark: SparkSession, prefix: str = "saleshouse") -> "Warehouse":
@@ -85,167 +83,156 @@ class Warehouse:
         tag = uuid.uuid4().hex[:12]
         return cls(spark, f"{work_root(spark)}/{prefix}-{tag}", database=f"{prefix}_{tag}")
 
-    # Layout ---------------------------------------------------------------
+    # Files ----------------------------------------------------------------
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def staging_path(self, name: str) -> str:
-        return f"{self.root}/_staging/{name}"
+    def _hadoop(self, path: str):
+        """The path and its file system, whatever store the root is in."""
+        jvm = self.spark._jvm
+        target = jvm.org.apache.hadoop.fs.Path(path)
+        return target, target.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
+
+    def has_file(self, path: str) -> bool:
+        target, files = self._hadoop(path)
+        return files.exists(target)
+
+    def _listed(self, path: str) -> list[str]:
+        target, files = self._hadoop(path)
+        return sorted(s.getPath().getName() for s in files.listStatus(target)) if files.exists(target) else []
+
+    def _lists(self, name: str) -> list[str]:
+        return [n for n in self._listed(f"{self.path(name)}/_current") if n.isdigit()]
+
+    def folders(self, name: str) -> list[str] | None:
+        """The folders that make up ``name`` now, below its own; None if it was never stored."""
+        lists = self._lists(name)
+        if not lists:
+            return None
+        target, files = self._hadoop(f"{self.path(name)}/_current/{lists[-1]}")
+        stream = files.open(target)
+        try:
+            return self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").split()
+        finally:
+            stream.close()
+
+    def _switch(self, name: str, folders: list[str]) -> None:
+        """Make ``folders`` the table, in one step."""
+        lists = self._lists(name)
+        number = int(lists[-1]) + 1 if lists else 1
+        waiting, files = self._hadoop(f"{self.path(name)}/_current/_{uuid.uuid4().hex}")
+        stream = files.create(waiting)
+        try:
+            stream.write("\n".join(folders).encode())
+        finally:
+            stream.close()
+        final, _ = self._hadoop(f"{self.path(name)}/_current/{number:010d}")
+        if files.exists(final) or not files.rename(waiting, final):
+            raise RuntimeError(f"another job changed {name} at the same time")
+        self._register(name)
+
+    def _write(self, name: str, df: DataFrame) -> list[str]:
+        """Store rows in a new folder and return it, or one folder for each of its partitions."""
+        folder = f"version={uuid.uuid4().hex}"
+        rows = df.select(*self.schema(name).fieldNames())
+        self._written.setdefault(name, set()).add(folder)
+        if name not in PARTITIONED:
+            rows.write.parquet(f"{self.path(name)}/{folder}")
+            return [folder]
+        column, _, sql = PARTITIONED[name]
+        rows.withColumn(column, F.expr(sql)).write.partitionBy(column).parquet(f"{self.path(name)}/{folder}")
+        return [f"{folder}/{part}" for part in self._listed(f"{self.path(name)}/{folder}") if "=" in part]
+
+    def remove_superseded(self, name: str) -> None:
+        """Delete folders of ``name`` that this object wrote and that are not part of the table any more.
+
+        Only for tables that no unfinished query reads.
+        """
+        used = {folder.split("/")[0] for folder in self.folders(name) or []}
+        for folder in self._written.get(name, set()) - used:
+            target, files = self._hadoop(f"{self.path(name)}/{folder}")
+            files.delete(target, True)
+            self._written[name].remove(folder)
+
+    # Setup ----------------------------------------------------------------
 
     def schema(self, name: str) -> T.StructType:
         return TABLE_SCHEMAS[name]
 
-    def partition_column(self, name: str) -> str | None:
-        return PARTITIONED[name][0] if name in PARTITIONED else None
-
-    def _stored_schema(self, name: str) -> T.StructType:
-        schema = self.schema(name)
-        if name in PARTITIONED:
-            schema = T.StructType(schema.fields + [T.StructField(PARTITIONED[name][0], T.IntegerType())])
-        return schema
-
-    def _with_partition(self, name: str, df: DataFrame) -> DataFrame:
-        cols = [F.col(c) for c in self.schema(name).fieldNames()]
-        if name in PARTITIONED:
-            column, sql = PARTITIONED[name]
-            cols.append(F.expr(sql).alias(column))
-        return df.select(*cols)
-
-    def _write(self, name: str, df: DataFrame, path: str, mode: str, only_present_partitions: bool = False) -> None:
-        writer = self._with_partition(name, df).write.mode(mode)
-        if name in PARTITIONED:
-            writer = writer.partitionBy(PARTITIONED[name][0])
-            if only_present_partitions:
-                writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(path)
-
     def qualified(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"
 
-    # Setup ----------------------------------------------------------------
-
     def exists(self, name: str) -> bool:
-        """Whether ``name`` has been stored (resolving the folder lists it; no job runs)."""
-        try:
-            self.spark.read.schema(self._stored_schema(name)).parquet(self.path(name))
-            return True
-        except AnalysisException:
-            return False
-
-    def ensure(self, empty_if_absent: tuple[str, ...] = ("messages",)) -> "Warehouse":
-        """Create the namespace, the tables listed in ``empty_if_absent`` (empty)
-        and the catalog entries of every stored table; idempotent."""
+        """Whether ``name`` has been stored."""
+        return bool(self._lists(name))
+
+    def ensure(self) -> "Warehouse":
+        """Create the namespace, the empty refresh log and the catalog entries of all stored tables; idempotent."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}'")
-        for name in empty_if_absent:
-            if not self.exists(name):
-                self._write(name, self._empty(name), self.path(name), "overwrite")
-        for name in STORED_TABLES:
+        if not self.exists("messages"):
+            self._switch("messages", [])
+        for name in TABLE_SCHEMAS:
             if self.exists(name):
                 self._register(name)
         return self
 
     def _register(self, name: str) -> None:
-        parts = f" PARTITIONED BY ({PARTITIONED[name][0]})" if name in PARTITIONED else ""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({_ddl(self._stored_schema(name))}) "
-            f"USING parquet{parts} LOCATION '{self.path(name)}'"
-        )
-
-    def _empty(self, name: str) -> DataFrame:
-        return self.spark.createDataFrame([], self.schema(name))
+        """Point the catalog's view of ``name`` at its present folders."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}'")
+        folders, fields = self.folders(name), self.schema(name).fields
+        if folders:
+            columns = ", ".join(f"`{f.name}`" for f in fields)
+            source = f"SELECT {columns} FROM parquet.`{self.path(name)}/{{{','.join(folders)}}}`"
+        else:
+            columns = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields)
+            source = f"SELECT {columns} WHERE false"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {source}")
 
     # Reads ----------------------------------------------------------------
 
     def table(self, name: str) -> DataFrame:
-        """The stored table as it is now (never a cached listing)."""
+        """The stored table as it is now; later writes don't change what this reads."""
         return self.stored(name).select(*self.schema(name).fieldNames())
 
     def stored(self, name: str) -> DataFrame:
-        """The stored table with its partition column, for partition-pruned reads."""
-        return self.spark.read.schema(self._stored_schema(name)).parquet(self.path(name))
+        """The stored table with its partition column, for partition-pruned reads.
+
+        A table that was never stored is empty.
+        """
+        schema = list(self.schema(name).fields)
+        if name in PARTITIONED:
+            column, kind, _ = PARTITIONED[name]
+            schema.append(T.StructField(column, kind))
+        folders = self.folders(name)
+        if not folders:
+            return self.spark.createDataFrame([], T.StructType(schema))
+        reader = self.spark.read.schema(T.StructType([*schema, T.StructField("version", T.StringType())]))
+        paths = [f"{self.path(name)}/{folder}" for folder in folders]
+        return reader.option("basePath", self.path(name)).parquet(*paths).drop("version")
 
     def tables(self, names: tuple[str, ...]) -> dict[str, DataFrame]:
         return {n: self.table(n) for n in names}
 
-    def _refresh(self, name: str) -> None:
-        """Register ``name`` if it is new, else drop cached listings of its files."""
-        if self.spark.catalog.tableExists(f"{self.database}.{name}"):
-            self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
-        else:
-            self._register(name)
-        if name in PARTITIONED:
-            self.spark.sql(f"ALTER TABLE {self.qualified(name)} RECOVER PARTITIONS")
-
     # Writes ---------------------------------------------------------------
 
-    def replace(self, name: str, df: DataFrame, staged: bool = True) -> None:
-        """Store ``df`` as the new full copy of ``name``.
+    def replace(self, name: str, df: DataFrame) -> None:
+        """Store ``df``, which may read ``name`` itself, as the new full copy of ``name``."""
+        self._switch(name, self._write(name, df))
 
-        ``staged`` must be set whenever ``df`` reads ``name`` itself or the
-        old copy has to survive a failed computation.
-        """
-        if not staged:
-            self._write(name, df, self.path(name), "overwrite")
-            self._refresh(name)
-            return
-        self._write(name, df, self.staging_path(name), "overwrite")
-        self.finish_swap(name)
-
-    def replace_partitions(self, name: str, df: DataFrame) -> None:
-        """Replace only the partitions of ``name`` that ``df``'s rows fall in.
-
-        ``df`` must hold the complete new content of those partitions.  It is
-        staged first, like :meth:`replace`, and then swapped in with a
-        dynamic partition overwrite, so untouched partitions are not rewritten.
-        """
-        self._write(name, df, self.staging_path(name) + "-partitions", "overwrite")
-        self.finish_swap(name)
+    def replace_partitions(self, name: str, df: DataFrame, parts: list) -> None:
+        """Let ``df`` be the complete content of the partitions ``parts`` (None: the NULL one).
 
-    def finish_swap(self, name: str) -> bool:
-        """Install a complete staging copy of ``name`` if one is waiting, then empty it.
-
-        Returns whether a copy was installed.  Called after every staged
-        write, and safe to call at the start of a job to finish a swap that a
-        crash interrupted.  A whole-table copy replaces the table; a copy of
-        some partitions replaces just those.
+        The files of all other partitions stay as they are.
         """
-        installed = False
-        for staging, partial in ((self.staging_path(name), False), (self.staging_path(name) + "-partitions", True)):
-            try:
-                staged = self.spark.read.schema(self._stored_schema(name)).parquet(staging)
-                waiting = staged.limit(1).count() > 0
-            except AnalysisException:
-                continue
-            if not waiting:
-                continue
-            self._write(name, staged, self.path(name), "overwrite", only_present_partitions=partial)
-            self._refresh(name)
-            # Overwriting with no rows releases the staging copy's space.
-            self._write(name, self._empty(name), staging, "overwrite")
-            installed = True
-        return installed
+        column = PARTITIONED[name][0]
+        replaced = {f"{column}={NULL_PARTITION if p is None else p}" for p in parts}
+        kept = [f for f in self.folders(name) or [] if f.split("/")[1] not in replaced]
+        self._switch(name, kept + self._write(name, df))
 
     def append(self, name: str, df: DataFrame) -> None:
         """Add ``df``'s rows to ``name``."""
-        self._write(name, df, self.path(name), "append")
-        self._refresh(name)
-
-    def replace_quarantine(self, table: str, rejected: DataFrame) -> None:
-        """Store ``table``'s rejected rows, replacing only that table's earlier ones."""
-        (
-            rejected.select("reasons", "raw", "table_name")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("table_name")
-            .parquet(self.path(QUARANTINE))
-        )
-
-    def quarantine(self) -> DataFrame:
-        try:
-            return self.spark.read.parquet(self.path(QUARANTINE))
-        except AnalysisException:
-            return self.spark.createDataFrame([], TABLE_SCHEMAS[QUARANTINE])
+        self._switch(name, (self.folders(name) or []) + self._write(name, df))
 
     def publish(self, name: str, df: DataFrame) -> None:
         """Name a lazy result (a mart) so SQL users can query it."""

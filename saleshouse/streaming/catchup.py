@@ -49,7 +49,7 @@ def stream_status_updates(spark: SparkSession, export_dir: str) -> DataFrame:
 def stream_sales_refresh(spark: SparkSession, export_dir: str) -> DataFrame:
     """Place the requests and apply the status changes as streams, then let the refresher tick once."""
     wh = _warehouse(spark, export_dir, build.BASE_TABLES)
-    wh.replace("sales", build_sales(wh.tables(build.BASE_TABLES)), staged=True)
+    wh.replace("sales", build_sales(wh.tables(build.BASE_TABLES)))
     _drain(jobs.stream_orders(wh, request_stream(spark, export_dir, REQUEST_FILES), available_now=True))
     _drain(jobs.stream_status_updates(wh, update_stream(spark, export_dir, UPDATE_FILES), available_now=True))
     _drain(jobs.stream_sales_refresh(wh, available_now=True))

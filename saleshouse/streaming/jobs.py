@@ -11,19 +11,17 @@ the warehouse's change log, which the sales refresher reads as a stream.
 from __future__ import annotations
 
 import datetime as _dt
-import time
+import threading
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from saleshouse.functions.text import is_status
 from saleshouse.operators import orders as ops
-from saleshouse.operators.joins import lookup_side
 from saleshouse.plans import build, lifecycle
 from saleshouse.schemas import REQUEST_SCHEMA
-from saleshouse.sources.warehouse import Warehouse
+from saleshouse.sources.warehouse import PARTITIONED, Warehouse, in_partitions, materialize
 from saleshouse.streaming.sources import CHANGE_SCHEMA, change_stream
 
 UPDATE_STATE = "order_update_state"
@@ -54,6 +52,11 @@ def _start(df: DataFrame, wh: Warehouse, job: str, fn, available_now: bool, ever
     return writer.start()
 
 
+def _unseen(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Rows whose ``key`` is not stored yet; the stored keys are first narrowed to the batch's."""
+    return rows.join(stored.select(key).join(rows.select(key), key, "left_semi"), key, "left_anti")
+
+
 # Placing orders ------------------------------------------------------------
 
 def stream_orders(wh: Warehouse, requests: DataFrame, available_now: bool = False,
@@ -67,16 +70,9 @@ def stream_orders(wh: Warehouse, requests: DataFrame, available_now: bool = Fals
     """
 
     def place(batch: DataFrame, epoch: int) -> None:
-        if batch.limit(1).count() == 0:
+        if batch.isEmpty():
             return
-        reqs = ops.unique_requests(batch)
-        try:
-            done = lifecycle.stored_outcomes(wh)
-            keys = lookup_side(reqs.select("request_id"), ops.BATCH_BROADCAST_ROWS)
-            seen = done.select("request_id").join(keys, "request_id", "left_semi")
-            reqs = reqs.join(seen, "request_id", "left_anti")
-        except AnalysisException:
-            pass
+        reqs = _unseen(ops.unique_requests(batch), lifecycle.stored_outcomes(wh), "request_id")
         outcomes = lifecycle.place_orders(wh, reqs, batch_name=f"orders-{epoch}")
         placed = outcomes.filter(F.col("outcome") == F.lit(ops.PLACED)).count()
         if placed:
@@ -87,44 +83,30 @@ def stream_orders(wh: Warehouse, requests: DataFrame, available_now: bool = Fals
 
 # Applying status changes ---------------------------------------------------
 
-def _update_state(wh: Warehouse) -> DataFrame | None:
-    try:
-        return wh.spark.read.parquet(f"{wh.root}/{UPDATE_STATE}")
-    except AnalysisException:
-        return None
-
-
 def stream_status_updates(wh: Warehouse, updates: DataFrame, available_now: bool = False,
                           every: str | None = None) -> StreamingQuery:
     """Stamp deliveries as status changes arrive.
 
     The per-order update summary (latest update, first and last delivery) is
-    kept in a stored table.  Each micro-batch merges its updates into the
-    summaries of the orders it touches, then applies those merged summaries
-    to the stored orders, rewriting only the purchase months they fall in.  Merging is order-free and idempotent, so late
-    updates are ordered by their time and a replayed batch changes nothing.
+    kept in a stored table, split by a hash of the order.  Each micro-batch
+    merges its updates into the parts it touches, then applies the merged
+    summaries to the stored orders, rewriting only their purchase months.
+    Merging is order-free and idempotent, so late updates are ordered by their
+    time and a replayed batch changes nothing.
     """
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        if batch.limit(1).count() == 0:
+        if batch.isEmpty():
             return
-        fresh = ops.order_update_summary(batch)
-        touched = lookup_side(fresh.select("order_id"), ops.BATCH_BROADCAST_ROWS)
-        state = _update_state(wh)
-        if state is None:
-            merged = fresh
-            untouched = None
-        else:
-            merged = ops.merge_update_summaries(state.join(touched, "order_id", "left_semi"), fresh)
-            untouched = state.join(touched, "order_id", "left_anti")
-        new_state = merged if untouched is None else untouched.unionByName(merged)
-        staging = f"{wh.root}/_staging/{UPDATE_STATE}"
-        new_state.write.mode("overwrite").parquet(staging)
-        new_state = wh.spark.read.parquet(staging)
-        new_state.write.mode("overwrite").parquet(f"{wh.root}/{UPDATE_STATE}")
-        merged_now = wh.spark.read.parquet(f"{wh.root}/{UPDATE_STATE}").join(touched, "order_id", "left_semi")
-        wh.finish_swap("orders")
-        lifecycle.apply_summary_to_stored_orders(wh, merged_now)
+        fresh = materialize(ops.order_update_summary(batch), "update-summary")
+        bucket, _, bucket_of = PARTITIONED[UPDATE_STATE]
+        buckets = [r[0] for r in fresh.select(F.expr(bucket_of)).distinct().collect()]
+        state = wh.stored(UPDATE_STATE).where(in_partitions(bucket, buckets)).drop(bucket)
+        wh.replace_partitions(UPDATE_STATE, ops.merge_update_summaries(state, fresh), buckets)
+        merged = wh.stored(UPDATE_STATE).where(in_partitions(bucket, buckets)).drop(bucket)
+        merged = materialize(merged.join(fresh, "order_id", "left_semi"), "merged-updates")
+        lifecycle.apply_summary_to_stored_orders(wh, merged)
+        wh.remove_superseded(UPDATE_STATE)
         _note_change(wh, "status_updates", epoch, 1)
 
     return _start(updates, wh, "status_updates", apply, available_now, every)
@@ -132,6 +114,10 @@ def stream_status_updates(wh: Warehouse, updates: DataFrame, available_now: bool
 
 # Keeping sales fresh ---------------------------------------------------------
 
+class RefreshEnded(Exception):
+    """A change came after the refresher's end time; it stays in the change log for the next start."""
+
+
 def stream_sales_refresh(wh: Warehouse, every: str = "5 minutes", until: _dt.datetime | None = None,
                          available_now: bool = False, clock=_dt.datetime.now) -> StreamingQuery:
     """Rebuild ``sales`` on a fixed cadence while base tables change.
@@ -139,27 +125,28 @@ def stream_sales_refresh(wh: Warehouse, every: str = "5 minutes", until: _dt.dat
     The query reads the change log; a tick that sees new change rows
     rebuilds the table, republishes the marts and appends the log line with
     the tick time.  A tick with no change runs no micro-batch, so it appends
-    nothing.  Ticks after ``until`` (default: one day after start) do nothing.
+    nothing.  At ``until`` (default: one day after start) the query stops by
+    itself.  A tick that still begins later ends the query with
+    :class:`RefreshEnded` before any work, so its changes are not used up and
+    the next start sees them.
     """
     end = until or (clock() + _dt.timedelta(days=1))
+    if not wh.has_file(change_log_path(wh)):  # a warehouse without changes yet
+        wh.spark.createDataFrame([], CHANGE_SCHEMA).write.mode("append").parquet(change_log_path(wh))
 
     def tick(batch: DataFrame, epoch: int) -> None:
         now = clock().replace(microsecond=0)
         if now > end:
-            return
-        if batch.limit(1).count() == 0:
-            return
-        build.refresh_sales(wh, now)
-
-    return _start(change_stream(wh.spark, change_log_path(wh)), wh, "sales_refresh", tick, available_now, every)
+            raise RefreshEnded(f"the refresher ended at {end}")
+        if not batch.isEmpty():
+            build.refresh_sales(wh, now)
 
-
-def run_until(query: StreamingQuery, until: _dt.datetime, poll_seconds: float = 5.0,
-              clock=_dt.datetime.now) -> None:
-    """Block until ``until``, then stop the query (no tick runs after it)."""
-    while query.isActive and clock() < until:
-        time.sleep(poll_seconds)
-    query.stop()
+    query = _start(change_stream(wh.spark, change_log_path(wh)), wh, "sales_refresh", tick, available_now, every)
+    timer = threading.Timer(max(0.0, (end - clock()).total_seconds()), query.stop)
+    timer.daemon = True
+    if not available_now:
+        timer.start()
+    return query
 
 
 # Stream views -----------------------------------------------------------------
@@ -188,14 +175,8 @@ def _request_outcomes(wh: Warehouse, requests: DataFrame) -> DataFrame:
     stored persons and products narrowed to the batch's keys.
     """
     reqs = ops.unique_requests(requests)
-    persons = lookup_side(
-        reqs.filter(F.col("unique_id").isNotNull() & (F.col("unique_id") != "")).select("unique_id").distinct(),
-        ops.BATCH_BROADCAST_ROWS,
-    )
-    wanted = lookup_side(
-        reqs.filter(F.col("product_id").isNotNull() & (F.col("product_id") != "")).select("product_id").distinct(),
-        ops.BATCH_BROADCAST_ROWS,
-    )
+    persons = reqs.filter(F.col("unique_id").isNotNull() & (F.col("unique_id") != "")).select("unique_id").distinct()
+    wanted = reqs.filter(F.col("product_id").isNotNull() & (F.col("product_id") != "")).select("product_id").distinct()
     known_persons = (
         wh.table("customers").select("unique_id").join(persons, "unique_id", "left_semi").distinct()
         .withColumn("known_person", F.lit(True))
@@ -231,16 +212,11 @@ def stream_request_outcome_counts(wh: Warehouse, requests: DataFrame, available_
     path = f"{wh.root}/{OUTCOME_EVENTS}"
 
     def keep(batch: DataFrame, epoch: int) -> None:
-        if batch.limit(1).count() == 0:
+        if batch.isEmpty():
             return
         fresh = _request_outcomes(wh, batch)
-        try:
-            stored = wh.spark.read.parquet(path)
-            keys = lookup_side(fresh.select("request_id"), ops.BATCH_BROADCAST_ROWS)
-            seen = stored.select("request_id").join(keys, "request_id", "left_semi")
-            fresh = fresh.join(seen, "request_id", "left_anti")
-        except AnalysisException:
-            pass
+        if wh.has_file(path):
+            fresh = _unseen(fresh, wh.spark.read.parquet(path), "request_id")
         fresh.write.mode("append").parquet(path)
 
     return _start(requests, wh, "request_outcome_counts", keep, available_now, every)
@@ -263,13 +239,8 @@ def stream_daily_deliveries(wh: Warehouse, updates: DataFrame, available_now: bo
             .filter(is_status(F.col("new_status"), "delivered"))
             .select("update_id", "order_id", F.to_date("updated_at").alias("day"))
         )
-        try:
-            stored = wh.spark.read.parquet(path)
-            keys = lookup_side(fresh.select("update_id"), ops.BATCH_BROADCAST_ROWS)
-            seen = stored.select("update_id").join(keys, "update_id", "left_semi")
-            fresh = fresh.join(seen, "update_id", "left_anti")
-        except AnalysisException:
-            pass
+        if wh.has_file(path):
+            fresh = _unseen(fresh, wh.spark.read.parquet(path), "update_id")
         fresh.write.mode("append").parquet(path)
 
     return _start(updates, wh, "daily_deliveries", keep, available_now, every)

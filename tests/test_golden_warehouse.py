@@ -101,7 +101,7 @@ def test_marts_ignore_input_partitioning(sales_rows):
 
 def test_salting_hot_orders_keeps_every_row(base, sales_rows):
     # With a threshold of one item every multi-item order is salted.
-    salted = sales.build_sales(base, hot_order_rows=1)
+    salted = sales.build_sales(base, hot_rows=1)
     assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, sales_rows.collect()))
 
 
@@ -110,5 +110,5 @@ def test_salting_on_odd_rows_matches_the_plain_join(spark, odd_dir):
 
     loaded = load_all(spark, odd_dir)
     plain = Counter(map(tuple, sales.build_sales(loaded).collect()))
-    salted = Counter(map(tuple, sales.build_sales(loaded, hot_order_rows=1).collect()))
+    salted = Counter(map(tuple, sales.build_sales(loaded, hot_rows=1).collect()))
     assert plain == salted

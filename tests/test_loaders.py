@@ -1,14 +1,13 @@
-"""Load rules on dirty raw rows, and the CSV reader."""
+"""Load rules on dirty raw rows, and exports in text files."""
 
 from __future__ import annotations
 
 import datetime as dt
-import os
-import tempfile
 
-from saleshouse.sources.exports import read_export_csv
+from saleshouse.plans import build
 from saleshouse.sources.loaders import SPECS, field_failures, rejected_rows, valid_rows
-from saleshouse.schemas import all_text_schema
+from saleshouse.schemas import EXPORT_COLUMNS, all_text_schema
+from saleshouse.sources.warehouse import Warehouse
 from tests.fixtures import money
 
 
@@ -94,12 +93,31 @@ def test_long_text_is_rejected(spark):
     assert [r["customer_id"] for r in valid_rows(df, SPECS["customers"]).collect()] == ["c2"]
 
 
-def test_csv_reader_keeps_quotes_and_empty_text(spark):
-    folder = tempfile.mkdtemp(prefix="csv-")
-    path = os.path.join(folder, "customers.csv")
-    with open(path, "w") as f:
-        f.write("customerID,uniqueID,zip,city,state\n")
-        f.write('"c1",u1,01001,,SP\n')
-        f.write("c2,u2,02002,\\N,RJ\n")
-    got = [tuple(r) for r in read_export_csv(spark, path, "shop_customers").collect()]
-    assert got == [('"c1"', "u1", "01001", "", "SP"), ("c2", "u2", "02002", None, "RJ")]
+def test_na_is_tested_before_the_time_form(spark):
+    times = ["NA", "NAZ", "TNA", "2024-01-03T10:00:00Z"]
+    df = raw(spark, "shop_order_items", [("o1", "1", "p1", "s1", t, "1", "1") for t in times])
+    got = [r["shipping_limit_date"] for r in valid_rows(df, SPECS["order_items"]).collect()]
+    assert got == [None, dt.datetime(2024, 1, 3, 10)]
+    assert {r["raw_value"] for r in field_failures(df, SPECS["order_items"]).collect()} == {"NAZ", "TNA"}
+
+
+def test_text_exports_set_malformed_lines_aside(spark, tmp_path):
+    files = {
+        "shop_customers": ["customerID,uniqueID,zip,city,state", '"c1",u1,01001,,SP', "c2,u2,02002,sao, paulo,SP", "", "cut", "cut"],
+        "shop_payments": ["a,b,c,d", "o1,boleto,1,10", 'o1,"x\r,NA,NA', "o1,boleto,x,1"],
+    }
+    for export in EXPORT_COLUMNS:
+        (tmp_path / export).mkdir()
+        for part in ("a", "b"):  # both files start with a header
+            (tmp_path / export / f"{part}.csv").write_bytes("".join(f"{x}\n" for x in files.get(export, ["h"])).encode())
+    wh = Warehouse.fresh(spark, prefix="text")
+    for _ in range(2):  # a rerun gives the same
+        report = {r["table_name"]: tuple(r)[1:] for r in build.text_load(wh, str(tmp_path)).collect()}
+        assert report["customers"] == (10, 8, 0, 2) and report["payments"] == (6, 0, 2, 4) and report["orders"] == (0, 0, 0, 0)
+        lines = {tuple(r) for r in build.malformed_lines(wh).collect()}
+        assert lines == {
+            ("customers", "c2,u2,02002,sao, paulo,SP", 6, 5, 2),
+            ("customers", "", 1, 5, 2),
+            ("customers", "cut", 1, 5, 4),
+        }
+    assert {r["payment_type"] for r in wh.table("payments").collect()} == {"boleto", '"x\r'}

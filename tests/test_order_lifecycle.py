@@ -8,7 +8,6 @@ import hashlib
 import pytest
 
 from saleshouse.operators import orders as ops
-from saleshouse.operators.sales import product_prices
 from saleshouse.schemas import REQUEST_SCHEMA, UPDATE_SCHEMA
 from tests.fixtures import d, money, tables
 
@@ -38,9 +37,8 @@ def resolved(spark, base):
         ],
         REQUEST_SCHEMA,
     )
-    return ops.resolve_requests(
-        requests, base["customers"], base["products"], base["order_items"], product_prices(base["products"], base["order_items"])
-    ).cache()
+    offers = ops.product_offers(base["products"], base["order_items"])
+    return ops.resolve_requests(requests, base["customers"], offers).cache()
 
 
 def md5(text: str) -> str:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import Counter
 from itertools import combinations
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from saleshouse.operators import baskets, scoring, segments, sketches
 from saleshouse.operators.analytics import account_owners
-from saleshouse.operators.sales import build_sales
+from saleshouse.operators.sales import build_sales, delivered_orders
 from saleshouse.plans import stored
 from saleshouse.sources.loaders import load_all
 
@@ -109,10 +110,44 @@ def test_segments_cover_every_buyer_once(sales_rows, loaded):
     assert [spend[i] for i in sorted(spend)] == sorted(spend.values(), reverse=True)
 
 
-def test_review_model_reports_held_out_measures(loaded):
-    measures = {r["measure"]: r["value"] for r in scoring.review_score_model(loaded).collect()}
-    assert measures["holdout_examples"] > 100
-    assert 0.0 <= measures["holdout_auc"] <= 1.0
-    assert 0.0 < measures["holdout_poor_rate"] < 1.0
-    # Held-out accuracy must not fall clearly below always guessing the majority class.
-    assert measures["holdout_accuracy"] >= measures["majority_accuracy"] - 0.02
+def test_review_model_finds_a_known_pattern(spark):
+    """Made-up orders whose score is poor when they came late or cost much; a useless model gets half of them right."""
+    rng = random.Random(8)
+    rows = []
+    for i in range(3000):
+        over, price = rng.uniform(-20, 20), rng.uniform(0, 100)
+        poor = float(over / 20 + price / 100 + rng.gauss(0, 0.1) > 0.5)
+        rows.append((f"o{i}", over + 20, over, float(over > 7), 1.0, price, 5.0, rng.choice(["", "toys"]), None if i % 10 == 0 else poor))
+    schema = "order_id string, " + ", ".join(f"{c} double" for c in scoring.NUMERIC) + ", category string, label double"
+    examples = spark.createDataFrame(rows, schema)
+    found = scoring.predict_poor_scores(examples).collect()
+    assert len(found) == len(rows) and sum(r["was_poor"] is None for r in found) == 300
+    held_out = [r for r in found if r["held_out"] and r["was_poor"] is not None]
+    assert len(held_out) > 300
+    assert sum(r["predicted_poor"] == r["was_poor"] for r in held_out) > 0.9 * len(held_out)
+    assert scoring.predict_poor_scores(examples.where("label = 0")).agg(F.max("poor_probability")).first()[0] == 0
+
+
+def test_one_example_per_delivered_order(loaded):
+    examples = scoring.order_examples(loaded)
+    assert examples.count() == examples.select("order_id").distinct().count() > 100
+    delivered = delivered_orders(loaded["orders"]).dropna(subset=["purchase_time", "delivery_time"])
+    assert examples.join(delivered, "order_id", "left_anti").count() == 0
+
+
+def test_seller_delivery_percentiles(loaded):
+    deliveries = {}
+    times = {}
+    for r in delivered_orders(loaded["orders"]).where("delivery_time is not null").collect():
+        times.setdefault(r["order_id"], set()).add((r["purchase_time"], r["delivery_time"]))
+    for r in loaded["order_items"].where("seller_id is not null").select("order_id", "seller_id").distinct().collect():
+        for bought, came in times.get(r["order_id"], ()):
+            deliveries.setdefault(r["seller_id"], []).append((came - bought).total_seconds() / 86400)
+    found = sketches.seller_delivery_percentiles(loaded["orders"], loaded["order_items"]).collect()
+    assert {r["seller_id"]: r["deliveries"] for r in found} == {s: len(d) for s, d in deliveries.items()}
+    for r in found:
+        days = sorted(deliveries[r["seller_id"]])
+        for share, value in ((0.5, r["median_days"]), (0.9, r["p90_days"])):
+            ranks = [i + 1 for i, d in enumerate(days) if abs(d - value) < 1e-9]
+            slack = 0.01 * len(days) + 1
+            assert ranks and ranks[0] - slack <= share * len(days) <= ranks[-1] + slack

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from saleshouse.operators import marts
+from saleshouse.operators import orders as ops
 from saleshouse.operators.sales import build_sales
 from saleshouse.plans import build, lifecycle, reports
+from saleshouse.schemas import UPDATE_SCHEMA, all_text_schema
+from saleshouse.session import work_root
 from saleshouse.sources.exports import read_requests, read_updates
 from saleshouse.sources.warehouse import Warehouse
 from tests.helpers import assert_same_rows, rows_of
@@ -40,7 +44,7 @@ def test_initial_load_reruns_to_the_same_tables(spark, small_dir, built):
     assert first == second
     for t in build.BASE_TABLES:
         assert sorted(rows_of(wh.table(t))) == before[t]
-    assert wh.quarantine().groupBy("table_name").count().count() <= 7
+    assert wh.table("rejected_rows").groupBy("table_name").count().count() <= 7
 
 
 def test_refresh_logs_after_storing(spark, small_dir, built):
@@ -60,7 +64,7 @@ def test_failed_refresh_keeps_the_old_table_and_the_log(spark, small_dir, built)
         "price", F.when(F.lit(True), F.raise_error(F.lit("injected failure"))).cast("decimal(11,2)")
     )
     with pytest.raises(Exception):
-        wh.replace("sales", broken, staged=True)
+        wh.replace("sales", broken)
     assert sorted(rows_of(wh.table("sales"))) == old
     assert wh.table("messages").count() == before
 
@@ -80,7 +84,7 @@ def test_placing_twice_adds_each_id_once(spark, small_dir):
 def test_incremental_refresh_equals_full_rebuild(spark, small_dir):
     wh = Warehouse.fresh(spark, prefix="incr")
     build.initial_load(wh, small_dir)
-    wh.replace("sales", build_sales(wh.tables(build.BASE_TABLES)), staged=True)
+    wh.replace("sales", build_sales(wh.tables(build.BASE_TABLES)))
     outcomes = lifecycle.place_orders(wh, read_requests(spark, small_dir))
     placed = outcomes.filter("outcome = 'Order has been placed successfully'").select(
         F.md5(F.concat(F.lit("order:"), F.col("request_id").cast("string"))).alias("order_id")
@@ -105,39 +109,148 @@ def test_plans_stay_in_the_jvm_and_push_filters(spark, small_dir):
     assert "PushedFilters: [IsNotNull(order_id), EqualTo(order_id,x)]" in scan
 
 
-def test_top_sellers_has_no_window_over_a_seller(spark, small_dir):
+def test_top_sellers_reads_only_the_winners_rows_again(spark, small_dir):
     text = plan_text(marts.top_sellers(reports.sales_from_exports(spark, small_dir)))
     assert "Window" not in text
-    assert "TakeOrderedAndProject" in text
+    winners = {r["seller_id"] for r in reports.top_sellers(spark, small_dir).collect()}
+    assert len(winners) == 10 and all(w in text for w in winners)
 
 
-def test_status_changes_rewrite_only_the_touched_months(spark, small_dir):
-    import os
+def test_top_lists_leave_no_stored_copy(spark, small_dir):
+    def stored():
+        folder = work_root(spark).removeprefix("file:") + "/_materialized"
+        return set(os.listdir(folder)) if os.path.isdir(folder) else set()
 
-    from saleshouse.schemas import UPDATE_SCHEMA
+    before = stored()
+    for report in (reports.top_sellers, reports.top_products, reports.top_customers, reports.approx_heavy_hitter_products):
+        assert report(spark, small_dir).count() > 0
+    assert stored() == before
 
+
+def files_by_month(wh, table):
+    """The files of each stored month."""
+    found = {}
+    for folder in wh.folders(table):
+        month = folder.split("=")[-1]
+        path = f"{wh.path(table)}/{folder}".removeprefix("file:")
+        found.setdefault(month, set()).update(f"{folder}/{f}" for f in os.listdir(path) if f.endswith(".parquet"))
+    return found
+
+
+def one_change(spark, order_id, status="canceled"):
+    """A made-up status change for one order."""
+    return spark.createDataFrame([(1, order_id, status, dt.datetime(2018, 12, 1, 8, 0, 0))], UPDATE_SCHEMA)
+
+
+def test_one_changed_order_rewrites_only_its_month(spark, small_dir):
     wh = Warehouse.fresh(spark, prefix="months")
-    wh.ensure()
-    build.load_table(wh, small_dir, "orders")
-    root = wh.path("orders")
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-
-    def files():
-        return {d: sorted(f for f in os.listdir(os.path.join(root, d)) if f.endswith(".parquet"))
-                for d in os.listdir(root) if d.startswith("purchase_month=")}
-
-    before = files()
-    target = wh.stored("orders").orderBy("order_id").first()
-    # A made-up status change for one existing order.
-    update = spark.createDataFrame(
-        [(1, target["order_id"], "canceled", dt.datetime(2018, 12, 1, 8, 0, 0))], UPDATE_SCHEMA
-    )
+    build.initial_load(wh, small_dir)
+    wh.replace("sales", build_sales(wh.tables(build.BASE_TABLES)))
+    before = {t: files_by_month(wh, t) for t in ("orders", "sales")}
+    target = wh.stored("sales").orderBy("order_id").first()
+    update = one_change(spark, target["order_id"])
     lifecycle.store_status_updates(wh, update)
-    after = files()
-    touched = f"purchase_month={target['purchase_month']}"
-    assert after.keys() == before.keys()
-    assert after[touched] != before[touched]
-    assert all(after[d] == before[d] for d in before if d != touched)
+    build.incremental_sales_refresh(wh, update, dt.datetime(2018, 12, 2))
+    for table, old in before.items():
+        new = files_by_month(wh, table)
+        assert {m for m in old if new.get(m) != old[m]} == {str(target["purchase_month"])}
     changed = wh.table("orders").filter(F.col("order_id") == target["order_id"]).collect()
     assert {r["order_status"] for r in changed} == {"canceled"}
+    assert_same_rows(rows_of(wh.table("sales")), rows_of(build_sales(wh.tables(build.BASE_TABLES))))
+
+
+class Died(Exception):
+    """Stands for a job that is killed."""
+
+
+def stop_at(monkeypatch, step, table):
+    """Kill the job before or after it writes or switches one table."""
+    when, method = step.split()
+    real = getattr(Warehouse, method)
+
+    def dying(self, name, rows):
+        if name != table:
+            return real(self, name, rows)
+        if when == "after":
+            real(self, name, rows)
+        raise Died
+
+    monkeypatch.setattr(Warehouse, method, dying)
+
+
+STEPS = ("before _write", "after _write", "before _switch", "after _switch")
+
+
+@pytest.fixture(scope="module")
+def shop(spark, small_dir):
+    """A loaded warehouse with sales, and the function that copies it by its lists of files."""
+    wh = Warehouse.fresh(spark, prefix="crash")
+    build.initial_load(wh, small_dir)
+    wh.replace("sales", build_sales(wh.tables(build.BASE_TABLES)))
+    return wh
+
+
+@pytest.mark.parametrize("step", STEPS)
+def test_jobs_that_die_leave_a_whole_table_and_can_run_again(spark, small_dir, shop, monkeypatch, step):
+    now = dt.datetime(2018, 12, 2)
+    order = shop.table("sales").orderBy(F.desc("order_id")).first()["order_id"]
+    update = one_change(spark, order)
+    jobs = {
+        "orders": lambda: lifecycle.store_status_updates(shop, update),
+        "sales": lambda: build.incremental_sales_refresh(shop, update, now),
+    }
+    for table, job in jobs.items():
+        old = sorted(rows_of(shop.table(table)))
+        with monkeypatch.context() as patch, pytest.raises(Died):
+            stop_at(patch, step, table)
+            job()
+        left = shop.table(table)
+        if step != "after _switch":
+            assert sorted(rows_of(left)) == old
+        if table == "orders":  # an order placed before the rerun must survive it
+            placed = spark.createDataFrame(
+                [(f"placed {step}", "c", "created", None, dt.datetime(2018, 10, 5))], shop.schema("orders")
+            )
+            shop.append("orders", placed)
+        job()
+        assert shop.table("orders").where(F.col("order_id") == f"placed {step}").count() == 1
+    with monkeypatch.context() as patch, pytest.raises(Died):
+        stop_at(patch, step, "sales")
+        build.refresh_sales(shop, now)
+    want = rows_of(build_sales(shop.tables(build.BASE_TABLES)))
+    assert_same_rows(rows_of(shop.table("sales")), want)
+    assert_same_rows(rows_of(build.refresh_sales(shop, now)), want)
+
+
+def test_catalog_names_follow_the_stored_tables(spark, shop):
+    for table in ("orders", "products", "messages"):
+        named = spark.table(shop.qualified(table))
+        assert named.columns == shop.table(table).columns
+        assert_same_rows(rows_of(named), rows_of(shop.table(table)))
+
+
+def test_superseded_folders_go_only_when_asked(spark):
+    wh = Warehouse.fresh(spark, prefix="old")
+    rows = spark.createDataFrame([("a",)], "message string")
+    wh.replace("messages", rows)
+    old = wh.folders("messages")[0]
+    wh.replace("messages", rows)
+    assert wh.has_file(f"{wh.path('messages')}/{old}")
+    wh.remove_superseded("messages")
+    assert not wh.has_file(f"{wh.path('messages')}/{old}") and wh.table("messages").count() == 1
+
+
+def test_reload_clears_earlier_rejects(spark):
+    wh = Warehouse.fresh(spark, prefix="reload").ensure()
+    schema = all_text_schema("shop_payments")
+    build.store_table(wh, spark.createDataFrame([("o", "boleto", "x", "1"), ("o", "boleto", "1", "1")], schema), "payments")
+    assert wh.table("rejected_rows").count() == 1
+    build.store_table(wh, spark.createDataFrame([("o", "boleto", "1", "1")], schema), "payments")
+    assert wh.table("rejected_rows").count() == 0 and wh.table("payments").count() == 1
+
+
+def test_placing_orders_reads_no_items_for_its_lookups(spark, shop, small_dir):
+    offers = shop.table("product_offers")
+    resolved = ops.resolve_requests(read_requests(spark, small_dir), shop.table("customers"), offers)
+    assert "/order_items/" not in plan_text(resolved)
+    assert_same_rows(rows_of(offers), rows_of(ops.product_offers(shop.table("products"), shop.table("order_items"))))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from saleshouse.operators import orders as ops
 from saleshouse.operators.sales import build_sales
@@ -94,9 +96,56 @@ def test_stream_status_updates_orders_late_updates_by_time(spark, odd_dir, updat
     assert_same_rows(rows_of(wh.table("orders")), rows_of(expected))
 
 
+@pytest.mark.parametrize("table", ["order_update_state", "orders"])
+def test_status_stream_survives_a_crash_between_its_writes(spark, odd_dir, update_files, monkeypatch, table):
+    """The second micro-batch dies before or after it has merged the state; the restart ends like one batch."""
+    folder, _ = update_files
+    wh = fresh(spark, odd_dir, ("orders",))
+    real, calls = Warehouse._switch, []
+
+    def dying(self, name, folders):
+        calls.append(name)
+        if calls.count(table) == 2 and name == table:
+            raise RuntimeError("killed")
+        real(self, name, folders)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Warehouse, "_switch", dying)
+        query = jobs.stream_status_updates(wh, update_stream(spark, folder, max_files_per_trigger=1), available_now=True)
+        with pytest.raises(StreamingQueryException):
+            query.awaitTermination()
+    drain(jobs.stream_status_updates(wh, update_stream(spark, folder, max_files_per_trigger=1), available_now=True))
+    loaded = fresh(spark, odd_dir, ("orders",)).table("orders")
+    expected = ops.apply_status_updates(loaded, read_updates(spark, odd_dir))
+    assert_same_rows(rows_of(wh.table("orders")), rows_of(expected))
+
+
+def test_refresher_keeps_late_changes_for_the_next_start(spark, small_dir):
+    wh = fresh(spark, small_dir, build.BASE_TABLES)
+    drain(jobs.stream_sales_refresh(wh, available_now=True))  # nothing has changed yet
+    assert wh.table("messages").count() == 0
+    lifecycle.store_status_updates(wh, read_updates(spark, small_dir))
+    jobs._note_change(wh, "test", 0, 1)
+    start, day = dt.datetime(2018, 11, 1), dt.timedelta(days=1)
+    late = jobs.stream_sales_refresh(wh, until=start, available_now=True, clock=lambda: start + day)
+    with pytest.raises(StreamingQueryException, match="RefreshEnded"):
+        late.awaitTermination()
+    assert wh.table("messages").count() == 0
+    drain(jobs.stream_sales_refresh(wh, until=start + 2 * day, available_now=True, clock=lambda: start + day))
+    assert [r["message"] for r in wh.table("messages").collect()] == ["sales updated at 2018-11-02 00:00:00"]
+    assert_same_rows(rows_of(wh.table("sales")), rows_of(build_sales(wh.tables(build.BASE_TABLES))))
+
+
+def test_refresher_stops_by_itself(spark):
+    wh = Warehouse.fresh(spark, prefix="stop").ensure()
+    query = jobs.stream_sales_refresh(wh, every="1 second", until=dt.datetime.now() + dt.timedelta(seconds=3))
+    assert query.isActive
+    assert query.awaitTermination(60) and not query.isActive
+
+
 def test_sales_refresher_ends_equal_to_a_full_build(spark, odd_dir, request_files, update_files):
     wh = fresh(spark, odd_dir, build.BASE_TABLES)
-    wh.replace("sales", build_sales(wh.tables(build.BASE_TABLES)), staged=True)
+    wh.replace("sales", build_sales(wh.tables(build.BASE_TABLES)))
     drain(jobs.stream_orders(wh, request_stream(spark, request_files[0]), available_now=True))
     drain(jobs.stream_status_updates(wh, update_stream(spark, update_files[0]), available_now=True))
     drain(jobs.stream_sales_refresh(wh, available_now=True))
@@ -123,12 +172,7 @@ def test_unique_requests_and_counts_survive_restarts(spark, odd_dir, request_fil
     assert_same_rows(rows_of(jobs.unique_requests(wh)), rows_of(requests.distinct()))
     from pyspark.sql import functions as F
 
-    from saleshouse.operators.sales import product_prices
-
-    items = wh.table("order_items")
-    resolved = ops.resolve_requests(
-        requests, wh.table("customers"), wh.table("products"), items, product_prices(wh.table("products"), items)
-    )
+    resolved = ops.resolve_requests(requests, wh.table("customers"), wh.table("product_offers"))
     expected = (
         resolved.select("requested_at", ops.outcome_column().alias("outcome"))
         .groupBy(F.window("requested_at", "1 hour").start.alias("window_start"), "outcome")
