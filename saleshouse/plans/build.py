@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from saleshouse.operators import marts
 from saleshouse.operators.orders import product_offers
 from saleshouse.operators.sales import build_sales, product_prices
+from saleshouse.operators.star import star_tables
 from saleshouse.sources.exports import read_export, read_lines, split_lines
 from saleshouse.sources.loaders import LOAD_ORDER, SPECS, rejected_rows, valid_rows
 from saleshouse.sources.warehouse import PARTITIONED, Warehouse, in_partitions, materialize
@@ -164,6 +165,19 @@ def incremental_sales_refresh(wh: Warehouse, changed_orders: DataFrame, now: _dt
     return wh.table("sales")
 
 
+def store_star_schema(wh: Warehouse, sales: DataFrame) -> DataFrame:
+    """Store the sales table as one fact and five dimension tables; one row count per table.
+
+    ``sales`` is read once per table and should be a stored one.
+    """
+    counts = None
+    for name, rows in star_tables(sales).items():
+        wh.replace(name, rows)
+        part = wh.table(name).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
+        counts = part if counts is None else counts.unionByName(part)
+    return counts
+
+
 def full_build(wh: Warehouse, export_dir: str, now: _dt.datetime | None = None) -> DataFrame:
     """From raw exports to published marts; one row count per stored table and mart."""
     initial_load(wh, export_dir)

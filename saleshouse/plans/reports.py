@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleshouse.operators import analytics, baskets, integrity, marts, scoring, segments, sketches
+from saleshouse.operators import analytics, baskets, history, integrity, marts, scoring, segments, sketches
 from saleshouse.operators import orders as orders_ops
 from saleshouse.operators.sales import build_sales as _build_sales
 from saleshouse.operators.sales import product_prices as _product_prices
@@ -314,3 +314,22 @@ def review_score_model(spark: SparkSession, export_dir: str) -> DataFrame:
 
 def seller_delivery_percentiles(spark: SparkSession, export_dir: str) -> DataFrame:
     return sketches.seller_delivery_percentiles(load(spark, export_dir, "orders"), load(spark, export_dir, "order_items"))
+
+
+# History -------------------------------------------------------------------
+
+def customer_address_history(spark: SparkSession, export_dir: str) -> DataFrame:
+    return history.customer_address_history(load(spark, export_dir, "customers"), load(spark, export_dir, "orders"))
+
+
+def order_status_history(spark: SparkSession, export_dir: str) -> DataFrame:
+    return history.order_status_history(load(spark, export_dir, "orders"), read_updates(spark, export_dir))
+
+
+def buyer_cohort_retention(spark: SparkSession, export_dir: str) -> DataFrame:
+    return history.buyer_cohort_retention(load(spark, export_dir, "customers"), load(spark, export_dir, "orders"))
+
+
+def category_price_elasticity(spark: SparkSession, export_dir: str) -> DataFrame:
+    tables = (load(spark, export_dir, t) for t in ("orders", "products", "order_items"))
+    return history.category_price_elasticity(*tables)

@@ -88,6 +88,13 @@ def build_sales_stored(spark: SparkSession, export_dir: str) -> DataFrame:
     return wh.table("sales")
 
 
+def build_star_schema(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Load, store the sales table, then store it again as facts and dimensions."""
+    wh = _loaded(spark, export_dir, build.BASE_TABLES)
+    wh.replace("sales", build_sales(wh.tables(build.BASE_TABLES)))
+    return build.store_star_schema(wh, wh.table("sales"))
+
+
 def sales_stratified_sample(spark: SparkSession, export_dir: str) -> DataFrame:
     """A one-percent sample per category of the stored sales table."""
     return stratified_sample(build_sales_stored(spark, export_dir))

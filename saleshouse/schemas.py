@@ -174,6 +174,32 @@ TABLE_SCHEMAS = {
     ),
 }
 
+_KEY = T.StringType()
+_SALES = TABLE_SCHEMAS["sales"]
+
+
+def _star_schema(keys: tuple[str, ...], *columns: str) -> T.StructType:
+    """Columns of the sales table with keys of the star schema before or after them."""
+    named = [T.StructField(k, _KEY) for k in keys]
+    own = [_SALES[c] for c in columns]
+    return T.StructType(named + own if len(keys) == 1 else own + named)
+
+
+TABLE_SCHEMAS |= {
+    "dim_customers": _star_schema(("customers_key",), "customer_id", "customer_city", "customer_state"),
+    "dim_products": _star_schema(("products_key",), "product_id", "category"),
+    "dim_sellers": _star_schema(("sellers_key",), "seller_id", "seller_city", "seller_state"),
+    "dim_reviews": _star_schema(("reviews_key",), "score"),
+    "dim_prices": _star_schema(("prices_key",), "price"),
+    "fact_orders": _star_schema(
+        ("customers_key", "products_key", "sellers_key", "reviews_key", "prices_key"),
+        "order_id",
+        "purchase_time",
+        "delivery_time",
+        "item_id",
+    ),
+}
+
 # Event streams.
 REQUEST_SCHEMA = T.StructType(
     [

@@ -7,11 +7,13 @@ import pytest
 
 from saleshouse.operators import analytics as A
 from saleshouse.operators import baskets as K
+from saleshouse.operators import history as H
 from saleshouse.operators import integrity as I
 from saleshouse.operators import marts as M
 from saleshouse.operators import orders as O
 from saleshouse.operators import sales as S
 from saleshouse.operators import sketches as SK
+from saleshouse.operators.star import DIMENSIONS, FACT, key_name, star_tables
 from saleshouse.plans import build as B
 from saleshouse.plans import reports as R
 from saleshouse.plans import stored as ST
@@ -90,6 +92,10 @@ CASES = {
     "seller_delivery_performance": (R.seller_delivery_performance, t(A.SELLER_DELIVERY_PERFORMANCE_SQL)),
     "basket_size_distribution": (R.basket_size_distribution, t(A.BASKET_SIZE_DISTRIBUTION_SQL)),
     "co_purchased_products": (R.co_purchased_products, t(K.CO_PURCHASED_PRODUCTS_SQL)),
+    "customer_address_history": (R.customer_address_history, t(H.CUSTOMER_ADDRESS_HISTORY_SQL)),
+    "order_status_history": (R.order_status_history, t(H.ORDER_STATUS_HISTORY_SQL)),
+    "buyer_cohort_retention": (R.buyer_cohort_retention, t(H.BUYER_COHORT_RETENTION_SQL)),
+    "category_price_elasticity": (R.category_price_elasticity, t(H.CATEGORY_PRICE_ELASTICITY_SQL)),
     "approx_heavy_hitter_products": (R.approx_heavy_hitter_products, t(SK.HEAVY_HITTER_PRODUCTS_SQL, SALES)),
     "stream_orders": (C.stream_orders, t(O.ORDER_OUTCOMES_SQL, REQ)),
     "stream_status_updates": (C.stream_status_updates, t(O.APPLY_STATUS_UPDATES_SQL)),
@@ -103,6 +109,8 @@ ORDERED = {
     "top_sellers_no_payment_fanout",
     "top_products",
     "top_products_exact_revenue",
+    "top_customers",
+    "top_customers_exact_revenue",
 }
 
 
@@ -118,3 +126,23 @@ def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
 def test_matches_reference_sql_on_smallest_scale(spark, small_dir, name):
     job, sql = CASES[name]
     assert_same_rows(rows_of(job(spark, small_dir)), sql_rows(duck_for(small_dir), sql), ordered=name in ORDERED)
+
+
+def test_sales_listing_starts_with_the_newest_purchase(spark, small_dir):
+    rows = R.sales_listing(spark, small_dir).collect()
+    times = [r["purchase_time"] for r in rows]
+    assert len(times) == R.build_sales(spark, small_dir).count() and times == sorted(times, reverse=True)
+
+
+def test_star_schema_joins_back_to_the_sales_rows(spark, small_dir):
+    sales = R.build_sales(spark, small_dir)
+    sales = sales.unionByName(sales.where("item_id = 1"))  # with repeated rows
+    tables = star_tables(sales)
+    facts = tables[FACT]
+    for name in DIMENSIONS:
+        key = key_name(name)
+        assert tables[name].count() == tables[name].select(key).distinct().count()
+        facts = facts.join(tables[name], key)
+    assert_same_rows(rows_of(facts.select(*sales.columns)), rows_of(sales))
+    counts = {r["table_name"]: r["rows"] for r in ST.build_star_schema(spark, small_dir).collect()}
+    assert len(counts) == 6 and counts[FACT] == R.build_sales(spark, small_dir).count()
