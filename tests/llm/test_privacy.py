@@ -35,7 +35,7 @@ PIECES = [
     "a@b.c", "x.y+z@mail-1.example.org", "@", "a@b", ".", "_q@r.st", "1.2.3.4", "256.1.1.1", "000255.0.0.01", ".5", "9",
     "4111 1111 1111 1111", "4111-1111-1111-1112", "5500000000000004", "+1 (716) 555-8176", "+49", "+44 20 7946 0958.",
     " ", "\n", "é", "🙂", "word", "-", "(", "0000 0000 0000 0000",
-]
+]
 
 
 def test_base_spans_equal_plain_search(spark):
