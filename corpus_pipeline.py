@@ -46,8 +46,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Piece ids of every document."""
     codec = PieceCodec(docs, tokenizer_file("piece_bpe_32k.model"))
-    found = docs.select("doc_id", "lang", "source", codec.encode("text").alias("pieces"))
-    return found.withColumn("n_pieces", F.size("pieces"))
+    found = docs.select("doc_id", "lang", "source", codec.encode("text").alias("found"))
+    return found.select("doc_id", "lang", "source", F.size("found.pieces").alias("n_pieces"), "found.pieces")
 
 
 STAGES = [

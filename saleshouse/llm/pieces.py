@@ -17,21 +17,28 @@ from __future__ import annotations
 import math
 import re
 from array import array
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField, StructType
+
+from saleshouse.llm.words import slices
 
 SPACE = "▁"
+#: Characters that a task encodes before it hands the ids on, if one text has no more.
+AT_ONCE = 1 << 20
+
+_ENCODED = StructType([StructField("pieces", ArrayType(IntegerType())), StructField("restored", BooleanType())])
 
 
 class Transducer(dict):
     """Encodes and decodes with a SentencePiece model; remembers the paths of short runs of text."""
 
-    REMEMBERED = 500_000
+    REMEMBERED = 300_000
     LONGEST = 64
 
     def __init__(self, model: bytes):
@@ -53,32 +60,44 @@ class Transducer(dict):
         self.runs = re.compile(self._cuts())
 
     def _cuts(self) -> str:
-        """A pattern for runs of text that no piece reaches across, so that each has its own shortest path."""
+        """A pattern for runs of text that no piece reaches across, so that each has its own shortest path.
+
+        In most models spaces only lead a piece and no piece joins Latin letters
+        with ASCII digits or signs.  Runs end at such places; what else stands
+        between two spaces stays together.
+        """
         if any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.arcs):
             return r"(?s).+"
-        joined = {c for piece in self.arcs if len(piece) > 1 for c in piece}
-        alone = "".join(re.escape(chr(c)) for c in range(128) if chr(c) not in joined)
-        return f"{SPACE}*[^{SPACE}{alone}]+|{SPACE}+|[{alone}]" if alone else f"{SPACE}*[^{SPACE}]+|{SPACE}+"
+        letter, sign = r"[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u02af]", r"[\x00-@\[-`{-\x7f]"
+        rest = f"{SPACE}*[^{SPACE}]+|{SPACE}+"
+        if any(re.search(f"{letter}{sign}|{sign}{letter}", piece) for piece in self.arcs):
+            return rest
+        return rf"{SPACE}*{letter}+(?={sign}|{SPACE}|\Z)|{SPACE}*{sign}+(?={letter}|{SPACE}|\Z)|{rest}"
 
     def shortest_path(self, text: str) -> tuple[float, list[int]]:
         """Cost and piece ids of the cheapest path through the lattice of a normalised text.
 
         Of equal paths the one whose last piece is longest wins, and so on backwards.
         """
-        best: list[tuple[float, int, list[int]]] = [(0.0, 0, [])]
+        arcs, longest, costs, back = self.arcs, self.longest, [0.0], [(0, [])]
         for end in range(1, len(text) + 1):
-            raw = text[end - 1].encode("utf-8", "replace")
-            spelled = [self.bytes.get(b, self.unknown) for b in raw]
-            chosen = (best[end - 1][0] + self.byte_cost * len(raw), end - 1, spelled)
-            for start in range(end - 1, max(-1, end - 1 - self.longest), -1):
-                arc = self.arcs.get(text[start:end])
-                if arc and best[start][0] + arc[1] <= chosen[0]:
-                    chosen = (best[start][0] + arc[1], start, [arc[0]])
-            best.append(chosen)
+            least, came = math.inf, None
+            for start in range(end - 1, max(-1, end - 1 - longest), -1):
+                arc = arcs.get(text[start:end])
+                if arc is not None and costs[start] + arc[1] <= least:
+                    least, came = costs[start] + arc[1], (start, (arc[0],))
+            if text[end - 1] not in arcs:  # a character's own piece always costs less than its bytes
+                raw = text[end - 1].encode("utf-8", "replace")
+                spelled = costs[-1] + self.byte_cost * len(raw)
+                if spelled < least:
+                    least, came = spelled, (end - 1, [self.bytes.get(b, self.unknown) for b in raw])
+            costs.append(least)
+            back.append(came)
         ids, at = [], len(text)
         while at:
-            ids[:0], at = best[at][2], best[at][1]
-        return best[-1][0], ids
+            at, piece = back[at]
+            ids.extend(reversed(piece))
+        return costs[-1], ids[::-1]
 
     def __missing__(self, run: str) -> bytes:
         ids = array("i", self.shortest_path(run)[1]).tobytes()
@@ -115,13 +134,23 @@ class PieceCodec:
             self.model = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def encode(self, text: Column | str) -> Column:
-        """Piece ids of each text; an empty array for NULL."""
+        """A struct of ``pieces``, the text's piece ids, and ``restored``: whether they decode to the text again.
+
+        A NULL text has no pieces, like an empty one.  Models whose normaliser
+        changes texts restore only normal ones.
+        """
         model = self.model
 
-        @F.pandas_udf(ArrayType(IntegerType()))
-        def encoded(texts: pd.Series) -> pd.Series:
+        @F.pandas_udf(_ENCODED)
+        def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
             coder = transducer(model.value)
-            return pd.Series([np.frombuffer(coder.encode(t), np.int32) for t in texts], dtype=object)
+            for batch in batches:
+                texts = pd.DataFrame({"text": batch})
+                # Results leave in small parts, so that a batch of long texts is never held encoded.
+                for part in slices(texts, batch.map(lambda t: len(t or "")), AT_ONCE):
+                    ids = [np.frombuffer(coder.encode(t), np.int32) for t in part["text"]]
+                    same = [coder.decode(i.tolist()) == (t or "").encode() for i, t in zip(ids, part["text"])]
+                    yield pd.DataFrame({"pieces": ids, "restored": same})
 
         return encoded(text)
 

@@ -96,6 +96,5 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Piece ids of every document, and whether decoding them gives the text back."""
     docs = documents(spark, folder)
     codec = PieceCodec(docs, tokenizer_file("piece_bpe_32k.model"))
-    found = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), codec.encode("text").alias("pieces"))
-    restored = (codec.decode("pieces") == F.col("text")).alias("restored")
-    return found.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", restored)
+    found = docs.select("doc_id", codec.encode("text").alias("found"))
+    return found.select("doc_id", F.size("found.pieces").alias("n_pieces"), "found.pieces", "found.restored")

@@ -28,7 +28,7 @@ def all_paths(coder: Transducer, text: str) -> float:
 
 
 @settings(max_examples=80, deadline=None)
-@given(st.text(alphabet="theran \n1é🙂", max_size=9))
+@given(st.text(alphabet="theran \n1é🙂.”»,", max_size=9))
 def test_path_is_shortest(coder, text):
     normal = coder.processor.normalize(text)
     cost, ids = coder.shortest_path(normal)
@@ -50,5 +50,7 @@ def test_columns(spark):
     texts = [None, "", " ", "  two  spaces ", "naïve\n日本語\t🙂 12,5", "long " * 20_000, "x" * 3000]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, pieces int")
     codec = PieceCodec(docs, MODEL)
-    rows = docs.select("doc_id", codec.encode("text").alias("ids")).select("doc_id", "ids", codec.decode("ids").alias("t"))
-    assert [r["t"] for r in rows.orderBy("doc_id").collect()] == [t or "" for t in texts]
+    rows = docs.select("doc_id", codec.encode("text").alias("found"))
+    found = rows.select("doc_id", "found.restored", codec.decode("found.pieces").alias("t")).orderBy("doc_id").collect()
+    assert [r["t"] for r in found] == [t or "" for t in texts] and all(r["restored"] for r in found)
+    assert docs.limit(0).select(codec.encode("text")).count() == 0
