@@ -110,7 +110,9 @@ def top_products(queries: DataFrame, data: DataFrame, k: int, pivots: int = 16)
     data_cells = data.mapInPandas(nearest(True), placed)
     query_cells = scratch.save(queries.mapInPandas(nearest(False), placed), "query-cells")
     by_distance = Window.partitionBy("cell", "part").orderBy("away")
-    close = data_cells.withColumn("part", F.pmod("id", F.lit(64))).withColumn("n", F.row_number().over(by_distance)).where(F.col("n") <= k + 1)
+    # In two steps, so that a cell with most vectors is not sorted in one place.
+    parts = data_cells.withColumn("part", F.pmod("id", F.lit(64)))
+    close = parts.withColumn("n", F.row_number().over(by_distance)).where(F.col("n") <= k + 1)
     close = close.withColumn("n", F.row_number().over(Window.partitionBy("cell").orderBy("away"))).where(F.col("n") <= k + 1)
     nearby = close.select("cell", "away").toPandas()
     farthest = {r["cell"]: r["away"] for r in query_cells.groupBy("cell").agg(F.max("away").alias("away")).collect()}
