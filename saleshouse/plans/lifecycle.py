@@ -6,7 +6,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from saleshouse.operators import orders as ops
 from saleshouse.sources.warehouse import PARTITIONED, Warehouse, in_partitions, materialize
