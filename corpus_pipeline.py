@@ -19,8 +19,18 @@ from saleshouse.llm.simhash import without_near_duplicates
 from saleshouse.llm.storage import Scratch
 
 
+#: Rows that a Python worker gets at a time.  Texts are long and a batch is held whole.
+BATCH_ROWS = 500
+
+
+def _in_short_batches(spark: SparkSession) -> None:
+    """Lower the session's batch size for Python functions; it counts when the stage's result is written."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+
+
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose language can be told, with that language; texts without letters and toss-ups go."""
+    _in_short_batches(spark)
     model = language.train(docs)
     found = docs.withColumn("found_language", language.identify(docs, model))
     kept = found.where((F.col("found_language.lang") != language.UNKNOWN) & ~F.col("found_language.ambiguous"))
@@ -29,6 +39,7 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates."""
+    _in_short_batches(spark)
     return without_near_duplicates(docs, shingle=4, bits=4)
 
 
@@ -45,6 +56,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Piece ids of every document."""
+    _in_short_batches(spark)
     codec = PieceCodec(docs, tokenizer_file("piece_bpe_32k.model"))
     found = docs.select("doc_id", "lang", "source", codec.encode("text").alias("found"))
     return found.select("doc_id", "lang", "source", F.size("found.pieces").alias("n_pieces"), "found.pieces")
