@@ -91,28 +91,33 @@ def personal_spans(text: Column) -> Column:
     return F.concat(*map(valid, PATTERNS))
 
 
+def _digest() -> Column:
+    """What tells a text from others."""
+    return F.struct(F.xxhash64("text"), F.length("text")).alias("digest")
+
+
 def revealing_terms(docs: DataFrame, scratch: Scratch, support: int, disclosure: float) -> DataFrame:
     """Columns entity, term: terms that give away at least ``disclosure`` of the entity's information.
 
-    Equal passages are one piece of evidence, so copies of a document make no
-    term revealing.  How common a term is counts over all documents.
+    Everything is counted in different texts, so copies of a document neither
+    make a term revealing nor hide one.  Equal passages are one piece of evidence.
     """
-    spans = docs.select("text", F.explode(personal_spans(F.col("text"))).alias("span"))
+    texts = scratch.save(docs.select(_digest(), "text").dropna().dropDuplicates(["digest"]), "texts")
+    spans = texts.select("digest", "text", F.explode(personal_spans(F.col("text"))).alias("span"))
     start, end = F.col("span.start"), F.col("span.end")
     before = F.substr("text", F.greatest(start - CONTEXT, F.lit(0)) + 1, F.least(start, F.lit(CONTEXT)))
     after = F.substr("text", end + 1, F.lit(CONTEXT))
     whole = F.concat_ws(" ", F.regexp_replace(before, f"^{WORD_RUN}", ""), F.regexp_replace(after, f"{WORD_RUN}$", ""))
-    mentions = scratch.save(
-        spans.select(F.lower("span.value").alias("entity"), F.lower(whole).alias("passage")).distinct(), "mentions"
-    )
-    entities = mentions.groupBy("entity").agg(F.count("*").alias("n_entity")).where(F.col("n_entity") >= support)
+    mentions = scratch.save(spans.select("digest", F.lower("span.value").alias("entity"), F.lower(whole).alias("passage")), "mentions")
+    n_texts, supported = F.count_distinct("digest"), F.count_distinct("passage") >= support
+    entities = mentions.groupBy("entity").agg(n_texts.alias("n_entity"), supported.alias("supported")).where("supported")
     terms = F.array_distinct(F.regexp_extract_all("passage", F.lit(WORD_RUN), F.lit(0)))
-    pairs = mentions.join(entities, "entity").select("entity", "n_entity", F.explode(terms).alias("term"))
-    pairs = pairs.groupBy("entity", "n_entity", "term").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= support)
-    pairs = scratch.save(pairs, "pairs")
+    pairs = mentions.join(entities, "entity").select("entity", "n_entity", "digest", "passage", F.explode(terms).alias("term"))
+    pairs = pairs.groupBy("entity", "n_entity", "term").agg(n_texts.alias("n_both"), supported.alias("supported"))
+    pairs = scratch.save(pairs.where("supported"), "pairs")
     used = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD_RUN), F.lit(0)))).alias("term")
-    common = docs.select(used).groupBy("term").agg(F.count("*").alias("n_term"))
-    total = F.lit(docs.count())
+    common = texts.select(used).groupBy("term").agg(F.count("*").alias("n_term"))
+    total = F.lit(texts.count())
     told = F.log(F.col("n_both") * total / (F.col("n_entity") * F.col("n_term")))
     own = F.log(total / F.col("n_entity"))
     return pairs.join(common, "term").where((own > 0) & (told >= disclosure * own)).select("entity", "term")
@@ -128,14 +133,13 @@ def find_personal_data(docs: DataFrame, support: int = SUPPORT, disclosure: floa
     """
     scratch = Scratch(docs.sparkSession, "privacy")
     revealing = scratch.save(revealing_terms(docs, scratch, support, disclosure), "revealing")
-    digest = F.struct(F.xxhash64("text"), F.length("text"))
-    mentioned = docs.select(digest.alias("digest"), F.explode(personal_spans(F.col("text"))).alias("span"))
+    mentioned = docs.select(_digest(), F.explode(personal_spans(F.col("text"))).alias("span"))
     by_text = mentioned.select("digest", F.lower("span.value").alias("entity")).join(revealing, "entity")
     by_text = scratch.save(by_text.groupBy("digest").agg(F.collect_set("term").alias("terms")), "terms")
     base, added, spans = "base_spans_", "terms_", "spans"
     marked = (
         docs.withColumn(base, personal_spans(F.col("text")))
-        .join(by_text.select(F.col("digest").alias("digest_"), F.col("terms").alias(added)), digest == F.col("digest_"), "left")
+        .join(by_text.select(F.col("digest").alias("digest_"), F.col("terms").alias(added)), _digest() == F.col("digest_"), "left")
         .drop("digest_")
     )
     # Terms are runs of letters and digits, so they need no quoting.

@@ -62,3 +62,14 @@ def test_terms_that_reveal_an_entity(spark):
     assert found[210]["clean_text"] == rows[210].replace("q@example.org", "[EMAIL]")
     assert found[None]["spans"] == [] and found[None]["clean_text"] is None
     assert find_personal_data(docs.limit(0)).count() == 0
+
+
+def test_copies_hide_no_term(spark):
+    rng = random.Random(7)
+    filler = lambda n: " ".join(rng.choice("time people way day thing world life hand part place".split()) for _ in range(n))
+    rows = [f"{filler(20)} Zorbanius call +1 716 555 8176 {filler(20)}" for _ in range(3)]
+    rows += [rows[0]] * 100 + [f"{filler(20)} call me" for _ in range(200)]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    clean = {r["doc_id"]: r["clean_text"] for r in find_personal_data(docs).collect()}
+    for i in (0, 1, 2, 50):
+        assert clean[i] == rows[i].replace("Zorbanius", "[TERM]").replace("+1 716 555 8176", "[PHONE]")
