@@ -1,8 +1,8 @@
 """Personal data in texts, and the words that give it away.
 
 Patterns find e-mail addresses, IP addresses, card numbers and phone numbers.
-Taking those out is not enough if a word next to them reveals them: a rare name
-that always stands by the same phone number says as much as the number.  So the
+Taking those out is not enough if a word that comes with them reveals them: a rare name
+that always comes with the same phone number says as much as the number.  So the
 corpus tells how strongly each term points to a protected entity: their
 pointwise mutual information, as a share of the entity's own information.  Terms
 above a threshold are generalised wherever the entity is mentioned.
@@ -12,6 +12,8 @@ Everything here is built-in column functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,9 +34,7 @@ PATTERNS = {
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 WORD_RUN = r"[\p{L}\p{N}]+"
 
-#: Characters on each side of an entity in which terms are taken to speak of it.
-CONTEXT = 64
-#: Different passages that must show a term next to an entity before it counts as evidence.
+#: Different texts that must have both a term and an entity before they count as evidence.
 SUPPORT = 3
 #: Share of an entity's information that a term may give away.
 DISCLOSURE = 0.8
@@ -96,31 +96,38 @@ def _digest() -> Column:
     return F.struct(F.xxhash64("text"), F.length("text")).alias("digest")
 
 
-def revealing_terms(docs: DataFrame, scratch: Scratch, support: int, disclosure: float) -> DataFrame:
+def _different_texts(docs: DataFrame) -> DataFrame:
+    """Digest, entities and terms of each different text; words within personal data are no terms."""
+    found = docs.select(_digest(), "text", personal_spans(F.col("text")).alias("spans")).where(F.col("text").isNotNull())
+    others = F.regexp_extract_all(F.lower(_replaced("text", "spans", lambda span: F.lit(" "))), F.lit(WORD_RUN), F.lit(0))
+    entities = F.array_distinct(F.transform("spans", lambda s: F.lower(s["value"])))
+    found = found.select("digest", entities.alias("entities"), F.array_distinct(others).alias("terms"))
+    return found.dropDuplicates(["digest"])
+
+
+def revealing_terms(texts: DataFrame, scratch: Scratch, support: int, disclosure: float) -> DataFrame:
     """Columns entity, term: terms that give away at least ``disclosure`` of the entity's information.
 
-    Everything is counted in different texts, so copies of a document neither
-    make a term revealing nor hide one.  Equal passages are one piece of evidence.
+    ``texts`` has a row for each different text, with its digest, entities and
+    terms.  Copies are one piece of evidence; a term counts wherever in the text
+    it stands.
     """
-    texts = scratch.save(docs.select(_digest(), "text").dropna().dropDuplicates(["digest"]), "texts")
-    spans = texts.select("digest", "text", F.explode(personal_spans(F.col("text"))).alias("span"))
-    start, end = F.col("span.start"), F.col("span.end")
-    before = F.substr("text", F.greatest(start - CONTEXT, F.lit(0)) + 1, F.least(start, F.lit(CONTEXT)))
-    after = F.substr("text", end + 1, F.lit(CONTEXT))
-    whole = F.concat_ws(" ", F.regexp_replace(before, f"^{WORD_RUN}", ""), F.regexp_replace(after, f"{WORD_RUN}$", ""))
-    mentions = scratch.save(spans.select("digest", F.lower("span.value").alias("entity"), F.lower(whole).alias("passage")), "mentions")
-    n_texts, supported = F.count_distinct("digest"), F.count_distinct("passage") >= support
-    entities = mentions.groupBy("entity").agg(n_texts.alias("n_entity"), supported.alias("supported")).where("supported")
-    terms = F.array_distinct(F.regexp_extract_all("passage", F.lit(WORD_RUN), F.lit(0)))
-    pairs = mentions.join(entities, "entity").select("entity", "n_entity", "digest", "passage", F.explode(terms).alias("term"))
-    pairs = pairs.groupBy("entity", "n_entity", "term").agg(n_texts.alias("n_both"), supported.alias("supported"))
-    pairs = scratch.save(pairs.where("supported"), "pairs")
-    used = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD_RUN), F.lit(0)))).alias("term")
-    common = texts.select(used).groupBy("term").agg(F.count("*").alias("n_term"))
-    total = F.lit(texts.count())
+    total = texts.count()
+    mentions = texts.select("digest", F.explode("entities").alias("entity"))
+    entities = mentions.groupBy("entity").agg(F.count("*").alias("n_entity"))
+    entities = entities.where((F.col("n_entity") >= support) & (F.col("n_entity") < total))
+    mentions = scratch.save(mentions.join(entities, "entity"), "mentions")
+    # A term that gives enough away is in at most so many texts, as no more than the entity's have both.
+    reach = F.col("n_entity") * F.pow(total / F.col("n_entity"), F.lit(1 - disclosure)) * (1 + 1e-9)
+    widest = mentions.agg(F.max(reach)).first()[0] or 0
+    terms = texts.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
+    terms = terms.where(F.col("n_term").between(support, widest))
+    held = texts.join(mentions.select("digest"), "digest", "left_semi").select("digest", F.explode("terms").alias("term"))
+    pairs = held.join(terms, "term").join(mentions, "digest").where(F.col("n_term") <= reach)
+    pairs = pairs.groupBy("entity", "n_entity", "term", "n_term").agg(F.count("*").alias("n_both"))
     told = F.log(F.col("n_both") * total / (F.col("n_entity") * F.col("n_term")))
-    own = F.log(total / F.col("n_entity"))
-    return pairs.join(common, "term").where((own > 0) & (told >= disclosure * own)).select("entity", "term")
+    enough = told >= disclosure * F.log(total / F.col("n_entity"))
+    return pairs.where((F.col("n_both") >= support) & enough).select("entity", "term")
 
 
 def find_personal_data(docs: DataFrame, support: int = SUPPORT, disclosure: float = DISCLOSURE) -> DataFrame:
@@ -132,9 +139,9 @@ def find_personal_data(docs: DataFrame, support: int = SUPPORT, disclosure: floa
     Texts without personal data stay as they are.  Equal texts get equal results.
     """
     scratch = Scratch(docs.sparkSession, "privacy")
-    revealing = scratch.save(revealing_terms(docs, scratch, support, disclosure), "revealing")
-    mentioned = docs.select(_digest(), F.explode(personal_spans(F.col("text"))).alias("span"))
-    by_text = mentioned.select("digest", F.lower("span.value").alias("entity")).join(revealing, "entity")
+    texts = scratch.save(_different_texts(docs), "texts")
+    revealing = scratch.save(revealing_terms(texts, scratch, support, disclosure), "revealing")
+    by_text = texts.select("digest", F.explode("entities").alias("entity")).join(revealing, "entity")
     by_text = scratch.save(by_text.groupBy("digest").agg(F.collect_set("term").alias("terms")), "terms")
     base, added, spans = "base_spans_", "terms_", "spans"
     marked = (
@@ -148,16 +155,19 @@ def find_personal_data(docs: DataFrame, support: int = SUPPORT, disclosure: floa
     )
     apart = lambda s: ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
     terms = F.when(F.col(added).isNull(), F.slice(base, 1, 0)).otherwise(F.filter(matches(F.col("text"), TERM, pattern), apart))
-    return marked.withColumn(spans, F.concat(base, terms)).withColumn("clean_text", _replaced("text", spans)).drop(base, added)
+    label = lambda span: F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
+    return marked.withColumn(spans, F.concat(base, terms)).withColumn("clean_text", _replaced("text", spans, label)).drop(base, added)
+
 
+def _replaced(text: str, spans: str, label: Callable[[Column], Column]) -> Column:
+    """The text with each span's label in its place; overlapping spans share the first one's."""
 
-def _replaced(text: str, spans: str) -> Column:
     def add(done: Column, span: Column) -> Column:
         gap = F.substr(text, done["at"] + 1, span["start"] - done["at"])
-        label = F.concat(gap, F.lit("["), F.upper(span["kind"]), F.lit("]"))
+        piece = F.concat(gap, label(span))
         return F.struct(
             F.greatest(done["at"], span["end"]).alias("at"),
-            F.when(span["start"] >= done["at"], F.concat(done["out"], F.array(label))).otherwise(done["out"]).alias("out"),
+            F.when(span["start"] >= done["at"], F.concat(done["out"], F.array(piece))).otherwise(done["out"]).alias("out"),
         )
 
     placed = F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))

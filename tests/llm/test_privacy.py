@@ -73,3 +73,17 @@ def test_copies_hide_no_term(spark):
     clean = {r["doc_id"]: r["clean_text"] for r in find_personal_data(docs).collect()}
     for i in (0, 1, 2, 50):
         assert clean[i] == rows[i].replace("Zorbanius", "[TERM]").replace("+1 716 555 8176", "[PHONE]")
+
+
+def test_terms_count_anywhere_in_different_texts(spark):
+    rng = random.Random(8)
+    filler = lambda n: " ".join(rng.choice("time people way day thing world life hand part place".split()) for _ in range(n))
+    footer = "kind regards and best wishes to all of the family " * 2
+    rows = [f"{filler(20)} {footer} Zorbanius +1 716 555 8176 {footer}" for _ in range(5)]  # the same passage each time
+    rows += [f"Quillon {filler(60)} writes from q@example.org" for _ in range(5)]  # far apart
+    rows += [f"{filler(20)} {footer} writes from here" for _ in range(200)]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    clean = {r["doc_id"]: r["clean_text"] for r in find_personal_data(docs).collect()}
+    for i in range(5):
+        assert clean[i] == rows[i].replace("Zorbanius", "[TERM]").replace("+1 716 555 8176", "[PHONE]")
+        assert clean[5 + i] == rows[5 + i].replace("Quillon", "[TERM]").replace("q@example.org", "[EMAIL]")
