@@ -6,10 +6,11 @@ gives a lattice, whose path of least cost (the shortest in the tropical
 semiring, where costs add up along a path and the least path counts) is the
 encoding.  Run backwards, the transducer decodes.
 
-The cost of a piece is its negative log probability.  Models built by merges
-store no probabilities but ranks by frequency; there it is the log of the rank,
-as word frequencies fall with it.  Bytes cost more than any piece and are taken
-only where no piece fits.
+The cost of a piece is its negative log probability.  Bytes cost more than any
+piece and are taken only where no piece fits.
+
+Models built by merges store no probabilities but the order of the merges.  Their
+path through the lattice is the one that the merges lead to, not the shortest.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import math
 import re
 from array import array
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pandas as pd
@@ -47,8 +49,8 @@ class Transducer(dict):
         names = {i: of.id_to_piece(i) for i in range(size)}
         usual = [i for i in names if not (of.is_byte(i) or of.is_control(i) or of.is_unknown(i) or of.is_unused(i))]
         scores = {i: of.get_score(i) for i in usual}
-        ranked = all(s <= 0 and s == int(s) for s in scores.values())
-        self.arcs = {names[i]: (i, math.log(2 - scores[i]) if ranked else -scores[i]) for i in usual}
+        self.by_merges = all(s <= 0 and s == int(s) for s in scores.values())
+        self.arcs = {names[i]: (i, -scores[i]) for i in usual}
         self.bytes = {int(names[i][1:-1], 16): i for i in names if of.is_byte(i)}
         self.byte_cost = 10 + max((cost for _, cost in self.arcs.values()), default=0)
         self.unknown = of.unk_id()
@@ -60,7 +62,7 @@ class Transducer(dict):
         self.runs = re.compile(self._cuts())
 
     def _cuts(self) -> str:
-        """A pattern for runs of text that no piece reaches across, so that each has its own shortest path.
+        """A pattern for runs of text that no piece reaches across, so that each has its own path.
 
         In most models spaces only lead a piece and no piece joins Latin letters
         with ASCII digits or signs.  Runs end at such places; what else stands
@@ -87,10 +89,9 @@ class Transducer(dict):
                 if arc is not None and costs[start] + arc[1] <= least:
                     least, came = costs[start] + arc[1], (start, (arc[0],))
             if text[end - 1] not in arcs:  # a character's own piece always costs less than its bytes
-                raw = text[end - 1].encode("utf-8", "replace")
-                spelled = costs[-1] + self.byte_cost * len(raw)
-                if spelled < least:
-                    least, came = spelled, (end - 1, [self.bytes.get(b, self.unknown) for b in raw])
+                raw = self.spelled(text[end - 1])
+                if costs[-1] + self.byte_cost * len(raw) < least:
+                    least, came = costs[-1] + self.byte_cost * len(raw), (end - 1, raw)
             costs.append(least)
             back.append(came)
         ids, at = [], len(text)
@@ -99,8 +100,39 @@ class Transducer(dict):
             ids.extend(reversed(piece))
         return costs[-1], ids[::-1]
 
+    def spelled(self, character: str) -> list[int]:
+        """The ids of a character's bytes."""
+        return [self.bytes.get(b, self.unknown) for b in character.encode("utf-8", "replace")]
+
+    def merged_path(self, text: str) -> list[int]:
+        """Piece ids of a normalised text by merges.
+
+        Of all neighbours that form a piece together, those of the least rank
+        join first, the leftmost of equal ones.
+        """
+        arcs, parts, size = self.arcs, list(text), len(text)
+        before, after = list(range(-1, size - 1)), list(range(1, size + 1))
+        pairs = ((text[i : i + 2], i) for i in range(size - 1))
+        queue = [(arcs[pair][1], i, pair) for pair, i in pairs if pair in arcs]
+        heapify(queue)
+        while queue:
+            _, left, piece = heappop(queue)
+            right = after[left]
+            if not parts[left] or right == size or parts[left] + parts[right] != piece:
+                continue  # one of the two has joined another
+            parts[left], parts[right], after[left] = piece, "", after[right]
+            if after[left] < size:
+                before[after[left]] = left
+            for a, b in ((before[left], left), (left, after[left])):
+                if a >= 0 and b < size and (arc := arcs.get(longer := parts[a] + parts[b])):
+                    heappush(queue, (arc[1], a, longer))
+        ids = []
+        for part in filter(None, parts):
+            ids.extend((arcs[part][0],) if part in arcs else self.spelled(part))
+        return ids
+
     def __missing__(self, run: str) -> bytes:
-        ids = array("i", self.shortest_path(run)[1]).tobytes()
+        ids = array("i", self.merged_path(run) if self.by_merges else self.shortest_path(run)[1]).tobytes()
         if len(self) < self.REMEMBERED and len(run) <= self.LONGEST:
             self[run] = ids
         return ids
