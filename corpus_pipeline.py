@@ -29,9 +29,14 @@ def _in_short_batches(spark: SparkSession) -> None:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose language can be told, with that language; texts without letters and toss-ups go."""
+    """Documents whose language can be told, with that language; texts without letters and toss-ups go.
+
+    Where no document has a language to learn from, all with letters stay as they are.
+    """
     _in_short_batches(spark)
     model = language.train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = docs.withColumn("found_language", language.identify(docs, model))
     kept = found.where((F.col("found_language.lang") != language.UNKNOWN) & ~F.col("found_language.ambiguous"))
     return kept.withColumn("lang", F.col("found_language.lang")).select(*docs.columns)

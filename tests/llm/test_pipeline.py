@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline as pipeline
 from saleshouse.llm.mixing import mix_documents, mix_sources
 from saleshouse.llm.simhash import near_duplicates, without_near_duplicates
@@ -63,3 +65,10 @@ def test_empty_table(spark):
     for _, stage in pipeline.STAGES:
         docs = stage(spark, docs, "")
         assert docs.count() == 0
+
+
+def test_unlabelled_documents_stay(spark):
+    docs = corpus(spark).withColumn("lang", F.lit(None).cast("string"))
+    kept = pipeline.known_language(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert kept.count() == docs.count() - 3  # those without letters
