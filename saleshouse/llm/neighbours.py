@@ -75,7 +75,7 @@ def top_products(queries: DataFrame, data: DataFrame, k: int, pivots: int = 16)
     with the query's own id is no candidate.  NULL vectors take no part and
     shorter vectors count as ending in zeros.  Scores beyond 64 bits stop at the
     largest.  ``pivots`` bounds all that the driver keeps: the pivots and, for
-    each, the distances of its ``k`` + 1 nearest vectors.
+    each, the distances of its ``k`` + 1 nearest ids.
     """
     scratch = Scratch(data.sparkSession, "neighbours")
     whole = lambda rows: rows.select(F.col("id").cast("long").alias("id"), F.col("vector").cast("array<long>").alias("vector"))
@@ -111,15 +111,16 @@ def top_products(queries: DataFrame, data: DataFrame, k: int, pivots: int = 16)
     query_cells = scratch.save(queries.mapInPandas(nearest(False), placed), "query-cells")
     by_distance = Window.partitionBy("cell", "part").orderBy("away")
     # In two steps, so that a cell with most vectors is not sorted in one place.
-    parts = data_cells.withColumn("part", F.pmod("id", F.lit(64)))
+    parts = data_cells.groupBy("cell", "id").agg(F.min("away").alias("away")).withColumn("part", F.pmod("id", F.lit(64)))
     close = parts.withColumn("n", F.row_number().over(by_distance)).where(F.col("n") <= k + 1)
     close = close.withColumn("n", F.row_number().over(Window.partitionBy("cell").orderBy("away"))).where(F.col("n") <= k + 1)
-    nearby = close.select("cell", "away").toPandas()
+    nearby = close.select("id", "cell", "away").toPandas().sort_values("id")
     farthest = {r["cell"]: r["away"] for r in query_cells.groupBy("cell").agg(F.max("away").alias("away")).collect()}
-    # No neighbour of a cell's queries is farther than the k + 1 vectors with the least such bound (one may be the query).
+    # No neighbour of a cell's queries is farther than the k + 1 ids with the least such bound (one may be the query's).
     cells = np.array(sorted(farthest))
     radius = np.array([farthest[c] for c in cells])
     reach = radius[:, None] + between[np.ix_(cells, nearby["cell"])] + nearby["away"].to_numpy()
+    reach = np.minimum.reduceat(reach, np.flatnonzero(~nearby["id"].duplicated()), axis=1)
     bound = np.sort(reach, axis=1)[:, k] if reach.shape[1] > k else np.full(len(cells), np.inf)
 
     data_blocks, query_blocks = -(-size["n"] // DATA_BLOCK), -(-asked["n"] // (QUERY_BLOCK * len(cells)))

@@ -43,3 +43,10 @@ def test_whole_numbers(spark):
     rows = spark.createDataFrame([(i, v) for i, v in enumerate(vectors)], "id int, v array<float>")
     found = [r[0] for r in rows.orderBy("id").select(neighbours.whole_numbers("v", 256).alias("w"), F.lit(1)).collect()]
     assert found == [[128, -1], None, None, None, None, []]
+
+
+def test_rows_with_the_query_s_id_take_no_place(spark):
+    rows = [(1, [100, 0])] * 10 + [(i, [-i, 90]) for i in range(2, 40)]
+    data = spark.createDataFrame(rows, "id long, vector array<long>")
+    found = neighbours.top_products(data.where("id = 1"), data, k=3, pivots=64).orderBy("rank").collect()
+    assert [(r["vec_id"], r["score"]) for r in found] == [(2, -200), (3, -300), (4, -400)]
