@@ -1,7 +1,8 @@
 """SentencePiece models as weighted transducers.
 
-The model's normaliser, its pieces and the bytes behind every character are
-compiled into one transducer from text to piece ids.  Composed with a text it
+The model's pieces and the bytes behind every character are compiled into one
+transducer from normalised text to piece ids.  Texts go through the library's
+normaliser first.  Composed with a text the transducer
 gives a lattice, whose path of least cost (the shortest in the tropical
 semiring, where costs add up along a path and the least path counts) is the
 encoding.  Run backwards, the transducer decodes.
