@@ -11,6 +11,7 @@ from saleshouse.llm import language
 from saleshouse.llm import token_blocks as blocks
 from saleshouse.llm.mixing import mix_sources
 from saleshouse.llm.neighbours import top_products, whole_numbers
+from saleshouse.llm.packing import pack_pieces, token_pieces
 from saleshouse.llm.pieces import PieceCodec
 from saleshouse.llm.privacy import EMAIL, IP, CARD, PHONE, TERM, find_personal_data, listed
 from saleshouse.llm.scoring import score_documents
@@ -98,3 +99,9 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     codec = PieceCodec(docs, tokenizer_file("piece_bpe_32k.model"))
     found = docs.select("doc_id", codec.encode("text").alias("found"))
     return found.select("doc_id", F.size("found.pieces").alias("n_pieces"), "found.pieces", "found.restored")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as token ids, each ended by id 0, packed into sequences of at most 2048."""
+    pieces = token_pieces(documents(spark, folder), tokenizer_file("byte_bpe_50k.json"), capacity=2048, end_id=0)
+    return pack_pieces(pieces, 2048, Scratch(spark, "packing"))
