@@ -12,6 +12,7 @@ from saleshouse.llm import token_blocks as blocks
 from saleshouse.llm.mixing import mix_sources
 from saleshouse.llm.neighbours import top_products, whole_numbers
 from saleshouse.llm.packing import pack_pieces, token_pieces
+from saleshouse.llm.phrases import collocations
 from saleshouse.llm.pieces import PieceCodec
 from saleshouse.llm.privacy import EMAIL, IP, CARD, PHONE, TERM, find_personal_data, listed
 from saleshouse.llm.scoring import score_documents
@@ -105,3 +106,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as token ids, each ended by id 0, packed into sequences of at most 2048."""
     pieces = token_pieces(documents(spark, folder), tokenizer_file("byte_bpe_50k.json"), capacity=2048, end_id=0)
     return pack_pieces(pieces, 2048, Scratch(spark, "packing"))
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 closest phrases of two to four words in each language."""
+    return collocations(documents(spark, folder), Scratch(spark, "phrases"))
