@@ -100,6 +100,37 @@ def stratified_sample(sales: DataFrame, fraction: float = 0.01, seed: int = 7) -
     )
 
 
+def category_buyers(sales: DataFrame, customers: DataFrame, log_size: int = 16) -> DataFrame:
+    """Columns category, buyers: a theta sketch of the persons who bought in each category.
+
+    Sketches of up to 2 ** 16 persons are exact and take 8 bytes a person; beyond
+    that they stay at half a megabyte.
+    """
+    owners = account_owners(customers)
+    bought = sales.select("category", "customer_id").distinct().join(owners, "customer_id", "left")
+    return bought.groupBy("category").agg(F.theta_sketch_agg("unique_id", log_size).alias("buyers"))
+
+
+def category_buyer_overlap(buyers: DataFrame) -> DataFrame:
+    """For every two categories, about how many persons bought in both, and in only one of them.
+
+    ``buyers`` is a stored table of :func:`category_buyers`.  The standard error of
+    ``both`` is sqrt(both * either) / 256, where ``either`` is the number of persons
+    who bought in one of the two at least: 0.4% of ``either`` at most.
+    """
+    names = buyers.agg(F.array_sort(F.collect_list("category")).alias("names"))
+    first = names.select("names", F.posexplode("names").alias("place", "category_a"))
+    pairs = first.select("category_a", F.explode(F.expr("slice(names, place + 2, size(names))")).alias("category_b"))
+    a, b = (buyers.select(F.col("category").alias(f"category_{s}"), F.col("buyers").alias(s)) for s in "ab")
+    return pairs.join(a, "category_a").join(b, "category_b").select(
+        "category_a",
+        "category_b",
+        F.theta_sketch_estimate(F.theta_intersection("a", "b")).alias("both"),
+        F.theta_sketch_estimate(F.theta_difference("a", "b")).alias("only_a"),
+        F.theta_sketch_estimate(F.theta_difference("b", "a")).alias("only_b"),
+    )
+
+
 # Reference SQL (DuckDB dialect) over a ``sales`` common table expression; the
 # heavy-hitter report is exact, so it has one.
 HEAVY_HITTER_PRODUCTS_SQL = """

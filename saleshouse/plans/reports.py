@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleshouse.operators import analytics, baskets, history, integrity, marts, scoring, segments, sketches
+from saleshouse.operators import analytics, baskets, cities, deliveries, history, integrity, marts, pricing, scoring, segments, sketches
 from saleshouse.operators import orders as orders_ops
 from saleshouse.operators.sales import build_sales as _build_sales
 from saleshouse.operators.sales import product_prices as _product_prices
@@ -333,3 +333,26 @@ def buyer_cohort_retention(spark: SparkSession, export_dir: str) -> DataFrame:
 def category_price_elasticity(spark: SparkSession, export_dir: str) -> DataFrame:
     tables = (load(spark, export_dir, t) for t in ("orders", "products", "order_items"))
     return history.category_price_elasticity(*tables)
+
+
+def price_in_force(spark: SparkSession, export_dir: str) -> DataFrame:
+    tables = (load(spark, export_dir, t) for t in ("orders", "products", "order_items"))
+    return pricing.price_in_force(*tables)
+
+
+def delivery_time_curve(spark: SparkSession, export_dir: str) -> DataFrame:
+    return deliveries.delivery_time_curve(load(spark, export_dir, "orders"), load(spark, export_dir, "customers"))
+
+
+def odd_status_paths(spark: SparkSession, export_dir: str) -> DataFrame:
+    return deliveries.odd_status_paths(order_status_history(spark, export_dir))
+
+
+def similar_city_names(spark: SparkSession, export_dir: str) -> DataFrame:
+    return cities.similar_city_names(load(spark, export_dir, "customers"), load(spark, export_dir, "sellers"))
+
+
+def category_buyer_overlap(spark: SparkSession, export_dir: str) -> DataFrame:
+    tables = load_all(spark, export_dir)
+    buyers = materialize(sketches.category_buyers(_build_sales(tables), tables["customers"]), "category-buyers")
+    return sketches.category_buyer_overlap(buyers)

@@ -17,6 +17,8 @@ def _norm(v):
         return v.quantize(decimal.Decimal("0.01"))
     if isinstance(v, datetime.datetime):
         return v.replace(tzinfo=None)
+    if isinstance(v, list):
+        return tuple(map(_norm, v))
     return v
 
 

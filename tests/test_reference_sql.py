@@ -7,10 +7,12 @@ import pytest
 
 from saleshouse.operators import analytics as A
 from saleshouse.operators import baskets as K
+from saleshouse.operators import deliveries as D
 from saleshouse.operators import history as H
 from saleshouse.operators import integrity as I
 from saleshouse.operators import marts as M
 from saleshouse.operators import orders as O
+from saleshouse.operators import pricing as P
 from saleshouse.operators import sales as S
 from saleshouse.operators import sketches as SK
 from saleshouse.operators.star import DIMENSIONS, FACT, key_name, star_tables
@@ -96,6 +98,9 @@ CASES = {
     "order_status_history": (R.order_status_history, t(H.ORDER_STATUS_HISTORY_SQL)),
     "buyer_cohort_retention": (R.buyer_cohort_retention, t(H.BUYER_COHORT_RETENTION_SQL)),
     "category_price_elasticity": (R.category_price_elasticity, t(H.CATEGORY_PRICE_ELASTICITY_SQL)),
+    "price_in_force": (R.price_in_force, t(P.PRICE_IN_FORCE_SQL, P.ITEMS_WITH_TIME_CTE_SQL)),
+    "delivery_time_curve": (R.delivery_time_curve, t(D.DELIVERY_TIME_CURVE_SQL)),
+    "odd_status_paths": (R.odd_status_paths, t(D.ODD_STATUS_PATHS_SQL, f"history AS ({H.ORDER_STATUS_HISTORY_SQL})")),
     "approx_heavy_hitter_products": (R.approx_heavy_hitter_products, t(SK.HEAVY_HITTER_PRODUCTS_SQL, SALES)),
     "stream_orders": (C.stream_orders, t(O.ORDER_OUTCOMES_SQL, REQ)),
     "stream_status_updates": (C.stream_status_updates, t(O.APPLY_STATUS_UPDATES_SQL)),
