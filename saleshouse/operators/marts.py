@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from saleshouse.functions.labels import score_label
 
 
-def _top(keyed: DataFrame, key: str, measure: str, n: int) -> DataFrame:
+def top_keys(keyed: DataFrame, key: str, measure: str, n: int) -> DataFrame:
     """The n rows with the highest ``measure`` (NULL last), ties by ``key`` ascending."""
     return keyed.orderBy(F.col(measure).desc_nulls_last(), F.col(key).asc()).limit(n)
 
 
-def _rows_of(sales: DataFrame, chosen: DataFrame, key: str) -> DataFrame:
+def rows_of_keys(sales: DataFrame, chosen: DataFrame, key: str) -> DataFrame:
     """The sales rows of the chosen keys, with the chosen columns.
 
     The few chosen rows are computed first and their keys named in the filter,
@@ -40,7 +40,7 @@ def top_sellers(sales: DataFrame, n: int = 10) -> DataFrame:
     can exceed n rows.
     """
     totals = sales.groupBy("seller_id").agg(F.sum("price").alias("revenue"))
-    rows = _rows_of(sales.select("seller_id", "product_id", "category"), _top(totals, "seller_id", "revenue", n), "seller_id")
+    rows = rows_of_keys(sales.select("seller_id", "product_id", "category"), top_keys(totals, "seller_id", "revenue", n), "seller_id")
     return (
         rows.distinct()
         .select("seller_id", "product_id", "category", "revenue")
@@ -62,7 +62,7 @@ def top_products(sales: DataFrame, n: int = 10, exact_revenue: bool = False) ->
         F.count(F.lit(1)).alias("quantity"), pick.alias("r"), F.sum("price").alias("exact_revenue")
     )
     revenue = F.col("exact_revenue") if exact_revenue else F.col("r.price") * F.col("quantity")
-    return _top(products, "product_id", "quantity", n).select(
+    return top_keys(products, "product_id", "quantity", n).select(
         "product_id",
         F.col("r.category").alias("category"),
         "quantity",
@@ -86,8 +86,8 @@ def top_customers(sales: DataFrame, n: int = 10, exact_revenue: bool = False) ->
         (F.min("price") * F.count(F.lit(1))).alias("rank_measure"),
     )
     measure = "revenue" if exact_revenue else "rank_measure"
-    chosen = _top(per_customer, "customer_id", measure, n).select("customer_id", "revenue")
-    rows = _rows_of(sales.select("customer_id", "product_id", "category", "price"), chosen, "customer_id")
+    chosen = top_keys(per_customer, "customer_id", measure, n).select("customer_id", "revenue")
+    rows = rows_of_keys(sales.select("customer_id", "product_id", "category", "price"), chosen, "customer_id")
     return (
         rows.distinct()
         .select("customer_id", "product_id", "category", "price", "revenue")

@@ -10,15 +10,17 @@ one warehouse with :func:`saleshouse.plans.build.open_warehouse` instead.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleshouse.functions.ids import minted_id
 from saleshouse.operators import orders as ops
+from saleshouse.operators import parts
 from saleshouse.operators.sales import build_sales
 from saleshouse.operators.sketches import stratified_sample
-from saleshouse.plans import build, lifecycle
+from saleshouse.plans import build, lifecycle, monthly
 from saleshouse.sources.exports import read_requests, read_updates
 from saleshouse.sources.warehouse import Warehouse
 
@@ -121,10 +123,11 @@ def place_orders(spark: SparkSession, export_dir: str) -> DataFrame:
     return lifecycle.stored_outcomes(wh)
 
 
-def incremental_sales_refresh(spark: SparkSession, export_dir: str) -> DataFrame:
-    """Build sales, place the request batch, apply the status batch, then refresh only the changed orders."""
+def _with_changes(spark: SparkSession, export_dir: str, before: Callable[[Warehouse], object]) -> Warehouse:
+    """Build sales, run ``before``, place the request batch, apply the status batch and refresh only the changed orders."""
     wh = _loaded(spark, export_dir, build.BASE_TABLES)
     wh.replace("sales", build_sales(wh.tables(build.BASE_TABLES)))
+    before(wh)
     requests = read_requests(spark, export_dir)
     updates = read_updates(spark, export_dir)
     outcomes = lifecycle.place_orders(wh, requests)
@@ -134,4 +137,25 @@ def incremental_sales_refresh(spark: SparkSession, export_dir: str) -> DataFrame
     )
     lifecycle.store_status_updates(wh, updates)
     changed = placed.unionByName(updates.select("order_id"))
-    return build.incremental_sales_refresh(wh, changed, _now())
+    build.incremental_sales_refresh(wh, changed, _now())
+    return wh
+
+
+def incremental_sales_refresh(spark: SparkSession, export_dir: str) -> DataFrame:
+    """The sales table after a batch of requests and status changes, with only the changed orders built again."""
+    return _with_changes(spark, export_dir, before=lambda wh: None).table("sales")
+
+
+def update_marts(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Store the marts, change the sales, and bring the marts up to date by the months that changed."""
+    wh = _with_changes(spark, export_dir, before=monthly.update_marts)
+    monthly.update_marts(wh)
+    return monthly.stored_marts(wh)
+
+
+def price_quantiles_by_period(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Store the sales and their monthly price summaries, then answer every range of months from the summaries."""
+    wh = _loaded(spark, export_dir, build.BASE_TABLES)
+    wh.replace("sales", build_sales(wh.tables(build.BASE_TABLES)))
+    monthly.update_price_summaries(wh)
+    return parts.price_quantiles_by_period(wh.table("price_summaries"))

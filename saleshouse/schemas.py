@@ -200,6 +200,65 @@ TABLE_SCHEMAS |= {
     ),
 }
 
+# Marts, and the monthly parts that they are put together from.
+_MONTH = T.StructField("month", T.DateType())
+_COUNT = T.LongType()
+_TOTAL = T.DecimalType(32, 2)
+TABLE_SCHEMAS |= {
+    "seller_parts": T.StructType(
+        [_MONTH, _SALES["seller_id"], _SALES["product_id"], _SALES["category"], T.StructField("revenue", _TOTAL)]
+    ),
+    "product_parts": T.StructType(
+        [
+            _MONTH,
+            _SALES["product_id"],
+            T.StructField("quantity", _COUNT),
+            T.StructField(
+                "pick",
+                T.StructType(
+                    [
+                        T.StructField("no_price", T.BooleanType()),
+                        _SALES["price"],
+                        _SALES["seller_id"],
+                        _SALES["seller_state"],
+                        _SALES["category"],
+                    ]
+                ),
+            ),
+            _SALES["seller_id"],
+            T.StructField("review_count", _COUNT),
+            T.StructField("score_sum", _COUNT),
+        ]
+    ),
+    "customer_parts": T.StructType(
+        [_MONTH, _SALES["customer_id"], _SALES["product_id"], _SALES["category"], _SALES["price"], T.StructField("rows", _COUNT)]
+    ),
+    "price_summaries": T.StructType(
+        [_SALES["category"], _MONTH, T.StructField("n", _COUNT), T.StructField("prices", T.BinaryType())]
+    ),
+    "top_sellers": T.StructType(
+        [_SALES["seller_id"], _SALES["product_id"], _SALES["category"], T.StructField("revenue", _TOTAL)]
+    ),
+    "top_products": T.StructType(
+        [
+            _SALES["product_id"],
+            _SALES["category"],
+            T.StructField("quantity", _COUNT),
+            _SALES["price"],
+            T.StructField("revenue", _TOTAL),
+            _SALES["seller_id"],
+            _SALES["seller_state"],
+        ]
+    ),
+    "top_customers": T.StructType(
+        [_SALES["customer_id"], _SALES["product_id"], _SALES["category"], _SALES["price"], T.StructField("revenue", _TOTAL)]
+    ),
+    "worst_reviews": T.StructType(
+        [_SALES["product_id"], _SALES["seller_id"], T.StructField("review_count", _COUNT), T.StructField("review", T.StringType())]
+    ),
+    "months_read": T.StructType([T.StructField("reader", T.StringType()), T.StructField("folder", T.StringType())]),
+}
+
 # Event streams.
 REQUEST_SCHEMA = T.StructType(
     [

@@ -38,9 +38,15 @@ MART_NAMES = ("top_sellers", "top_products", "top_customers", "worst_reviews")
 # change rewrites only the months of the orders it touches; the state of
 # status updates by a hash of the order; quarantined rows by their table.
 MONTH = ("purchase_month", T.IntegerType(), "CAST(date_format(purchase_time, 'yyyyMM') AS INT)")
+PARTS_MONTH = (MONTH[0], MONTH[1], "CAST(date_format(month, 'yyyyMM') AS INT)")
 PARTITIONED = {
     "orders": MONTH,
     "sales": MONTH,
+    "seller_parts": PARTS_MONTH,
+    "product_parts": PARTS_MONTH,
+    "customer_parts": PARTS_MONTH,
+    "price_summaries": PARTS_MONTH,
+    "months_read": ("read_by", T.StringType(), "reader"),
     "order_update_state": ("order_bucket", T.IntegerType(), "CAST(pmod(xxhash64(order_id), 64) AS INT)"),
     "rejected_rows": ("source_table", T.StringType(), "table_name"),
     "malformed_lines": ("source_table", T.StringType(), "table_name"),
@@ -48,6 +54,9 @@ PARTITIONED = {
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# So many appended folders of like size are merged into one of the next size.
+MERGED_AT_ONCE = 8
+
 
 def materialize(df: DataFrame, label: str = "table") -> DataFrame:
     """Write ``df`` once to a fresh folder under the shared work root and read it back.
@@ -132,9 +141,12 @@ class Warehouse:
             raise RuntimeError(f"another job changed {name} at the same time")
         self._register(name)
 
-    def _write(self, name: str, df: DataFrame) -> list[str]:
-        """Store rows in a new folder and return it, or one folder for each of its partitions."""
-        folder = f"version={uuid.uuid4().hex}"
+    def _write(self, name: str, df: DataFrame, merges: int | None = None) -> list[str]:
+        """Store rows in a new folder and return it, or one folder for each of its partitions.
+
+        The folder's name says how often appended rows were merged on their way there.
+        """
+        folder = f"version={'' if merges is None else f'{merges}-'}{uuid.uuid4().hex}"
         rows = df.select(*self.schema(name).fieldNames())
         self._written.setdefault(name, set()).add(folder)
         if name not in PARTITIONED:
@@ -200,11 +212,14 @@ class Warehouse:
 
         A table that was never stored is empty.
         """
+        return self._read(name, self.folders(name) or [])
+
+    def _read(self, name: str, folders: list[str]) -> DataFrame:
+        """The rows in some folders of a table, with its partition column."""
         schema = list(self.schema(name).fields)
         if name in PARTITIONED:
             column, kind, _ = PARTITIONED[name]
             schema.append(T.StructField(column, kind))
-        folders = self.folders(name)
         if not folders:
             return self.spark.createDataFrame([], T.StructType(schema))
         reader = self.spark.read.schema(T.StructType([*schema, T.StructField("version", T.StringType())]))
@@ -231,8 +246,28 @@ class Warehouse:
         self._switch(name, kept + self._write(name, df))
 
     def append(self, name: str, df: DataFrame) -> None:
-        """Add ``df``'s rows to ``name``."""
-        self._switch(name, (self.folders(name) or []) + self._write(name, df))
+        """Add ``df``'s rows to ``name``.
+
+        Now and then this also merges small folders, so that a table's list grows
+        with the logarithm of the number of appends and each row is copied as rarely.
+        """
+        self._switch(name, self._merged(name, (self.folders(name) or []) + self._write(name, df, merges=0)))
+
+    def _merged(self, name: str, folders: list[str]) -> list[str]:
+        """The same rows in fewer folders, where many appended ones of one partition have like size."""
+        alike: dict[tuple[int, str], list[str]] = {}
+        for folder in folders:
+            version, _, part = folder.removeprefix("version=").partition("/")
+            merges, dash, _ = version.partition("-")
+            if dash:
+                alike.setdefault((int(merges), part), []).append(folder)
+        full = [merges for (merges, _), group in alike.items() if len(group) >= MERGED_AT_ONCE]
+        if not full:
+            return folders
+        small = [f for (merges, _), group in alike.items() if merges == min(full) and len(group) >= MERGED_AT_ONCE for f in group]
+        rows = self._read(name, small).select(*self.schema(name).fieldNames())
+        merged = self._write(name, rows.coalesce(1 + len(small) // MERGED_AT_ONCE), merges=min(full) + 1)
+        return self._merged(name, [f for f in folders if f not in small] + merged)
 
     def publish(self, name: str, df: DataFrame) -> None:
         """Name a lazy result (a mart) so SQL users can query it."""
