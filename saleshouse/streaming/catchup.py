@@ -74,3 +74,21 @@ def stream_daily_deliveries(spark: SparkSession, export_dir: str) -> DataFrame:
     wh = _warehouse(spark, export_dir, ())
     _drain(jobs.stream_daily_deliveries(wh, update_stream(spark, export_dir, UPDATE_FILES), available_now=True))
     return jobs.daily_deliveries(wh)
+
+
+def stream_shipping_times(spark: SparkSession, export_dir: str) -> DataFrame:
+    wh = _warehouse(spark, export_dir, ())
+    _drain(jobs.stream_shipping_times(wh, update_stream(spark, export_dir, UPDATE_FILES), available_now=True))
+    return jobs.shipping_times(wh)
+
+
+def stream_stuck_orders(spark: SparkSession, export_dir: str) -> DataFrame:
+    wh = _warehouse(spark, export_dir, ())
+    _drain(jobs.stream_unique_updates(wh, update_stream(spark, export_dir, UPDATE_FILES), available_now=True))
+    return jobs.stuck_orders(jobs.unique_updates(wh))
+
+
+def stream_request_sessions(spark: SparkSession, export_dir: str) -> DataFrame:
+    wh = _warehouse(spark, export_dir, ())
+    _drain(jobs.stream_unique_requests(wh, request_stream(spark, export_dir, REQUEST_FILES), available_now=True))
+    return jobs.request_sessions(jobs.unique_requests(wh))

@@ -13,14 +13,14 @@ from __future__ import annotations
 import datetime as _dt
 import threading
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from saleshouse.functions.text import is_status
+from saleshouse.functions.text import canonical_status, is_status
 from saleshouse.operators import orders as ops
 from saleshouse.plans import build, lifecycle
-from saleshouse.schemas import REQUEST_SCHEMA
+from saleshouse.schemas import REQUEST_SCHEMA, UPDATE_SCHEMA
 from saleshouse.sources.warehouse import PARTITIONED, Warehouse, in_partitions, materialize
 from saleshouse.streaming.sources import CHANGE_SCHEMA, change_stream
 
@@ -28,6 +28,8 @@ UPDATE_STATE = "order_update_state"
 DELIVERY_EVENTS = "delivery_events"
 OUTCOME_EVENTS = "request_outcome_events"
 UNIQUE_REQUESTS = "unique_requests"
+UNIQUE_UPDATES = "unique_updates"
+SHIPMENTS = "shipments"
 
 
 def change_log_path(wh: Warehouse) -> str:
@@ -151,21 +153,119 @@ def stream_sales_refresh(wh: Warehouse, every: str = "5 minutes", until: _dt.dat
 
 # Stream views -----------------------------------------------------------------
 
+def _add_to(wh: Warehouse, name: str, rows: DataFrame, available_now: bool, every: str | None) -> StreamingQuery:
+    """Append a stream's rows to a Parquet table, each exactly once."""
+    return (
+        rows.writeStream.format("parquet")
+        .option("path", f"{wh.root}/{name}")
+        .option("checkpointLocation", checkpoint_path(wh, name))
+        .outputMode("append")
+        .trigger(**({"availableNow": True} if available_now else {"processingTime": every or "1 minute"}))
+        .start()
+    )
+
+
 def stream_unique_requests(wh: Warehouse, requests: DataFrame, available_now: bool = False,
                            every: str | None = None) -> StreamingQuery:
     """Drop redelivered requests; seen ids live in the query's state store.
 
     Output: a Parquet table ``unique_requests`` appended once per new id.
     """
-    return (
-        requests.dropDuplicates(["request_id"])
-        .writeStream.format("parquet")
-        .option("path", f"{wh.root}/{UNIQUE_REQUESTS}")
-        .option("checkpointLocation", checkpoint_path(wh, "unique_requests"))
-        .outputMode("append")
-        .trigger(**({"availableNow": True} if available_now else {"processingTime": every or "1 minute"}))
-        .start()
+    return _add_to(wh, UNIQUE_REQUESTS, requests.dropDuplicates(["request_id"]), available_now, every)
+
+
+def stream_unique_updates(wh: Warehouse, updates: DataFrame, available_now: bool = False,
+                          every: str | None = None) -> StreamingQuery:
+    """Drop redelivered status changes; the rest goes to the Parquet table ``unique_updates``."""
+    return _add_to(wh, UNIQUE_UPDATES, updates.dropDuplicates(["update_id"]), available_now, every)
+
+
+def stream_shipping_times(wh: Warehouse, updates: DataFrame, limit: str = "30 days", lateness: str | None = None,
+                          available_now: bool = False, every: str | None = None) -> StreamingQuery:
+    """Match each delivery with the shippings of its order in the time before it, as both arrive.
+
+    The stream of shippings is joined with the stream of deliveries; what came
+    first waits in the query's state for the other, in any order of arrival.
+    Without ``lateness`` nothing is ever too late and the state keeps all
+    shippings and deliveries; with it, updates that come later than that may be
+    dropped and the state stays small.  :func:`shipping_times` picks the latest
+    shipping of each delivery.
+    """
+    if lateness:
+        updates = updates.withWatermark("updated_at", lateness)
+    unique = updates.dropDuplicates(["update_id", "updated_at"] if lateness else ["update_id"])
+    shipped = unique.where(is_status(F.col("new_status"), "shipped")).select(
+        F.col("order_id").alias("shipped_order"), F.col("updated_at").alias("shipped_at")
+    )
+    delivered = unique.where(is_status(F.col("new_status"), "delivered")).select(
+        "update_id", "order_id", F.col("updated_at").alias("delivered_at")
     )
+    in_time = F.expr(f"shipped_order = order_id AND shipped_at <= delivered_at AND shipped_at >= delivered_at - INTERVAL {limit}")
+    matched = delivered.join(shipped, in_time).drop("shipped_order")
+    return _add_to(wh, SHIPMENTS, matched, available_now, every)
+
+
+def shipping_times(wh: Warehouse) -> DataFrame:
+    """Each matched delivery with its latest shipping and the days between them."""
+    latest = wh.spark.read.parquet(f"{wh.root}/{SHIPMENTS}").groupBy("update_id", "order_id", "delivered_at").agg(
+        F.max("shipped_at").alias("shipped_at")
+    )
+    days = F.timestamp_diff("MICROSECOND", F.col("shipped_at"), F.col("delivered_at")) / F.lit(86400e6)
+    return latest.select("update_id", "order_id", "shipped_at", "delivered_at", days.alias("days"))
+
+
+def _span(time: str, seconds: int) -> Column:
+    """The number of the time span of so many seconds that a moment lies in."""
+    start = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.floor(F.timestamp_diff("MICROSECOND", start, F.col(time)) / F.lit(seconds * 1_000_000))
+
+
+def request_sessions(requests: DataFrame, gap: _dt.timedelta = _dt.timedelta(days=7)) -> DataFrame:
+    """Each person's requests in sessions: a request joins the one before if it follows within ``gap``.
+
+    ``requests`` are unique; those without a person are left out.  Requests in one
+    time span as long as the gap always belong together, so only one row per person
+    and span is put in order, however many requests a person makes.
+    """
+    seconds = int(gap.total_seconds())
+    named = requests.where("unique_id <> ''").withColumn("span", _span("requested_at", seconds))
+    spans = named.groupBy("unique_id", "span").agg(
+        F.min("requested_at").alias("first"), F.max("requested_at").alias("last"), F.count(F.lit(1)).alias("requests")
+    )
+    person = Window.partitionBy("unique_id").orderBy("span")
+    before = F.lag("last").over(person)
+    starts = F.when(before.isNull() | (F.timestamp_diff("MICROSECOND", before, F.col("first")) > seconds * 1_000_000), F.col("span"))
+    spans = spans.withColumn("starts", starts).withColumn("session", F.last("starts", ignorenulls=True).over(person))
+    sessions = spans.groupBy("unique_id", "session").agg(
+        F.min("first").alias("session_start"), F.max("last").alias("session_end"), F.sum("requests").alias("requests")
+    )
+    wanted = named.where("product_id IS NOT NULL").select("unique_id", "span", "product_id").distinct()
+    wanted = wanted.join(spans.select("unique_id", "span", "session"), ["unique_id", "span"])
+    products = wanted.select("unique_id", "session", "product_id").distinct().groupBy("unique_id", "session").agg(
+        F.count(F.lit(1)).alias("products")
+    )
+    return sessions.join(products, ["unique_id", "session"], "left").select(
+        "unique_id", "session_start", "session_end", "requests", F.coalesce("products", F.lit(0).cast("long")).alias("products")
+    )
+
+
+def stuck_orders(updates: DataFrame, wait: _dt.timedelta = _dt.timedelta(days=14)) -> DataFrame:
+    """The first time each open order saw no status change for longer than ``wait``.
+
+    ``updates`` are unique.  An order that moved on afterwards stays in the list.
+    Within a time span as long as the wait no order gets stuck, so only one row
+    per order and span is put in order.
+    """
+    seconds = int(wait.total_seconds())
+    latest = updates.agg(F.max("updated_at")).scalar()
+    spans = updates.groupBy("order_id", _span("updated_at", seconds).alias("span")).agg(
+        F.min("updated_at").alias("first"), F.max(F.struct("updated_at", "update_id", "new_status")).alias("last")
+    )
+    following = F.coalesce(F.lead("first").over(Window.partitionBy("order_id").orderBy("span")), latest)
+    idle = F.timestamp_diff("MICROSECOND", F.col("last.updated_at"), following) > seconds * 1_000_000
+    ended = F.coalesce(canonical_status(F.col("last.new_status")).isin("delivered", "canceled", "unavailable"), F.lit(False))
+    stuck = spans.withColumn("stuck", idle & ~ended).where("stuck").groupBy("order_id").agg(F.min("last").alias("last"))
+    return stuck.select("order_id", F.col("last.new_status").alias("status"), F.col("last.updated_at").alias("stuck_since"))
 
 
 def _request_outcomes(wh: Warehouse, requests: DataFrame) -> DataFrame:
@@ -259,6 +359,10 @@ def unique_requests(wh: Warehouse) -> DataFrame:
     return wh.spark.read.schema(REQUEST_SCHEMA).parquet(f"{wh.root}/{UNIQUE_REQUESTS}")
 
 
+def unique_updates(wh: Warehouse) -> DataFrame:
+    return wh.spark.read.schema(UPDATE_SCHEMA).parquet(f"{wh.root}/{UNIQUE_UPDATES}")
+
+
 def request_outcome_counts(wh: Warehouse) -> DataFrame:
     """Requests per (one-hour event-time window, outcome) over the stored request outcomes."""
     return (
@@ -284,3 +388,31 @@ DAILY_DELIVERIES_SQL = """
 SELECT CAST(updated_at AS DATE) AS day, count(DISTINCT update_id) AS deliveries, count(DISTINCT order_id) AS orders
 FROM status_updates WHERE lower(strip_accents(new_status)) = 'delivered'
 GROUP BY 1"""
+
+
+SHIPPING_TIMES_SQL = """
+SELECT d.update_id, d.order_id, max(s.updated_at) AS shipped_at, d.updated_at AS delivered_at,
+       (epoch_us(d.updated_at) - epoch_us(max(s.updated_at))) / 86400e6 AS days
+FROM (SELECT DISTINCT * FROM status_updates WHERE lower(strip_accents(new_status)) = 'delivered') d
+JOIN status_updates s ON s.order_id = d.order_id AND lower(strip_accents(s.new_status)) = 'shipped'
+  AND s.updated_at <= d.updated_at AND s.updated_at >= d.updated_at - INTERVAL 30 DAY
+GROUP BY d.update_id, d.order_id, d.updated_at"""
+
+REQUEST_SESSIONS_SQL = """
+SELECT unique_id, min(requested_at) AS session_start, max(requested_at) AS session_end, count(*) AS requests,
+       count(DISTINCT product_id) AS products
+FROM (SELECT *, sum(CAST(starts AS INTEGER)) OVER (PARTITION BY unique_id ORDER BY requested_at, request_id) AS session
+      FROM (SELECT *, coalesce(requested_at - lag(requested_at) OVER (PARTITION BY unique_id ORDER BY requested_at, request_id)
+                               > INTERVAL 7 DAY, true) AS starts
+            FROM (SELECT DISTINCT * FROM order_requests WHERE unique_id <> '') u) p) s
+GROUP BY unique_id, session"""
+
+STUCK_ORDERS_SQL = """
+SELECT order_id, first(new_status ORDER BY updated_at, update_id) AS status,
+       first(updated_at ORDER BY updated_at, update_id) AS stuck_since
+FROM (SELECT *, coalesce(lead(updated_at) OVER (PARTITION BY order_id ORDER BY updated_at, update_id),
+                         (SELECT max(updated_at) FROM status_updates)) AS following
+      FROM (SELECT DISTINCT * FROM status_updates) u) n
+WHERE lower(strip_accents(new_status)) NOT IN ('delivered', 'canceled', 'unavailable')
+  AND following - updated_at > INTERVAL 14 DAY
+GROUP BY order_id"""

@@ -106,6 +106,9 @@ CASES = {
     "stream_status_updates": (C.stream_status_updates, t(O.APPLY_STATUS_UPDATES_SQL)),
     "stream_unique_requests": (C.stream_unique_requests, J.UNIQUE_REQUESTS_SQL),
     "stream_request_outcome_counts": (C.stream_request_outcome_counts, t(J.REQUEST_OUTCOME_COUNTS_SQL, REQ)),
+    "stream_shipping_times": (C.stream_shipping_times, J.SHIPPING_TIMES_SQL),
+    "stream_stuck_orders": (C.stream_stuck_orders, J.STUCK_ORDERS_SQL),
+    "stream_request_sessions": (C.stream_request_sessions, J.REQUEST_SESSIONS_SQL),
     "stream_daily_deliveries": (C.stream_daily_deliveries, J.DAILY_DELIVERIES_SQL),
 }
 
@@ -127,7 +130,13 @@ def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     assert_same_rows(got, expected, ordered=name in ORDERED)
 
 
-@pytest.mark.parametrize("name", ["build_sales", "top_sellers", "top_customers", "product_ratings", "integrity_report"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "build_sales", "top_sellers", "top_customers", "product_ratings", "integrity_report", "price_in_force", "odd_status_paths",
+        "stream_shipping_times", "stream_stuck_orders", "stream_request_sessions",
+    ],
+)
 def test_matches_reference_sql_on_smallest_scale(spark, small_dir, name):
     job, sql = CASES[name]
     assert_same_rows(rows_of(job(spark, small_dir)), sql_rows(duck_for(small_dir), sql), ordered=name in ORDERED)
