@@ -28,7 +28,7 @@ from saleshouse.llm.words import SEED, slices
 
 LONGEST = 4
 #: Bytes of text that are indexed together, if one text has no more.
-SHARD = 1 << 24
+SHARD = 1 << 23
 #: Bytes of text whose word pairs are added up in one task.
 PAIRS_OF = 1 << 25
 

@@ -32,7 +32,8 @@ PATTERNS = {
     PHONE: r"\+[0-9][ ().0-9-]+[0-9]",
 }
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
-WORD_RUN = r"[\p{L}\p{N}]+"
+#: A term is a run of letters and digits with a letter in it: bare digits are leftovers of other numbers.
+WORD_RUN = r"\p{N}*+\p{L}[\p{L}\p{N}]*+"
 
 #: Different texts that must have both a term and an entity before they count as evidence.
 SUPPORT = 3

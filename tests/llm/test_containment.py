@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from saleshouse.llm.containment import containment, fingerprint, likeness, retained
+from saleshouse.llm.containment import containment, fingerprint, likeness, merged
 
 
 def exact(a: str, b: str) -> tuple[float, float]:
@@ -39,7 +39,16 @@ def test_odd_texts(spark):
     assert all(0 <= value <= 1 for row in found for value in row)
 
 
-def test_union_of_parts():
-    a, b = b"a b c d e f g h", b"k l m n o p q r"
-    both = set(retained(a, 5, 0.5)) | set(retained(b, 5, 0.5))
-    assert both <= set(retained(a + b"\n" + b, 5, 0.5))
+def test_documents_in_merged_groups(spark):
+    rng = random.Random(3)
+    text = lambda: " ".join(f"w{rng.randrange(900)}" for _ in range(rng.randint(40, 900)))
+    rows = [(i, i % 3, text()) for i in range(30)] + [(30, 0, None), (31, 1, "short")]
+    printed = spark.createDataFrame(rows, "id int, kind int, text string").withColumn("own", fingerprint("text"))
+    groups = printed.groupBy("kind").agg(merged("own").alias("all"))
+    pairs = printed.select("id", F.col("kind").alias("home"), "own").crossJoin(groups)
+    shingles = lambda t: {tuple((t or "").split()[i : i + 5]) for i in range(len((t or "").split()) - 4)}
+    for r in pairs.select("id", "home", "kind", "all.code", containment(F.col("own"), F.col("all")).alias("c")).collect():
+        own, others = shingles(rows[r["id"]][2]), set().union(*(shingles(t) for _, kind, t in rows if kind == r["kind"]))
+        assert abs(r["c"] - len(own & others) / max(len(own), 1)) < (0.001 if r["home"] == r["kind"] else 0.1)
+    twice = printed.unionAll(printed).groupBy("kind").agg(merged("own").alias("all"))
+    assert {tuple(r) for r in twice.select("kind", "all.code").collect()} == {tuple(r) for r in groups.select("kind", "all.code").collect()}

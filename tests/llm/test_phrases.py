@@ -48,7 +48,7 @@ def made_up_rows(rng, n):
         yield rng.choice(["en", "de", None, "und"]), text
 
 
-@pytest.mark.parametrize("shard, pairs_of", [(1 << 24, 1 << 25), (500, 2000)])
+@pytest.mark.parametrize("shard, pairs_of", [(phrases.SHARD, phrases.PAIRS_OF), (500, 2000)])
 def test_phrases_equal_plain_counts(spark, monkeypatch, shard, pairs_of):
     monkeypatch.setattr(phrases, "SHARD", shard)
     monkeypatch.setattr(phrases, "PAIRS_OF", pairs_of)

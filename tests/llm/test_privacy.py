@@ -45,7 +45,8 @@ def test_base_spans_equal_plain_search(spark):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, digest string")
     for row in find_personal_data(docs).collect():
         spans = [(s["kind"], s["start"], s["end"]) for s in row["spans"]]
-        assert spans == plain_spans(texts[row["doc_id"]]), texts[row["doc_id"]][:200]
+        assert [s for s in spans if s[0] in RULES] == plain_spans(texts[row["doc_id"]]), texts[row["doc_id"]][:200]
+        assert all(re.search(r"[^\W\d_]", texts[row["doc_id"]][a:b]) for kind, a, b in spans if kind not in RULES)
         assert (row["clean_text"] == row["text"]) == (not spans)
 
 
