@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from saleshouse.llm.storage import Scratch
-from saleshouse.llm.words import SEED, slices
+from saleshouse.llm.words import SEED, part_of, slices
 
 LONGEST = 4
 #: Bytes of text that are indexed together, if one text has no more.
@@ -103,11 +103,6 @@ def pair_hashes(language: str, words: np.ndarray, pairs: list[np.ndarray]) -> np
     return mixed ^ (mixed >> np.uint64(32))
 
 
-def part_of(hashes: np.ndarray, parts: int) -> np.ndarray:
-    """The task out of ``parts`` that adds up a pair; it tells pairs apart by the hash's lower half."""
-    return ((hashes >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-
-
 def _index(docs: DataFrame, parts: int, enough: int) -> DataFrame:
     """One row per shard with its index, and further rows with its word pairs for each part."""
 

@@ -48,3 +48,8 @@ def slices(rows: pd.DataFrame, sizes: pd.Series, most: int) -> Iterator[pd.DataF
     run = (np.cumsum(sizes.to_numpy(dtype=np.int64)) // most).tolist()
     cuts = [0, *(i for i in range(1, len(run)) if run[i] != run[i - 1]), len(run)]
     return (rows.iloc[a:b] for a, b in zip(cuts, cuts[1:]) if b > a)
+
+
+def part_of(hashes: np.ndarray, parts: int) -> np.ndarray:
+    """Which of ``parts`` tasks deals with a 64-bit hash; there its lower half tells it from others."""
+    return ((hashes >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
