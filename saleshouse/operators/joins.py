@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,15 +13,29 @@ HOT_SHARE = 1e-4
 HOT_ROWS = 100_000
 
 
-def hot_keys(keys: DataFrame, hot_rows: int) -> dict:
-    """Hot keys of a one-column table and into how many parts their rows should be split.
+# Keys are first counted by this many hash values; on average one has a 65,536th of the rows.
+BUCKETS = 1 << 16
+
+
+def hot_keys(sides: list[DataFrame], hot_rows: int) -> list[dict]:
+    """For each one-column table its hot keys, and into how many parts their rows should be split.
 
-    One partial aggregation over the column.  NULL joins nothing and isn't listed.
+    One job counts the keys of all tables by a hash, which needs no shuffle of the
+    keys.  Only hash values with as many rows as a hot key are looked into.  NULL
+    joins nothing and isn't listed.
     """
-    (key,) = keys.columns
-    hot_rows = max(hot_rows, int(keys.count() * HOT_SHARE))
-    counts = keys.dropna().groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > hot_rows)
-    return {r[0]: -(-r["n"] // hot_rows) for r in counts.collect()}
+    bucket = lambda side: F.pmod(F.xxhash64(side.columns[0]), F.lit(BUCKETS)).cast("int")
+    hashed = [side.dropna().select(F.lit(i).alias("side"), bucket(side).alias("bucket")) for i, side in enumerate(sides)]
+    counts = functools.reduce(DataFrame.unionAll, hashed).groupBy("side", "bucket").agg(F.count(F.lit(1)).alias("n"))
+    full = F.collect_list(F.when(F.col("n") > hot_rows, F.struct("bucket", "n")))
+    found: list[dict] = [{} for _ in sides]
+    for i, total, buckets in counts.groupBy("side").agg(F.sum("n"), full).collect():
+        most = max(hot_rows, int(total * HOT_SHARE))
+        looked_into = [b["bucket"] for b in buckets if b["n"] > most]
+        if looked_into:
+            rows = sides[i].where(bucket(sides[i]).isin(looked_into)).dropna().groupBy(*sides[i].columns).count()
+            found[i] = {key: -(-n // most) for key, n in rows.where(F.col("count") > most).collect()}
+    return found
 
 
 def salted_join(
@@ -39,10 +55,8 @@ def salted_join(
     keys in one column each, to count them in.  A side with a column
     ``row_number`` is dealt out by it; otherwise by the order of its rows.
     """
-    parts = [
-        hot_keys(keys if keys is not None else side.select(key), hot_rows)
-        for side, keys in ((left, left_keys), (right, right_keys))
-    ]
+    sides = [keys if keys is not None else side.select(key) for side, keys in ((left, left_keys), (right, right_keys))]
+    parts = hot_keys(sides, hot_rows)
     hot = parts[0].keys() | parts[1].keys()
     if not hot:
         return left.join(right, key).drop("row_number")

@@ -26,8 +26,13 @@ def store_table(wh: Warehouse, raw: DataFrame, table: str) -> None:
     spec = SPECS[table]
     wh.replace(table, valid_rows(raw, spec))
     wh.replace_partitions("rejected_rows", rejected_rows(raw, spec), [table])
-    if table in ("products", "order_items") and wh.exists("products") and wh.exists("order_items"):
-        wh.replace("product_offers", product_offers(wh.table("products"), wh.table("order_items")))
+    if table in ("products", "order_items") and wh.exists("product_offers"):
+        store_offers(wh)
+
+
+def store_offers(wh: Warehouse) -> None:
+    """Store the seller and price that a new order of each product gets."""
+    wh.replace("product_offers", product_offers(wh.table("products"), wh.table("order_items")))
 
 
 def load_table(wh: Warehouse, export_dir: str, table: str) -> None:

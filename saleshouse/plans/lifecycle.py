@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame
 
 from saleshouse.operators import orders as ops
+from saleshouse.plans import build
 from saleshouse.sources.warehouse import PARTITIONED, Warehouse, in_partitions, materialize
 
 
@@ -31,6 +32,8 @@ def resolve_batch(wh: Warehouse, requests: DataFrame, batch_name: str | None) ->
     """
     path = f"{wh.root}/_batches/{batch_name or uuid.uuid4().hex}"
     if not wh.has_file(f"{path}/_SUCCESS"):
+        if not wh.exists("product_offers"):
+            build.store_offers(wh)
         resolved = ops.resolve_requests(requests, wh.table("customers"), wh.table("product_offers"))
         resolved.write.mode("overwrite").parquet(path)
     return wh.spark.read.parquet(path)
