@@ -145,26 +145,32 @@ def refresh_sales(wh: Warehouse, now: _dt.datetime) -> DataFrame:
     return wh.table("sales")
 
 
-def incremental_sales_refresh(wh: Warehouse, changed_orders: DataFrame, now: _dt.datetime) -> DataFrame:
-    """Bring ``sales`` up to date after changes to the given orders only.
+def rebuild_orders(wh: Warehouse, changed_orders: DataFrame, tables: dict[str, DataFrame]) -> None:
+    """Build the sales rows of some orders again from ``tables`` and keep all others.
 
-    ``changed_orders`` holds the ``order_id`` of every order whose rows may
-    differ: placed orders and orders with status changes.  Only the purchase
-    months of those orders are written again: their other rows are kept and the
-    changed orders' rows rebuilt from the base tables narrowed to them.  The
-    result equals a full rebuild when every change to the base tables belongs
-    to those orders.
+    ``changed_orders`` holds their ``order_id``.  Only the purchase months of
+    those orders are written again.
     """
     changed = materialize(changed_orders.select("order_id").dropna().distinct(), "changed-orders")
     month = PARTITIONED["sales"][0]
     touched = wh.stored("orders").unionByName(wh.stored("sales"), allowMissingColumns=True)
     months = [r[0] for r in touched.join(changed, "order_id", "left_semi").select(month).distinct().collect()]
-    narrowed = wh.tables(BASE_TABLES)
+    narrowed = dict(tables)
     for name in ("orders", "order_items", "payments", "order_reviews"):
         narrowed[name] = narrowed[name].join(changed, "order_id", "left_semi")
     same_months = wh.stored("sales").where(in_partitions(month, months)).drop(month)
     kept = same_months.join(changed, "order_id", "left_anti")
     wh.replace_partitions("sales", kept.unionByName(build_sales(narrowed)), months)
+
+
+def incremental_sales_refresh(wh: Warehouse, changed_orders: DataFrame, now: _dt.datetime) -> DataFrame:
+    """Bring ``sales`` up to date after changes to the given orders only.
+
+    ``changed_orders`` holds the ``order_id`` of every order whose rows may
+    differ: placed orders and orders with status changes.  The result equals a
+    full rebuild when every change to the base tables belongs to those orders.
+    """
+    rebuild_orders(wh, changed_orders, wh.tables(BASE_TABLES))
     publish_marts(wh)
     log_refresh(wh, now)
     return wh.table("sales")

@@ -20,9 +20,9 @@ from saleshouse.operators import orders as ops
 from saleshouse.operators import parts
 from saleshouse.operators.sales import build_sales
 from saleshouse.operators.sketches import stratified_sample
-from saleshouse.plans import build, lifecycle, monthly
+from saleshouse.plans import build, erasure, lifecycle, monthly
 from saleshouse.sources.exports import read_requests, read_updates
-from saleshouse.sources.warehouse import Warehouse
+from saleshouse.sources.warehouse import Warehouse, materialize
 
 
 def _now() -> _dt.datetime:
@@ -159,3 +159,17 @@ def price_quantiles_by_period(spark: SparkSession, export_dir: str) -> DataFrame
     wh.replace("sales", build_sales(wh.tables(build.BASE_TABLES)))
     monthly.update_price_summaries(wh)
     return parts.price_quantiles_by_period(wh.table("price_summaries"))
+
+
+def erase_persons(spark: SparkSession, export_dir: str) -> DataFrame:
+    """The stored customers after the erasure of everyone who asked for a product that does not exist.
+
+    The exports hold no erasure requests; these persons stand in for those who ask.
+    """
+    wh = _loaded(spark, export_dir, build.BASE_TABLES)
+    wh.replace("sales", build_sales(wh.tables(build.BASE_TABLES)))
+    build.store_offers(wh)
+    resolved = ops.resolve_requests(read_requests(spark, export_dir), wh.table("customers"), wh.table("product_offers"))
+    asked = resolved.where(ops.outcome_column() == ops.NO_PRODUCT).select("unique_id")
+    erasure.erase_persons(wh, materialize(asked.distinct(), "erasure-requests"))
+    return wh.table("customers")

@@ -156,16 +156,30 @@ class Warehouse:
         rows.withColumn(column, F.expr(sql)).write.partitionBy(column).parquet(f"{self.path(name)}/{folder}")
         return [f"{folder}/{part}" for part in self._listed(f"{self.path(name)}/{folder}") if "=" in part]
 
+    def _unused(self, name: str, versions: list[str]) -> list[str]:
+        """Folders of ``name`` in ``versions`` that are not part of the table, whole ones or single partitions."""
+        used, found = set(self.folders(name) or []), []
+        for version in versions:
+            if version not in {folder.split("/")[0] for folder in used}:
+                found.append(version)
+            elif name in PARTITIONED:
+                parts = [f"{version}/{part}" for part in self._listed(f"{self.path(name)}/{version}") if "=" in part]
+                found += [part for part in parts if part not in used]
+        return found
+
+    def superseded(self, name: str) -> list[str]:
+        """Folders below that of ``name`` that are no longer part of the table, whoever wrote them."""
+        return self._unused(name, [folder for folder in self._listed(self.path(name)) if folder.startswith("version=")])
+
     def remove_superseded(self, name: str) -> None:
         """Delete folders of ``name`` that this object wrote and that are not part of the table any more.
 
         Only for tables that no unfinished query reads.
         """
-        used = {folder.split("/")[0] for folder in self.folders(name) or []}
-        for folder in self._written.get(name, set()) - used:
+        for folder in self._unused(name, sorted(self._written.get(name, ()))):
             target, files = self._hadoop(f"{self.path(name)}/{folder}")
             files.delete(target, True)
-            self._written[name].remove(folder)
+            self._written[name].discard(folder)
 
     # Setup ----------------------------------------------------------------
 

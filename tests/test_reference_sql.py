@@ -17,6 +17,7 @@ from saleshouse.operators import sales as S
 from saleshouse.operators import sketches as SK
 from saleshouse.operators.star import DIMENSIONS, FACT, key_name, star_tables
 from saleshouse.plans import build as B
+from saleshouse.plans import erasure as E
 from saleshouse.plans import reports as R
 from saleshouse.plans import stored as ST
 from saleshouse.sources import loaders as L
@@ -39,6 +40,7 @@ CASES = {
     "load_order_items": (ST.load_order_items, L.LOAD_ORDER_ITEMS_SQL),
     "load_payments": (ST.load_payments, L.LOAD_PAYMENTS_SQL),
     "load_order_reviews": (ST.load_order_reviews, L.LOAD_ORDER_REVIEWS_SQL),
+    "erase_persons": (ST.erase_persons, t(E.ERASED_CUSTOMERS_SQL, REQ)),
     "initial_load": (ST.initial_load, t(B.INITIAL_LOAD_SQL)),
     "product_prices": (ST.product_prices, t(S.PRODUCT_PRICES_SQL)),
     "build_sales": (ST.build_sales_stored, t("SELECT * FROM sales", SALES)),
