@@ -35,6 +35,10 @@ BYTE = "0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 #: A term is a run of letters and digits with a letter in it: bare digits are leftovers of other numbers.
 WORD_RUN = r"\p{N}*+\p{L}[\p{L}\p{N}]*+"
 
+SPAN = "struct<kind:string,start:int,end:int,value:string>"
+#: Matches that are listed together before the lists are joined.
+CHUNK = 64
+
 #: Different texts that must have both a term and an entity before they count as evidence.
 SUPPORT = 3
 #: Share of an entity's information that a term may give away.
@@ -61,6 +65,42 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is worked out once, however often ``body`` names it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _fold(items: Column, out: str, add: Callable[..., tuple], reached: Callable[..., Column], shared: Callable[..., Column]) -> Column:
+    """Walk through a list with a place in the text; a struct of the last place, ``at``, and ``out``, a list of lists.
+
+    ``add`` maps place, item and ``shared`` to the next place and a new element of
+    type ``out``.  Spark copies what a fold has gathered at each step, so elements are
+    gathered in short chunks.  ``reached`` tells the place after a chunk from the one
+    before it, and ``shared`` is worked out once per chunk from that place and its items.
+    """
+    starts = lambda every: F.sequence(F.lit(0), F.greatest(F.lit(0), F.size(every) - 1), F.lit(CHUNK))
+    chunks = _bound(items, lambda every: F.transform(starts(every), lambda i: F.slice(every, i + 1, CHUNK)))
+
+    def elements(part: Column, start: Column) -> Column:
+        def one(found: Column, item: Column, common: Column) -> Column:
+            at, new = add(found["at"], item, common)
+            return F.struct(at.alias("at"), F.concat(found["out"], F.array(new)).alias("out"))
+
+        zero = F.struct(start.alias("at"), F.array().cast(f"array<{out}>").alias("out"))
+        return _bound(shared(start, part), lambda common: F.aggregate(part, zero, lambda f, i: one(f, i, common), lambda f: f["out"]))
+
+    def walked(parts: Column) -> Column:
+        places = F.aggregate(parts, F.array(F.lit(0)), lambda p, part: F.concat(p, F.array(reached(F.element_at(p, -1), part))))
+        return _bound(
+            places,
+            lambda p: F.struct(
+                F.element_at(p, -1).alias("at"), F.zip_with(parts, F.slice(p, 1, F.size(parts)), elements).alias("out")
+            ),
+        )
+
+    return _bound(chunks, walked)
+
+
 def matches(text: Column, kind: str, pattern: Column) -> Column:
     """All leftmost matches that don't overlap, as structs of kind, start, end (exclusive) and value.
 
@@ -69,17 +109,17 @@ def matches(text: Column, kind: str, pattern: Column) -> Column:
     """
     values = F.regexp_extract_all(text, pattern, F.lit(0))
     pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), values.alias("value"))
-    span = "struct<kind:string,start:int,end:int,value:string>"
 
-    def add(found: Column, pair: Column) -> Column:
-        start = found["at"] + F.length(pair["gap"])
+    def add(at: Column, pair: Column, _: Column) -> tuple[Column, Column]:
+        start = at + F.length(pair["gap"])
         end = start + F.coalesce(F.length(pair["value"]), F.lit(0))
-        one = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), pair["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(found["spans"], F.array(one)).alias("spans"))
+        return end, F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), pair["value"].alias("value"))
 
-    zero = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{span}>").alias("spans"))
-    listed = F.aggregate(pairs, zero, add, lambda found: found["spans"])
-    return F.when(F.regexp_like(text, pattern), F.filter(listed, lambda s: s["value"].isNotNull())).otherwise(zero["spans"])
+    length = lambda pair: F.length(pair["gap"]) + F.coalesce(F.length(pair["value"]), F.lit(0))
+    reached = lambda at, part: F.aggregate(part, at, lambda total, pair: total + length(pair))
+    listed = F.flatten(_fold(pairs, SPAN, add, reached, lambda at, part: F.lit(0))["out"])
+    none = F.array().cast(f"array<{SPAN}>")
+    return F.when(F.regexp_like(text, pattern), F.filter(listed, lambda s: s["value"].isNotNull())).otherwise(none)
 
 
 def personal_spans(text: Column) -> Column:
@@ -100,7 +140,7 @@ def _digest() -> Column:
 def _different_texts(docs: DataFrame) -> DataFrame:
     """Digest, entities and terms of each different text; words within personal data are no terms."""
     found = docs.select(_digest(), "text", personal_spans(F.col("text")).alias("spans")).where(F.col("text").isNotNull())
-    others = F.regexp_extract_all(F.lower(_replaced("text", "spans", lambda span: F.lit(" "))), F.lit(WORD_RUN), F.lit(0))
+    others = F.regexp_extract_all(F.lower(_replaced("text", "spans", _blanks)), F.lit(WORD_RUN), F.lit(0))
     entities = F.array_distinct(F.transform("spans", lambda s: F.lower(s["value"])))
     found = found.select("digest", entities.alias("entities"), F.array_distinct(others).alias("terms"))
     return found.dropDuplicates(["digest"])
@@ -136,7 +176,8 @@ def find_personal_data(docs: DataFrame, support: int = SUPPORT, disclosure: floa
 
     ``spans`` lists personal data by kind and place, then the terms that reveal
     it.  In ``clean_text`` each is replaced by its kind in brackets; overlapping
-    spans share the first one's.  A NULL text has no spans and stays NULL.
+    spans share the first one's.  Both replace columns of these names, all others
+    stay.  A NULL text has no spans and stays NULL.
     Texts without personal data stay as they are.  Equal texts get equal results.
     """
     scratch = Scratch(docs.sparkSession, "privacy")
@@ -144,37 +185,45 @@ def find_personal_data(docs: DataFrame, support: int = SUPPORT, disclosure: floa
     revealing = scratch.save(revealing_terms(texts, scratch, support, disclosure), "revealing")
     by_text = texts.select("digest", F.explode("entities").alias("entity")).join(revealing, "entity")
     by_text = scratch.save(by_text.groupBy("digest").agg(F.collect_set("term").alias("terms")), "terms")
-    base, added, spans = "base_spans_", "terms_", "spans"
-    marked = (
-        docs.withColumn(base, personal_spans(F.col("text")))
-        .join(by_text.select(F.col("digest").alias("digest_"), F.col("terms").alias(added)), _digest() == F.col("digest_"), "left")
-        .drop("digest_")
-    )
+    by_text = by_text.select(F.col("digest").alias("known"), "terms")
+    # The documents' own columns travel in one, so that none of them clashes with those added here.
+    kept = [c for c in docs.columns if c not in ("text", "spans", "clean_text")]
+    marked = docs.select("text", F.struct(F.lit(0), *kept).alias("own"), personal_spans(F.col("text")).alias("base"))
+    marked = marked.join(by_text, _digest() == F.col("known"), "left")
     # Terms are runs of letters and digits, so they need no quoting.
-    pattern = F.concat(
-        F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join(F.coalesce(added, F.array(F.lit("(?!)"))), "|"), F.lit(r")(?![\p{L}\p{N}])")
-    )
-    apart = lambda s: ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-    terms = F.when(F.col(added).isNull(), F.slice(base, 1, 0)).otherwise(F.filter(matches(F.col("text"), TERM, pattern), apart))
-    label = lambda span: F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
-    return marked.withColumn(spans, F.concat(base, terms)).withColumn("clean_text", _replaced("text", spans, label)).drop(base, added)
-
-
-def _replaced(text: str, spans: str, label: Callable[[Column], Column]) -> Column:
-    """The text with each span's label in its place; overlapping spans share the first one's."""
-
-    def add(done: Column, span: Column) -> Column:
-        gap = F.substr(text, done["at"] + 1, span["start"] - done["at"])
-        piece = F.concat(gap, label(span))
-        return F.struct(
-            F.greatest(done["at"], span["end"]).alias("at"),
-            F.when(span["start"] >= done["at"], F.concat(done["out"], F.array(piece))).otherwise(done["out"]).alias("out"),
-        )
+    pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join("terms", "|"), F.lit(r")(?![\p{L}\p{N}])"))
+    none = F.array().cast(f"array<{SPAN}>")
+    terms = F.when(F.col("terms").isNull(), none).otherwise(matches(_replaced("text", "base", _blanks), TERM, pattern))
+    marked = marked.select("text", "own", F.concat("base", terms).alias("spans"))
+    own = [F.col("text") if c == "text" else F.col("own")[c].alias(c) for c in docs.columns if c == "text" or c in kept]
+    return marked.select(*own, "spans", _replaced("text", "spans", _label).alias("clean_text"))
+
+
+def _replaced(text: str, spans: str, filler: Callable[[Column, Column], Column]) -> Column:
+    """The text with ``filler`` of the place reached and the span in each span's place."""
+
+    def add(at: Column, span: Column, common: Column) -> tuple[Column, Column]:
+        gap = F.substr(common["text"], at - common["from"] + 1, F.greatest(F.lit(0), span["start"] - at))
+        return F.greatest(at, span["end"]), F.concat(gap, filler(at, span))
+
+    # A place deep in a text is found by counting from its start, so each chunk of spans gets its own stretch.
+    def stretch(at: Column, part: Column) -> Column:
+        return F.struct(at.alias("from"), F.substr(text, at + 1, F.greatest(F.lit(0), F.element_at(part, -1)["start"] - at)).alias("text"))
 
+    reached = lambda at, part: F.greatest(at, F.array_max(F.transform(part, lambda s: s["end"])))
     placed = F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
-    zero = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
-    rest = lambda done: F.concat(F.array_join(done["out"], ""), F.substr(text, done["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) == 0, F.col(text)).otherwise(F.aggregate(F.array_sort(placed), zero, add, rest))
+    rest = lambda done: F.concat(F.array_join(F.flatten(done["out"]), ""), F.substr(text, done["at"] + 1, F.length(text)))
+    return F.when(F.size(spans) == 0, F.col(text)).otherwise(_bound(_fold(F.array_sort(placed), "string", add, reached, stretch), rest))
+
+
+def _label(at: Column, span: Column) -> Column:
+    """The span's kind in brackets; overlapping spans share the first one's."""
+    return F.when(span["start"] >= at, F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))).otherwise("")
+
+
+def _blanks(at: Column, span: Column) -> Column:
+    """As many spaces as the span has characters, so that all places stay."""
+    return F.repeat(F.lit(" "), F.greatest(F.lit(0), span["end"] - F.greatest(span["start"], at)))
 
 
 def listed(spans: Column) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 from saleshouse.llm.privacy import find_personal_data
 
@@ -88,3 +89,20 @@ def test_terms_count_anywhere_in_different_texts(spark):
     for i in range(5):
         assert clean[i] == rows[i].replace("Zorbanius", "[TERM]").replace("+1 716 555 8176", "[PHONE]")
         assert clean[5 + i] == rows[5 + i].replace("Quillon", "[TERM]").replace("q@example.org", "[EMAIL]")
+
+
+def test_many_matches_in_one_text(spark):
+    text = "".join(f"10.0.{i // 250}.{i % 250} é " for i in range(60_000))
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    started = time.monotonic()
+    found = find_personal_data(docs).first()
+    assert [(s["kind"], s["start"], s["end"]) for s in found["spans"]] == plain_spans(text)
+    assert found["clean_text"] == re.sub(r"10\.0\.([0-9]+)\.[0-9]+", lambda m: "[IP]" if int(m[1]) < 256 else m[0], text)
+    assert time.monotonic() - started < 60  # a list that is copied for each match takes many minutes
+
+
+def test_own_columns_stay(spark):
+    names = ["digest", "digest_", "known", "terms", "base", "own", "at", "text_", "spans"]
+    docs = spark.createDataFrame([(*names, "to a@b.cd")], [*names, "text"])
+    row = find_personal_data(docs).first().asDict()
+    assert all(row[n] == n for n in names[:-1]) and row["clean_text"] == "to [EMAIL]" and len(row["spans"]) == 1
