@@ -162,5 +162,5 @@ def without_near_duplicates(docs: DataFrame, shingle: int = 4, bits: int = 4) ->
     member = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
     kept = _grouped(docs, shingle, bits).groupBy("root").agg(F.min(member).alias("kept"))
     kept = kept.select(F.col("kept.doc_id").alias("kept_id"), F.col("kept.text_hash").alias("kept_hash"))
-    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.xxhash64("text") == F.col("kept_hash"))
+    same = docs["doc_id"].eqNullSafe(kept["kept_id"]) & (F.xxhash64(docs["text"]) == kept["kept_hash"])
     return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])

@@ -11,6 +11,8 @@ from saleshouse.llm.mixing import mix_documents, mix_sources
 from saleshouse.llm.simhash import near_duplicates, without_near_duplicates
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, extra string"
+#: Columns of the documents that are named like helpers of the stages.
+CLASHING = "kept_id kept_hash digest_ spans clean_text whole cut cut_source copy found_language others own row".split()
 WORDS = {"en": "the and that thing with other from which would".split(), "de": "und der nicht werden eine über schön zwischen".split()}
 
 
@@ -23,7 +25,8 @@ def corpus(spark):
     rows += [(200 + i, rows[4][1], "en", "a") for i in range(30)]  # copies
     rows += [(300, None, None, None), (301, "", "en", "b"), (302, "12 34 - 56", None, "b"), (4, rows[4][1], "en", "a")]
     rows += [(None, rows[5][1] + " mehr", None, "b"), (303, "write to made.up@example.org about the other thing", "en", "a")]
-    return spark.createDataFrame([(i, t, g, s, len(t or ""), "x") for i, t, g, s in rows], SCHEMA)
+    docs = spark.createDataFrame([(i, t, g, s, len(t or ""), "x") for i, t, g, s in rows], SCHEMA)
+    return docs.select("*", *[F.lit(c).alias(c) for c in CLASHING])
 
 
 def test_stages(spark, tmp_path):
@@ -34,6 +37,7 @@ def test_stages(spark, tmp_path):
         found[name] = docs.collect()
         if name != "pieces":
             assert docs.columns == corpus(spark).columns == result.columns
+            assert all(r[c] == c for r in found[name] for c in CLASHING)
     ids = {name: [r["doc_id"] for r in rows] for name, rows in found.items()}
     assert set(range(120)) <= set(ids["language"]) and not {300, 301, 302} & set(ids["language"])
     assert ids["near_duplicates"].count(4) == 1 and not set(range(200, 230)) & set(ids["near_duplicates"])
@@ -72,3 +76,10 @@ def test_unlabelled_documents_stay(spark):
     kept = pipeline.known_language(spark, docs, "")
     assert kept.columns == docs.columns
     assert kept.count() == docs.count() - 3  # those without letters
+
+
+def test_run_leaves_the_session_as_it_was(spark, tmp_path):
+    corpus(spark).write.parquet(str(tmp_path / "documents.parquet"))
+    before = spark.conf.get(pipeline.BATCH_SETTING)
+    assert pipeline.run(spark, str(tmp_path)).count() > 0
+    assert spark.conf.get(pipeline.BATCH_SETTING) == before
