@@ -21,11 +21,26 @@ from saleshouse.llm.storage import Scratch
 
 #: Rows that a Python worker gets at a time.  Texts are long and a batch is held whole.
 BATCH_ROWS = 500
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def _in_short_batches(spark: SparkSession) -> None:
     """Lower the session's batch size for Python functions; it counts when the stage's result is written."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    spark.conf.set(BATCH_SETTING, BATCH_ROWS)
+
+
+#: Columns that the stages work with.
+USED = ("doc_id", "text", "lang", "source")
+
+
+def _apart(docs: DataFrame) -> DataFrame:
+    """The documents with all columns that no stage works with in one, so that no stage's own columns clash with them."""
+    return docs.select(*USED, F.struct(F.lit(0), *[c for c in docs.columns if c not in USED]).alias("others"))
+
+
+def _together(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """The documents of :func:`_apart` with their columns as before."""
+    return docs.select(*[F.col(c) if c in USED else F.col("others")[c].alias(c) for c in columns])
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,26 +52,26 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     model = language.train(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = docs.withColumn("found_language", language.identify(docs, model))
+    found = _apart(docs).withColumn("found_language", language.identify(docs, model))
     kept = found.where((F.col("found_language.lang") != language.UNKNOWN) & ~F.col("found_language.ambiguous"))
-    return kept.withColumn("lang", F.col("found_language.lang")).select(*docs.columns)
+    return _together(kept.withColumn("lang", F.col("found_language.lang")), docs.columns)
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates."""
     _in_short_batches(spark)
-    return without_near_duplicates(docs, shingle=4, bits=4)
+    return _together(without_near_duplicates(_apart(docs), shingle=4, bits=4), docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with personal data and the terms that reveal it replaced by their kind."""
-    clean = find_personal_data(docs).withColumn("text", F.col("clean_text"))
-    return clean.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    clean = find_personal_data(_apart(docs)).withColumn("text", F.col("clean_text"))
+    return _together(clean, docs.columns).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Sources mixed by weight; documents repeat or go as their source's target asks."""
-    return mix_documents(docs)
+    return _together(mix_documents(_apart(docs)), docs.columns)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -77,8 +92,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the documents of a folder; returns the encoded corpus."""
-    scratch, docs = Scratch(spark, "corpus"), documents(spark, folder)
-    for name, stage in STAGES:
-        docs = scratch.save(stage(spark, docs, folder), name)
+    """Apply all stages to the documents of a folder; returns the encoded corpus.
+
+    The session's batch size is afterwards what it was before.
+    """
+    scratch, docs, before = Scratch(spark, "corpus"), documents(spark, folder), spark.conf.get(BATCH_SETTING)
+    try:
+        for name, stage in STAGES:
+            docs = scratch.save(stage(spark, docs, folder), name)
+    finally:
+        spark.conf.set(BATCH_SETTING, before)
     return docs
