@@ -22,12 +22,13 @@ def brute(queries: dict, data: dict, k: int) -> list[tuple]:
 @pytest.mark.parametrize("spread,pivots", [(5, 8), (200, 3), (2**28, 4)])
 def test_equals_brute_force(spark, monkeypatch, spread, pivots):
     monkeypatch.setattr(neighbours, "DATA_BLOCK", 90)
-    monkeypatch.setattr(neighbours, "QUERY_BLOCK", 4)
+    monkeypatch.setattr(neighbours, "QUERY_BLOCK", 12)
     random = np.random.default_rng(spread)
     centres = random.integers(-spread, spread, (5, 6))
     data = {i: (centres[i % 5] + random.integers(-2, 3, 6)).tolist() for i in range(300)}
     data |= {1000 + i: data[7] for i in range(40)} | {2000: [1, 2], 2001: []}  # copies, a short one, an empty one
-    rows = spark.createDataFrame([*data.items(), (3000, None)], "id long, vector array<long>")
+    unusable = [(3000, None), (3010, [1, None]), (None, [9, 9])]
+    rows = spark.createDataFrame([*data.items(), *unusable], "id long, vector array<long>")
     found = neighbours.top_products(rows.where("id % 10 = 0"), rows, k=5, pivots=pivots).collect()
     assert sorted(map(tuple, found)) == brute({i: v for i, v in data.items() if i % 10 == 0}, data, 5)
 
@@ -50,3 +51,24 @@ def test_rows_with_the_query_s_id_take_no_place(spark):
     data = spark.createDataFrame(rows, "id long, vector array<long>")
     found = neighbours.top_products(data.where("id = 1"), data, k=3, pivots=64).orderBy("rank").collect()
     assert [(r["vec_id"], r["score"]) for r in found] == [(2, -200), (3, -300), (4, -400)]
+
+
+def test_queries_skip_cells_that_cannot_win(spark, monkeypatch):
+    """Of forty distant clusters a query asks few, and the data is never copied."""
+    sent, solve = [], neighbours.solve_in_blocks
+
+    def counted(asks, placed, *rest):
+        sent.append((asks.count(), placed.count()))
+        return solve(asks, placed, *rest)
+
+    monkeypatch.setattr(neighbours, "solve_in_blocks", counted)
+    random = np.random.default_rng(1)
+    centres = random.normal(size=(40, 16))
+    centres *= 10_000 / np.linalg.norm(centres, axis=1)[:, None]
+    data = {i: (centres[i % 40] + random.integers(-50, 51, 16)).astype(int).tolist() for i in range(2000)}
+    rows = spark.createDataFrame([*data.items()], "id long, vector array<long>")
+    queries = {i: v for i, v in data.items() if i % 20 == 1}
+    found = neighbours.top_products(rows.where("id % 20 = 1"), rows, k=5, pivots=200).collect()
+    assert sorted(map(tuple, found)) == brute(queries, data, 5)
+    assert [held for _, held in sent] == [2000, 2000]
+    assert sent[0][0] == 100 and sent[1][0] < 0.15 * 100 * 200
