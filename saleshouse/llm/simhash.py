@@ -5,10 +5,12 @@ segments of two, and a fingerprint becomes the vector of its segments' bit
 counts.  The Manhattan distance of two such vectors never exceeds the number of
 differing bits, so pairs within ``k`` bits are found among pairs within
 Manhattan distance ``k``.  For that range join the segments are grouped into
-``k + AGREEING`` bands.  The distance adds up over the bands, so two vectors
-within ``k`` agree wholly in at least :data:`AGREEING` bands and meet in the
-grid cell that those bands' counts name.  In a cell the exact number of
-differing bits decides.
+``k + a`` bands.  The distance adds up over the bands, so two vectors within
+``k`` agree wholly in at least ``a`` bands and meet in the grid cell that those
+bands' counts name.  Near fingerprints that meet there have the same bits in these
+bands too, so a cell is sorted by them and falls into groups; within a group the
+exact number of differing bits decides.  ``a`` grows with the logarithm of the
+number of fingerprints, so that groups stay small however large the corpus is.
 """
 
 from __future__ import annotations
@@ -27,10 +29,10 @@ from saleshouse.llm.storage import Scratch
 from saleshouse.llm.words import shingle_hashes
 
 SEGMENTS = 32
-#: Bands in which a near pair must agree; more make cells smaller and their number larger.
+#: Fewest bands in which a near pair must agree; more make cells smaller and their number larger.
 AGREEING = 3
-#: In cells up to this size all members are compared at once.
-SMALL_CELL = 16
+#: In groups up to this size all members are compared at once.
+SMALL_GROUP = 16
 LOW_BITS = 0x5555555555555555
 
 
@@ -54,10 +56,16 @@ def fingerprints(text: Column | str, shingle: int) -> Column:
     return of((F.col(text) if isinstance(text, str) else text).cast("binary"))
 
 
-def band_masks(bits: int) -> list[int]:
+def agreeing_bands(bits: int, fingerprints: int) -> int:
+    """Bands to agree in, so that they hold a bit for each doubling of the number of fingerprints."""
+    fitting = (a for a in range(AGREEING, SEGMENTS - bits) if 2 * SEGMENTS * a >= (bits + a) * fingerprints.bit_length())
+    return next(fitting, SEGMENTS - bits)
+
+
+def band_masks(bits: int, agreeing: int = AGREEING) -> list[int]:
     """For every choice of bands that a near pair may agree in, the bits of their segments (signed)."""
-    bands = np.array_split(np.arange(SEGMENTS), bits + AGREEING)
-    masks = [sum(3 << (2 * int(s)) for b in chosen for s in b) for chosen in combinations(bands, AGREEING)]
+    bands = np.array_split(np.arange(SEGMENTS), bits + agreeing)
+    masks = [sum(3 << (2 * int(s)) for b in chosen for s in b) for chosen in combinations(bands, agreeing)]
     return [m - (1 << 64) if m >> 63 else m for m in masks]
 
 
@@ -66,9 +74,9 @@ def differing(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def spanning_links(members: np.ndarray, bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Links that connect whatever near pairs connect in one cell, at most one per member.
+    """Links that connect whatever near pairs connect in one group, at most one per member.
 
-    Each visited member is compared with those not reached yet, so a cell full
+    Each visited member is compared with those not reached yet, so a group full
     of near copies takes one comparison per member and yields one link each.
     """
     waiting = members
@@ -83,43 +91,48 @@ def spanning_links(members: np.ndarray, bits: int) -> Iterator[tuple[np.ndarray,
                     frontier.append(reached)
 
 
+def group_starts(rows: np.ndarray) -> np.ndarray:
+    """Where a new cell or, within a cell, other bits begin in sorted rows of cell, same bits and fingerprint."""
+    return np.flatnonzero(np.append(True, (rows[1:, :2] != rows[:-1, :2]).any(axis=1))[: len(rows)])
+
+
 def near_links(prints: DataFrame, bits: int) -> DataFrame:
     """Links a, b between distinct fingerprints that connect all pairs within ``bits`` bits."""
     low = F.col("fp").bitwiseAND(F.lit(LOW_BITS))
     high = F.shiftrightunsigned("fp", 1).bitwiseAND(F.lit(LOW_BITS))
     # Bit count of each two-bit segment, in place: 2 if both are set, 1 if one is.
     counts = F.shiftleft(low.bitwiseAND(high), 1).bitwiseOR(low.bitwiseXOR(high))
-    masks = F.array(*[F.lit(m).cast("long") for m in band_masks(bits)])
+    masks = F.array(*[F.lit(m).cast("long") for m in band_masks(bits, agreeing_bands(bits, prints.count()))])
+    agreed = F.col("counts").bitwiseAND(F.col("mask"))
     cells = (
         prints.select("fp", counts.alias("counts"), F.posexplode(masks).alias("band", "mask"))
-        .select("fp", F.xxhash64("band", F.col("counts").bitwiseAND(F.col("mask"))).alias("cell"))
+        .select(F.xxhash64("band", agreed).alias("cell"), F.col("fp").bitwiseAND(F.col("mask")).alias("same"), "fp")
         .repartition("cell")
-        .sortWithinPartitions("cell")
+        .sortWithinPartitions("cell", "same")
     )
 
     def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = [np.zeros((0, 2), np.int64)]  # the last cell, which may go on in the next batch
+        held = [np.zeros((0, 3), np.int64)]  # the last group, which may go on in the next batch
         for batch in batches:
-            new = batch[["cell", "fp"]].to_numpy()
-            if len(new) and held[-1].size and new[-1, 0] == held[-1][0, 0]:
+            new = batch[["cell", "same", "fp"]].to_numpy()
+            if len(new) and len(held[-1]) and (new[-1, :2] == held[-1][0, :2]).all():
                 held.append(new)
                 continue
             rows = np.concatenate([*held, new])
-            last = np.searchsorted(rows[:, 0], rows[-1, 0]) if len(rows) else 0
+            last = group_starts(rows)[-1] if len(rows) else 0
             held = [rows[last:]]
             yield linked(rows[:last])
         yield linked(np.concatenate(held))
 
     def linked(rows: np.ndarray) -> pd.DataFrame:
-        cell, fp = rows[:, 0], rows[:, 1]
-        starts = np.flatnonzero(np.concatenate(([True], cell[1:] != cell[:-1]))) if len(cell) else np.zeros(0, int)
-        sizes = np.diff(np.append(starts, len(cell)))
+        fp, starts = rows[:, 2], group_starts(rows)
+        sizes = np.diff(np.append(starts, len(rows)))
+        group, small = np.repeat(np.arange(len(sizes)), sizes), np.repeat(sizes <= SMALL_GROUP, sizes)
         found = [(fp[:0], fp[:0])]
-        small = np.repeat(sizes <= SMALL_CELL, sizes)
-        for step in range(1, min(SMALL_CELL, len(cell))):
-            near = (cell[step:] == cell[:-step]) & small[step:] & (differing(fp[step:], fp[:-step]) <= bits)
+        for step in range(1, min(SMALL_GROUP, len(rows))):
+            near = (group[step:] == group[:-step]) & small[step:] & (differing(fp[step:], fp[:-step]) <= bits)
             found.append((fp[:-step][near], fp[step:][near]))
-        for i in np.flatnonzero(sizes > SMALL_CELL):
+        for i in np.flatnonzero(sizes > SMALL_GROUP):
             found += spanning_links(fp[starts[i] : starts[i] + sizes[i]], bits)
         a, b = (np.concatenate(side) for side in zip(*found))
         return pd.DataFrame({"a": a, "b": b}).drop_duplicates()

@@ -42,14 +42,15 @@ def test_fingerprint(text):
 
 def test_embedding_bands_meet():
     """Any two fingerprints within the distance share the counts of one choice of bands."""
-    rng, masks = random.Random(3), simhash.band_masks(4)
+    rng = random.Random(3)
     count = lambda x: (x & simhash.LOW_BITS) + (x >> 1 & simhash.LOW_BITS)
-    for _ in range(500):
+    for turn in range(500):
+        masks = simhash.band_masks(4, 3 + turn % 3)
         a = rng.getrandbits(64)
         b = a
         for bit in rng.sample(range(64), 4):
             b ^= 1 << bit
-        assert any(count(a) & m % 2**64 == count(b) & m % 2**64 for m in masks)
+        assert any(count(a) & m % 2**64 == count(b) & m % 2**64 and (a ^ b) & m % 2**64 == 0 for m in masks)
 
 
 def test_groups_equal_all_pairs(spark):
@@ -74,6 +75,29 @@ def test_groups_equal_all_pairs(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_more_bands_agree_in_larger_tables():
+    assert [simhash.agreeing_bands(4, n) for n in (0, 10**6, 10**9, 10**11)] == [3, 3, 4, 6]
+    assert simhash.agreeing_bands(31, 10**9) == 1
+
+
+def test_crowded_cell_falls_into_groups(spark, monkeypatch):
+    """Fingerprints with equal counts share all cells, yet no group to be compared is large."""
+
+    def large_group(members, bits):
+        raise AssertionError(f"{len(members)} fingerprints in one group")
+
+    rng = random.Random(11)
+    prints = {sum(rng.choice((1, 2)) << (2 * s) for s in range(31)) for _ in range(3000)}  # one bit in each segment
+    prints |= {p ^ 3 for p in list(prints)[:200]}  # two bits away, with equal counts
+    monkeypatch.setattr(simhash, "spanning_links", large_group)
+    rows = spark.createDataFrame([(p,) for p in prints], "fp long")
+    found = {frozenset((r["a"], r["b"])) for r in simhash.near_links(rows, 4).collect()}
+    ordered = np.array(sorted(prints))
+    assert all((a ^ b).bit_count() <= 4 for a, b in found)
+    reach = {(int(a), int(b)) for i, a in enumerate(ordered) for b in ordered[i + 1 :][simhash.differing(ordered[i + 1 :], a) <= 4]}
+    assert found == {frozenset(pair) for pair in reach}
+
+
 def test_large_cell_is_connected():
     rng = random.Random(7)
     centre = rng.getrandbits(62)
