@@ -33,6 +33,8 @@ SEGMENTS = 32
 AGREEING = 3
 #: In groups up to this size all members are compared at once.
 SMALL_GROUP = 16
+#: Rows gathered before their groups are compared; a session's batches may be much shorter.
+GATHERED = 1 << 16
 LOW_BITS = 0x5555555555555555
 
 
@@ -112,14 +114,14 @@ def near_links(prints: DataFrame, bits: int) -> DataFrame:
     )
 
     def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = [np.zeros((0, 3), np.int64)]  # the last group, which may go on in the next batch
+        held, waiting = [np.zeros((0, 3), np.int64)], 0  # first in it is the last group, which may go on
         for batch in batches:
-            new = batch[["cell", "same", "fp"]].to_numpy()
-            if len(new) and len(held[-1]) and (new[-1, :2] == held[-1][0, :2]).all():
-                held.append(new)
+            held.append(batch[["cell", "same", "fp"]].to_numpy())
+            waiting += len(batch)
+            if waiting < GATHERED:
                 continue
-            rows = np.concatenate([*held, new])
-            last = group_starts(rows)[-1] if len(rows) else 0
+            rows, waiting = np.concatenate(held), 0
+            last = group_starts(rows)[-1]
             held = [rows[last:]]
             yield linked(rows[:last])
         yield linked(np.concatenate(held))

@@ -53,7 +53,9 @@ def test_embedding_bands_meet():
         assert any(count(a) & m % 2**64 == count(b) & m % 2**64 and (a ^ b) & m % 2**64 == 0 for m in masks)
 
 
-def test_groups_equal_all_pairs(spark):
+def test_groups_equal_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "GATHERED", 50)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 20)
     rng = random.Random(5)
     vocabulary = [f"w{i}" for i in range(400)]
     rows = [(0, None, "x"), (1, "", "x"), (2, " \n", None), (3, "One", "y"), (4, "one", "y"), (3, "One", "y")]
@@ -73,6 +75,7 @@ def test_groups_equal_all_pairs(spark):
         assert row["fp"] & (2**64 - 1) == prints[row["doc_id"]]
         assert row["component_id"] == want[row["doc_id"]]
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
 def test_more_bands_agree_in_larger_tables():
