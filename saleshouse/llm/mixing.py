@@ -94,7 +94,9 @@ def mix_documents(docs: DataFrame, cycle: tuple[float, ...] = (5, 2, 1), most: f
     mixed = mix_sources(docs, cycle, most)
     partly = F.when(F.col("taken") > F.col("whole") * F.col("size"), F.col("place"))
     cuts = mixed.groupBy(F.col("source").alias("cut_source")).agg(F.max("whole").alias("whole"), F.max(partly).alias("cut"))
-    again = F.coalesce((spread_key("doc_id", "text") <= F.col("cut")).cast("int"), F.lit(0))
-    copies = F.when(word_count("text") > 0, F.col("whole").cast("int") + again).otherwise(0)
-    repeated = docs.join(F.broadcast(cuts), F.col("source").eqNullSafe(F.col("cut_source")))
-    return repeated.withColumn("copy", F.explode(F.array_repeat(F.lit(1), copies))).select(*docs.columns)
+    again = F.coalesce((spread_key("own.doc_id", "own.text") <= F.col("cut")).cast("int"), F.lit(0))
+    copies = F.when(word_count("own.text") > 0, F.col("whole").cast("int") + again).otherwise(0)
+    # The documents' columns travel in one, so that none of them clashes with those of the cuts.
+    own = docs.select(F.struct(*docs.columns).alias("own"))
+    repeated = own.join(F.broadcast(cuts), F.col("own.source").eqNullSafe(F.col("cut_source")))
+    return repeated.withColumn("copy", F.explode(F.array_repeat(F.lit(1), copies))).select("own.*")
