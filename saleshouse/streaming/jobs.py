@@ -31,6 +31,8 @@ UNIQUE_REQUESTS = "unique_requests"
 UNIQUE_UPDATES = "unique_updates"
 SHIPMENTS = "shipments"
 
+DELIVERY_EVENT_COLUMNS = "update_id long, order_id string, day date"
+
 
 def change_log_path(wh: Warehouse) -> str:
     return f"{wh.root}/_changes"
@@ -54,6 +56,12 @@ def _start(df: DataFrame, wh: Warehouse, job: str, fn, available_now: bool, ever
     return writer.start()
 
 
+def _kept(wh: Warehouse, name: str, columns: str) -> DataFrame:
+    """The rows that a stream has stored under ``name`` so far; none before its first row."""
+    path = f"{wh.root}/{name}"
+    return wh.spark.read.schema(columns).parquet(path) if wh.has_file(path) else wh.spark.createDataFrame([], columns)
+
+
 def _unseen(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """Rows whose ``key`` is not stored yet; the stored keys are first narrowed to the batch's."""
     return rows.join(stored.select(key).join(rows.select(key), key, "left_semi"), key, "left_anti")
@@ -349,7 +357,7 @@ def stream_daily_deliveries(wh: Warehouse, updates: DataFrame, available_now: bo
 def daily_deliveries(wh: Warehouse) -> DataFrame:
     """Deliveries and distinct orders per day over the stored delivery events."""
     return (
-        wh.spark.read.parquet(f"{wh.root}/{DELIVERY_EVENTS}")
+        _kept(wh, DELIVERY_EVENTS, DELIVERY_EVENT_COLUMNS)
         .groupBy("day")
         .agg(F.count(F.lit(1)).alias("deliveries"), F.count_distinct("order_id").alias("orders"))
     )

@@ -18,21 +18,23 @@ CHANGE_SCHEMA = T.StructType(
 
 def _file_stream(spark: SparkSession, folder: str, pattern: str, schema: T.StructType,
                  max_files_per_trigger: int | None) -> DataFrame:
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """The Parquet files whose names match ``pattern``, and those in subfolders with such names."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # In braces even a plain name is a pattern, which may stand for a file as well as for a folder.
+    return reader.parquet(f"{folder.rstrip('/')}/{{{pattern}}}")
 
 
 def request_stream(spark: SparkSession, folder: str, pattern: str = "order_requests*.parquet",
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Order requests arriving as Parquet files in ``folder``, in file order."""
+    """Order requests arriving as Parquet files, or as tables of several files, in ``folder``, in file order."""
     return _file_stream(spark, folder, pattern, REQUEST_SCHEMA, max_files_per_trigger)
 
 
 def update_stream(spark: SparkSession, folder: str, pattern: str = "status_updates*.parquet",
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Status changes arriving as Parquet files in ``folder``, in file order."""
+    """Status changes arriving as Parquet files, or as tables of several files, in ``folder``, in file order."""
     return _file_stream(spark, folder, pattern, UPDATE_SCHEMA, max_files_per_trigger)
 
 

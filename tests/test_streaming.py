@@ -15,7 +15,7 @@ from saleshouse.operators.sales import build_sales
 from saleshouse.plans import build, lifecycle
 from saleshouse.sources.exports import read_requests, read_updates
 from saleshouse.sources.warehouse import Warehouse
-from saleshouse.streaming import jobs
+from saleshouse.streaming import catchup, jobs
 from saleshouse.streaming.sources import request_stream, update_stream
 from tests.helpers import assert_same_rows, rows_of
 
@@ -198,3 +198,22 @@ def test_daily_deliveries_count_each_update_once(spark, odd_dir, update_files):
         F.count_distinct("update_id").alias("deliveries"), F.count_distinct("order_id").alias("orders")
     )
     assert_same_rows(rows_of(jobs.daily_deliveries(wh)), rows_of(expected))
+
+
+def test_streams_read_tables_of_several_files(spark, odd_dir, request_files, update_files):
+    """A table may be a folder of files under the table's name."""
+    folder = tempfile.mkdtemp(prefix="tables-")
+    for (source, _), name in ((request_files, "order_requests.parquet"), (update_files, "status_updates.parquet")):
+        os.symlink(source, os.path.join(folder, name))
+    wh = Warehouse.fresh(spark, prefix="stream").ensure()
+    drain(jobs.stream_unique_requests(wh, request_stream(spark, folder, "order_requests.parquet"), available_now=True))
+    drain(jobs.stream_daily_deliveries(wh, update_stream(spark, folder), available_now=True))
+    assert_same_rows(rows_of(jobs.unique_requests(wh)), rows_of(read_requests(spark, odd_dir).distinct()))
+    assert wh.spark.read.parquet(f"{wh.root}/{jobs.DELIVERY_EVENTS}").count() > 0
+
+
+@pytest.mark.parametrize("query", ["stream_daily_deliveries"])
+def test_streams_without_any_file_give_no_rows(spark, tmp_path, small_dir, query):
+    for name in ("shop_customers", "shop_products"):
+        os.symlink(os.path.join(small_dir, f"{name}.parquet"), tmp_path / f"{name}.parquet")
+    assert getattr(catchup, query)(spark, str(tmp_path)).collect() == []
