@@ -168,7 +168,6 @@ def erase_persons(spark: SparkSession, export_dir: str) -> DataFrame:
     """
     wh = _loaded(spark, export_dir, build.BASE_TABLES)
     wh.replace("sales", build_sales(wh.tables(build.BASE_TABLES)))
-    build.store_offers(wh)
     resolved = ops.resolve_requests(read_requests(spark, export_dir), wh.table("customers"), wh.table("product_offers"))
     asked = resolved.where(ops.outcome_column() == ops.NO_PRODUCT).select("unique_id")
     erasure.erase_persons(wh, materialize(asked.distinct(), "erasure-requests"))

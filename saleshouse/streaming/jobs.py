@@ -32,6 +32,7 @@ UNIQUE_UPDATES = "unique_updates"
 SHIPMENTS = "shipments"
 
 DELIVERY_EVENT_COLUMNS = "update_id long, order_id string, day date"
+OUTCOME_EVENT_COLUMNS = "request_id long, requested_at timestamp_ntz, outcome string"
 
 
 def change_log_path(wh: Warehouse) -> str:
@@ -374,7 +375,7 @@ def unique_updates(wh: Warehouse) -> DataFrame:
 def request_outcome_counts(wh: Warehouse) -> DataFrame:
     """Requests per (one-hour event-time window, outcome) over the stored request outcomes."""
     return (
-        wh.spark.read.parquet(f"{wh.root}/{OUTCOME_EVENTS}")
+        _kept(wh, OUTCOME_EVENTS, OUTCOME_EVENT_COLUMNS)
         .groupBy(F.window("requested_at", "1 hour").start.alias("window_start"), "outcome")
         .agg(F.count(F.lit(1)).alias("requests"))
     )
