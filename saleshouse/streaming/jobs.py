@@ -33,6 +33,7 @@ SHIPMENTS = "shipments"
 
 DELIVERY_EVENT_COLUMNS = "update_id long, order_id string, day date"
 OUTCOME_EVENT_COLUMNS = "request_id long, requested_at timestamp_ntz, outcome string"
+SHIPMENT_COLUMNS = "update_id long, order_id string, delivered_at timestamp_ntz, shipped_at timestamp_ntz"
 
 
 def change_log_path(wh: Warehouse) -> str:
@@ -216,7 +217,7 @@ def stream_shipping_times(wh: Warehouse, updates: DataFrame, limit: str = "30 da
 
 def shipping_times(wh: Warehouse) -> DataFrame:
     """Each matched delivery with its latest shipping and the days between them."""
-    latest = wh.spark.read.parquet(f"{wh.root}/{SHIPMENTS}").groupBy("update_id", "order_id", "delivered_at").agg(
+    latest = _kept(wh, SHIPMENTS, SHIPMENT_COLUMNS).groupBy("update_id", "order_id", "delivered_at").agg(
         F.max("shipped_at").alias("shipped_at")
     )
     days = F.timestamp_diff("MICROSECOND", F.col("shipped_at"), F.col("delivered_at")) / F.lit(86400e6)

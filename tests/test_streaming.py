@@ -212,7 +212,7 @@ def test_streams_read_tables_of_several_files(spark, odd_dir, request_files, upd
     assert wh.spark.read.parquet(f"{wh.root}/{jobs.DELIVERY_EVENTS}").count() > 0
 
 
-@pytest.mark.parametrize("query", ["stream_daily_deliveries", "stream_request_outcome_counts"])
+@pytest.mark.parametrize("query", ["stream_daily_deliveries", "stream_request_outcome_counts", "stream_shipping_times"])
 def test_streams_without_any_file_give_no_rows(spark, tmp_path, small_dir, query):
     for name in ("shop_customers", "shop_products"):
         os.symlink(os.path.join(small_dir, f"{name}.parquet"), tmp_path / f"{name}.parquet")
