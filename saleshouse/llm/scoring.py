@@ -1,11 +1,13 @@
 """Log probabilities of texts under a word model learnt from the corpus.
 
-The model reads a text two words at a time; the end counts as a word.  A pair's
-probability mixes how often it was seen with what its words would give on their
-own, so the probabilities of all pairs add up to one, and so do those of all texts.
-
-Pairs have rounded counts in a log-frequency Bloom filter: a pair seen about
-``2 ** (q - 1)`` times is entered at the levels 1 to q, and its count is read back by
+Each word's probability depends on the word before it; the end counts as a word,
+and the first word follows an end.  It mixes how often the word followed that one
+with the word's own frequency, so the probabilities of all next words add up to
+one, and so do those of all texts.
+
+Pairs of neighbours have their counts in a log-frequency Bloom filter: a pair seen
+``2 ** (q - 1)`` times or more is entered at the levels 1 to q, and at one more for
+each further binary digit of its count that is set.  The count is read back by
 probing level after level until one is missing.  The filter can overrate a pair,
 once in about two million, and never loses one.  It grows with the corpus, so it
 is built in segments and stays in them: texts send the pairs they want to know to
@@ -17,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -30,14 +33,18 @@ from saleshouse.llm.words import SEED, part_of, slices, words
 #: Added to every word's count.
 SMOOTHING = 0.1
 #: Words and pairs with at least these shares of all tokens are sent to every worker, so at
-#: most 1,000,000 words and 100,000 pairs.  Other words are joined, other pairs sent to the filter.
-COMMON, COMMON_PAIR = 1e-6, 1e-5
-#: Weight of the pair counts against the words' own probabilities.
-PAIR_WEIGHT = 0.5
+#: most 1,000,000 words and 500,000 pairs.  Other words are joined, other pairs sent to the filter.
+COMMON, COMMON_PAIR = 1e-6, 2e-6
+#: The words' own probabilities count like so many more words seen after each word.
+PRIOR = 10
+#: Words whose counts lie within a factor of ``2 ** (1 / CLASSES)`` have the same probability of their own.
+CLASSES = 7
 #: Bits of the filter for each entry, and how many of them an entry sets.
 ENTRY_BITS, PROBES = 30, 20
+#: The filter's level for the last binary digit of a count; those for the digits before it follow.
+DIGITS = 32
 #: Bytes of text whose pairs share a segment of the filter.
-SEGMENT_OF = 1 << 25
+SEGMENT_OF = 1 << 24
 #: Bytes of text that a task counts before it hands the counts on, and that it scores together.
 AT_ONCE, SCORED_AT_ONCE = 1 << 23, 1 << 21
 
@@ -70,23 +77,24 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def pairs_of(tokens: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First and second token of every pair, and where each text's pairs start.
+def pairs_of(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The token before each token, and the token.
 
-    A text with an odd number of tokens closes with the end alone, as a pair of two ends.
+    All texts close with the end, so the end also stands before each text's first token.
     """
-    sizes = np.diff(np.append(starts, len(tokens)))
-    pairs = (sizes + 1) // 2
-    begins = np.cumsum(pairs) - pairs
-    first = np.repeat(starts, pairs) + 2 * (np.arange(pairs.sum()) - np.repeat(begins, pairs))
-    last = np.repeat(starts + sizes - 1, pairs)
-    return tokens[first], tokens[np.minimum(first + 1, last)], begins
+    return np.roll(tokens, 1), tokens
 
 
 def pair_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return _mixed(_mixed(first) + second.astype(np.uint64))
 
 
+def _first_place(pairs: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where each pair's probes of a level begin, and the steps between them."""
+    at = _mixed(pairs.astype(np.uint64) * np.uint64(64) + np.uint64(level))
+    return at, _mixed(at) | np.uint64(1)
+
+
 class PairFilter:
     """A segment of the log-frequency Bloom filter; pairs are 32-bit hashes."""
 
@@ -95,17 +103,19 @@ class PairFilter:
 
     @classmethod
     def of(cls, pairs: np.ndarray, counts: np.ndarray) -> PairFilter:
-        levels = levels_of(counts)
-        segment = cls(np.zeros(1 + int(levels.sum()) * ENTRY_BITS // 64, np.uint64))
-        for level in range(1, int(levels.max(initial=0)) + 1):
-            for word, bit in segment._places(pairs[levels >= level], level):
+        levels, counts = levels_of(counts), counts.astype(np.int64)
+        highest = int(levels.max(initial=0))
+        entries = {level: levels >= level for level in range(1, highest + 1)}
+        entries |= {DIGITS + digit: (levels > digit + 1) & (counts >> digit & 1 > 0) for digit in range(highest - 1)}
+        segment = cls(np.zeros(1 + sum(int(e.sum()) for e in entries.values()) * ENTRY_BITS // 64, np.uint64))
+        for level, entered in entries.items():
+            for word, bit in segment._places(pairs[entered], level):
                 np.bitwise_or.at(segment.bits, word, bit)
         return segment
 
     def _places(self, pairs: np.ndarray, level: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each probe of a level, the 64-bit word to look at and the bit in it."""
-        at = _mixed(pairs.astype(np.uint64) * np.uint64(64) + np.uint64(level))
-        step = _mixed(at) | np.uint64(1)
+        at, step = _first_place(pairs, level)
         for _ in range(PROBES):
             place = at % np.uint64(64 * len(self.bits))
             yield (place >> np.uint64(6)).astype(np.int64), np.uint64(1) << (place & np.uint64(63))
@@ -114,26 +124,40 @@ class PairFilter:
     def levels(self, pairs: np.ndarray) -> np.ndarray:
         """The level of every pair, 0 if it was never entered."""
         levels, left, level = np.zeros(len(pairs), np.int64), np.arange(len(pairs)), 0
-        while len(left):
+        while len(left) and level < DIGITS - 1:
             level += 1
-            there = np.ones(len(left), bool)
-            for word, bit in self._places(pairs[left], level):
-                on = np.flatnonzero(there)
-                if not len(on):
-                    break
-                there[on] = self.bits[word[on]] & bit[on] != 0
-            left = left[there]
+            left = left[self._entered(pairs[left], level)]
             levels[left] = level
         return levels
 
+    def _entered(self, pairs: np.ndarray, level: int) -> np.ndarray:
+        """The places in ``pairs`` of those that were entered at a level."""
+        left = np.arange(len(pairs))
+        at, step = _first_place(pairs, level)
+        for _ in range(PROBES):
+            place = at % np.uint64(64 * len(self.bits))
+            on = self.bits[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63)) & np.uint64(1) > 0
+            left, at, step = left[on], at[on], step[on]
+            at = at + step
+        return left
+
+    def counts(self, pairs: np.ndarray) -> np.ndarray:
+        """The count of every pair, 0 if it was never entered."""
+        levels = self.levels(pairs)
+        counts = np.where(levels > 0, 1 << np.maximum(levels - 1, 0), 0)
+        for digit in range(int(levels.max(initial=0)) - 1):
+            longer = np.flatnonzero(levels > digit + 1)
+            counts[longer[self._entered(pairs[longer], DIGITS + digit)]] += 1 << digit
+        return counts
+
 
 def levels_of(counts: np.ndarray) -> np.ndarray:
     return 1 + np.floor(np.log2(counts)).astype(np.int64)
 
 
-def rounded(levels: np.ndarray) -> np.ndarray:
-    """The count that stands for a level: near the middle of its range."""
-    return np.where(levels > 1, 2.0 ** (levels - 0.5), levels)
+def classes_of(counts: np.ndarray) -> np.ndarray:
+    """Numbers of the classes of words with like counts; 0 for words that are not common."""
+    return np.where(counts > 0, 1 + np.floor(CLASSES * np.log2(np.maximum(counts, 1))), 0).astype(np.uint8)
 
 
 @dataclass(frozen=True)
@@ -146,9 +170,7 @@ class WordModel:
     counts: np.ndarray
     segments: int
     pairs: np.ndarray
-    pair_levels: np.ndarray
-    #: Sum of all rounded pair counts.
-    pair_total: float
+    pair_counts: np.ndarray
 
     @property
     def denominator(self) -> float:
@@ -158,17 +180,24 @@ class WordModel:
         """Each token's count (0: not common)."""
         return _looked_up(self.hashes, self.counts, tokens)
 
-    def shares(self, counts: np.ndarray) -> np.ndarray:
-        """Probabilities of single words.  Rarer and unseen words share equally what the common ones leave."""
-        own = (counts + SMOOTHING) / self.denominator
-        left = 1 - (self.counts.sum() + SMOOTHING * len(self.counts)) / self.denominator
-        return np.where(counts > 0, own, left / (self.distinct - len(self.counts) + 1))
+    @cached_property
+    def shares(self) -> np.ndarray:
+        """The probability of one word of each class.  The words of a class share equally.
+
+        Class 0 has the rarer words and one for all unseen ones; it gets what the common ones leave.
+        """
+        classes = classes_of(self.counts)
+        number = np.bincount(classes, minlength=256)
+        total = np.bincount(classes, self.counts + SMOOTHING, minlength=256) / self.denominator
+        number[0], total[0] = self.distinct - len(self.counts) + 1, 1 - total.sum()
+        return total / np.maximum(number, 1)
 
-    def log_probabilities(self, levels: np.ndarray, alone: np.ndarray) -> np.ndarray:
-        """Log10 probabilities of pairs, from their levels and what their words give on their own."""
-        if not self.pair_total:
-            return np.log10(alone)
-        return np.log10(PAIR_WEIGHT * rounded(levels) / self.pair_total + (1 - PAIR_WEIGHT) * alone)
+    def log_counts(self, counts: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        """Log10 of how often words of some classes followed the ones before them, their own probabilities added.
+
+        Less the log10 of the earlier word's count and ``PRIOR``, this is the word's log10 probability.
+        """
+        return np.log10(counts + PRIOR * self.shares[classes])
 
 
 def _looked_up(keys: np.ndarray, values: np.ndarray, asked: np.ndarray) -> np.ndarray:
@@ -213,8 +242,8 @@ def train(docs: DataFrame, scratch: Scratch) -> tuple[WordModel, DataFrame, Data
     segments = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SEGMENT_OF
 
     def count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for _, tokens, starts in _token_slices(batches):
-            hashes, n = np.unique(pair_hashes(*pairs_of(tokens, starts)[:2]), return_counts=True)
+        for _, tokens, _ in _token_slices(batches):
+            hashes, n = np.unique(pair_hashes(*pairs_of(tokens)), return_counts=True)
             rows = [(s, hashes[i].astype("<u4").tobytes(), n[i].astype("<u4").tobytes()) for s, i in _by_segment(hashes, segments)]
             yield pd.DataFrame(rows, columns=["segment", "hashes", "counts"])
 
@@ -223,13 +252,13 @@ def train(docs: DataFrame, scratch: Scratch) -> tuple[WordModel, DataFrame, Data
         counts = np.bincount(number, weights=np.frombuffer(b"".join(rows["counts"]), "<u4"))
         often = counts >= COMMON_PAIR * total
         keys = (int(rows["segment"].iloc[0]) << 32) + hashes[often].astype(np.int64)
-        found = (rows["segment"].iloc[0], PairFilter.of(hashes, counts).bits.tobytes(), rounded(levels_of(counts)).sum(), keys, levels_of(counts[often]))
-        return pd.DataFrame([found], columns=["segment", "bits", "total", "pairs", "levels"])
+        found = (rows["segment"].iloc[0], PairFilter.of(hashes[~often], counts[~often]).bits.tobytes(), keys, counts[often].astype(np.int64))
+        return pd.DataFrame([found], columns=["segment", "bits", "pairs", "counts"])
 
     packed = texts.mapInPandas(count_pairs, "segment long, hashes binary, counts binary").groupBy("segment")
-    built = packed.applyInPandas(build, "segment long, bits binary, total double, pairs array<long>, levels array<long>")
+    built = packed.applyInPandas(build, "segment long, bits binary, pairs array<long>, counts array<long>")
     built = scratch.save(built, "filter")
-    often = built.select(F.explode(F.arrays_zip("pairs", "levels")).alias("p")).select("p.*").toPandas().sort_values("pairs")
+    often = built.select(F.explode(F.arrays_zip("pairs", "counts")).alias("p")).select("p.*").toPandas().sort_values("pairs")
     model = WordModel(
         total,
         distinct,
@@ -237,15 +266,14 @@ def train(docs: DataFrame, scratch: Scratch) -> tuple[WordModel, DataFrame, Data
         common["n"].to_numpy(np.int64),
         segments,
         often["pairs"].to_numpy(np.int64),
-        often["levels"].to_numpy(np.int64),
-        built.agg(F.sum("total")).first()[0] or 0.0,
+        often["counts"].to_numpy(np.int64),
     )
     return model, counted, built.select("segment", "bits")
 
 
 _SCORED = (
     "row long, doc_id long, n_tokens long, n_common long, shares double, score double, rare array<long>, "
-    "segment long, texts binary, hashes binary, alone binary"
+    "segment long, texts binary, sizes binary, hashes binary, classes binary"
 )
 
 
@@ -269,13 +297,11 @@ def score_documents(docs: DataFrame, learn: Column | None = None) -> DataFrame:
             counts = known.common_counts(tokens)
             ends, rare = np.append(starts[1:], len(tokens)), counts == 0
             base = np.where(rare, 0, np.log10((counts + SMOOTHING) / known.denominator))
-            first, second, begins = pairs_of(tokens, starts)
-            text = np.repeat(np.arange(len(part)), np.diff(np.append(begins, len(first))))
-            hashes, single = pair_hashes(first, second), first == END
-            alone = known.shares(known.common_counts(first)) * np.where(single, 1, known.shares(known.common_counts(second)))
+            text, classes = np.repeat(np.arange(len(part)), ends - starts), classes_of(counts)
+            hashes = pair_hashes(*pairs_of(tokens))
             keys = (part_of(hashes, known.segments).astype(np.int64) << 32) + hashes.astype("<u4")
-            levels = _looked_up(known.pairs, known.pair_levels, keys)
-            here = np.where(levels > 0, known.log_probabilities(levels, alone), 0)
+            often = _looked_up(known.pairs, known.pair_counts, keys)
+            here = np.where(often > 0, known.log_counts(often, classes), 0) - np.where(rare, 0, np.log10(counts + PRIOR))
             yield complete(
                 {
                     "row": part["row"].to_numpy(),
@@ -283,36 +309,36 @@ def score_documents(docs: DataFrame, learn: Column | None = None) -> DataFrame:
                     "n_tokens": ends - starts,
                     "n_common": np.add.reduceat(~rare, starts, dtype=np.int64),
                     "shares": np.add.reduceat(base, starts),
-                    "score": np.add.reduceat(here, begins),
+                    "score": np.add.reduceat(here, starts),
                     "rare": [tokens[a:b][rare[a:b]] for a, b in zip(starts, ends)],
                 }
             )
-            away = np.flatnonzero(levels == 0)
-            asked = [
-                (s, text[away[i]].astype("<u4").tobytes(), hashes[away[i]].astype("<u4").tobytes(), alone[away[i]].astype("<f4").tobytes())
-                for s, i in _by_segment(hashes[away], known.segments)
-            ]
+            away, asked = np.flatnonzero(often == 0), []
+            for segment, i in _by_segment(hashes[away], known.segments):
+                texts, sizes = np.unique(text[away[i]], return_counts=True)
+                packed = texts.astype("<u4"), sizes.astype("<u4"), hashes[away[i]].astype("<u4"), classes[away[i]]
+                asked.append((segment, *(values.tobytes() for values in packed)))
             # Rows of a batch are numbered without gaps, so a text is found by the first one's number.
-            yield complete({"row": part["row"].iloc[0], **pd.DataFrame(asked, columns=["segment", "texts", "hashes", "alone"])})
+            yield complete({"row": part["row"].iloc[0], **pd.DataFrame(asked, columns=["segment", "texts", "sizes", "hashes", "classes"])})
 
     def complete(values: dict) -> pd.DataFrame:
         return pd.DataFrame({**dict.fromkeys(field.split()[0] for field in _SCORED.split(", ")), **values})
 
     def look_up(segment: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        """For each run of texts, the log10 probabilities of every text's pairs in one segment, added up."""
-        found = pd.DataFrame({"row": asked["row"], "texts": asked["texts"], "scores": asked["alone"]})
+        """For each run of texts, every text's :meth:`WordModel.log_counts` in one segment, added up."""
+        found = pd.DataFrame({"row": asked["row"], "texts": asked["texts"], "scores": asked["sizes"]})
         if not len(asked):
             return found
         pairs = np.frombuffer(b"".join(asked["hashes"]), "<u4")
-        levels = np.zeros(len(pairs), np.int64)
+        counts = np.zeros(len(pairs), np.int64)
         if len(segment):
-            levels = PairFilter(np.frombuffer(segment["bits"].iloc[0], np.uint64)).levels(pairs)
-        scores = sent.value.log_probabilities(levels, np.frombuffer(b"".join(asked["alone"]), "<f4").astype(float))
-        texts = [np.frombuffer(t, "<u4") for t in asked["texts"]]
-        first = [np.flatnonzero(np.diff(t.astype(np.int64), prepend=-1)) for t in texts]
-        runs = np.split(scores, np.cumsum([len(t) for t in texts])[:-1])
-        found["texts"] = [t[f].tobytes() for t, f in zip(texts, first)]
-        found["scores"] = [np.add.reduceat(run, f).tobytes() for run, f in zip(runs, first)]
+            pairs, number = np.unique(pairs, return_inverse=True)
+            counts = PairFilter(np.frombuffer(segment["bits"].iloc[0], np.uint64)).counts(pairs)[number]
+        scores = sent.value.log_counts(counts, np.frombuffer(b"".join(asked["classes"]), np.uint8))
+        sizes = np.frombuffer(b"".join(asked["sizes"]), "<u4").astype(np.int64)
+        sums = np.add.reduceat(scores, np.cumsum(sizes) - sizes)
+        texts = asked["texts"].map(len).to_numpy() // 4
+        found["scores"] = [run.tobytes() for run in np.split(sums, np.cumsum(texts)[:-1])]
         return found
 
     def add_up(rows: pd.DataFrame) -> pd.DataFrame:
@@ -324,14 +350,16 @@ def score_documents(docs: DataFrame, learn: Column | None = None) -> DataFrame:
     texts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.col("text").cast("binary").alias("text"))
     stored = scratch.save(texts.mapInPandas(scored, _SCORED), "scored")
     found = stored.where("segment IS NULL")
-    asked = stored.where("segment IS NOT NULL").select("segment", "row", "texts", "hashes", "alone")
+    asked = stored.where("segment IS NOT NULL").select("segment", "row", "texts", "sizes", "hashes", "classes")
     away = segments.groupBy("segment").cogroup(asked.groupBy("segment")).applyInPandas(look_up, "row long, texts binary, scores binary")
     away = away.groupBy("row").applyInPandas(add_up, "row long, score_away double")
     rarer = counted.where(F.col("n") < COMMON * model.total)
     seen = F.coalesce("n", F.lit(0))
     rare = found.select("row", F.explode("rare").alias("token")).join(rarer, "token", "left").groupBy("row")
     rare = rare.agg(
-        F.count("n").alias("n_rare"), F.sum(F.log10((seen + SMOOTHING) / model.denominator)).alias("rare_shares")
+        F.count("n").alias("n_rare"),
+        F.sum(F.log10((seen + SMOOTHING) / model.denominator)).alias("rare_shares"),
+        F.sum(F.log10(seen + PRIOR)).alias("rare_before"),
     )
     return found.join(rare, "row", "left").join(away, "row", "left").select(
         "doc_id",
@@ -339,5 +367,5 @@ def score_documents(docs: DataFrame, learn: Column | None = None) -> DataFrame:
         (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(model.total).cast("long").alias("train_tokens"),
         (F.col("shares") + F.coalesce("rare_shares", F.lit(0.0))).alias("base_score"),
-        (F.col("score") + F.coalesce("score_away", F.lit(0.0))).alias("score"),
+        (F.col("score") + F.coalesce("score_away", F.lit(0.0)) - F.coalesce("rare_before", F.lit(0.0))).alias("score"),
     )

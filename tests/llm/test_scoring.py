@@ -19,7 +19,7 @@ def tokens(text: str | None) -> list[str]:
 
 def pairs(text: str | None) -> list[tuple[str, ...]]:
     found = tokens(text)
-    return [tuple(found[i : i + 2]) for i in range(0, len(found), 2)]
+    return list(zip(["\n", *found], found))
 
 
 @pytest.fixture(scope="module")
@@ -41,17 +41,25 @@ class PlainModel:
         self.total, self.distinct = sum(self.counts.values()), len(self.counts)
         self.all = self.total + 0.1 * (self.distinct + 1)
         self.common = {w for w, n in self.counts.items() if n >= common * self.total}
-        self.rounded = {p: 2 ** (int(math.log2(n)) + 0.5) if n > 1 else 1 for p, n in Counter(p for t in texts for p in pairs(t)).items()}
+        self.pairs = Counter(p for t in texts for p in pairs(t))
+        # Words with like counts share their probability.
+        self.classes = Counter(map(self.class_of, self.common))
+        self.shares = Counter()
+        for w in self.common:
+            self.shares[self.class_of(w)] += self.base(w) / self.classes[self.class_of(w)]
+
+    def class_of(self, word):
+        return math.floor(7 * math.log2(self.counts[word]))
 
     def base(self, word):
         return (self.counts[word] + 0.1) / self.all
 
     def alone(self, word):
         left = 1 - sum(map(self.base, self.common))
-        return self.base(word) if word in self.common else left / (self.distinct - len(self.common) + 1)
+        return self.shares[self.class_of(word)] if word in self.common else left / (self.distinct - len(self.common) + 1)
 
     def pair(self, pair):
-        return 0.5 * self.rounded.get(pair, 0) / sum(self.rounded.values()) + 0.5 * math.prod(map(self.alone, pair))
+        return (self.pairs[pair] + 10 * self.alone(pair[1])) / (self.counts[pair[0]] + 10)
 
 
 @pytest.mark.parametrize("common_pair, segment_of", [(scoring.COMMON_PAIR, scoring.SEGMENT_OF), (0.01, 2000), (2, 500)])
@@ -76,16 +84,25 @@ def test_scores(spark, rows, monkeypatch, common_pair, segment_of):
 
 
 def test_probabilities_of_all_texts_add_up(spark):
-    """All words after any beginning, the unseen ones together as one, have a probability of 1."""
+    """The texts of any length, all unseen words taken as one, have a probability of 1 together."""
     texts = ["a a b", "a b c c", "c", "", "a b", "b a b a", "d"] * 3
     vocabulary = ["a", "b", "c", "d", "unseen"]
-    # One word more, or two: everything that can follow an even number of words.
-    endings = ["", *vocabulary, *(f"{a} {b}" for a in vocabulary for b in vocabulary)]
-    rows = [(i, t) for i, t in enumerate(texts)] + [(100 + i, t) for i, t in enumerate(endings)] + [(200, "")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    asked = ["", *vocabulary, *(f"{a} {b}" for a in vocabulary for b in vocabulary)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)] + [(100 + i, t) for i, t in enumerate(asked)], "doc_id long, text string")
     found = {r["doc_id"]: 10 ** r["score"] for r in scoring.score_documents(docs, learn=F.col("doc_id") < 100).collect()}
-    ended, single, double = found[100], sum(found[100 + i] for i in range(1, 6)), sum(found[106 + i] for i in range(25))
-    assert ended + single + double / found[200] == pytest.approx(1)  # two words are followed by the end, as in no words
+    single, double = np.array([found[101 + i] for i in range(5)]), np.array([found[106 + i] for i in range(25)]).reshape(5, 5)
+    # One more word before a text multiplies its probability by that of the two words over that of the second one.
+    by_first_word = np.linalg.solve(np.eye(5) - double / single, single)
+    assert found[100] + by_first_word.sum() == pytest.approx(1)
+
+
+def test_every_pair_of_neighbours_counts(spark):
+    """Texts that differ in one pair only, at an odd or at an even place, are told apart."""
+    texts = ["a b c d e f"] * 50 + ["a", "b", "c", "d", "e", "f"] * 50
+    asked = ["a b c d e f", "b a c d e f", "a c b d e f", "x a b", "x b a"]
+    docs = spark.createDataFrame(list(enumerate(texts + asked)), "doc_id long, text string")
+    found = {r["doc_id"] - len(texts): r["score"] for r in scoring.score_documents(docs, learn=F.col("doc_id") < len(texts)).collect()}
+    assert found[0] > found[1] + 1 and found[0] > found[2] + 1 and found[3] > found[4] + 0.5
 
 
 def test_filter_keeps_counts():
@@ -95,6 +112,7 @@ def test_filter_keeps_counts():
     segment = scoring.PairFilter.of(pairs[:10_000], counts[:10_000])
     assert (segment.levels(pairs[:10_000]) == scoring.levels_of(counts[:10_000])).all()
     assert not segment.levels(pairs[10_000:]).any()
+    assert (segment.counts(pairs[:10_000]) == counts[:10_000]).all()
 
 
 def test_nothing_to_learn(spark):
