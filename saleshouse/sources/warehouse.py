@@ -54,6 +54,9 @@ PARTITIONED = {
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Ids are random digits, which this codec packs into half the space that the default one takes.
+CODEC = "zstd"
+
 # So many appended folders of like size are merged into one of the next size.
 MERGED_AT_ONCE = 8
 
@@ -68,7 +71,7 @@ def materialize(df: DataFrame, label: str = "table") -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{work_root(spark)}/_materialized/{label}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.parquet(path, compression=CODEC)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -150,10 +153,10 @@ class Warehouse:
         rows = df.select(*self.schema(name).fieldNames())
         self._written.setdefault(name, set()).add(folder)
         if name not in PARTITIONED:
-            rows.write.parquet(f"{self.path(name)}/{folder}")
+            rows.write.parquet(f"{self.path(name)}/{folder}", compression=CODEC)
             return [folder]
         column, _, sql = PARTITIONED[name]
-        rows.withColumn(column, F.expr(sql)).write.partitionBy(column).parquet(f"{self.path(name)}/{folder}")
+        rows.withColumn(column, F.expr(sql)).write.partitionBy(column).parquet(f"{self.path(name)}/{folder}", compression=CODEC)
         return [f"{folder}/{part}" for part in self._listed(f"{self.path(name)}/{folder}") if "=" in part]
 
     def _unused(self, name: str, versions: list[str]) -> list[str]:

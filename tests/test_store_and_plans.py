@@ -254,3 +254,13 @@ def test_placing_orders_reads_no_items_for_its_lookups(spark, shop, small_dir):
     resolved = ops.resolve_requests(read_requests(spark, small_dir), shop.table("customers"), offers)
     assert "/order_items/" not in plan_text(resolved)
     assert_same_rows(rows_of(offers), rows_of(ops.product_offers(shop.table("products"), shop.table("order_items"))))
+
+
+def test_stored_ids_take_little_more_than_their_information(spark):
+    """An id of 32 random hexadecimal digits holds 16 bytes."""
+    wh = Warehouse.fresh(spark, prefix="size").ensure()
+    ids = spark.range(50_000).select(F.md5(F.col("id").cast("string")).alias("customer_id"))
+    schema = wh.schema("customers")
+    wh.replace("customers", ids.select(*(F.lit(None).cast(f.dataType).alias(f.name) if f.name != "customer_id" else F.col(f.name) for f in schema)).coalesce(1))
+    files = wh.table("customers").inputFiles()
+    assert sum(os.path.getsize(f.removeprefix("file:").replace("///", "/")) for f in files) < 50_000 * 22
