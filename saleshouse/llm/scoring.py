@@ -23,6 +23,7 @@ from functools import cached_property
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,6 +48,8 @@ DIGITS = 32
 SEGMENT_OF = 1 << 24
 #: Bytes of text that a task counts before it hands the counts on, and that it scores together.
 AT_ONCE, SCORED_AT_ONCE = 1 << 23, 1 << 21
+#: Each text counts like so many more bytes, so that the texts of a run can be numbered in 16 bits.
+TEXT_BYTES = 64
 
 
 class _Hashes(dict):
@@ -95,6 +98,11 @@ def _first_place(pairs: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]
     return at, _mixed(at) | np.uint64(1)
 
 
+def _bit_at(at: np.ndarray, bits: int) -> np.ndarray:
+    """The bits, of fewer than ``2 ** 32``, that some 64-bit places fall on."""
+    return ((at >> np.uint64(32)) * np.uint64(bits) >> np.uint64(32)).view(np.int64)
+
+
 class PairFilter:
     """A segment of the log-frequency Bloom filter; pairs are 32-bit hashes."""
 
@@ -107,19 +115,13 @@ class PairFilter:
         highest = int(levels.max(initial=0))
         entries = {level: levels >= level for level in range(1, highest + 1)}
         entries |= {DIGITS + digit: (levels > digit + 1) & (counts >> digit & 1 > 0) for digit in range(highest - 1)}
-        segment = cls(np.zeros(1 + sum(int(e.sum()) for e in entries.values()) * ENTRY_BITS // 64, np.uint64))
+        on = np.zeros(8 + sum(int(e.sum()) for e in entries.values()) * ENTRY_BITS // 8 * 8, bool)
         for level, entered in entries.items():
-            for word, bit in segment._places(pairs[entered], level):
-                np.bitwise_or.at(segment.bits, word, bit)
-        return segment
-
-    def _places(self, pairs: np.ndarray, level: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each probe of a level, the 64-bit word to look at and the bit in it."""
-        at, step = _first_place(pairs, level)
-        for _ in range(PROBES):
-            place = at % np.uint64(64 * len(self.bits))
-            yield (place >> np.uint64(6)).astype(np.int64), np.uint64(1) << (place & np.uint64(63))
-            at = at + step
+            at, step = _first_place(pairs[entered], level)
+            for _ in range(PROBES):
+                on[_bit_at(at, len(on))] = True
+                at += step
+        return cls(np.packbits(on, bitorder="little"))
 
     def levels(self, pairs: np.ndarray) -> np.ndarray:
         """The level of every pair, 0 if it was never entered."""
@@ -135,10 +137,11 @@ class PairFilter:
         left = np.arange(len(pairs))
         at, step = _first_place(pairs, level)
         for _ in range(PROBES):
-            place = at % np.uint64(64 * len(self.bits))
-            on = self.bits[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63)) & np.uint64(1) > 0
-            left, at, step = left[on], at[on], step[on]
-            at = at + step
+            bit = _bit_at(at, 8 * len(self.bits))
+            on = self.bits[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 > 0
+            if not on.all():
+                left, at, step = left[on], at[on], step[on]
+            at += step
         return left
 
     def counts(self, pairs: np.ndarray) -> np.ndarray:
@@ -211,7 +214,7 @@ def _looked_up(keys: np.ndarray, values: np.ndarray, asked: np.ndarray) -> np.nd
 def _token_slices(batches: Iterator[pd.DataFrame], most: int = AT_ONCE) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray]]:
     """Runs of documents with all their tokens and where each document starts."""
     for batch in batches:
-        for part in slices(batch, batch["text"].map(lambda t: len(t or b"")), most):
+        for part in slices(batch, batch["text"].map(lambda t: TEXT_BYTES + len(t or b"")), most):
             found = [token_hashes(t) for t in part["text"]]
             lengths = np.array([len(f) for f in found])
             yield part, np.concatenate(found), np.cumsum(lengths) - lengths
@@ -219,9 +222,9 @@ def _token_slices(batches: Iterator[pd.DataFrame], most: int = AT_ONCE) -> Itera
 
 def _by_segment(hashes: np.ndarray, segments: int) -> Iterator[tuple[int, np.ndarray]]:
     """Each segment that some hashes belong to, and which ones these are."""
-    segment = part_of(hashes, segments).astype(np.int64)
+    segment = part_of(hashes, segments).astype(np.min_scalar_type(segments))  # short numbers are sorted faster
     order = np.argsort(segment, kind="stable")
-    first = np.flatnonzero(np.diff(segment[order], prepend=-1))
+    first = np.flatnonzero(np.diff(segment[order].astype(np.int64), prepend=-1))
     for a, b in zip(first, [*first[1:], len(order)]):
         yield int(segment[order[a]]), order[a:b]
 
@@ -271,10 +274,8 @@ def train(docs: DataFrame, scratch: Scratch) -> tuple[WordModel, DataFrame, Data
     return model, counted, built.select("segment", "bits")
 
 
-_SCORED = (
-    "row long, doc_id long, n_tokens long, n_common long, shares double, score double, rare array<long>, "
-    "segment long, texts binary, sizes binary, hashes binary, classes binary"
-)
+_TEXT = "row long, doc_id long, n_tokens long, n_common long, shares double, score double, rare array<long>, texts binary"
+_SCORED, _LOOKED_UP = f"segment long, {_TEXT}, hashes binary, classes binary", f"{_TEXT}, scores binary"
 
 
 def score_documents(docs: DataFrame, learn: Column | None = None) -> DataFrame:
@@ -291,7 +292,10 @@ def score_documents(docs: DataFrame, learn: Column | None = None) -> DataFrame:
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """A row for each text, and one for each segment with the pairs that it has to look up."""
+        """A row for each text, and one for each segment with the pairs that it has to look up.
+
+        Both go through the segments, so that nothing has to be stored before.
+        """
         known = sent.value
         for part, tokens, starts in _token_slices(batches, SCORED_AT_ONCE):
             counts = known.common_counts(tokens)
@@ -304,6 +308,7 @@ def score_documents(docs: DataFrame, learn: Column | None = None) -> DataFrame:
             here = np.where(often > 0, known.log_counts(often, classes), 0) - np.where(rare, 0, np.log10(counts + PRIOR))
             yield complete(
                 {
+                    "segment": part["row"].to_numpy() % known.segments,
                     "row": part["row"].to_numpy(),
                     "doc_id": part["doc_id"].to_numpy(),
                     "n_tokens": ends - starts,
@@ -315,43 +320,42 @@ def score_documents(docs: DataFrame, learn: Column | None = None) -> DataFrame:
             )
             away, asked = np.flatnonzero(often == 0), []
             for segment, i in _by_segment(hashes[away], known.segments):
-                texts, sizes = np.unique(text[away[i]], return_counts=True)
-                packed = texts.astype("<u4"), sizes.astype("<u4"), hashes[away[i]].astype("<u4"), classes[away[i]]
+                packed = text[away[i]].astype("<u2"), hashes[away[i]].astype("<u4"), classes[away[i]]
                 asked.append((segment, *(values.tobytes() for values in packed)))
             # Rows of a batch are numbered without gaps, so a text is found by the first one's number.
-            yield complete({"row": part["row"].iloc[0], **pd.DataFrame(asked, columns=["segment", "texts", "sizes", "hashes", "classes"])})
+            yield complete({"row": part["row"].iloc[0], **pd.DataFrame(asked, columns=["segment", "texts", "hashes", "classes"])})
 
     def complete(values: dict) -> pd.DataFrame:
         return pd.DataFrame({**dict.fromkeys(field.split()[0] for field in _SCORED.split(", ")), **values})
 
-    def look_up(segment: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        """For each run of texts, every text's :meth:`WordModel.log_counts` in one segment, added up."""
-        found = pd.DataFrame({"row": asked["row"], "texts": asked["texts"], "scores": asked["sizes"]})
-        if not len(asked):
-            return found
-        pairs = np.frombuffer(b"".join(asked["hashes"]), "<u4")
-        counts = np.zeros(len(pairs), np.int64)
-        if len(segment):
-            pairs, number = np.unique(pairs, return_inverse=True)
-            counts = PairFilter(np.frombuffer(segment["bits"].iloc[0], np.uint64)).counts(pairs)[number]
-        scores = sent.value.log_counts(counts, np.frombuffer(b"".join(asked["classes"]), np.uint8))
-        sizes = np.frombuffer(b"".join(asked["sizes"]), "<u4").astype(np.int64)
-        sums = np.add.reduceat(scores, np.cumsum(sizes) - sizes)
-        texts = asked["texts"].map(len).to_numpy() // 4
-        found["scores"] = [run.tobytes() for run in np.split(sums, np.cumsum(texts)[:-1])]
-        return found
+    def look_up(segment: pa.Table, rows: pa.Table) -> pa.Table:
+        """For each run of texts, every text's :meth:`WordModel.log_counts` in one segment, added up; texts stay as they are."""
+        found, asked = rows.filter(rows["hashes"].is_null()), rows.filter(rows["hashes"].is_valid())
+        joined = lambda name, kind: np.frombuffer(b"".join(asked[name].to_pylist()), kind)
+        pairs, number = np.unique(joined("hashes", "<u4"), return_inverse=True)
+        bits = segment["bits"][0].as_buffer() if len(segment) else b"\0"
+        scores = sent.value.log_counts(PairFilter(np.frombuffer(bits, np.uint8)).counts(pairs)[number], joined("classes", np.uint8))
+        ends = np.cumsum([len(c) for c in asked["classes"].to_pylist()], dtype=np.int64)
+        texts, sums = [], []
+        for a, b, run in zip([0, *ends], ends, asked["texts"].to_pylist()):
+            text = np.frombuffer(run, "<u2")
+            first = np.flatnonzero(np.diff(text.astype(np.int64), prepend=-1))
+            texts.append(text[first].tobytes())
+            sums.append(np.add.reduceat(scores[a:b], first).tobytes())
+        away = pa.table({"row": asked["row"], "texts": pa.array(texts, pa.binary()), "scores": pa.array(sums, pa.binary())})
+        return pa.concat_tables([found.drop_columns(["segment", "hashes", "classes"]), away], promote_options="default")
 
     def add_up(rows: pd.DataFrame) -> pd.DataFrame:
         """The scores of a run of texts over all segments, one row per text."""
-        text, number = np.unique(np.frombuffer(b"".join(rows["texts"]), "<u4"), return_inverse=True)
+        text, number = np.unique(np.frombuffer(b"".join(rows["texts"]), "<u2"), return_inverse=True)
         scores = np.bincount(number, weights=np.frombuffer(b"".join(rows["scores"]), "<f8"))
         return pd.DataFrame({"row": rows["row"].iloc[0] + text.astype(np.int64), "score_away": scores})
 
     texts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.col("text").cast("binary").alias("text"))
-    stored = scratch.save(texts.mapInPandas(scored, _SCORED), "scored")
-    found = stored.where("segment IS NULL")
-    asked = stored.where("segment IS NOT NULL").select("segment", "row", "texts", "sizes", "hashes", "classes")
-    away = segments.groupBy("segment").cogroup(asked.groupBy("segment")).applyInPandas(look_up, "row long, texts binary, scores binary")
+    asked = texts.mapInPandas(scored, _SCORED).groupBy("segment")
+    stored = scratch.save(segments.groupBy("segment").cogroup(asked).applyInArrow(look_up, _LOOKED_UP), "looked_up")
+    scratch.drop("filter")
+    found, away = stored.where("scores IS NULL"), stored.where("scores IS NOT NULL").select("row", "texts", "scores")
     away = away.groupBy("row").applyInPandas(add_up, "row long, score_away double")
     rarer = counted.where(F.col("n") < COMMON * model.total)
     seen = F.coalesce("n", F.lit(0))

@@ -5,12 +5,14 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from saleshouse.llm import scoring
+from saleshouse.session import work_root
 
 
 def tokens(text: str | None) -> list[str]:
@@ -127,3 +129,14 @@ def test_pairs_of_rare_words_count_in_a_large_corpus(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r["doc_id"]: r["score"] for r in scoring.score_documents(docs, learn=F.col("doc_id") < 404).collect()}
     assert found[404] > found[405] + 3  # only the first pair was seen
+
+
+def test_what_stays_on_disk_is_smaller_than_the_texts(spark):
+    """Pairs of neighbours are looked up on their way, not stored for each text."""
+    rng = random.Random(3)
+    texts = [" ".join(str(rng.randrange(3000)) for _ in range(400)) for _ in range(1000)]
+    root = Path(work_root(spark).removeprefix("file:"))
+    before = set(root.glob("scores-*"))
+    assert scoring.score_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).count() == 1000
+    (folder,) = set(root.glob("scores-*")) - before
+    assert sum(f.stat().st_size for f in folder.rglob("*") if f.is_file()) < sum(map(len, texts)) / 2
