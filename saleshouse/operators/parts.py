@@ -22,14 +22,15 @@ def _total(money: Column) -> Column:
 
 
 def month_parts(sales: DataFrame) -> dict[str, DataFrame]:
-    """The parts of all months in ``sales``: revenue by seller and product, product totals, what customers bought."""
-    pick = F.struct(F.col("price").isNull().alias("no_price"), "price", "seller_id", "seller_state", "category")
+    """The parts of all months in ``sales``: what each seller sold of each product, and what customers bought.
+
+    All texts are keys and all measures numbers, so rows are added up in hash tables and never sorted.
+    """
     return {
-        "seller_parts": sales.groupBy(_month(), "seller_id", "product_id", "category").agg(_total(F.sum("price")).alias("revenue")),
-        "product_parts": sales.groupBy(_month(), "product_id").agg(
+        "seller_parts": sales.groupBy(_month(), "seller_id", "seller_state", "product_id", "category").agg(
+            _total(F.sum("price")).alias("revenue"),
             F.count(F.lit(1)).alias("quantity"),
-            F.min(pick).alias("pick"),
-            F.min("seller_id").alias("seller_id"),
+            F.min("price").alias("price"),
             F.count("score").alias("review_count"),
             F.sum("score").alias("score_sum"),
         ),
@@ -43,14 +44,18 @@ def marts_of_parts(parts: dict[str, DataFrame], n: int = 10, more_than: int = 5)
     seller_totals = sellers.groupBy("seller_id").agg(F.sum("revenue").alias("total"))
     best_sellers = rows_of_keys(sellers, top_keys(seller_totals, "seller_id", "total", n), "seller_id")
 
-    products = parts["product_parts"].groupBy("product_id").agg(
-        F.sum("quantity").alias("quantity"),
-        F.min("pick").alias("pick"),
+    quantities = sellers.groupBy("product_id").agg(F.sum("quantity").alias("sold"))
+    pick = F.min(F.struct(F.col("price").isNull().alias("no_price"), "price", "seller_id", "seller_state", "category"))
+    best_products = (
+        rows_of_keys(sellers, top_keys(quantities, "product_id", "sold", n), "product_id")
+        .groupBy("product_id", F.col("sold").alias("quantity"))
+        .agg(pick.alias("pick"))
+    )
+    ratings = sellers.groupBy("product_id").agg(
         F.min("seller_id").alias("seller_id"),
         F.sum("review_count").alias("review_count"),
         score_label(F.sum("score_sum") / F.sum("review_count")).alias("review"),
     )
-    best_products = top_keys(products, "product_id", "quantity", n)
 
     spent = customers.groupBy("customer_id").agg(
         F.sum(F.col("price") * F.col("rows")).alias("total"), (F.min("price") * F.sum("rows")).alias("measure")
@@ -70,7 +75,7 @@ def marts_of_parts(parts: dict[str, DataFrame], n: int = 10, more_than: int = 5)
         "top_customers": rows_of_keys(customers, chosen, "customer_id")
         .select("customer_id", "product_id", "category", "price", _total(F.col("total")).alias("revenue"))
         .distinct(),
-        "worst_reviews": products.where((F.col("review") == "VERY BAD") & (F.col("review_count") > more_than)).select(
+        "worst_reviews": ratings.where((F.col("review") == "VERY BAD") & (F.col("review_count") > more_than)).select(
             "product_id", "seller_id", "review_count", "review"
         ),
     }

@@ -160,7 +160,10 @@ def rebuild_orders(wh: Warehouse, changed_orders: DataFrame, tables: dict[str, D
         narrowed[name] = narrowed[name].join(changed, "order_id", "left_semi")
     same_months = wh.stored("sales").where(in_partitions(month, months)).drop(month)
     kept = same_months.join(changed, "order_id", "left_anti")
-    wh.replace_partitions("sales", kept.unionByName(build_sales(narrowed)), months)
+    # The few new rows of a month go to one task, or each task would leave a tiny file in every month
+    # and later reads, which deal out files rather than rows, would give one task most of the rows.
+    rebuilt = build_sales(narrowed).withColumn(month, F.expr(PARTITIONED["sales"][2])).hint("rebalance", month).drop(month)
+    wh.replace_partitions("sales", kept.unionByName(rebuilt), months)
 
 
 def incremental_sales_refresh(wh: Warehouse, changed_orders: DataFrame, now: _dt.datetime) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from saleshouse.operators import parts
 from saleshouse.sources.warehouse import MART_NAMES, NULL_PARTITION, PARTITIONED, Warehouse, in_partitions
 
-PARTS = ("seller_parts", "product_parts", "customer_parts")
+PARTS = ("seller_parts", "customer_parts")
 
 
 def _by_month(folders: list[str]) -> dict[int | None, set[str]]:
@@ -58,11 +58,11 @@ def update_marts(wh: Warehouse) -> list[int | None]:
     nothing is written.
     """
     folders = wh.folders("sales") or []
-    changed = follow_sales(wh, "marts", parts.month_parts)
+    changed = follow_sales(wh, "mart_parts", parts.month_parts)
     if changed or not all(map(wh.exists, MART_NAMES)):
         for name, rows in parts.marts_of_parts(wh.tables(PARTS)).items():
             wh.replace(name, rows)
-        note_read(wh, "marts", folders)
+        note_read(wh, "mart_parts", folders)
     return changed
 
 

@@ -206,26 +206,15 @@ _COUNT = T.LongType()
 _TOTAL = T.DecimalType(32, 2)
 TABLE_SCHEMAS |= {
     "seller_parts": T.StructType(
-        [_MONTH, _SALES["seller_id"], _SALES["product_id"], _SALES["category"], T.StructField("revenue", _TOTAL)]
-    ),
-    "product_parts": T.StructType(
         [
             _MONTH,
+            _SALES["seller_id"],
+            _SALES["seller_state"],
             _SALES["product_id"],
+            _SALES["category"],
+            T.StructField("revenue", _TOTAL),
             T.StructField("quantity", _COUNT),
-            T.StructField(
-                "pick",
-                T.StructType(
-                    [
-                        T.StructField("no_price", T.BooleanType()),
-                        _SALES["price"],
-                        _SALES["seller_id"],
-                        _SALES["seller_state"],
-                        _SALES["category"],
-                    ]
-                ),
-            ),
-            _SALES["seller_id"],
+            _SALES["price"],
             T.StructField("review_count", _COUNT),
             T.StructField("score_sum", _COUNT),
         ]

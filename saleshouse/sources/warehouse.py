@@ -37,13 +37,12 @@ MART_NAMES = ("top_sellers", "top_products", "top_customers", "worst_reviews")
 # derives it from a row.  Orders and sales are split by purchase month, so a
 # change rewrites only the months of the orders it touches; the state of
 # status updates by a hash of the order; quarantined rows by their table.
-MONTH = ("purchase_month", T.IntegerType(), "CAST(date_format(purchase_time, 'yyyyMM') AS INT)")
-PARTS_MONTH = (MONTH[0], MONTH[1], "CAST(date_format(month, 'yyyyMM') AS INT)")
+MONTH = ("purchase_month", T.IntegerType(), "year(purchase_time) * 100 + month(purchase_time)")
+PARTS_MONTH = (MONTH[0], MONTH[1], "year(month) * 100 + month(month)")
 PARTITIONED = {
     "orders": MONTH,
     "sales": MONTH,
     "seller_parts": PARTS_MONTH,
-    "product_parts": PARTS_MONTH,
     "customer_parts": PARTS_MONTH,
     "price_summaries": PARTS_MONTH,
     "months_read": ("read_by", T.StringType(), "reader"),

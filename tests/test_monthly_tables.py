@@ -7,10 +7,12 @@ import datetime
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from saleshouse.operators import marts, parts
 from saleshouse.operators.cities import similar_city_names
-from saleshouse.plans import monthly, reports, stored
+from saleshouse.operators.sales import build_sales
+from saleshouse.plans import build, monthly, reports, stored
 from saleshouse.plans.build import mart_frames
 from saleshouse.sources import warehouse
 from saleshouse.sources.warehouse import MART_NAMES, Warehouse
@@ -57,6 +59,34 @@ def test_marts_of_a_changed_warehouse(spark, small_dir):
     assert_same_rows([tuple(r)[1:] for r in found.collect()], expected)
 
 
+def test_marts_of_parts_with_unknown_prices_and_sellers_in_two_states(sales):
+    # Made up for this test: prices go missing, and a seller's state changes with the score.
+    odd = sales.withColumn("price", F.expr("IF(item_id = 1 AND score < 5, NULL, price)")).withColumn(
+        "seller_state", F.expr("CASE score WHEN 5 THEN NULL WHEN 4 THEN 'AA' ELSE seller_state END")
+    )
+    found = parts.marts_of_parts(parts.month_parts(odd))
+    for name, expected in mart_frames(odd).items():
+        assert_same_rows(rows_of(found[name].select(*expected.columns)), rows_of(expected))
+
+
+def test_orders_built_again_leave_one_file_a_month(spark, small_dir):
+    wh = Warehouse.fresh(spark)
+    build.initial_load(wh, small_dir)
+    wh.replace("sales", build_sales(wh.tables(build.BASE_TABLES)))
+    before = rows_of(wh.table("sales"))
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "8", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    earlier = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        build.rebuild_orders(wh, wh.table("orders"), wh.tables(build.BASE_TABLES))
+    finally:
+        for key, value in earlier.items():
+            spark.conf.set(key, value)
+    assert_same_rows(rows_of(wh.table("sales")), before)
+    assert len(wh.table("sales").inputFiles()) == len(wh.folders("sales"))
+
+
 def test_price_quantiles_of_every_period(spark, small_dir, sales):
     prices = defaultdict(lambda: defaultdict(list))
     for r in sales.where("price IS NOT NULL").collect():
