@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from saleshouse.operators import marts
 from saleshouse.operators.orders import product_offers
-from saleshouse.operators.sales import build_sales, product_prices
+from saleshouse.operators.sales import build_sales, delivered_orders, product_prices
 from saleshouse.operators.star import star_tables
 from saleshouse.sources.exports import read_export, read_lines, split_lines
 from saleshouse.sources.loaders import LOAD_ORDER, SPECS, rejected_rows, valid_rows
@@ -17,6 +17,12 @@ from saleshouse.sources.warehouse import PARTITIONED, Warehouse, in_partitions,
 
 BASE_TABLES = LOAD_ORDER
 
+# The columns of an order's items and reviews that its sales rows come from.
+SALES_PARTS = {
+    "order_items": ("order_id", "item_id", "product_id", "seller_id", "price"),
+    "order_reviews": ("order_id", "score"),
+}
+
 
 def store_table(wh: Warehouse, raw: DataFrame, table: str) -> None:
     """Load one raw export into its typed table and set its rejected rows aside.
@@ -148,21 +154,24 @@ def refresh_sales(wh: Warehouse, now: _dt.datetime) -> DataFrame:
 def rebuild_orders(wh: Warehouse, changed_orders: DataFrame, tables: dict[str, DataFrame]) -> None:
     """Build the sales rows of some orders again from ``tables`` and keep all others.
 
-    ``changed_orders`` holds their ``order_id``.  Only the purchase months of
-    those orders are written again.
+    ``changed_orders`` holds their ``order_id``.  Only the purchase months in
+    which those orders have or had sales are written again.
     """
     changed = materialize(changed_orders.select("order_id").dropna().distinct(), "changed-orders")
-    month = PARTITIONED["sales"][0]
-    touched = wh.stored("orders").unionByName(wh.stored("sales"), allowMissingColumns=True)
-    months = [r[0] for r in touched.join(changed, "order_id", "left_semi").select(month).distinct().collect()]
-    narrowed = dict(tables)
-    for name in ("orders", "order_items", "payments", "order_reviews"):
-        narrowed[name] = narrowed[name].join(changed, "order_id", "left_semi")
+    month, _, month_of = PARTITIONED["sales"]
+    # The sales look at orders, items and reviews more than once, so the few rows they need are stored first.
+    orders = materialize(delivered_orders(tables["orders"]).join(changed, "order_id", "left_semi"), "changed-deliveries")
+    delivered = orders.select("order_id")
+    narrowed = tables | {"orders": orders, "payments": tables["payments"].join(delivered, "order_id", "left_semi")}
+    for name, columns in SALES_PARTS.items():
+        narrowed[name] = materialize(tables[name].select(*columns).join(delivered, "order_id", "left_semi"), f"changed-{name}")
+    sold = wh.stored("sales").join(changed, "order_id", "left_semi").select(month)
+    months = [r[0] for r in orders.select(F.expr(month_of).alias(month)).unionByName(sold).distinct().collect()]
     same_months = wh.stored("sales").where(in_partitions(month, months)).drop(month)
     kept = same_months.join(changed, "order_id", "left_anti")
     # The few new rows of a month go to one task, or each task would leave a tiny file in every month
     # and later reads, which deal out files rather than rows, would give one task most of the rows.
-    rebuilt = build_sales(narrowed).withColumn(month, F.expr(PARTITIONED["sales"][2])).hint("rebalance", month).drop(month)
+    rebuilt = build_sales(narrowed).withColumn(month, F.expr(month_of)).hint("rebalance", month).drop(month)
     wh.replace_partitions("sales", kept.unionByName(rebuilt), months)
 
 

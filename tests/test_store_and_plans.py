@@ -16,6 +16,7 @@ from saleshouse.schemas import UPDATE_SCHEMA, all_text_schema
 from saleshouse.session import work_root
 from saleshouse.sources.exports import read_requests, read_updates
 from saleshouse.sources.warehouse import Warehouse
+from tests import fixtures
 from tests.helpers import assert_same_rows, rows_of
 
 
@@ -159,6 +160,45 @@ def test_one_changed_order_rewrites_only_its_month(spark, small_dir):
     assert_same_rows(rows_of(wh.table("sales")), rows_of(build_sales(wh.tables(build.BASE_TABLES))))
 
 
+def test_a_refresh_finds_the_changed_orders_rows_once(spark, shop, monkeypatch):
+    """Hot orders are looked for, and sales built, in small copies of the changed orders' rows."""
+    used = {}
+    monkeypatch.setattr(build, "build_sales", lambda tables: used.update(tables) or build_sales(tables))
+    build.rebuild_orders(shop, shop.table("sales").select("order_id").limit(5), shop.tables(build.BASE_TABLES))
+    for name in ("orders", "order_items", "order_reviews"):
+        assert not any(f"/{name}/" in f for f in used[name].inputFiles())
+        assert used[name].select("order_id").distinct().count() <= 5
+
+
+def test_orders_without_sales_rewrite_no_month(spark, shop):
+    before = shop.folders("sales")
+    open_orders = shop.table("orders").where("order_status = 'shipped'")
+    assert open_orders.count() > 0
+    build.rebuild_orders(shop, open_orders, shop.tables(build.BASE_TABLES))
+    assert shop.folders("sales") == before
+
+
+def test_refresh_with_repeated_orders_and_missing_values(spark):
+    wh, tables = Warehouse.fresh(spark, prefix="odd").ensure(), fixtures.tables(spark)
+    for name, rows in tables.items():
+        wh.replace(name, rows)
+    wh.replace("sales", build_sales(wh.tables(build.BASE_TABLES)))
+    # Made up for this test: o1 is cancelled, o2 stands there twice, o4 arrives, o7 loses its time and one order its id.
+    day = fixtures.d(20)
+    changes = [("o1", "c1", "canceled", None, day), ("o2", "c2", "shipped", None, day), ("o2", "c2", "delivered", day, day)]
+    changes += [("o4", "c4", "Delivered", day, day), ("o7", "c7", "delivered", day, None), (None, "c6", "delivered", day, day)]
+    ids = [r[0] for r in changes if r[0]]
+    kept = tables["orders"].where(~F.col("order_id").isin(ids))
+    wh.replace("orders", kept.unionByName(spark.createDataFrame(changes, wh.schema("orders"))))
+    for name in ("order_items", "order_reviews", "payments"):
+        unnamed = tables[name].where("order_id = 'o1'").withColumn("order_id", F.lit(None).cast("string"))
+        wh.replace(name, tables[name].unionByName(unnamed))
+    build.rebuild_orders(wh, spark.createDataFrame(changes, wh.schema("orders")), wh.tables(build.BASE_TABLES))
+    expected = rows_of(build_sales(wh.tables(build.BASE_TABLES)))
+    assert {r[0] for r in expected} >= {"o2", "o4", "o7"}
+    assert_same_rows(rows_of(wh.table("sales")), expected)
+
+
 class Died(Exception):
     """Stands for a job that is killed."""
 
