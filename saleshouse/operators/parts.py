@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from saleshouse.functions.labels import score_label
 from saleshouse.operators.marts import rows_of_keys, top_keys
+from saleshouse.sources.warehouse import materialize
 
 def _month() -> Column:
     return F.trunc("purchase_time", "month").alias("month")
@@ -44,17 +45,22 @@ def marts_of_parts(parts: dict[str, DataFrame], n: int = 10, more_than: int = 5)
     seller_totals = sellers.groupBy("seller_id").agg(F.sum("revenue").alias("total"))
     best_sellers = rows_of_keys(sellers, top_keys(seller_totals, "seller_id", "total", n), "seller_id")
 
-    quantities = sellers.groupBy("product_id").agg(F.sum("quantity").alias("sold"))
+    # The best sold and the worst rated products come from the same totals, which are worked out once.
+    totals = sellers.groupBy("product_id").agg(
+        F.min("seller_id").alias("seller_id"),
+        F.sum("quantity").alias("sold"),
+        F.sum("review_count").alias("review_count"),
+        F.sum("score_sum").alias("score_sum"),
+    )
+    products = materialize(totals, "product-totals")
     pick = F.min(F.struct(F.col("price").isNull().alias("no_price"), "price", "seller_id", "seller_state", "category"))
     best_products = (
-        rows_of_keys(sellers, top_keys(quantities, "product_id", "sold", n), "product_id")
+        rows_of_keys(sellers, top_keys(products.select("product_id", "sold"), "product_id", "sold", n), "product_id")
         .groupBy("product_id", F.col("sold").alias("quantity"))
         .agg(pick.alias("pick"))
     )
-    ratings = sellers.groupBy("product_id").agg(
-        F.min("seller_id").alias("seller_id"),
-        F.sum("review_count").alias("review_count"),
-        score_label(F.sum("score_sum") / F.sum("review_count")).alias("review"),
+    ratings = products.select(
+        "product_id", "seller_id", "review_count", score_label(F.col("score_sum") / F.col("review_count")).alias("review")
     )
 
     spent = customers.groupBy("customer_id").agg(

@@ -69,6 +69,18 @@ def test_marts_of_parts_with_unknown_prices_and_sellers_in_two_states(sales):
         assert_same_rows(rows_of(found[name].select(*expected.columns)), rows_of(expected))
 
 
+def test_product_totals_are_added_up_once(spark, sales):
+    # Made up for this test: half of the products have no score, the others a bad one, and all rows come twice.
+    odd = sales.withColumn("score", F.expr("IF(xxhash64(product_id) % 2 = 0, NULL, 1)"))
+    wh = Warehouse.fresh(spark).ensure()
+    wh.replace("sales", odd.unionByName(odd))
+    monthly.update_marts(wh)
+    assert_marts_of(wh, wh.table("sales"))
+    assert wh.table("worst_reviews").count() > 0
+    rated = parts.marts_of_parts(wh.tables(monthly.PARTS))["worst_reviews"]
+    assert rated.inputFiles() and not any("/seller_parts/" in f for f in rated.inputFiles())
+
+
 def test_orders_built_again_leave_one_file_a_month(spark, small_dir):
     wh = Warehouse.fresh(spark)
     build.initial_load(wh, small_dir)
