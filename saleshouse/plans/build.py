malformed_csv_lines: bad lines of text exports are found in one pass

Symptom: Loading a text export read its files three times: for lines with a wrong number of fields, for the typed table and for rejected rows.
Evidence: On 0.01 GB malformed_csv_lines read 1,742,987 rows and took 1528 JVM CPU seconds a GB; the three writes of each table repeated the same scans.
Fix: Lines with a wrong number of fields or a field that does not parse are found together and kept on the executors' disks until both lists of them are written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1052 -> 991 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 14.33 -> 9.89 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 4303 -> 3972 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 85.93 -> 59.34 GB, longest task 34 -> 30 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1105 -> 923 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 14.30 -> 9.87 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +12,9 @@ from saleshouse.operators import marts
 from saleshouse.operators.orders import product_offers
 from saleshouse.operators.sales import build_sales, delivered_orders, product_prices
 from saleshouse.operators.star import star_tables
+from saleshouse.schemas import EXPORT_COLUMNS
 from saleshouse.sources.exports import read_export, read_lines, split_lines
-from saleshouse.sources.loaders import LOAD_ORDER, SPECS, rejected_rows, valid_rows
+from saleshouse.sources.loaders import LOAD_ORDER, SPECS, ExportSpec, rejected_rows, valid_rows, validity
 from saleshouse.sources.warehouse import PARTITIONED, Warehouse, in_partitions, materialize
 
 BASE_TABLES = LOAD_ORDER
@@ -24,14 +26,16 @@ SALES_PARTS = {
 }
 
 
-def store_table(wh: Warehouse, raw: DataFrame, table: str) -> None:
+def store_table(wh: Warehouse, raw: DataFrame, table: str, suspects: DataFrame | None = None) -> None:
     """Load one raw export into its typed table and set its rejected rows aside.
 
     Both writes replace earlier copies, so a rerun gives the same tables.
+    Rejected rows are looked for in ``suspects``, if the caller knows fewer rows
+    that hold all of them, and otherwise in ``raw``.
     """
     spec = SPECS[table]
     wh.replace(table, valid_rows(raw, spec))
-    wh.replace_partitions("rejected_rows", rejected_rows(raw, spec), [table])
+    wh.replace_partitions("rejected_rows", rejected_rows(raw if suspects is None else suspects, spec), [table])
     if table in ("products", "order_items") and wh.exists("products") and wh.exists("order_items"):
         store_offers(wh)
 
@@ -46,13 +50,26 @@ def load_table(wh: Warehouse, export_dir: str, table: str) -> None:
     store_table(wh, read_export(wh.spark, export_dir, SPECS[table].export), table)
 
 
+def bad_lines(lines: DataFrame, spec: ExportSpec) -> DataFrame:
+    """Lines with a wrong number of fields, and lines with a field that a strict load rejects."""
+    split = lines.withColumn("field", F.split("line", ",", -1))
+    fields = [F.get("field", F.lit(i)).alias(c) for i, c in enumerate(EXPORT_COLUMNS[spec.export])]
+    wrong = F.col("fields") != len(spec.fields)
+    return split.select("line", "fields", *fields).where(wrong | ~validity(spec)).select("line", "fields")
+
+
 def load_text_table(wh: Warehouse, path: str, table: str) -> None:
     """:func:`store_table` from comma-separated text files; lines with a wrong number of fields are set aside."""
-    columns = len(SPECS[table].fields)
-    lines = read_lines(wh.spark, path)
-    wrong = lines.where(F.col("fields") != columns).select(F.lit(table).alias("table_name"), "line", "fields")
-    wh.replace_partitions("malformed_lines", wrong, [table])
-    store_table(wh, split_lines(lines, SPECS[table].export), table)
+    spec, lines = SPECS[table], read_lines(wh.spark, path)
+    # Both kinds of bad lines are found in one pass over the files. They stay in the executors'
+    # scratch space for that long only, as they can hold personal data.
+    bad = bad_lines(lines, spec).persist(StorageLevel.DISK_ONLY)
+    try:
+        wrong = bad.where(F.col("fields") != len(spec.fields)).select(F.lit(table).alias("table_name"), "line", "fields")
+        wh.replace_partitions("malformed_lines", wrong, [table])
+        store_table(wh, split_lines(lines, spec.export), table, suspects=split_lines(bad, spec.export))
+    finally:
+        bad.unpersist()
 
 
 def text_load(wh: Warehouse, folder: str) -> DataFrame:

@@ -121,3 +121,22 @@ def test_text_exports_set_malformed_lines_aside(spark, tmp_path):
             ("customers", "cut", 1, 5, 4),
         }
     assert {r["payment_type"] for r in wh.table("payments").collect()} == {"boleto", '"x\r'}
+
+
+def test_bad_lines_are_looked_for_once(spark, tmp_path, monkeypatch):
+    # Made up for this test: one good line, one with a bad number, one cut off, one empty, one twice.
+    lines = ["a,b,c,d", "o1,boleto,1,10", "o1,boleto,x,1", "o2,bol", "", "o3,boleto,1,1,1", "o3,boleto,1,1,1"]
+    (tmp_path / "payments.csv").write_text("\n".join(lines))
+    wh, plans = Warehouse.fresh(spark, prefix="bad").ensure(), []
+    replace = Warehouse.replace_partitions
+
+    def noting(self, name, rows, parts):
+        plans.append(rows._jdf.queryExecution().withCachedData().toString())
+        replace(self, name, rows, parts)
+
+    monkeypatch.setattr(Warehouse, "replace_partitions", noting)
+    build.load_text_table(wh, str(tmp_path), "payments")
+    assert len(plans) == 2 and all("InMemoryRelation" in plan for plan in plans)
+    assert [r["raw"]["installments"] for r in wh.table("rejected_rows").collect()] == ["x"]
+    assert sorted(r["line"] for r in wh.table("malformed_lines").collect()) == ["", "o2,bol", "o3,boleto,1,1,1", "o3,boleto,1,1,1"]
+    assert wh.table("payments").count() == 1
